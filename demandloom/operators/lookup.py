@@ -1,0 +1,45 @@
+"""Broadcasting behind a check of size."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from demandloom.functions.keys import all_of
+from demandloom.sources.tables import materialize
+
+MAX_ROWS = 250_000
+MAX_BYTES = 16 << 20
+MAX_LISTED_VALUES = 2_000
+
+
+class Lookup:
+    """A table that is expected to be small, such as a list of runs or a calendar.
+
+    It is computed and measured once. Within ``MAX_ROWS`` and ``MAX_BYTES`` it is kept and broadcast,
+    so that the large side of a join is never shuffled on its few and uneven keys. Beyond that it
+    is written to the shared folder, and the same joins shuffle, with the same results.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        head = rows.limit(MAX_ROWS + 1).toArrow()
+        self.is_small = head.num_rows <= MAX_ROWS and head.nbytes <= MAX_BYTES
+        self.is_empty = head.num_rows == 0
+        spark = rows.sparkSession
+        self.rows = spark.createDataFrame(head, rows.schema) if self.is_small else materialize(rows, "lookup")
+        self._listed = head if self.is_small and head.num_rows <= MAX_LISTED_VALUES else None
+
+    @property
+    def side(self) -> DataFrame:
+        """The table as the small side of a join."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def values(self, column: str) -> list | None:
+        """A column's distinct non-null values, for a filter that skips files; None if too many."""
+        if self._listed is None:
+            return None
+        return sorted(self._listed[column].drop_null().unique().to_pylist())
+
+    def covers(self, *columns: str) -> Column:
+        """A filter that reaches the file scan and keeps at least all rows that join on ``columns``."""
+        if self._listed is None:
+            return F.lit(True)
+        return all_of(F.col(name).isin(self.values(name)) for name in columns)
