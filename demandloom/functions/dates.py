@@ -1,5 +1,6 @@
 """ISO weeks, UTC moments and sets of days."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -18,15 +19,26 @@ def week_start(day: Column | str) -> Column:
 
 def iso_week(day: Column | str) -> Column:
     """The day's ISO week as ``YYYY-WW``, so 2027-01-03 is in ``2026-53``; empty for a null day."""
-    year = F.extract(F.lit("yearofweek"), day)
-    year_text = F.when(year < 1000, F.lpad(year.cast("string"), 4, "0")).otherwise(year.cast("string"))
-    return F.concat_ws("-", year_text, F.lpad(F.weekofyear(day).cast("string"), 2, "0"))
+    thursday = F.date_add(week_start(day), 3)
+    year, week = F.year(thursday), F.ceil(F.dayofyear(thursday) / 7)
+    label = F.concat(year.cast("string"), F.when(week < 10, "-0").otherwise("-"), week.cast("string"))
+    return F.when(year >= 1000, label).when(year < 1000, F.lpad(label, 7, "0")).otherwise("").alias("iso_week")
+
+
+def monday_of_label(label: Column | str) -> Column:
+    """The Monday of a week given as ``YYYY-WW``; null for an empty label. Week 1 holds 4 January."""
+    year, week = (F.substring_index(label, "-", side).try_cast("int") for side in (1, -1))
+    return F.date_add(week_start(F.make_date(year, F.lit(1), F.lit(4))), 7 * (week - 1))
 
 
 def utc_moment(moment: datetime) -> Column:
     """A timestamp literal; a moment without a time zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit((aware - _EPOCH) // timedelta(microseconds=1)))
+    return F.expr(_moment_sql(moment))
+
+
+def is_one_of(column: str, moments: Iterable[datetime]) -> Column:
+    """Whether a timestamp column holds one of ``moments``. A long list reaches Spark in a single call."""
+    return F.expr(f"`{column}` IN ({', '.join(map(_moment_sql, moments)) or 'NULL'})")
 
 
 def utc_date(moment: Column | str) -> Column:
@@ -54,3 +66,16 @@ def days_of_mask(block: Column, mask: Column) -> Column:
     positions = F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))
     present = F.filter(positions, lambda position: F.bit_get(mask, position) == 1)
     return F.transform(present, lambda position: F.date_from_unix_date(block * _BLOCK_DAYS + position))
+
+
+def spans_of_mask(block: Column, mask: Column) -> Column:
+    """The unbroken spans of days in a block's mask, as an array of (``first_day``, ``last_day``)."""
+    firsts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    lasts = mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))
+    spans = F.arrays_zip(days_of_mask(block, firsts), days_of_mask(block, lasts))
+    return spans.cast("array<struct<first_day:date,last_day:date>>")
+
+
+def _moment_sql(moment: datetime) -> str:
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return f"timestamp_micros({(aware - _EPOCH) // timedelta(microseconds=1)})"

@@ -9,7 +9,7 @@ from demandloom.model import DAY_WIDTH, FIELD_WIDTH, PACKED_LENGTH
 
 def is_all_digits(packed: Column) -> Column:
     """Whether every field is there and plain digits, so that none needs a check of its own."""
-    return packed.rlike(rf"\A[0-9]{{{PACKED_LENGTH}}}")
+    return (F.octet_length(packed) >= PACKED_LENGTH) & packed.rlike(r"\A[0-9]*\z")
 
 
 def one_byte_per_character(packed: Column, all_digits: Column) -> Column:
@@ -27,8 +27,14 @@ def read_quantity(packed_bytes: Column, all_digits: Column, day: Column, stage:
     return F.when(all_digits | is_integer_text(field), field.try_cast("int"))
 
 
+def is_idle_day(packed_bytes: Column, day: Column) -> Column:
+    """Whether all fields of a day are plain zeros."""
+    return F.substring(packed_bytes, day * DAY_WIDTH + 1, DAY_WIDTH) == F.lit(b"0" * DAY_WIDTH)
+
+
 def has_garbled_quantity(packed: Column) -> Column:
     """Whether any field of the horizon is garbled. One that is cut off is judged as far as it goes."""
     horizon = F.substring(packed, 1, PACKED_LENGTH)
-    fields = F.regexp_extract_all(horizon, F.lit(f"(?s).{{1,{FIELD_WIDTH}}}"), 0)
+    next_unusual_field = f"(?s)(?:[0-9]{{{FIELD_WIDTH}}})*+(.{{0,{FIELD_WIDTH}}})"
+    fields = F.array_distinct(F.regexp_extract_all(horizon, F.lit(next_unusual_field), 1))
     return F.when(~is_all_digits(packed), F.exists(fields, is_garbled)).otherwise(False)

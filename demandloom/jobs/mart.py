@@ -13,9 +13,9 @@ from demandloom.jobs.foundation import load_feed
 from demandloom.model import MAIN_RUN, PROGRESS_SCHEMA
 from demandloom.operators import runs
 from demandloom.operators.feed import clean_feed
-from demandloom.operators.lookup import Lookup
 from demandloom.operators.mart import mart_rows
 from demandloom.sources.landing import read_landing
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.mart_table import MartTable
 from demandloom.sources.store import Store, StorePaths
 from demandloom.sources.tables import read_or_empty
@@ -49,7 +49,9 @@ def rebuild_stale_runs(
 ) -> DataFrame:
     """After loading the deliveries of ``days``, rebuild the loaded runs that they have made stale."""
     store, table = paths.read(spark), MartTable(spark, mart)
-    stale = runs.stale(loaded_runs(table, progress), store.runs, clean_feed(read_landing(spark, landing, days)))
+    # A run that a stopped rebuild has left unfinished is still due.
+    loaded = loaded_runs(table, progress, with_unfinished=True)
+    stale = runs.stale(loaded, store.runs, clean_feed(read_landing(spark, landing, days)))
     return build_runs(store, table, runs.comparison_runs(store.runs).join(stale, list(MAIN_RUN), "left_semi"))
 
 
@@ -66,9 +68,9 @@ def feed_to_mart(
     return load_pending_runs(spark, paths, mart, progress)
 
 
-def loaded_runs(table: MartTable, progress: str | None) -> DataFrame:
+def loaded_runs(table: MartTable, progress: str | None, with_unfinished: bool = False) -> DataFrame:
     """Plant and run time of the mart's rows and of ``progress``. Either may be missing."""
-    written = table.read().select(*MAIN_RUN)
+    written = table.runs(with_unfinished)
     if progress is None:
         return written
     return written.unionByName(read_or_empty(table.spark, progress, PROGRESS_SCHEMA).select(*MAIN_RUN))
@@ -77,7 +79,6 @@ def loaded_runs(table: MartTable, progress: str | None) -> DataFrame:
 def build_runs(store: Store, table: MartTable, targets: DataFrame) -> DataFrame:
     """Build and write the main runs in ``targets``, which are rows of ``comparison_runs``."""
     chosen = Lookup(targets)
-    chosen_runs = chosen.rows.select(*MAIN_RUN)
     if not chosen.is_empty:
-        table.replace_runs(chosen_runs, mart_rows(store, chosen.rows))
-    return chosen_runs
+        table.replace_runs(chosen, mart_rows(store, chosen.rows))
+    return chosen.rows.select(*MAIN_RUN)

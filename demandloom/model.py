@@ -6,6 +6,7 @@ code and article; a *run* is one calculation (``rechnung``) for one plant at one
 """
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import types as T
 
@@ -24,6 +25,7 @@ CLASS_GROUPS = {
 
 # The pseudo-week under which the mart shows the demand accumulated before a run's first day.
 CUMULATIVE_WEEK = "1900-01"
+CUMULATIVE_WEEK_START = date(1900, 1, 1)
 
 # Formats of the feed: its dates, and the packed text of 217 days with four 7-character quantities.
 START_DATE_FORMAT = "ddMMyyyy"

@@ -7,11 +7,10 @@ root mean square change in logarithmic level over the weeks that have demand on
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.functions.keys import all_present
 from demandloom.functions.measures import log_level
 from demandloom.model import RUN_ITEM
-from demandloom.operators.lookup import Lookup
 from demandloom.operators.revisions import item_weeks
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 from demandloom.sources.tables import materialize
 
@@ -54,7 +53,6 @@ def _revisions(store: Store) -> DataFrame:
     by_time = Window.partitionBy("item_id", "werk", "week_start").orderBy("laufdatum_ts")
     weeks = (
         item_weeks(store)
-        .where(all_present("week_start"))
         .repartition("item_id", "werk")
         .withColumn("now", log_level("zp8"))
         .withColumns(

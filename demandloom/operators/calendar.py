@@ -10,11 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.functions.dates import iso_week
+from demandloom.functions.dates import iso_week, monday_of_label
 from demandloom.functions.keys import all_present
 from demandloom.functions.parsing import is_blank, read_date, read_integer
 from demandloom.model import CUMULATIVE_WEEK
-from demandloom.operators.lookup import Lookup
+from demandloom.operators.relational import first_per_key
+from demandloom.sources.lookup import Lookup
 
 # The calendar's date format, the century of its two-digit years, and the end of an open stocktake row.
 DATE_FORMAT = "dd.MM.yyyy"
@@ -36,7 +37,7 @@ def calendar_days(fields: DataFrame) -> DataFrame:
         "periode",
         F.coalesce(stated_year, F.year("datum").cast("string")).alias("periode_jahr"),
         F.dayofweek("datum").alias("dow"),
-        iso_week("datum").alias("iso_week"),
+        iso_week("datum"),
         (shifts > 0).cast("int").alias("workday"),
     )
 
@@ -81,15 +82,8 @@ def find_assignments(assignments: DataFrame, calendar_plant: str, plant: str, us
 
 def per_usage(workdays: DataFrame, assignments: DataFrame) -> DataFrame:
     """Repeat each plant's counted working days for every usage that is assigned to its calendar."""
-    usages = (
-        assignments.where(F.trim("fsd_werk") == F.trim("tgn_sis_werk"))
-        .select(
-            F.trim("fabrikkalenderwerk").alias("werk"),
-            F.lpad(F.trim("fsd_verwendung"), 2, "0").alias("fsd_verwendung"),
-        )
-        .distinct()
-    )
-    return usages.join(workdays, "werk")
+    usages = _usage_calendars(assignments).select("calendar_werk", "verwenkz").distinct()
+    return usages.toDF("werk", "fsd_verwendung").join(workdays, "werk")
 
 
 def workday_matches(days: DataFrame, assignments: DataFrame, stocktakes: DataFrame, as_of: date) -> DataFrame:
@@ -120,6 +114,30 @@ def attach_workdays(mart: DataFrame, matches: DataFrame) -> DataFrame:
     return attached.select(*_PLANT_WEEK, "workdays", "item_id").orderBy(*_PLANT_WEEK, "item_id")
 
 
+def with_own_calendar(
+    mart: DataFrame, days: DataFrame, assignments: DataFrame, stocktakes: DataFrame, as_of: date
+) -> DataFrame:
+    """Give each mart row, exactly once, its week's Monday and month and the working days of its usage.
+
+    ``calendar_werk`` is the calendar that the plant reference assigns to the row's plant and usage, and
+    otherwise the plant's own. Cumulative rows count that calendar's days since its plant's stocktake.
+    """
+    weekly = days.where(all_present("datum")).groupBy(_PLANT_WEEK).agg(count_workdays_in_week())
+    counts = weekly.where(F.col("iso_week") != CUMULATIVE_WEEK).unionByName(
+        workdays_since_stocktake(days, stocktakes, as_of)
+    )
+    workdays = Lookup(counts.withColumnRenamed("werk", "calendar_werk"))
+    calendars = Lookup(_assigned_calendars(assignments, workdays.rows))
+    monday = F.when(F.col("iso_week") != CUMULATIVE_WEEK, monday_of_label("iso_week"))
+    return (
+        mart.join(calendars.side, ["werk", "verwenkz"], "left")
+        .withColumns({"calendar_werk": F.coalesce("calendar_werk", "werk"), "week_start": monday})
+        .withColumn("demand_month", F.date_format("week_start", "yyyy-MM"))
+        .join(workdays.side, ["calendar_werk", "iso_week"], "left")
+        .select(*mart.columns, "week_start", "demand_month", "calendar_werk", "workdays")
+    )
+
+
 def calendar_problems(days: DataFrame) -> DataFrame:
     """Find the dates that a plant's calendar skips, or lists with differing shifts or periods."""
     period = F.struct(*_PERIOD)
@@ -141,3 +159,19 @@ def calendar_problems(days: DataFrame) -> DataFrame:
     gap = span("missing", F.date_add(day, 1), F.date_sub("next_listed", 1))
     spans = dates.select("werk", F.inline(F.array(*conflicts, gap))).where(F.col("first") <= F.col("last"))
     return spans.select("werk", F.explode(F.sequence("first", "last")).alias("datum"), "problem")
+
+
+def _usage_calendars(assignments: DataFrame) -> DataFrame:
+    """Plant, two-character usage and calendar of the lines that name the same plant in both places."""
+    return assignments.where(F.trim("fsd_werk") == F.trim("tgn_sis_werk")).select(
+        F.trim("fsd_werk").alias("werk"),
+        F.lpad(F.trim("fsd_verwendung"), 2, "0").alias("verwenkz"),
+        F.trim("fabrikkalenderwerk").alias("calendar_werk"),
+    )
+
+
+def _assigned_calendars(assignments: DataFrame, existing: DataFrame) -> DataFrame:
+    """One of the ``existing`` calendars per plant and usage; of several, the plant's own or the lowest."""
+    usable = _usage_calendars(assignments).join(existing, "calendar_werk", "left_semi")
+    own_first = [F.col("calendar_werk") != F.col("werk"), F.col("calendar_werk")]
+    return first_per_key(usable, ["werk", "verwenkz"], own_first)

@@ -6,16 +6,17 @@ The calendar is always reduced to one row per join key first, so its repeats nev
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandloom.functions.dates import iso_week, week_start
 from demandloom.functions.keys import all_present
 from demandloom.functions.measures import sums
 from demandloom.functions.parsing import is_blank
 from demandloom.model import LEAD_TIMES, MAIN_RUN, QUANTITIES, RECORD, RECORD_ID, RUN_ITEM
 from demandloom.operators.calendar import count_workdays_in_week, plant_days
-from demandloom.operators.lookup import Lookup
-from demandloom.operators.rebuild import day_rows, weekly_demand, with_headers
+from demandloom.operators.rebuild import dated_demand, dated_rows, day_rows, with_headers
 from demandloom.operators.relational import smallest_per_key
 from demandloom.operators.runs import in_runs, is_main_run
 from demandloom.operators.selection import only_main_runs
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
 _PLANT_DAY = ["werk", "bedarfstag"]
@@ -23,12 +24,12 @@ _PLANT_DAY = ["werk", "bedarfstag"]
 
 def demand_per_workday(store: Store, days: DataFrame) -> DataFrame:
     """Each item's weekly ZP8 demand in the main runs, with the week's working days and the daily rate."""
-    workdays = Lookup(days.groupBy("werk", "iso_week").agg(count_workdays_in_week()))
-    weeks = weekly_demand(only_main_runs(store)).where(all_present("week_start"))
-    items = weeks.groupBy(*RUN_ITEM, "iso_week").agg(*sums(["menge_zp8"]))
+    workdays = Lookup(days.groupBy("werk", week_start("datum").alias("week_start")).agg(count_workdays_in_week()))
+    weeks = dated_demand(only_main_runs(store))
+    items = weeks.groupBy(*RUN_ITEM, "week_start").agg(*sums(["menge_zp8"]))
     rate = F.try_divide("menge_zp8", "workdays").alias("per_workday")
-    joined = items.join(workdays.side, ["werk", "iso_week"], "left")
-    return joined.select(*RUN_ITEM, "iso_week", "menge_zp8", "workdays", rate)
+    joined = items.join(workdays.side, ["werk", "week_start"], "left")
+    return joined.select(*RUN_ITEM, iso_week("week_start"), "menge_zp8", "workdays", rate)
 
 
 def demand_on_closed_days(quantities: DataFrame, days: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def lead_time_shift(plan: Store, days: DataFrame) -> DataFrame:
     covered_days = F.explode(F.sequence("need_day", "stands_until")).alias("bedarfstag")
     numbers = Lookup(workdays.rows.select("werk", "workday_no", covered_days))
 
-    demand = day_rows(plan).where(all_present("bedarfstag") & (F.col("menge_zp8") != 0))
+    demand = dated_rows(plan).where(F.col("menge_zp8") != 0)
     numbered = with_headers(demand.join(numbers.side, _PLANT_DAY, "left"), plan)
     shifted = numbered.withColumn("workday_no", F.col("workday_no") - _lead_in_workdays())
     needed = shifted.join(workdays.side, ["werk", "workday_no"], "left")

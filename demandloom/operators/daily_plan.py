@@ -1,22 +1,16 @@
-"""Planning by the day: the stitched daily plan, stock targets and call-offs.
+"""Stitching the main runs into one plan by the day."""
 
-``plan`` is a store with one run per plant, such as ``current_plan`` gives.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.functions.dates import day_block, day_mask, days_of_mask
-from demandloom.functions.keys import all_present
+from demandloom.functions.dates import days_of_mask
 from demandloom.functions.measures import sums
-from demandloom.model import CARRIER_ID, MAIN_RUN, QUANTITIES, RECORD
-from demandloom.operators.lookup import Lookup
-from demandloom.operators.rebuild import daily_series, day_rows, with_headers
+from demandloom.model import MAIN_RUN, QUANTITIES
+from demandloom.operators.rebuild import dated_rows, day_masks, with_headers
 from demandloom.operators.selection import only_main_runs
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
-_CALLOFFS_TYPE = "array<struct<bedarfstag:date,calloff_qty:bigint,stock_after:bigint>>"
-
 
 def latest_daily_plan(store: Store) -> DataFrame:
     """One daily series per item, each day taken from the plant's newest main run that covers it.
@@ -24,62 +18,13 @@ def latest_daily_plan(store: Store) -> DataFrame:
     Coverage is worked out on bit masks, so that only the days of the deciding runs are shuffled.
     """
     main = only_main_runs(store)
-    days = day_rows(main).where(all_present("bedarfstag"))
-    masks = days.groupBy(*RECORD, day_block("bedarfstag").alias("block")).agg(day_mask("bedarfstag").alias("mask"))
     deciding = (
-        with_headers(masks, main)
+        with_headers(day_masks(main), main)
         .groupBy(*MAIN_RUN, "block")
         .agg(F.bit_or("mask").alias("mask"))
         .withColumn("bedarfstag", F.explode(days_of_mask(F.col("block"), F.col("mask"))))
         .groupBy("werk", "bedarfstag")
         .agg(F.max("laufdatum_ts").alias("laufdatum_ts"))
     )
-    chosen = days.join(Lookup(deciding).side, [*MAIN_RUN, "bedarfstag"], "left_semi")
+    chosen = dated_rows(main).join(Lookup(deciding).side, [*MAIN_RUN, "bedarfstag"], "left_semi")
     return with_headers(chosen, main).groupBy("werk", "item_id", "bedarfstag", "laufdatum_ts").agg(*sums(QUANTITIES))
-
-
-def stock_cover_corridor(plan: Store) -> DataFrame:
-    """Daily lower and upper stock targets per item: its carriers' demand over their days of cover."""
-    carriers = with_headers(daily_series(day_rows(plan).where(all_present("bedarfstag"))), plan)
-    days = carriers.select("*", F.posexplode("series").alias("position", "today"))
-    return days.groupBy("werk", "item_id", F.col("today.day").alias("bedarfstag")).agg(
-        F.sum(_demand_ahead("mintage")).alias("min_stock"), F.sum(_demand_ahead("maxtage")).alias("max_stock")
-    )
-
-
-def minimum_lot_calloffs(plan: Store) -> DataFrame:
-    """Turn each carrier's daily demand into call-offs of at least its minimum quantity.
-
-    What a call-off leaves over decides when the next is due, so no window can state this. Each
-    carrier's days are folded in order instead. Days without demand change nothing and are not read.
-    """
-    demand = day_rows(plan).where(all_present("bedarfstag") & (F.col("menge_zp8") != 0))
-    carriers = with_headers(daily_series(demand), plan)
-
-    def state(stock: Column, calloffs: Column) -> Column:
-        return F.struct(stock.alias("stock"), calloffs.alias("calloffs"))
-
-    def consume(so_far: Column, today: Column) -> Column:
-        left = so_far["stock"] - today["demand"]
-        lot = F.greatest(-left, F.col("minmenge"))
-        calloff = F.struct(today["day"].alias("bedarfstag"), lot.alias("calloff_qty"), (left + lot).alias("stock_after"))
-        refilled = state(left + lot, F.concat(so_far["calloffs"], F.array(calloff)))
-        return F.when(left < 0, refilled).otherwise(state(left, so_far["calloffs"]))
-
-    nothing_yet = state(F.lit(0).cast("long"), F.array().cast(_CALLOFFS_TYPE))
-    calloffs = F.aggregate("series", nothing_yet, consume, lambda end: end["calloffs"])
-    return carriers.select("werk", CARRIER_ID, F.inline(calloffs))
-
-
-def _demand_ahead(cover: str) -> Column:
-    """The demand in ``series`` on the ``cover`` calendar days after ``today``.
-
-    The series has each day once and in order, so those days are among the next ``cover`` entries.
-    """
-    span = F.greatest(F.col(cover), F.lit(0))
-    following = F.slice("series", F.col("position") + 2, F.least(span, F.size("series")))
-
-    def add_if_covered(so_far: Column, entry: Column) -> Column:
-        return so_far + F.when(F.datediff(entry["day"], "today.day") <= span, entry["demand"]).otherwise(0)
-
-    return F.aggregate(following, F.lit(0).cast("long"), add_if_covered)

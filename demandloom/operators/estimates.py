@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandloom.functions.dates import iso_week
 from demandloom.functions.keys import all_present, padded_plant
 from demandloom.model import CARRIER_ID, DELIVERY
-from demandloom.operators.rebuild import weekly_demand
+from demandloom.operators.rebuild import dated_demand
 from demandloom.sources.store import Store
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
@@ -19,16 +20,17 @@ _COUNTERS_PER_HEAVY_ITEM = 40
 
 def active_carriers(store: Store) -> DataFrame:
     """Distinct carriers and articles with demand, per calculation type and week and over all weeks."""
-    active = weekly_demand(store).where(all_present("week_start") & (F.col("menge_zp8") > 0))
+    active = dated_demand(store).where(F.col("menge_zp8") > 0)
 
     def sketch(text: Column) -> Column:
         # The sketch would skip empty text, but not its hash.
         return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _DISTINCT_PRECISION)
 
-    weeks = active.groupBy("rechnung", "iso_week").agg(
+    weeks = active.groupBy("rechnung", "week_start").agg(
         sketch(F.col(CARRIER_ID)).alias("carriers"), sketch(F.trim("sachnr_karte")).alias("articles")
     )
-    return weeks.groupingSets([["rechnung", "iso_week"], ["rechnung"]], "rechnung", "iso_week").agg(
+    labelled = weeks.select("*", iso_week("week_start"))
+    return labelled.groupingSets([["rechnung", "iso_week"], ["rechnung"]], "rechnung", "iso_week").agg(
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("carriers", "articles")]
     )
 

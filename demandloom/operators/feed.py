@@ -9,11 +9,11 @@ from demandloom import model
 from demandloom.functions.dates import iso_week, week_start
 from demandloom.functions.keys import all_present, carrier_id, item_id, joined_id
 from demandloom.functions.measures import sums
-from demandloom.functions.packed import is_all_digits, one_byte_per_character, read_quantity
+from demandloom.functions.packed import is_all_digits, is_idle_day, one_byte_per_character, read_quantity
 from demandloom.functions.parsing import read_date, read_integer, read_utc_time
 from demandloom.model import CARRIER_ID, DELIVERY, QUANTITIES, RECORD_ID, RUN
-from demandloom.operators.lookup import Lookup
 from demandloom.operators.relational import first_per_key, keep_matching, smallest_per_key
+from demandloom.sources.lookup import Lookup
 
 # The feed states lead times in tenths of a day.
 _DAYS_PER_LEAD_UNIT = 0.1
@@ -82,17 +82,18 @@ def unknown_carriers(records: DataFrame, known: DataFrame) -> DataFrame:
 
 def unpack_days(records: DataFrame) -> DataFrame:
     """Turn each record into one row per day of the horizon, with ``bedarfstag`` and four quantities."""
-    all_digits, day = F.col("_all_digits"), F.col("_day")
-    quantities = {
-        name: read_quantity(F.col("mengen"), all_digits, day, stage) for stage, name in enumerate(QUANTITIES)
-    }
-    return (
-        records.withColumn("_all_digits", is_all_digits(F.col("mengen")))
-        .withColumn("mengen", one_byte_per_character(F.col("mengen"), all_digits))
-        .withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(model.HORIZON_DAYS - 1))))
-        .withColumns({"bedarfstag": F.date_add("startdatum", day), **quantities})
-        .drop("mengen", "_all_digits", "_day")
-    )
+    return _with_quantities(_packed_days(records))
+
+
+def days_to_sum(records: DataFrame) -> DataFrame:
+    """Those rows of :func:`unpack_days` that a sum by week or by record needs.
+
+    About half of all days are plain zeros, and are dropped before their fields are read. The first day
+    of each week stays, so that a week without demand still has its row and sums to 0.
+    """
+    opens_week = (F.col("_day") == 0) | week_start("bedarfstag").eqNullSafe(F.col("bedarfstag"))
+    is_spare = F.col("_all_digits") & is_idle_day(F.col("mengen"), F.col("_day")) & ~opens_week
+    return _with_quantities(_packed_days(records).where(~is_spare))
 
 
 def quantity_rows(records: DataFrame) -> DataFrame:
@@ -104,10 +105,10 @@ def quantity_rows(records: DataFrame) -> DataFrame:
 def sum_by_week(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """Sum the records' days per ``key`` and ISO week. Records without a first day are left out."""
     return (
-        unpack_days(records.where(all_present("startdatum")))
+        days_to_sum(records.where(all_present("startdatum")))
         .groupBy(*key, week_start("bedarfstag").alias("week_start"))
         .agg(*sums(QUANTITIES))
-        .select(*key, iso_week("week_start").alias("iso_week"), *QUANTITIES)
+        .select(*key, iso_week("week_start"), *QUANTITIES)
     )
 
 
@@ -120,3 +121,18 @@ def weekly_item_demand(feed: DataFrame) -> DataFrame:
     current = latest_delivery(records.where(all_present(*RUN)), RUN)
     last_first = [F.desc_nulls_last(name) for name in ("etl_time", "mengen", "raw_start", "item_id")]
     return sum_by_week(first_per_key(current, [CARRIER_ID, *RUN], last_first), [*RUN, "item_id"])
+
+
+def _packed_days(records: DataFrame) -> DataFrame:
+    return (
+        records.withColumn("_all_digits", is_all_digits(F.col("mengen")).eqNullSafe(True))
+        .withColumn("mengen", one_byte_per_character(F.col("mengen"), F.col("_all_digits")))
+        .withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(model.HORIZON_DAYS - 1))))
+        .withColumn("bedarfstag", F.date_add("startdatum", "_day"))
+    )
+
+
+def _with_quantities(days: DataFrame) -> DataFrame:
+    packed, all_digits, day = F.col("mengen"), F.col("_all_digits"), F.col("_day")
+    quantities = {name: read_quantity(packed, all_digits, day, stage) for stage, name in enumerate(QUANTITIES)}
+    return days.withColumns(quantities).drop("mengen", "_all_digits", "_day")

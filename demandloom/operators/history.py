@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from demandloom.functions.keys import all_present
 from demandloom.functions.measures import total
 from demandloom.model import CARRIER_ID, DELIVERY, LEAD_TIMES, LIMITS, PARTITION
-from demandloom.operators.feed import unpack_days
-from demandloom.operators.lookup import Lookup
-from demandloom.operators.relational import smallest_per_key
+from demandloom.operators.feed import days_to_sum
+from demandloom.operators.relational import smallest_per_key, window_per
 from demandloom.operators.runs import in_runs, is_main_run
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
 
@@ -24,7 +24,7 @@ def parameter_history(headers: DataFrame) -> DataFrame:
     """Each carrier's lead times and limits over the main runs, as versions with validity periods."""
     parameters = (*LEAD_TIMES, *LIMITS)
     timed = headers.where(is_main_run() & all_present("laufdatum_ts"))
-    carrier = Window.partitionBy(CARRIER_ID)
+    carrier = window_per(CARRIER_ID)
     by_time = carrier.orderBy("laufdatum_ts")
     values = F.struct(*parameters)
     numbered = smallest_per_key(timed, [CARRIER_ID, "laufdatum_ts"]).withColumns(
@@ -61,7 +61,7 @@ def redelivery_changes(records: DataFrame, store: Store) -> DataFrame:
 
     version = [*PARTITION, "version_no"]
     turnover = _carrier_turnover(with_stored(store.runs, delivered, CARRIER_ID), PARTITION, "version_no")
-    days = with_stored(store.quantities, unpack_days(delivered), "menge_zp8")
+    days = with_stored(store.quantities, days_to_sum(delivered), "menge_zp8")
     demand = days.groupBy(version).agg(F.sum("menge_zp8").alias("zp8"))
     changes = turnover.join(demand, version, "left").join(versions.side, version)
     demand_before = F.lag("zp8").over(Window.partitionBy(*PARTITION).orderBy("version_no"))
@@ -100,7 +100,7 @@ def _carrier_turnover(rows: DataFrame, series: Sequence[str], step: str) -> Data
     No set is ever held in one place. Each carrier looks up when it was last seen, and only the counts
     of those answers are brought together per step.
     """
-    last_seen = F.lag(step).over(Window.partitionBy(CARRIER_ID, *series).orderBy(step))
+    last_seen = F.lag(step).over(window_per(CARRIER_ID, *series).orderBy(step))
     sightings = rows.select(*series, step, CARRIER_ID).distinct().withColumn("last_seen", last_seen)
     steps = (
         sightings.groupBy(*series, step, "last_seen")

@@ -1,6 +1,6 @@
 """The weekly mart: each item's demand in a main run, split by class and set beside three other runs.
 
-``demand`` stands for rows per carrier and week, as :mod:`demandloom.operators.rebuild` gives them.
+``demand`` stands for the demand rows of :mod:`demandloom.operators.rebuild`.
 """
 
 from dataclasses import dataclass
@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom import model
-from demandloom.functions.keys import all_present
 from demandloom.functions.measures import class_sums, has_regular_class, sums
 from demandloom.model import CLASS_MEASURES, ITEM_ATTRIBUTES, QUANTITIES, RUN, RUN_ITEM, TOTALS
-from demandloom.operators.lookup import Lookup
-from demandloom.operators.rebuild import carriers_with_days, weekly_and_cumulative_demand, weekly_demand
+from demandloom.operators.rebuild import (
+    ATTRIBUTE_SET,
+    WEEK,
+    carriers_with_days,
+    dated_demand,
+    week_label,
+    weekly_and_cumulative_demand,
+)
+from demandloom.operators.relational import window_per
 from demandloom.operators.runs import comparison_runs, pending, run_sources
 from demandloom.operators.selection import narrow, only_main_runs, only_runs
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
 
@@ -40,17 +47,18 @@ B2 = Comparison("B2", "menge_b2", "menge_zp8", regular_classes_only=True)
 B3 = Comparison("B3", "menge_b3", "menge_ra", regular_classes_only=True)
 COMPARISONS = (LAST_RUN, B2, B3)
 
-_ITEM_WEEK = ("item_id", "iso_week", "is_cumulative")
+_ITEM_WEEK = ("item_id", *WEEK)
 
 
 def item_totals(demand: DataFrame) -> DataFrame:
     """Sum main-run demand over all carriers of an item that share their planning attributes."""
-    return demand.groupBy(*model.MART_KEY).agg(*_totals())
+    totals = demand.groupBy(*RUN_ITEM, *ATTRIBUTE_SET, *WEEK).agg(*_totals())
+    return _spelled_out(totals).select(*model.MART_KEY, *TOTALS)
 
 
 def class_split(demand: DataFrame) -> DataFrame:
     """Sum main-run ZP8 demand per item and week for each group of special vehicle classes."""
-    return demand.groupBy(*RUN_ITEM, "iso_week").agg(*class_sums())
+    return demand.groupBy(*RUN_ITEM, *WEEK).agg(*class_sums()).select(*RUN_ITEM, week_label(), *CLASS_MEASURES)
 
 
 def compared_demand(store: Store, comparison: Comparison) -> DataFrame:
@@ -65,7 +73,9 @@ def compared_demand(store: Store, comparison: Comparison) -> DataFrame:
     return per_item.join(sources.side, list(RUN)).select(
         "werk",
         F.col("target_ts").alias("laufdatum_ts"),
-        *_ITEM_WEEK,
+        "item_id",
+        week_label(),
+        "is_cumulative",
         F.col("laufdatum_ts").alias("source_ts"),
         comparison.measure,
     )
@@ -87,7 +97,7 @@ def mart_rows(store: Store, targets: DataFrame) -> DataFrame:
     sources = Lookup(mart_sources(targets))
     per_source = (
         weekly_and_cumulative_demand(only_runs(store, sources))
-        .groupBy(*RUN, *_ITEM_WEEK, F.struct("laufdatum", *ITEM_ATTRIBUTES).alias("attributes"))
+        .groupBy(*RUN, *_ITEM_WEEK, *ATTRIBUTE_SET)
         .agg(
             *_totals(),
             *class_sums(),
@@ -101,14 +111,18 @@ def mart_rows(store: Store, targets: DataFrame) -> DataFrame:
         F.col("target_ts").alias("laufdatum_ts"),
         *_ITEM_WEEK,
         is_own,
-        *[F.when(is_own, F.col(name)).alias(name) for name in ("attributes", *TOTALS, *CLASS_MEASURES)],
+        *[F.when(is_own, F.col(name)).alias(name) for name in (*ATTRIBUTE_SET, *TOTALS, *CLASS_MEASURES)],
         *[F.when(~is_own, F.col(name)).alias(name) for name in model.COMPARED_MEASURES],
     )
 
-    item_week = Window.partitionBy(*_ITEM_WEEK, *model.MAIN_RUN)
+    item_week = window_per(*_ITEM_WEEK, *model.MAIN_RUN)
     shared = {name: F.sum(name).over(item_week) for name in (*model.COMPARED_MEASURES, *CLASS_MEASURES)}
-    rows = per_target.withColumns(shared).where(is_own)
-    return rows.select("*", "attributes.*").select(model.MART_SCHEMA.names)
+    return _spelled_out(per_target.withColumns(shared).where(is_own)).select(model.MART_SCHEMA.names)
+
+
+def pending_rows(store: Store, loaded: DataFrame) -> DataFrame:
+    """The mart rows of all pending runs."""
+    return mart_rows(store, pending(comparison_runs(store.runs), loaded))
 
 
 def article_rows(store: Store, loaded: DataFrame, plant: str, article: str, queue_no: int) -> DataFrame:
@@ -126,17 +140,17 @@ def pending_totals(store: Store, loaded: DataFrame) -> DataFrame:
 def running_cumulative(store: Store) -> DataFrame:
     """Carry each item's cumulative demand forward, week by week, through each main run."""
     demand = weekly_and_cumulative_demand(only_main_runs(store))
-    counted = demand.where(F.col("is_cumulative") | (F.col("iso_week") > model.CUMULATIVE_WEEK))
-    weeks = counted.groupBy(*RUN_ITEM, "iso_week").agg(*sums(QUANTITIES))
-    by_week = Window.partitionBy("item_id", *model.MAIN_RUN).orderBy("iso_week")
+    counted = demand.where(F.col("is_cumulative") | (F.col("week_start") > model.CUMULATIVE_WEEK_START))
+    weeks = counted.groupBy(*RUN_ITEM, *WEEK).agg(*sums(QUANTITIES))
+    by_week = window_per(*RUN_ITEM).orderBy(F.asc_nulls_first("week_start"))
     so_far = by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = [F.sum(f"menge_{stage}").over(so_far).alias(f"running_{stage}") for stage in model.STAGES]
-    return weeks.select(*RUN_ITEM, "iso_week", *running)
+    return weeks.select(*RUN_ITEM, week_label(), *running)
 
 
 def monthly_demand(store: Store) -> DataFrame:
     """Total each item's main-run demand by month. A week belongs wholly to the month of its Monday."""
-    weeks = weekly_demand(only_main_runs(store)).where(all_present("week_start"))
+    weeks = dated_demand(only_main_runs(store))
     # Within a month, a Monday's day number names its week, so a bit per day counts distinct weeks.
     mondays = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("week_start")))
     months = weeks.groupBy(*RUN_ITEM, F.trunc("week_start", "month").alias("demand_month")).agg(
@@ -166,5 +180,9 @@ def attribute_conflicts(store: Store) -> DataFrame:
     return items.where(F.col("attribute_sets") > 1)
 
 
+def _spelled_out(rows: DataFrame) -> DataFrame:
+    return rows.select("*", "attributes.*", week_label())
+
+
 def _totals() -> list[Column]:
     return [F.sum(quantity).alias(name) for name, quantity in zip(TOTALS, QUANTITIES, strict=True)]

@@ -5,10 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.functions.keys import all_present
 from demandloom.model import HORIZON_DAYS
-from demandloom.operators.lookup import Lookup
 from demandloom.operators.revisions import item_weeks
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 from demandloom.sources.tables import materialize
 
@@ -17,7 +16,7 @@ PROFILE_WEEKS = HORIZON_DAYS // 7
 
 def demand_profiles(plan: Store) -> DataFrame:
     """Each item with demand, and its ``profile``: the share of that demand due by the end of each week."""
-    weeks = materialize(item_weeks(plan).where(all_present("week_start")), "item-weeks")
+    weeks = materialize(item_weeks(plan), "item-weeks")
     week_no = F.row_number().over(Window.partitionBy("werk").orderBy("week_start"))
     numbers = Lookup(weeks.select("werk", "week_start").distinct().withColumn("week_no", week_no))
     due_by = [F.sum(F.when(F.col("week_no") <= week, F.col("zp8"))) for week in range(1, PROFILE_WEEKS + 1)]

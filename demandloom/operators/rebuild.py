@@ -2,21 +2,31 @@
 
 The quantity table has 217 rows for each header. Wherever the question allows, its rows are summed
 per record before they meet the headers, so only those sums are shuffled and joined.
+
+*Demand rows* are what comes of that: one row per run, carrier and week, with all header and carrier
+fields. Their week is named by the columns of ``WEEK``, and gets its label only in the final result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom import model
-from demandloom.functions.dates import iso_week, week_start
-from demandloom.functions.keys import item_id, padded_plant
+from demandloom.functions.dates import day_block, day_mask, iso_week, week_start
+from demandloom.functions.keys import all_present, item_id, padded_plant
 from demandloom.functions.measures import sums, total
-from demandloom.model import CARRIER_ID, CUMULATIVE_WEEK, CUMULATIVES, QUANTITIES, RECORD, RUN
+from demandloom.model import CARRIER_ID, CUMULATIVE_WEEK, CUMULATIVES, LEAD_TIMES, QUANTITIES, RECORD, RUN
 from demandloom.operators.relational import smallest_per_key
 from demandloom.operators.runs import in_runs
 from demandloom.sources.store import Store
 
-_RUN_WEEK_COLUMNS = (
+# A week's Monday, null for undated days and for cumulatives, and which of these two kinds a row is.
+WEEK = ("week_start", "is_cumulative")
+
+# The columns of a demand row that hold its attribute set. Spark copies, hashes and compares the struct
+# ``attributes`` in one piece. It would take a struct with decimal fractions apart, so they stay outside.
+ATTRIBUTE_SET = ("attributes", *LEAD_TIMES)
+
+_RUN_WEEK_FIELDS = (
     "item_id",
     CARRIER_ID,
     model.RECORD_ID,
@@ -25,16 +35,15 @@ _RUN_WEEK_COLUMNS = (
     "laufdatum_ts",
     *model.CARRIER_FIELDS,
     *model.HEADER_FIELDS,
-    "iso_week",
-    *QUANTITIES,
 )
 
 
 def counted_headers(store: Store) -> DataFrame:
-    """One header per run and known carrier, with the carrier's fields and ``item_id``."""
-    carriers = store.carriers.drop("laufdatum_ts").withColumn("werk", padded_plant())
+    """One header per run and known carrier, with the carrier's fields, ``item_id`` and ``attributes``."""
+    carriers = store.carriers.drop("laufdatum_ts").withColumn("werk", padded_plant()).withColumn("item_id", item_id())
     headers = smallest_per_key(in_runs(store.runs), [CARRIER_ID, *RUN])
-    return headers.join(carriers.withColumn("item_id", item_id()), [CARRIER_ID, "werk"])
+    attributes = F.struct("laufdatum", *[name for name in model.ITEM_ATTRIBUTES if name not in LEAD_TIMES])
+    return headers.join(carriers, [CARRIER_ID, "werk"]).withColumn("attributes", attributes)
 
 
 def day_rows(store: Store) -> DataFrame:
@@ -42,12 +51,20 @@ def day_rows(store: Store) -> DataFrame:
     return in_runs(store.quantities).select(*RECORD, "bedarfstag", *QUANTITIES)
 
 
-def with_headers(facts: DataFrame, store: Store) -> DataFrame:
-    """Attach header and carrier to rows that name a record. Rows without them drop out.
+def dated_rows(store: Store) -> DataFrame:
+    """The :func:`day_rows` whose day is known."""
+    return day_rows(store).where(all_present("bedarfstag"))
 
-    Both sides grow with the data and are far larger than their files, so neither is broadcast.
-    """
-    return facts.join(counted_headers(store).hint("merge"), list(RECORD))
+
+def day_masks(store: Store) -> DataFrame:
+    """The set of days of each record: per ``block`` of days, their ``mask`` and number of ``day_rows``."""
+    blocks = dated_rows(store).groupBy(*RECORD, day_block("bedarfstag").alias("block"))
+    return blocks.agg(day_mask("bedarfstag").alias("mask"), F.count("*").alias("day_rows"))
+
+
+def with_headers(facts: DataFrame, store: Store) -> DataFrame:
+    """Attach header and carrier to rows that name a record. Rows without them drop out."""
+    return facts.join(counted_headers(store), list(RECORD))
 
 
 def carriers_with_days(store: Store) -> DataFrame:
@@ -66,12 +83,17 @@ def daily_series(days: DataFrame) -> DataFrame:
 
 
 def weekly_demand(store: Store) -> DataFrame:
-    """One row per run, carrier and week. Days without a date have no ``week_start``."""
-    return with_headers(_record_weeks(store), store).withColumn("is_cumulative", F.lit(False))
+    """The demand rows of the real weeks. A carrier's undated days form a week of their own."""
+    return with_headers(_record_weeks(day_rows(store)), store).withColumn("is_cumulative", F.lit(False))
+
+
+def dated_demand(store: Store) -> DataFrame:
+    """The demand rows of the weeks that have a date."""
+    return with_headers(_record_weeks(dated_rows(store)), store)
 
 
 def cumulative_demand(store: Store) -> DataFrame:
-    """One row per run and carrier, with its cumulatives as the quantities of the pseudo-week."""
+    """One demand row per run and carrier, with its cumulatives as the quantities."""
     return carriers_with_days(store).withColumns({**_cumulative_values(), "is_cumulative": F.lit(True)})
 
 
@@ -79,28 +101,43 @@ def weekly_and_cumulative_demand(store: Store) -> DataFrame:
     """:func:`weekly_demand` and :func:`cumulative_demand` together, from one scan of the days.
 
     Each record's first week brings the cumulative row along. The window that finds that week shares
-    its shuffle and its sort with the join to the headers.
+    its shuffle with the join to the headers. Both lead with a hash of the record: ids begin alike,
+    and a sort is several times faster if its first key tells rows apart.
     """
-    is_first = F.row_number().over(Window.partitionBy(*RECORD).orderBy("week_start")) == 1
+    record = ["_record_hash", *RECORD]
+    weeks, headers = (
+        rows.withColumn("_record_hash", F.xxhash64(*RECORD))
+        for rows in (_record_weeks(day_rows(store)), counted_headers(store))
+    )
+    is_first = F.row_number().over(Window.partitionBy(record).orderBy("week_start")) == 1
     kinds = F.when(F.col("_is_first"), F.lit([False, True])).otherwise(F.lit([False]))
-    weeks = with_headers(_record_weeks(store).withColumn("_is_first", is_first), store)
     values = {
         name: F.when(F.col("is_cumulative"), value).otherwise(F.col(name))
         for name, value in _cumulative_values().items()
     }
-    return weeks.withColumn("is_cumulative", F.explode(kinds)).withColumns(values).drop("_is_first", "week_start")
+    return (
+        weeks.withColumn("_is_first", is_first)
+        .join(headers, record)
+        .withColumn("is_cumulative", F.explode(kinds))
+        .withColumns(values)
+        .drop("_is_first", "_record_hash")
+    )
+
+
+def week_label() -> Column:
+    """``iso_week`` for the columns of ``WEEK``: the ISO week, empty if undated, or the pseudo-week."""
+    return F.when(F.col("is_cumulative"), CUMULATIVE_WEEK).otherwise(iso_week("week_start")).alias("iso_week")
 
 
 def run_weeks(store: Store) -> DataFrame:
     """Every run by carrier and ISO week, with all header and carrier fields."""
-    return weekly_demand(store).select(*_RUN_WEEK_COLUMNS)
+    return weekly_demand(store).select(*_RUN_WEEK_FIELDS, week_label(), *QUANTITIES)
 
 
-def _record_weeks(store: Store) -> DataFrame:
-    weeks = day_rows(store).groupBy(*RECORD, week_start("bedarfstag").alias("week_start")).agg(*sums(QUANTITIES))
-    return weeks.withColumn("iso_week", iso_week("week_start"))
+def _record_weeks(days: DataFrame) -> DataFrame:
+    return days.groupBy(*RECORD, week_start("bedarfstag").alias("week_start")).agg(*sums(QUANTITIES))
 
 
 def _cumulative_values() -> dict[str, Column]:
     quantities = {name: F.col(source).cast("long") for name, source in zip(QUANTITIES, CUMULATIVES, strict=True)}
-    return {"iso_week": F.lit(CUMULATIVE_WEEK), **quantities}
+    return {"week_start": F.lit(None).cast("date"), **quantities}

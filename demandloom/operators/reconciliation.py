@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.keys import all_present
 from demandloom.model import CARRIER_ID, MAIN_RUN
-from demandloom.operators.lookup import Lookup
 from demandloom.operators.rebuild import daily_series, day_rows, with_headers
+from demandloom.operators.relational import window_per
 from demandloom.operators.runs import in_runs
 from demandloom.operators.selection import only_main_runs
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
 
@@ -24,7 +25,7 @@ def reconcile_cumulatives(store: Store) -> DataFrame:
     days = day_rows(main).join(successors.side, list(MAIN_RUN)).withColumn("bedarfstag", near_day)
     carriers = with_headers(daily_series(days), main).join(successors.side, list(MAIN_RUN))
 
-    by_time = Window.partitionBy(CARRIER_ID, "werk").orderBy("laufdatum_ts")
+    by_time = window_per(CARRIER_ID, "werk").orderBy("laufdatum_ts")
     earlier = F.lag(F.struct("next_ts", "startdatum", "menge_kum_zp8", "series")).over(by_time)
     pairs = carriers.withColumn("earlier", earlier).where(
         (F.col("earlier.next_ts") == F.col("laufdatum_ts"))

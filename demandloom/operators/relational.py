@@ -2,19 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandloom.functions.keys import all_of
 
 
+def window_per(*key: str) -> WindowSpec:
+    """A window over the rows of each ``key``, for keys that are many and small.
+
+    Spark sorts by the first eight bytes of the first column and compares whole rows on ties. Ids all
+    begin with plant and usage, so leading with a hash of the key makes that sort several times faster.
+    """
+    return Window.partitionBy(F.xxhash64(*key), *key)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key.
 
     Spark applies a filter on ``row_number`` before the shuffle too, so a key with millions of
     copies sends one row per task.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    place = F.row_number().over(window_per(*key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

@@ -9,7 +9,7 @@ from demandloom.functions.dates import iso_week
 from demandloom.functions.keys import all_present
 from demandloom.functions.measures import class_group, total
 from demandloom.operators.prefix_sum import with_prefix_sum
-from demandloom.operators.rebuild import weekly_demand
+from demandloom.operators.rebuild import dated_demand
 from demandloom.operators.revisions import item_weeks
 from demandloom.sources.store import Store
 
@@ -17,12 +17,17 @@ from demandloom.sources.store import Store
 A_SHARE = 0.8
 B_SHARE = 0.95
 
+# Where demand counts as sporadic (weeks per week with demand) and as variable (squared coefficient of
+# variation), after Syntetos, Boylan and Croston, "On the categorization of demand patterns", 2005.
+SPORADIC_INTERVAL = 1.32
+VARIABLE_SIZE = 0.49
+
 
 def class_rollup(plan: Store) -> DataFrame:
     """Weekly demand by plant and class group with all subtotals. Units are never added together."""
     dimensions = ("werk", "class_group", "week_start")
     subtotals = [["me", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
-    weeks = weekly_demand(plan).where(all_present("week_start")).withColumn("class_group", class_group())
+    weeks = dated_demand(plan).withColumn("class_group", class_group())
     cube = weeks.groupingSets(subtotals, "me", *dimensions).agg(
         total("menge_zp8").alias("menge_zp8"), F.count_distinct("item_id").alias("item_count")
     )
@@ -34,7 +39,6 @@ def abc_classes(plan: Store) -> DataFrame:
     """Class each plant's items by their share of its demand, and measure how uneven their weeks are."""
     items = (
         item_weeks(plan)
-        .where(all_present("week_start"))
         .groupBy("werk", "item_id")
         .agg(F.sum("zp8").alias("total_zp8"), F.try_divide(F.stddev_pop("zp8"), F.avg("zp8")).alias("variation"))
         .where(F.col("total_zp8") > 0)
@@ -45,13 +49,30 @@ def abc_classes(plan: Store) -> DataFrame:
     return ranked.select("werk", "item_id", "total_zp8", share.alias("share_before"), abc.alias("abc"), "variation")
 
 
+def demand_patterns(plan: Store) -> DataFrame:
+    """Class each item with demand as smooth, erratic, intermittent or lumpy, which decides how to stock it.
+
+    Only the weeks from its first to its last demand count, so starting late or running out is no gap.
+    """
+    weeks = item_weeks(plan).where(F.col("zp8") > 0)
+    first, last = F.min("week_start"), F.max("week_start")
+    items = weeks.groupBy("werk", "item_id").agg(
+        first.alias("first_week_start"),
+        last.alias("last_week_start"),
+        F.count("*").alias("demand_weeks"),
+        ((F.datediff(last, first) / 7 + 1) / F.count("*")).alias("mean_interval"),
+        (F.var_pop("zp8") / F.avg("zp8") ** 2).alias("size_variation"),
+    )
+    sporadic, variable = F.col("mean_interval") > SPORADIC_INTERVAL, F.col("size_variation") > VARIABLE_SIZE
+    pattern = F.when(sporadic & variable, "lumpy").when(sporadic, "intermittent").when(variable, "erratic")
+    return items.withColumn("pattern", pattern.otherwise("smooth"))
+
+
 def interplant_demand(plan: Store) -> DataFrame:
     """What each plant must supply to each other plant per week, and its share of what arrives there."""
     receiver = F.trim("werk_kunde")
-    supplied = weekly_demand(plan).where(
-        all_present("week_start") & (F.col("menge_zp8") > 0) & (receiver != "") & (receiver != F.col("werk"))
-    )
-    flows = supplied.groupBy("werk", receiver.alias("to_werk"), "me", "iso_week").agg(
+    supplied = dated_demand(plan).where((F.col("menge_zp8") > 0) & (receiver != "") & (receiver != F.col("werk")))
+    flows = supplied.groupBy("werk", receiver.alias("to_werk"), "me", iso_week("week_start")).agg(
         F.sum("menge_zp8").alias("menge_zp8"), F.count_distinct("item_id").alias("item_count")
     )
     inbound = F.sum("menge_zp8").over(Window.partitionBy("to_werk", "me", "iso_week"))

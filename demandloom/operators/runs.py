@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from demandloom.functions.dates import utc_moment
+from demandloom.functions.dates import iso_week, utc_date, utc_moment, week_start
 from demandloom.functions.keys import all_present, any_of, padded_plant
 from demandloom.model import CALCULATION_TYPES, MAIN_RUN, MAIN_TYPE, RUN
 
@@ -121,6 +121,32 @@ def stale(loaded: DataFrame, headers: DataFrame, delivered: DataFrame) -> DataFr
     )
 
 
+def freshness(candidates: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per plant, how far the mart is behind: its main runs, and how many are pending or skipped."""
+    marked = candidates.select(*MAIN_RUN, F.lit(True).alias("is_stored")).join(
+        loaded.select(*MAIN_RUN, F.lit(True).alias("is_loaded")).distinct(), list(MAIN_RUN), "full"
+    )
+    time = F.col("laufdatum_ts")
+    last_load = F.max(F.when(F.col("is_loaded"), time)).over(Window.partitionBy("werk"))
+    stored = marked.withColumn("last_loaded_ts", last_load).where("is_stored")
+    return stored.groupBy("werk", "last_loaded_ts").agg(
+        F.max(time).alias("newest_ts"),
+        F.count("*").alias("main_runs"),
+        F.count_if(time > F.coalesce("last_loaded_ts", utc_moment(NEVER_LOADED))).alias("pending"),
+        F.count_if(F.isnull("is_loaded") & (time < F.col("last_loaded_ts"))).alias("skipped"),
+    )
+
+
+def weeks_without_run(candidates: DataFrame) -> DataFrame:
+    """The ISO weeks between two of a plant's main runs in which it has none, with the runs on either side."""
+    next_ts = F.lead("laufdatum_ts").over(Window.partitionBy("werk").orderBy("laufdatum_ts"))
+    steps = candidates.select("werk", F.col("laufdatum_ts").alias("previous_ts"), next_ts.alias("next_ts"))
+    first, last = F.date_add(week_start(utc_date("previous_ts")), 7), F.date_sub(week_start(utc_date("next_ts")), 7)
+    mondays = F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
+    weeks = steps.withColumn("monday", F.explode(F.when(first <= last, mondays)))
+    return weeks.select("werk", iso_week("monday"), "previous_ts", "next_ts")
+
+
 def _last_time(kind: str) -> str:
     return f"last_{kind.lower()}_ts"
 

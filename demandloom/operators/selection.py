@@ -1,17 +1,19 @@
 """Narrowing a store to some of its runs, so that the rest of its history is never read."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.functions.dates import utc_moment
+from demandloom.functions.dates import is_one_of
 from demandloom.functions.keys import plant_spellings
-from demandloom.model import MAIN_TYPE, RUN
-from demandloom.operators.lookup import Lookup
+from demandloom.functions.parsing import read_utc_time
+from demandloom.model import MAIN_TYPE, RUN, RUN_TIME_FORMAT
 from demandloom.operators.rebuild import carriers_with_days
 from demandloom.operators.runs import in_runs, list_runs, newest_runs
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
 
@@ -30,7 +32,7 @@ def narrow(
         in_plant = F.col("werk").isin(plant_spellings([plant]))
         store = replace(_where(store, in_plant), carriers=store.carriers.where(in_plant))
     if run_time is not None:
-        store = _where(store, F.col("laufdatum_ts") == utc_moment(run_time))
+        store = _at_times(store, [run_time])
     if article is not None:
         store = replace(store, carriers=store.carriers.where(F.col("sachnr_karte") == article))
     return store
@@ -44,19 +46,20 @@ def only_main_runs(store: Store) -> Store:
 def only_runs(store: Store, runs: Lookup) -> Store:
     """Keep the listed runs.
 
-    The join is exact. Before it, plain filters on the list's values prune folders by type and plant,
-    and files by their statistics of the run time.
+    Plain filters on the list's values skip folders and files, and a join then picks the exact headers.
+    The few day rows of other runs that pass the filters are left without a header, and so never count.
     """
-    times = runs.values("laufdatum_ts")
-    if times is not None:
-        of_types = F.col("rechnung").isin(runs.values("rechnung"))
-        in_plants = F.col("werk").isin(plant_spellings(runs.values("werk")))
-        store = _where(store, of_types & in_plants & F.col("laufdatum_ts").isin(list(map(utc_moment, times))))
 
     def listed(table: DataFrame) -> DataFrame:
         return in_runs(table).join(runs.side, list(RUN), "left_semi").select(table.columns)
 
-    return replace(store, runs=listed(store.runs), quantities=listed(store.quantities))
+    times = runs.values("laufdatum_ts")
+    if times is None:
+        return replace(store, runs=listed(store.runs), quantities=listed(store.quantities))
+    of_types = F.col("rechnung").isin(runs.values("rechnung"))
+    in_plants = F.col("werk").isin(plant_spellings(runs.values("werk")))
+    filtered = _at_times(_where(store, of_types & in_plants), times)
+    return replace(filtered, runs=listed(filtered.runs))
 
 
 def current_plan(store: Store) -> Store:
@@ -66,16 +69,28 @@ def current_plan(store: Store) -> Store:
     the plants whose newest one turns out to be hollow.
     """
     main = only_main_runs(store)
-    runs = Lookup(list_runs(main.runs)).rows
-    found = _newest_with_days(main, Lookup(newest_runs(runs)))
-    undecided = Lookup(runs.join(found.side, "werk", "left_anti"))
-    if not undecided.is_empty:
-        found = Lookup(found.rows.unionByName(_newest_with_days(main, undecided).rows))
+    newest = Lookup(newest_runs(main.runs))
+    found = Lookup(_newest_with_days(main, newest))
+    if found.count < newest.count:
+        older = Lookup(list_runs(main.runs).join(found.side, "werk", "left_anti"))
+        found = Lookup(found.rows.unionByName(_newest_with_days(main, older)))
     return only_runs(main, found)
 
 
-def _newest_with_days(store: Store, candidates: Lookup) -> Lookup:
-    return Lookup(newest_runs(carriers_with_days(only_runs(store, candidates))))
+def _newest_with_days(store: Store, candidates: Lookup) -> DataFrame:
+    return newest_runs(carriers_with_days(only_runs(store, candidates)))
+
+
+def _at_times(store: Store, times: Sequence[datetime]) -> Store:
+    """Keep the given run times: by the statistics of each file, and by folder where names can be trusted."""
+
+    def in_folders(table: DataFrame) -> DataFrame:
+        named = table.withColumn("_folder_time", read_utc_time(F.col("laufdatum"), RUN_TIME_FORMAT))
+        return named.where(is_one_of("_folder_time", times)).drop("_folder_time")
+
+    if store.folders_name_times:
+        store = replace(store, runs=in_folders(store.runs), quantities=in_folders(store.quantities))
+    return _where(store, is_one_of("laufdatum_ts", times))
 
 
 def _where(store: Store, condition: Column) -> Store:

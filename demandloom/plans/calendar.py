@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.operators import calendar, calendar_demand
-from demandloom.operators.mart import pending_totals
+from demandloom.operators.mart import pending_rows, pending_totals
 from demandloom.operators.selection import current_plan
 from demandloom.sources.fixed_width import CALENDAR_LAYOUT, PLANT_REFERENCE_LAYOUT, read_fixed_width, split_lines
 from demandloom.sources.snapshot import Snapshot
@@ -71,6 +71,14 @@ def mart_workdays(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Data
     return calendar.attach_workdays(pending_totals(snapshot.store(), snapshot.progress()), matches)
 
 
+def mart_with_calendar(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The pending runs' mart rows, each once, with week start, month and the working days of its own usage."""
+    snapshot = Snapshot(spark, folder)
+    rows = pending_rows(snapshot.store(), snapshot.progress())
+    days, stocktakes = calendar_days(spark, folder), snapshot.read("stocktake_dates")
+    return calendar.with_own_calendar(rows, days, _assignments(spark, folder), stocktakes, as_of)
+
+
 def demand_per_workday(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's weekly demand per working day of its plant."""
     return calendar_demand.demand_per_workday(Snapshot(spark, folder).store(), calendar_days(spark, folder))

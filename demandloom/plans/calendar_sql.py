@@ -139,3 +139,27 @@ SELECT werk, item_id, CASE WHEN place >= 1 AND bedarfstag <= last_day THEN worki
 FROM placed
 GROUP BY ALL
 """
+
+MART_WITH_CALENDAR = f"""
+WITH days AS (
+    SELECT * FROM ({CALENDAR_DAYS}) WHERE datum IS NOT NULL
+), assigned AS (
+    SELECT DISTINCT ON (werk, verwenkz) *
+    FROM (SELECT trim(fsd_werk, ' ') AS werk, lpad(trim(fsd_verwendung, ' '), 2, '0') AS verwenkz,
+                 trim(fabrikkalenderwerk, ' ') AS calendar
+          FROM ({PLANT_REFERENCE_PARSE})
+          WHERE trim(fsd_werk, ' ') = trim(tgn_sis_werk, ' '))
+    WHERE calendar IN (SELECT werk FROM days)
+    ORDER BY calendar <> werk, calendar
+), mart AS (
+    SELECT * EXCLUDE (calendar), if(iso_week = '1900-01', NULL, {sql.MONDAY}) AS week_start,
+           strftime(week_start, '%Y-%m') AS demand_month, coalesce(calendar, werk) AS calendar_werk
+    FROM ({WEEKLY_MART_LOAD}) LEFT JOIN assigned USING (werk, verwenkz)
+), counts AS (
+    SELECT werk AS calendar_werk, iso_week, count(DISTINCT datum) FILTER (workday = 1) AS workdays
+    FROM days GROUP BY ALL
+    UNION ALL
+    SELECT * FROM ({WORKDAYS_SINCE_STOCKTAKE})
+)
+SELECT * FROM mart LEFT JOIN counts USING (calendar_werk, iso_week)
+"""

@@ -1,4 +1,4 @@
-"""Queries on the raw feed and on the soundness of what was loaded from it."""
+"""Queries on the raw feed: its records, days and weeks, its faults and its repeats."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,10 +43,5 @@ def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.redelivery_changes(_records(spark, folder), Snapshot(spark, folder).store())
 
 
-def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored records whose header, carrier and days do not fit together."""
-    return quality.unsound_records(Snapshot(spark, folder).store())
-
-
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return feed.clean_feed(Snapshot(spark, folder).read("demand_feed"))

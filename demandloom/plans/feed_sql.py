@@ -157,18 +157,3 @@ SELECT rechnung, laufdatum, werk, delivery[1] AS etl_year, delivery[2] AS etl_mo
 FROM steps
 WHERE ids_before IS NOT NULL
 """
-
-STORE_INTEGRITY = """
-WITH headers AS (
-    SELECT bedarfslauf_id, count(*) AS header_count,
-           bool_and(bedarfstraeger_id IN (SELECT bedarfstraeger_id FROM stored_carriers)) AS carrier_known
-    FROM stored_runs GROUP BY bedarfslauf_id
-), days AS (
-    SELECT bedarfslauf_id, count(*) AS day_count, count(DISTINCT bedarfstag) AS date_count
-    FROM stored_quantities GROUP BY bedarfslauf_id
-)
-SELECT bedarfslauf_id, coalesce(header_count, 0) AS header_rows, coalesce(day_count, 0) AS day_rows,
-       coalesce(date_count, 0) AS distinct_days, carrier_known
-FROM headers FULL JOIN days USING (bedarfslauf_id)
-WHERE (header_count = 1 AND day_count = 217 AND date_count = 217 AND carrier_known) IS NOT TRUE
-"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.jobs import mart as mart_job
+from demandloom.jobs.foundation import load_feed
 from demandloom.operators import mart
 from demandloom.operators.rebuild import cumulative_demand, weekly_demand
 from demandloom.operators.selection import only_main_runs
@@ -41,6 +42,15 @@ def feed_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def stale_mart_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed, and give the rebuilt rows of the loaded runs that it has made stale."""
+    snapshot, table = Snapshot(spark, folder), _new_mart(spark)
+    landing, *tables = snapshot.restore("demand_feed", *STORE_TABLES)
+    load_feed(spark, landing, StorePaths(*tables))
+    mart_job.rebuild_stale_runs(spark, landing, StorePaths(*tables), table.path, snapshot.path("mart_progress"))
+    return table.read()
+
+
 def article_mart_lookup(
     spark: SparkSession, folder: str, plant: str = "31", article: str = " HQ4400170", queue_no: int = 3
 ) -> DataFrame:

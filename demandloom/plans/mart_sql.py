@@ -2,7 +2,14 @@
 
 from demandloom.plans import common_sql as sql
 from demandloom.plans.loads_sql import after_load
-from demandloom.plans.runs_sql import COMPARISON_RUNS, MAIN_RUN_CARRIERS, MAIN_RUN_WEEKS, PENDING_RUNS, RUN_WEEKS
+from demandloom.plans.runs_sql import (
+    COMPARISON_RUNS,
+    MAIN_RUN_CARRIERS,
+    MAIN_RUN_WEEKS,
+    PENDING_RUNS,
+    RUN_WEEKS,
+    STALE_MART_RUNS,
+)
 
 _ATTRIBUTES = f"verwenkz, sachnr_karte, {sql.PLANNING_FIELDS}, startdatum, mengenkz"
 _ITEM_IN_RUN = f"item_id, laufdatum, laufdatum_ts, werk, {_ATTRIBUTES}"
@@ -89,6 +96,10 @@ WHERE NOT EXISTS (FROM {sql.PROGRESS} WHERE werk = mart.werk AND laufdatum_ts =
 
 FEED_TO_MART = after_load(WEEKLY_MART_LOAD)
 
+STALE_MART_REBUILD = after_load(
+    f"SELECT * FROM ({WEEKLY_MART_BUILD}) SEMI JOIN ({STALE_MART_RUNS}) USING (werk, laufdatum_ts)"
+)
+
 ARTICLE_MART_LOOKUP = f"""
 WITH article AS (SELECT * FROM stored_carriers WHERE sachnr_karte = ' HQ4400170')
 SELECT * FROM (WITH stored_carriers AS (FROM article) SELECT * FROM ({WEEKLY_MART_BUILD}))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.operators import daily_plan, profiles, reports, supply_chains
+from demandloom.operators import daily_plan, profiles, reports, stock, supply_chains
 from demandloom.operators.selection import current_plan
 from demandloom.sources.snapshot import Snapshot
 from demandloom.sources.store import Store
@@ -23,6 +23,11 @@ def item_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.abc_classes(_plan(spark, folder))
 
 
+def demand_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's current demand as smooth, erratic, intermittent or lumpy, with its first and last week."""
+    return reports.demand_patterns(_plan(spark, folder))
+
+
 def interplant_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Current weekly demand that each plant has to supply to each other plant."""
     return reports.interplant_demand(_plan(spark, folder))
@@ -30,12 +35,12 @@ def interplant_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_cover_corridor(spark: SparkSession, folder: str) -> DataFrame:
     """The lower and upper stock target of each item on each day."""
-    return daily_plan.stock_cover_corridor(_plan(spark, folder))
+    return stock.stock_cover_corridor(_plan(spark, folder))
 
 
 def minimum_lot_calloffs(spark: SparkSession, folder: str) -> DataFrame:
     """The call-offs that cover each carrier's current demand in lots of its minimum quantity or more."""
-    return daily_plan.minimum_lot_calloffs(_plan(spark, folder))
+    return stock.minimum_lot_calloffs(_plan(spark, folder))
 
 
 def demand_profile_clusters(spark: SparkSession, folder: str, clusters: int = 5) -> DataFrame:

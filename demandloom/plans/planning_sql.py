@@ -42,6 +42,19 @@ SELECT werk, item_id, total_zp8, share_before,
 FROM shares
 """
 
+DEMAND_PATTERNS = f"""
+SELECT *, if(mean_interval > 1.32, if(size_variation > 0.49, 'lumpy', 'intermittent'),
+             if(size_variation > 0.49, 'erratic', 'smooth')) AS pattern
+FROM (
+    SELECT werk, item_id, min(monday) AS first_week_start, max(monday) AS last_week_start, count(*) AS demand_weeks,
+           ((max(monday) - min(monday)) / 7 + 1) / count(*) AS mean_interval,
+           var_pop(zp8) / avg(zp8) ** 2 AS size_variation
+    FROM (SELECT werk, item_id, {sql.MONDAY} AS monday, sum(menge_zp8) AS zp8 FROM ({CURRENT_WEEKS}) GROUP BY ALL)
+    WHERE zp8 > 0
+    GROUP BY ALL
+)
+"""
+
 INTERPLANT_DEMAND = f"""
 SELECT *, menge_zp8 / sum(menge_zp8) OVER (PARTITION BY to_werk, me, iso_week) AS inbound_share
 FROM (

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from demandloom.model import MAIN_RUN, MAIN_TYPE
 from demandloom.operators import history, rebuild, runs
 from demandloom.operators.feed import clean_feed
-from demandloom.operators.lookup import Lookup
 from demandloom.operators.selection import narrow, only_runs
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.snapshot import Snapshot
 
 
@@ -30,6 +30,20 @@ def stale_mart_runs(spark: SparkSession, folder: str) -> DataFrame:
     return runs.stale(snapshot.progress(), snapshot.read("stored_runs"), clean_feed(snapshot.read("demand_feed")))
 
 
+def mart_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plant, its newest stored and newest loaded main run, and how many are pending or skipped."""
+    snapshot = Snapshot(spark, folder)
+    return runs.freshness(runs.main_runs(snapshot.read("stored_runs")), snapshot.progress())
+
+
+def missing_main_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The weeks for which a plant's weekly main run is neither stored nor in the feed."""
+    snapshot = Snapshot(spark, folder)
+    headers = snapshot.read("stored_runs")
+    delivered = clean_feed(snapshot.read("demand_feed")).select(headers.columns)
+    return runs.weeks_without_run(runs.main_runs(headers.unionByName(delivered)))
+
+
 def run_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored run by carrier and ISO week."""
     return rebuild.run_weeks(Snapshot(spark, folder).store())

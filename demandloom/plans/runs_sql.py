@@ -53,6 +53,31 @@ WITH delivered AS (
 SELECT * FROM flagged WHERE own_run OR last_sy OR last_b2 OR last_b3
 """
 
+MART_FRESHNESS = f"""
+SELECT werk, last_loaded_ts, max(laufdatum_ts) AS newest_ts, count(*) AS main_runs,
+       count(*) FILTER (laufdatum_ts > coalesce(last_loaded_ts, TIMESTAMP '1900-01-01')) AS pending,
+       count(*) FILTER (laufdatum_ts < last_loaded_ts AND laufdatum_ts NOT IN loaded_times) AS skipped
+FROM ({_STORED_RUNS})
+LEFT JOIN (SELECT werk, max(laufdatum_ts) AS last_loaded_ts, list(DISTINCT laufdatum_ts) AS loaded_times
+           FROM {sql.PROGRESS} GROUP BY werk) USING (werk)
+WHERE rechnung = 'SY'
+GROUP BY ALL
+"""
+
+MISSING_MAIN_RUNS = f"""
+WITH runs AS (
+    SELECT werk, laufdatum_ts, date_trunc('week', laufdatum_ts)::TIMESTAMP AS monday
+    FROM ({_STORED_RUNS} UNION SELECT rechnung, {sql.PADDED_PLANT}, laufdatum_ts FROM ({FEED_CLEAN}))
+    WHERE rechnung = 'SY' AND {sql.NAMES_A_RUN}
+), weeks AS (
+    SELECT werk, unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY)) AS monday FROM runs GROUP BY werk
+)
+SELECT werk, {sql.iso_week("monday")} AS iso_week,
+       (SELECT max(laufdatum_ts) FROM runs WHERE werk = gaps.werk AND monday < gaps.monday) AS previous_ts,
+       (SELECT min(laufdatum_ts) FROM runs WHERE werk = gaps.werk AND monday > gaps.monday) AS next_ts
+FROM (FROM weeks ANTI JOIN runs USING (werk, monday)) AS gaps
+"""
+
 # The day rows of every run, each with its counted header and its carrier.
 RUN_DAYS = f"""
 WITH headers AS (

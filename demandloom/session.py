@@ -1,32 +1,59 @@
-"""Creating a Spark session, and adjusting one for the length of a step."""
+"""Creating and tuning a Spark session. No result depends on a setting made here, only speed does."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these; they make the jobs faster and their output easier to read.
-_SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Day rows compress a hundredfold, so file sizes say little: broadcast by measured size only.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+_STATIC_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+# Demand tables compress about a hundredfold, so the size of a file says little about its rows. Joins
+# are therefore chosen by measured size only: broadcast, else a hash table per task, else sort and merge.
+_JOIN_TUNING = {
+    _STATIC_BROADCAST_LIMIT: "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "48m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# Split a join's hot partitions early, and also where that costs the next step a shuffle.
+_SKEW_TUNING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_SCAN_TUNING = {
+    # A task reads less than Spark's default, because 32 MB are already about ten million day rows.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    # Spark's small first-level table for grouping does not pay with millions of groups and long ids.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+# Runs lie in order of time, so a filter on the newest ones leaves work in only a few of the splits.
+_SPLITS_PER_CORE = 5
+
 
 def build_session(name: str = "demandloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session. ``settings`` and what the cluster configures win over the library's defaults."""
-    conf = SparkConf().setAppName(name).set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = SparkSession.builder.config(conf=conf.setAll(list((settings or {}).items()))).getOrCreate()
-    _set_where_unset(spark, _SESSION_DEFAULTS)
+    """Get a tuned session that shows times in UTC. ``settings`` and the cluster's own ones win."""
+    builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC"})
+    tune(spark)
     return spark
 
 
+def tune(spark: SparkSession) -> None:
+    """Give an existing session the scan and join settings that suit the tables, where it has none."""
+    least_splits = {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
+    _set_where_unset(spark, _SCAN_TUNING | _SKEW_TUNING | least_splits)
+    if spark.conf.get(_STATIC_BROADCAST_LIMIT, None) is None:
+        _set_where_unset(spark, _JOIN_TUNING)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of ``settings`` that the session leaves unset."""

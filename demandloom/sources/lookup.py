@@ -22,9 +22,10 @@ class Lookup:
     def __init__(self, rows: DataFrame) -> None:
         head = rows.limit(MAX_ROWS + 1).toArrow()
         self.is_small = head.num_rows <= MAX_ROWS and head.nbytes <= MAX_BYTES
-        self.is_empty = head.num_rows == 0
         spark = rows.sparkSession
         self.rows = spark.createDataFrame(head, rows.schema) if self.is_small else materialize(rows, "lookup")
+        self.count = head.num_rows if self.is_small else self.rows.count()
+        self.is_empty = self.count == 0
         self._listed = head if self.is_small and head.num_rows <= MAX_LISTED_VALUES else None
 
     @property

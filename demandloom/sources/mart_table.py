@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from demandloom.model import MAIN_RUN, MART_SCHEMA
 from demandloom.sources.files import exists, marked_as_unfinished, names_in
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.tables import clustered, empty_table, read_or_empty, replace_partitions
 
 _STORED_SCHEMA = StructType([*MART_SCHEMA, StructField("load_id", StringType())])
@@ -28,11 +29,14 @@ class MartTable:
 
     def read(self) -> DataFrame:
         """The rows of all finished loads. A missing mart is empty; an unreadable one fails."""
-        unfinished = F.col("load_id").isin(names_in(self.spark, self._unfinished_folder))
-        finished = self._stored_rows().where(F.col("load_id").isNull() | ~unfinished)
-        return finished.where(F.col("item_id").isNotNull()).drop("load_id")
+        return self._finished_rows().where(F.col("item_id").isNotNull()).drop("load_id")
+
+    def runs(self, with_unfinished: bool = False) -> DataFrame:
+        """The loaded runs as plant and time, which come from folder names and not from the files' columns."""
+        rows = self._stored_rows() if with_unfinished else self._finished_rows()
+        return rows.select(*MAIN_RUN).distinct()
 
-    def replace_runs(self, runs: DataFrame, rows: DataFrame) -> None:
+    def replace_runs(self, runs: Lookup, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the main ``runs``, leaving other runs untouched."""
         is_first_load = not exists(self.spark, self.path)
         with marked_as_unfinished(self.spark, self._unfinished_folder) as load_id:
@@ -49,17 +53,21 @@ class MartTable:
         rows = read_or_empty(self.spark, self.path, _STORED_SCHEMA)
         return rows.withColumn("werk", F.coalesce("werk", F.lit("")))
 
+    def _finished_rows(self) -> DataFrame:
+        unfinished = F.col("load_id").isin(names_in(self.spark, self._unfinished_folder))
+        return self._stored_rows().where(F.col("load_id").isNull() | ~unfinished)
+
     def _write(self, rows: DataFrame, load_id: str) -> None:
         stamped = clustered(rows, MAIN_RUN).withColumn("load_id", F.lit(load_id))
         replace_partitions(stamped, self.path, MAIN_RUN)
 
-    def _blank_out_leftovers(self, runs: DataFrame, load_id: str) -> None:
+    def _blank_out_leftovers(self, runs: Lookup, load_id: str) -> None:
         """Empty the runs that were rebuilt to nothing.
 
         Spark replaces only partitions that it has a row for, so each gets one without an item.
         """
-        older = self._stored_rows().where(~F.col("load_id").eqNullSafe(load_id))
-        leftovers = older.join(runs, list(MAIN_RUN), "left_semi").select(*MAIN_RUN).distinct()
+        older = self._stored_rows().where(runs.covers("laufdatum_ts") & ~F.col("load_id").eqNullSafe(load_id))
+        leftovers = older.join(runs.side, list(MAIN_RUN), "left_semi").select(*MAIN_RUN).distinct()
         if not leftovers.isEmpty():
             blanks = empty_table(self.spark, MART_SCHEMA).unionByName(leftovers, allowMissingColumns=True)
             self._write(blanks, load_id)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom import model
-from demandloom.session import concurrently
+from demandloom.session import concurrently, tune
 from demandloom.sources.files import scratch_folder
 from demandloom.sources.store import Store, StorePaths
 from demandloom.sources.tables import append_rows, clustered, read_or_empty, read_table, write_settings
@@ -37,11 +37,14 @@ _FOLDERS: dict[str, Sequence[str]] = {
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of ``SCHEMAS`` in one folder."""
+    """The tables of ``SCHEMAS`` in one folder. Opening them tunes the session for them."""
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def path(self, table: str) -> str:
         """Where a table lies; a single file or a folder of files."""
         return f"{self.folder}/{table}.parquet"

@@ -12,11 +12,16 @@ from demandloom.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Store:
-    """Carriers, run headers (one per carrier and run) and quantities (one per header and day)."""
+    """Carriers, run headers (one per carrier and run) and quantities (one per header and day).
+
+    ``folders_name_times`` promises that ``laufdatum_ts`` is always the time that ``laufdatum`` spells,
+    as in every row that the load job writes. Runs can then be picked by folder, without opening files.
+    """
 
     carriers: DataFrame
     runs: DataFrame
     quantities: DataFrame
+    folders_name_times: bool = False
 
 
 @dataclass(frozen=True)
@@ -26,11 +31,12 @@ class StorePaths:
     carriers: str
     runs: str
     quantities: str
+    folders_name_times: bool = False
 
     @classmethod
     def under(cls, root: str) -> StorePaths:
-        """The usual layout: one folder per table under a common root."""
-        return cls(f"{root}/carriers", f"{root}/runs", f"{root}/quantities")
+        """The load job's own layout: one folder per table under a common root."""
+        return cls(f"{root}/carriers", f"{root}/runs", f"{root}/quantities", folders_name_times=True)
 
     def read(self, spark: SparkSession) -> Store:
         """Open the tables with their declared schemas."""
@@ -38,4 +44,5 @@ class StorePaths:
             read_table(spark, self.carriers, CARRIER_SCHEMA),
             read_table(spark, self.runs, RUN_SCHEMA),
             read_table(spark, self.quantities, QUANTITY_SCHEMA),
+            self.folders_name_times,
         )

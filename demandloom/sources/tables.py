@@ -1,5 +1,6 @@
 """Parquet tables: reads with a declared schema, and writes that are safe to repeat."""
 
+import secrets
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -18,6 +19,8 @@ _WRITE_SETTINGS = {
     # Small partitions cost time per file, not per byte: keep them spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+# Partitions are hashed into this many buckets, which Spark then merges or splits into even tasks.
+_WRITE_BUCKETS = 512
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,7 +44,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gather the rows of each partition for writing; Spark splits large ones over many tasks."""
-    return rows.hint("rebalance", *columns)
+    return rows.hint("rebalance", _WRITE_BUCKETS, *columns)
 
 
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
@@ -54,10 +57,11 @@ def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> No
 def append_rows(rows: DataFrame, path: str, columns: Sequence[str] = ()) -> None:
     """Add files to a table, creating it if need be. Stored files are never touched.
 
-    Each task publishes its files as it finishes. If they waited for the end of the job, those of a
-    killed job would stay hidden from the next start, and then be published along with its own.
+    By default all appends to a table stage their files in the same hidden folder, so what a killed job
+    left there would be published along with the next job's files. Each write takes a folder of its own.
     """
-    _write(rows, path, columns, "append", {"mapreduce.fileoutputcommitter.algorithm.version": "2"})
+    own_staging = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+    _write(rows, path, columns, "append", own_staging)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -75,4 +79,5 @@ def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
 
 def _write(rows: DataFrame, path: str, columns: Sequence[str], mode: str, options: dict[str, str]) -> None:
     with write_settings(rows.sparkSession):
-        rows.write.mode(mode).partitionBy(*columns).options(timeZone="UTC", **options).parquet(path)
+        writer = rows.write.mode(mode).partitionBy(*columns).options(timeZone="UTC", **options)
+        writer.parquet(path, compression="zstd")

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from demandloom.jobs.foundation import Write, add_carriers, write_headers, write_quantities
 from demandloom.model import DELIVERY, FEED_SCHEMA, PARTITION
 from demandloom.operators.feed import clean_feed, with_partition_values
-from demandloom.operators.lookup import Lookup
 from demandloom.operators.relational import keep_matching
 from demandloom.sources.landing import read_landing
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import StorePaths
 from demandloom.sources.tables import append_rows, replace_partitions
 from demandloom.streaming.batch_log import BatchLog

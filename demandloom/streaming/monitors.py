@@ -12,7 +12,7 @@ from demandloom.functions.keys import all_present, content_digest, item_id
 from demandloom.functions.measures import total
 from demandloom.functions.parsing import read_date
 from demandloom.model import CARRIER_ID, CARRIER_SCHEMA, DELIVERY, FEED_SCHEMA, RUN
-from demandloom.operators.feed import clean_feed, sum_by_week, unpack_days
+from demandloom.operators.feed import clean_feed, days_to_sum, sum_by_week
 from demandloom.operators.runs import is_main_run
 from demandloom.sources.tables import empty_table
 from demandloom.streaming.batch_log import BatchLog
@@ -63,7 +63,7 @@ def _weekly_demand(feed: DataFrame) -> DataFrame:
 
 def _item_totals(feed: DataFrame) -> DataFrame:
     records = clean_feed(feed).where(is_main_run() & all_present("laufdatum_ts")).withColumn("item_id", item_id())
-    return unpack_days(records).groupBy("item_id", "laufdatum_ts", *DELIVERY).agg(total("menge_zp8").alias("zp8"))
+    return days_to_sum(records).groupBy("item_id", "laufdatum_ts", *DELIVERY).agg(total("menge_zp8").alias("zp8"))
 
 
 def _delivery_delays(feed: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> int:
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for position, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
-                assert _same(*pair), (name, actual.slice(position, 1).to_pylist(), expected.slice(position, 1).to_pylist())
+                assert _same(*pair), (name, [rows.slice(position, 1).to_pylist() for rows in (actual, expected)])
     return actual.num_rows
 
 
