@@ -4,7 +4,7 @@
 itself, such as the runs of an older mart that this one continues. Each job returns the runs it chose.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ def rebuild_stale_runs(
     paths: StorePaths,
     mart: str,
     progress: str | None = None,
-    days: Iterable[date] | None = None,
+    days: Collection[date] | None = None,
 ) -> DataFrame:
     """After loading the deliveries of ``days``, rebuild the loaded runs that they have made stale."""
     store, table = paths.read(spark), MartTable(spark, mart)
@@ -61,11 +61,18 @@ def feed_to_mart(
     paths: StorePaths,
     mart: str,
     progress: str | None = None,
-    days: Iterable[date] | None = None,
+    days: Collection[date] | None = None,
+    rebuild_stale: bool = False,
 ) -> DataFrame:
-    """Both jobs in turn: load the deliveries, then add the pending runs from the written tables."""
+    """Both jobs in turn: load the deliveries, then add the pending runs from the written tables.
+
+    Stale runs, if asked for, come before the pending ones, which would otherwise be built twice.
+    """
     load_feed(spark, landing, paths, days)
-    return load_pending_runs(spark, paths, mart, progress)
+    if not rebuild_stale:
+        return load_pending_runs(spark, paths, mart, progress)
+    rebuilt = rebuild_stale_runs(spark, landing, paths, mart, progress, days)
+    return rebuilt.unionByName(load_pending_runs(spark, paths, mart, progress))
 
 
 def loaded_runs(table: MartTable, progress: str | None, with_unfinished: bool = False) -> DataFrame:

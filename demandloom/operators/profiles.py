@@ -39,7 +39,8 @@ def profile_clusters(plan: Store, clusters: int = 5, seed: int = 1) -> DataFrame
     if profiles.isEmpty():
         return profiles.select("werk", "item_id", "total_zp8", F.lit(0).alias("cluster_no"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    fitted = KMeans(predictionCol="centre", k=clusters, maxIter=50, seed=seed).fit(points)
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    fitted = KMeans(predictionCol="centre", k=clusters, maxIter=50, seed=seed, solver="row").fit(points)
     earliness = [centre.sum() for centre in fitted.clusterCenters()]
     earliest_first = sorted(range(len(earliness)), key=lambda centre: -earliness[centre])
     cluster_no = F.array_position(F.lit(earliest_first), F.col("centre")).cast("int") - 1

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandloom.jobs.workdays import CalendarPaths, add_own_workdays, list_workday_matches
 from demandloom.operators import calendar, calendar_demand
 from demandloom.operators.mart import pending_rows, pending_totals
 from demandloom.operators.selection import current_plan
@@ -65,18 +66,13 @@ def workdays_since_stocktake_by_usage(spark: SparkSession, folder: str, as_of: d
 def mart_workdays(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The pending runs' mart rows, once for each count of working days that matches plant and week."""
     snapshot = Snapshot(spark, folder)
-    days = calendar.calendar_days(factory_calendar_parse(spark, folder))
-    assignments = plant_reference_parse(spark, folder)
-    matches = calendar.workday_matches(days, assignments, snapshot.read("stocktake_dates"), as_of)
-    return calendar.attach_workdays(pending_totals(snapshot.store(), snapshot.progress()), matches)
+    return list_workday_matches(pending_totals(snapshot.store(), snapshot.progress()), _files(snapshot), as_of)
 
 
 def mart_with_calendar(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The pending runs' mart rows, each once, with week start, month and the working days of its own usage."""
     snapshot = Snapshot(spark, folder)
-    rows = pending_rows(snapshot.store(), snapshot.progress())
-    days, stocktakes = calendar_days(spark, folder), snapshot.read("stocktake_dates")
-    return calendar.with_own_calendar(rows, days, _assignments(spark, folder), stocktakes, as_of)
+    return add_own_workdays(pending_rows(snapshot.store(), snapshot.progress()), _files(snapshot), as_of)
 
 
 def demand_per_workday(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,5 +97,10 @@ def lead_time_shift(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_demand.lead_time_shift(plan, calendar_days(spark, folder))
 
 
+def _files(snapshot: Snapshot) -> CalendarPaths:
+    text_files = map(snapshot.restore_text, ("factory_calendar", "plant_reference"))
+    return CalendarPaths(*text_files, snapshot.path("stocktake_dates"))
+
+
 def _assignments(spark: SparkSession, folder: str) -> DataFrame:
     return split_lines(Snapshot(spark, folder).read("plant_reference"), PLANT_REFERENCE_LAYOUT)

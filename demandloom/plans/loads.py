@@ -9,15 +9,14 @@ from demandloom.model import CARRIER_SCHEMA, QUANTITY_SCHEMA, RUN_SCHEMA
 from demandloom.operators.feed import clean_feed
 from demandloom.operators.quality import partition_summary
 from demandloom.sources.files import scratch_folder
-from demandloom.sources.snapshot import STORE_TABLES, Snapshot
+from demandloom.sources.snapshot import Snapshot
 from demandloom.sources.store import StorePaths
 from demandloom.sources.tables import read_table
 
 
 def foundation_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all deliveries on top of the stored tables, and give control totals per partition."""
-    landing, *tables = Snapshot(spark, folder).restore("demand_feed", *STORE_TABLES)
-    paths = StorePaths(*tables)
+    landing, paths = Snapshot(spark, folder).restore_for_load()
     foundation.load_feed(spark, landing, paths)
     return partition_summary(paths.read(spark))
 

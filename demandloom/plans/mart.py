@@ -9,8 +9,8 @@ from demandloom.operators.rebuild import cumulative_demand, weekly_demand
 from demandloom.operators.selection import only_main_runs
 from demandloom.sources.files import scratch_folder
 from demandloom.sources.mart_table import MartTable
-from demandloom.sources.snapshot import STORE_TABLES, Snapshot
-from demandloom.sources.store import Store, StorePaths
+from demandloom.sources.snapshot import Snapshot
+from demandloom.sources.store import Store
 
 
 def weekly_mart_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,17 +37,17 @@ def weekly_mart_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 def feed_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed into the stored tables, and give the mart rows that are then built from them."""
     snapshot, table = Snapshot(spark, folder), _new_mart(spark)
-    landing, *tables = snapshot.restore("demand_feed", *STORE_TABLES)
-    mart_job.feed_to_mart(spark, landing, StorePaths(*tables), table.path, snapshot.path("mart_progress"))
+    landing, paths = snapshot.restore_for_load()
+    mart_job.feed_to_mart(spark, landing, paths, table.path, snapshot.path("mart_progress"))
     return table.read()
 
 
 def stale_mart_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed, and give the rebuilt rows of the loaded runs that it has made stale."""
     snapshot, table = Snapshot(spark, folder), _new_mart(spark)
-    landing, *tables = snapshot.restore("demand_feed", *STORE_TABLES)
-    load_feed(spark, landing, StorePaths(*tables))
-    mart_job.rebuild_stale_runs(spark, landing, StorePaths(*tables), table.path, snapshot.path("mart_progress"))
+    landing, paths = snapshot.restore_for_load()
+    load_feed(spark, landing, paths)
+    mart_job.rebuild_stale_runs(spark, landing, paths, table.path, snapshot.path("mart_progress"))
     return table.read()
 
 

@@ -2,7 +2,7 @@
 
 from demandloom.plans import common_sql as sql
 from demandloom.plans.mart_sql import B2_DEMAND, B3_DEMAND
-from demandloom.plans.runs_sql import COMPARISON_RUNS, MAIN_RUN_CARRIERS, MAIN_RUN_DAYS, MAIN_RUN_WEEKS
+from demandloom.plans.runs_sql import COMPARISON_RUNS, CURRENT_DAYS, MAIN_RUN_CARRIERS, MAIN_RUN_DAYS, MAIN_RUN_WEEKS
 
 RUN_OVER_RUN_CHANGE = f"""
 WITH later AS (
@@ -22,6 +22,11 @@ WITH later AS (
 SELECT * FROM paired SEMI JOIN shared USING (werk, laufdatum_ts, iso_week)
 """
 
+# The item weeks that the forecast is made for.
+HELD_OUT_WEEKS = f"""
+SELECT * FROM ({RUN_OVER_RUN_CHANGE}) SEMI JOIN ({CURRENT_DAYS}) USING (werk, laufdatum_ts) WHERE presence = 'both'
+"""
+
 TOP_DEMAND_CHANGES = f"""
 WITH items AS (
     SELECT werk, laufdatum_ts, item_id, sum(abs(delta))::BIGINT AS gross_change, sum(delta)::BIGINT AS net_change,

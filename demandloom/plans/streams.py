@@ -6,8 +6,7 @@ from demandloom.model import CARRIER_SCHEMA
 from demandloom.operators.quality import partition_summary
 from demandloom.sources.files import scratch_folder
 from demandloom.sources.mart_table import MartTable
-from demandloom.sources.snapshot import SCHEMAS, STORE_TABLES, Snapshot
-from demandloom.sources.store import StorePaths
+from demandloom.sources.snapshot import SCHEMAS, Snapshot
 from demandloom.sources.tables import read_table
 from demandloom.streaming import foundation, mart, monitors
 from demandloom.streaming.runner import Schedule, stream_files
@@ -15,8 +14,7 @@ from demandloom.streaming.runner import Schedule, stream_files
 
 def stream_foundation_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed feed into the stored tables, and give control totals per partition."""
-    landing, *tables = Snapshot(spark, folder).restore("demand_feed", *STORE_TABLES)
-    paths = StorePaths(*tables)
+    landing, paths = Snapshot(spark, folder).restore_for_load()
     foundation.start_load(spark, landing, paths, Schedule(scratch_folder(spark, "stream"))).awaitTermination()
     return partition_summary(paths.read(spark))
 

@@ -5,6 +5,12 @@ The streamed load and the streamed mart end where their batch jobs do, and share
 
 from demandloom.plans import common_sql as sql
 from demandloom.plans.feed_sql import FEED_CLEAN, TYPED_RECORDS, days_of
+from demandloom.plans.loads_sql import FOUNDATION_LOAD
+from demandloom.plans.mart_sql import WEEKLY_MART_BUILD
+
+STREAM_FOUNDATION_LOAD = FOUNDATION_LOAD
+
+STREAM_MART_REFRESH = WEEKLY_MART_BUILD
 
 STREAM_WEEKLY_DEMAND = f"""
 SELECT etl_year, etl_month, etl_day, rechnung, werk, laufdatum_ts, {sql.iso_week("bedarfstag")} AS iso_week,

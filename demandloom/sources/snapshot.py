@@ -7,13 +7,14 @@ never changed.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom import model
 from demandloom.session import concurrently, tune
 from demandloom.sources.files import scratch_folder
-from demandloom.sources.store import Store, StorePaths
+from demandloom.sources.store import STORE_TABLES, Store, StorePaths
 from demandloom.sources.tables import append_rows, clustered, read_or_empty, read_table, write_settings
 
 SCHEMAS = {
@@ -26,7 +27,6 @@ SCHEMAS = {
     "plant_reference": model.LINE_SCHEMA,
     "stocktake_dates": model.STOCKTAKE_SCHEMA,
 }
-STORE_TABLES = ("stored_carriers", "stored_runs", "stored_quantities")
 
 _FOLDERS: dict[str, Sequence[str]] = {
     "demand_feed": model.DELIVERY,
@@ -69,7 +69,12 @@ class Snapshot:
         """Copy tables into new folders, partitioned as in production, and return their paths."""
         root = scratch_folder(self.spark, "restored")
         with write_settings(self.spark):
-            return concurrently(self.spark, *[lambda table=table: self._restore(table, root) for table in tables])
+            return concurrently(self.spark, *[partial(self._restore, table, root) for table in tables])
+
+    def restore_for_load(self) -> tuple[str, StorePaths]:
+        """A landing folder with the whole feed, and the three stored tables to load it into."""
+        landing, *tables = self.restore("demand_feed", *STORE_TABLES)
+        return landing, StorePaths(*tables)
 
     def restore_text(self, table: str) -> str:
         """Copy a table of lines into UTF-8 text files, and return their folder."""

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from demandloom.model import CARRIER_SCHEMA, QUANTITY_SCHEMA, RUN_SCHEMA
 from demandloom.sources.tables import read_table
 
+STORE_TABLES = ("stored_carriers", "stored_runs", "stored_quantities")
+
 
 @dataclass(frozen=True)
 class Store:
@@ -35,8 +37,8 @@ class StorePaths:
 
     @classmethod
     def under(cls, root: str) -> StorePaths:
-        """The load job's own layout: one folder per table under a common root."""
-        return cls(f"{root}/carriers", f"{root}/runs", f"{root}/quantities", folders_name_times=True)
+        """The load job's own layout: one folder per table, named as in a snapshot, under a common root."""
+        return cls(*[f"{root}/{table}.parquet" for table in STORE_TABLES], folders_name_times=True)
 
     def read(self, spark: SparkSession) -> Store:
         """Open the tables with their declared schemas."""

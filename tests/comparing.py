@@ -37,6 +37,11 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plan_text(result: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` would print for a result."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> int:
     """Check for the same columns, types and rows, repeats included. Returns the number of rows."""
     actual = _without_zones(result.toArrow())
