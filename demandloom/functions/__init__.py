@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark functions, and none depends on ANSI mode or time zone."""
+"""Column expressions. All are built-in Spark functions, and none depends on ANSI mode or time zone.
+
+Those that are applied to many columns take column names and are written as SQL text. Each method call
+on a ``Column`` is several round trips to the JVM, which for a wide plan would add up to seconds.
+"""

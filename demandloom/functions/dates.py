@@ -17,12 +17,13 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
-def iso_week(day: Column | str) -> Column:
+def iso_week(day: str) -> Column:
     """The day's ISO week as ``YYYY-WW``, so 2027-01-03 is in ``2026-53``; empty for a null day."""
-    thursday = F.date_add(week_start(day), 3)
-    year, week = F.year(thursday), F.ceil(F.dayofyear(thursday) / 7)
-    label = F.concat(year.cast("string"), F.when(week < 10, "-0").otherwise("-"), week.cast("string"))
-    return F.when(year >= 1000, label).when(year < 1000, F.lpad(label, 7, "0")).otherwise("").alias("iso_week")
+    thursday = f"date_add(trunc({day}, 'week'), 3)"
+    year, week = f"year({thursday})", f"(dayofyear({thursday}) + 6) DIV 7"
+    label = f"concat(string({year}), IF({week} < 10, '-0', '-'), string({week}))"
+    padded = f"CASE WHEN {year} >= 1000 THEN {label} WHEN {year} < 1000 THEN lpad({label}, 7, '0') ELSE '' END"
+    return F.expr(padded).alias("iso_week")
 
 
 def monday_of_label(label: Column | str) -> Column:

@@ -22,7 +22,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def joined_id(*parts: Column | str) -> Column:
@@ -42,7 +42,7 @@ def item_id() -> Column:
 
 def padded_plant() -> Column:
     """``werk`` with the leading zero restored that it loses when a folder name is read as a number."""
-    return F.when(F.length("werk") == 1, F.lpad("werk", 2, "0")).otherwise(F.col("werk"))
+    return F.expr("CASE WHEN length(werk) = 1 THEN lpad(werk, 2, '0') ELSE werk END")
 
 
 def plant_spellings(plants: Iterable[str]) -> list[str]:

@@ -1,6 +1,7 @@
 """Sums of demand and the vehicle classes that they are split by."""
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from demandloom.model import CLASS_GROUPS, CLASS_MEASURES
 
 def sums(columns: Iterable[str]) -> list[Column]:
     """Aggregates: the sum of each column under its own name, null if all values are null."""
-    return [F.sum(name).alias(name) for name in columns]
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]
 
 
 def total(value: Column | str) -> Column:
@@ -20,23 +21,27 @@ def total(value: Column | str) -> Column:
 
 def class_group() -> Column:
     """The group of ``fzgklasse``; ``series`` for all that is not special, null included."""
-    special = [F.when(F.col("fzgklasse").isin(*codes), group) for group, codes in CLASS_GROUPS.items()]
-    return F.coalesce(*special, F.lit("series"))
+    special = " ".join(f"WHEN {_has_class(codes)} THEN '{group}'" for group, codes in CLASS_GROUPS.items())
+    return F.expr(f"CASE {special} ELSE 'series' END")
 
 
 def has_regular_class() -> Column:
     """Whether ``fzgklasse`` is known not to be special. A null class does not pass."""
-    return ~F.col("fzgklasse").isin([code for codes in CLASS_GROUPS.values() for code in codes])
+    return F.expr(f"NOT {_has_class(chain(*CLASS_GROUPS.values()))}")
 
 
 def class_sums() -> list[Column]:
     """Aggregates: ZP8 demand per special class group, null where no carrier belongs to the group."""
     return [
-        F.sum(F.when(F.col("fzgklasse").isin(*codes), F.col("menge_zp8"))).alias(measure)
+        F.expr(f"sum(CASE WHEN {_has_class(codes)} THEN menge_zp8 END) AS {measure}")
         for measure, codes in zip(CLASS_MEASURES, CLASS_GROUPS.values(), strict=True)
     ]
 
 
-def log_level(quantity: Column | str) -> Column:
+def log_level(quantity: str) -> Column:
     """``ln(1 + quantity)`` with negative quantities as 0, so that changes compare as ratios."""
-    return F.log1p(F.greatest(quantity, F.lit(0)))
+    return F.expr(f"log1p(greatest({quantity}, 0))")
+
+
+def _has_class(codes: Iterable[str]) -> str:
+    return f"fzgklasse IN ({', '.join(map(repr, codes))})"

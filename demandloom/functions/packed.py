@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demandloom.functions.parsing import is_garbled, is_integer_text
+from demandloom.functions.parsing import INTEGER_PATTERN
 from demandloom.model import DAY_WIDTH, FIELD_WIDTH, PACKED_LENGTH
 
 
@@ -24,7 +24,7 @@ def one_byte_per_character(packed: Column, all_digits: Column) -> Column:
 def read_quantity(packed_bytes: Column, all_digits: Column, day: Column, stage: int) -> Column:
     """The quantity of one day and stage, both counted from 0; null if blank, garbled or absent."""
     field = F.substring(packed_bytes, day * DAY_WIDTH + (stage * FIELD_WIDTH + 1), FIELD_WIDTH).cast("string")
-    return F.when(all_digits | is_integer_text(field), field.try_cast("int"))
+    return F.when(all_digits | field.rlike(INTEGER_PATTERN), field.try_cast("int"))
 
 
 def is_idle_day(packed_bytes: Column, day: Column) -> Column:
@@ -37,4 +37,5 @@ def has_garbled_quantity(packed: Column) -> Column:
     horizon = F.substring(packed, 1, PACKED_LENGTH)
     next_unusual_field = f"(?s)(?:[0-9]{{{FIELD_WIDTH}}})*+(.{{0,{FIELD_WIDTH}}})"
     fields = F.array_distinct(F.regexp_extract_all(horizon, F.lit(next_unusual_field), 1))
-    return F.when(~is_all_digits(packed), F.exists(fields, is_garbled)).otherwise(False)
+    garbled = F.exists(fields, lambda field: (F.trim(field) != "") & ~field.rlike(INTEGER_PATTERN))
+    return F.when(~is_all_digits(packed), garbled).otherwise(False)

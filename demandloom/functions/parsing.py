@@ -1,43 +1,44 @@
-"""Strict readers for numbers and dates in text: what is unreadable becomes null, never an error."""
+"""Strict readers for numbers and dates in text columns: what is unreadable becomes null, never an error."""
 
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def is_blank(text: Column) -> Column:
-    """Whether the text is null, empty or all spaces."""
-    return text.isNull() | (F.trim(text) == "")
+# An optional sign and ASCII digits, with only spaces around them. A cast alone would also accept tabs.
+INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 
 
-def is_integer_text(text: Column) -> Column:
-    """Whether the text is an optional sign and ASCII digits, with only spaces around them."""
-    return text.rlike(r"\A *[+-]?[0-9]+ *\z")
+def is_blank(text: str) -> Column:
+    """Whether the text is null, empty or all spaces."""
+    return F.expr(f"{text} IS NULL OR trim({text}) = ''")
 
 
-def read_integer(text: Column) -> Column:
-    """Read a 32-bit integer. A cast alone would also accept tabs and control characters."""
-    return F.when(is_integer_text(text), text.try_cast("int"))
+def read_integer(text: str) -> Column:
+    """Read a 32-bit integer."""
+    return F.expr(_integer(text))
 
 
-def is_garbled(text: Column) -> Column:
+def is_garbled(text: str) -> Column:
     """Whether a number field holds something, but not an integer."""
-    return ~is_blank(text) & read_integer(text).isNull()
+    return F.expr(f"coalesce(trim({text}), '') <> '' AND {_integer(text)} IS NULL")
 
 
-def read_date(text: Column, layout: str) -> Column:
+def read_date(text: str, layout: str) -> Column:
     """Read a real date that fits the all-numeric ``layout`` digit for digit."""
-    return F.when(_fits(text, layout), F.try_to_date(text, layout))
+    return F.expr(f"CASE WHEN {_fits(text, layout)} THEN try_to_date({text}, '{layout}') END")
 
 
-def read_utc_time(text: Column, layout: str) -> Column:
+def read_utc_time(text: str, layout: str) -> Column:
     """Read a real UTC moment that fits the all-numeric ``layout`` digit for digit."""
-    with_zone = F.concat(text, F.lit("Z"))
-    return F.when(_fits(text, layout), F.try_to_timestamp(with_zone, F.lit(f"{layout}X")))
+    return F.expr(f"CASE WHEN {_fits(text, layout)} THEN try_to_timestamp({text} || 'Z', '{layout}X') END")
+
+
+def _integer(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({text} AS INT) END"
 
 
-def _fits(text: Column, layout: str) -> Column:
+def _fits(text: str, layout: str) -> str:
     without_year_zero = re.escape(layout).replace("yyyy", "(?!0000)yyyy")
     digits = re.sub("[A-Za-z]", "[0-9]", without_year_zero)
-    return text.rlike(rf"\A{digits}\z")
+    return rf"{text} RLIKE r'\A{digits}\z'"

@@ -28,9 +28,9 @@ _PLANT_WEEK = ["werk", "iso_week"]
 
 def calendar_days(fields: DataFrame) -> DataFrame:
     """Type the calendar lines that speak for a whole plant. Repeated and faulty lines stay."""
-    lines = fields.where(is_blank(F.col("tma"))).withColumn("datum", read_date(F.col("datum"), DATE_FORMAT))
-    stated_year = F.when(~is_blank(F.col("periode_jahr")), F.concat(F.lit(CENTURY), "periode_jahr"))
-    shifts = F.zeroifnull(read_integer(F.col("anzahl_schichten")))
+    lines = fields.where(is_blank("tma")).withColumn("datum", read_date("datum", DATE_FORMAT))
+    stated_year = F.when(~is_blank("periode_jahr"), F.concat(F.lit(CENTURY), "periode_jahr"))
+    shifts = F.zeroifnull(read_integer("anzahl_schichten"))
     return lines.select(
         "werk",
         "datum",
@@ -173,5 +173,4 @@ def _usage_calendars(assignments: DataFrame) -> DataFrame:
 def _assigned_calendars(assignments: DataFrame, existing: DataFrame) -> DataFrame:
     """One of the ``existing`` calendars per plant and usage; of several, the plant's own or the lowest."""
     usable = _usage_calendars(assignments).join(existing, "calendar_werk", "left_semi")
-    own_first = [F.col("calendar_werk") != F.col("werk"), F.col("calendar_werk")]
-    return first_per_key(usable, ["werk", "verwenkz"], own_first)
+    return first_per_key(usable, ["werk", "verwenkz"], ["calendar_werk <> werk", "calendar_werk"])

@@ -49,7 +49,7 @@ def period_demand(store: Store, days: DataFrame) -> DataFrame:
     A day that the calendar puts in several periods counts in the first; one in none has a null period.
     """
     period = ("periode_jahr", "periode")
-    stated = days.where(all_present("datum") & ~is_blank(F.col("periode")))
+    stated = days.where(all_present("datum") & ~is_blank("periode"))
     periods = smallest_per_key(stated.select("werk", F.col("datum").alias("bedarfstag"), *period), _PLANT_DAY)
     main = only_main_runs(store)
     dated = day_rows(main).join(Lookup(periods).side, _PLANT_DAY, "left")

@@ -44,17 +44,17 @@ def clean_feed(feed: DataFrame) -> DataFrame:
             "verwenkz": F.col("fsd_verwkz"),
             "sachnr_karte": F.rtrim("sachnr_karte"),
             "fzgklasse": F.trim("fzgklasse"),
-            "laufdatum_ts": read_utc_time(F.col("laufdatum"), model.RUN_TIME_FORMAT),
-            "startdatum": read_date(F.col("startdatum"), model.START_DATE_FORMAT),
-            **{name: read_integer(F.col(name)) for name in (*model.LIMITS, *model.CUMULATIVES)},
-            **{name: read_integer(F.col(name)) * _DAYS_PER_LEAD_UNIT for name in model.LEAD_TIMES},
+            "laufdatum_ts": read_utc_time("laufdatum", model.RUN_TIME_FORMAT),
+            "startdatum": read_date("startdatum", model.START_DATE_FORMAT),
+            **{name: read_integer(name) for name in (*model.LIMITS, *model.CUMULATIVES)},
+            **{name: read_integer(name) * _DAYS_PER_LEAD_UNIT for name in model.LEAD_TIMES},
         }
     )
-    passed_through = [name for name in feed.columns if name not in model.FEED_SCHEMA.names]
+    passed_through = [f"`{name}`" for name in feed.columns if name not in model.FEED_SCHEMA.names]
     return (
         typed.withColumn(CARRIER_ID, carrier_id())
         .withColumn(RECORD_ID, joined_id(CARRIER_ID, F.trim("rechnung"), "laufdatum"))
-        .select(*_RECORD_COLUMNS, *passed_through)
+        .selectExpr(*_RECORD_COLUMNS, *passed_through)
     )
 
 
@@ -69,7 +69,7 @@ def latest_delivery(records: DataFrame, key: Sequence[str]) -> DataFrame:
     The choice is made on the short list of deliveries, so the records themselves are not shuffled.
     """
     deliveries = records.select(*key, *DELIVERY).distinct()
-    latest = Lookup(first_per_key(deliveries, key, [F.desc(name) for name in DELIVERY]))
+    latest = Lookup(first_per_key(deliveries, key, [f"{name} DESC" for name in DELIVERY]))
     return keep_matching(records, latest.side)
 
 
@@ -119,7 +119,7 @@ def weekly_item_demand(feed: DataFrame) -> DataFrame:
     """
     records = clean_feed(feed.withColumn("raw_start", F.col("startdatum"))).withColumn("item_id", item_id())
     current = latest_delivery(records.where(all_present(*RUN)), RUN)
-    last_first = [F.desc_nulls_last(name) for name in ("etl_time", "mengen", "raw_start", "item_id")]
+    last_first = [f"{name} DESC NULLS LAST" for name in ("etl_time", "mengen", "raw_start", "item_id")]
     return sum_by_week(first_per_key(current, [CARRIER_ID, *RUN], last_first), [*RUN, "item_id"])
 
 

@@ -53,7 +53,7 @@ _ITEM_WEEK = ("item_id", *WEEK)
 def item_totals(demand: DataFrame) -> DataFrame:
     """Sum main-run demand over all carriers of an item that share their planning attributes."""
     totals = demand.groupBy(*RUN_ITEM, *ATTRIBUTE_SET, *WEEK).agg(*_totals())
-    return _spelled_out(totals).select(*model.MART_KEY, *TOTALS)
+    return _spelled_out(totals).selectExpr(*model.MART_KEY, *TOTALS)
 
 
 def class_split(demand: DataFrame) -> DataFrame:
@@ -105,19 +105,18 @@ def mart_rows(store: Store, targets: DataFrame) -> DataFrame:
         )
     )
 
-    is_own = F.col("is_own")
-    per_target = per_source.join(sources.side, list(RUN)).select(
+    per_target = per_source.join(sources.side, list(RUN)).selectExpr(
         "werk",
-        F.col("target_ts").alias("laufdatum_ts"),
+        "target_ts AS laufdatum_ts",
         *_ITEM_WEEK,
-        is_own,
-        *[F.when(is_own, F.col(name)).alias(name) for name in (*ATTRIBUTE_SET, *TOTALS, *CLASS_MEASURES)],
-        *[F.when(~is_own, F.col(name)).alias(name) for name in model.COMPARED_MEASURES],
+        "is_own",
+        *[f"IF(is_own, {name}, NULL) AS {name}" for name in (*ATTRIBUTE_SET, *TOTALS, *CLASS_MEASURES)],
+        *[f"IF(is_own, NULL, {name}) AS {name}" for name in model.COMPARED_MEASURES],
     )
 
     item_week = window_per(*_ITEM_WEEK, *model.MAIN_RUN)
     shared = {name: F.sum(name).over(item_week) for name in (*model.COMPARED_MEASURES, *CLASS_MEASURES)}
-    return _spelled_out(per_target.withColumns(shared).where(is_own)).select(model.MART_SCHEMA.names)
+    return _spelled_out(per_target.withColumns(shared).where("is_own")).selectExpr(*model.MART_SCHEMA.names)
 
 
 def pending_rows(store: Store, loaded: DataFrame) -> DataFrame:
@@ -169,11 +168,11 @@ def attribute_conflicts(store: Store) -> DataFrame:
     """
     attribute_sets = carriers_with_days(only_main_runs(store)).groupBy(*RUN_ITEM, *ITEM_ATTRIBUTES).count()
 
-    def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) != F.max(name))
+    def named_if_it_varies(name: str) -> Column:
+        partly_null = f"count({name}) NOT IN (0, count(*))"
+        return F.expr(f"CASE WHEN {partly_null} OR min({name}) <> max({name}) THEN '{name}' END")
 
-    differing = F.concat_ws(",", *[F.when(varies(name), name) for name in sorted(ITEM_ATTRIBUTES)])
+    differing = F.concat_ws(",", *map(named_if_it_varies, sorted(ITEM_ATTRIBUTES)))
     items = attribute_sets.groupBy(*RUN_ITEM).agg(
         F.count("*").alias("attribute_sets"), F.sum("count").alias("carriers"), differing.alias("differing")
     )
@@ -185,4 +184,4 @@ def _spelled_out(rows: DataFrame) -> DataFrame:
 
 
 def _totals() -> list[Column]:
-    return [F.sum(quantity).alias(name) for name, quantity in zip(TOTALS, QUANTITIES, strict=True)]
+    return [F.expr(f"sum({quantity}) AS {name}") for name, quantity in zip(TOTALS, QUANTITIES, strict=True)]

@@ -18,12 +18,12 @@ def fault_checks() -> dict[str, Column]:
     """The faults that a raw record can have, by name."""
     numbers = (*model.LEAD_TIMES, *model.LIMITS, *model.CUMULATIVES)
     return {
-        "missing_key": any_of(is_blank(F.col(name)) for name in ("fsd_werk", "fsd_verwkz", "sachnr_karte")),
+        "missing_key": any_of(is_blank(name) for name in ("fsd_werk", "fsd_verwkz", "sachnr_karte")),
         "unknown_type": F.col("rechnung").isNull() | ~F.col("rechnung").isin(*model.CALCULATION_TYPES),
-        "bad_run_time": read_utc_time(F.col("laufdatum"), model.RUN_TIME_FORMAT).isNull(),
-        "bad_start_date": read_date(F.col("startdatum"), model.START_DATE_FORMAT).isNull(),
+        "bad_run_time": read_utc_time("laufdatum", model.RUN_TIME_FORMAT).isNull(),
+        "bad_start_date": read_date("startdatum", model.START_DATE_FORMAT).isNull(),
         "bad_length": ~F.length("mengen").eqNullSafe(model.PACKED_LENGTH),
-        "bad_number": any_of(is_garbled(F.col(name)) for name in numbers),
+        "bad_number": any_of(is_garbled(name) for name in numbers),
         "bad_quantity": has_garbled_quantity(F.col("mengen")),
     }
 

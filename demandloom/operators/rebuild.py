@@ -102,7 +102,7 @@ def weekly_and_cumulative_demand(store: Store) -> DataFrame:
 
     Each record's first week brings the cumulative row along. The window that finds that week shares
     its shuffle with the join to the headers. Both lead with a hash of the record: ids begin alike,
-    and a sort is several times faster if its first key tells rows apart.
+    and a sort is faster if its first key tells rows apart.
     """
     record = ["_record_hash", *RECORD]
     weeks, headers = (

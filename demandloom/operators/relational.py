@@ -2,38 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from demandloom.functions.keys import all_of
-
 
 def window_per(*key: str) -> WindowSpec:
     """A window over the rows of each ``key``, for keys that are many and small.
 
     Spark sorts by the first eight bytes of the first column and compares whole rows on ties. Ids all
-    begin with plant and usage, so leading with a hash of the key makes that sort several times faster.
+    begin with plant and usage, so leading with a hash of the key spares most of those comparisons.
     """
     return Window.partitionBy(F.xxhash64(*key), *key)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
+    """Keep the first ``count`` rows of each key, by ``order`` terms such as ``"etl_time DESC"``.
 
-    Spark applies a filter on ``row_number`` before the shuffle too, so a key with millions of
-    copies sends one row per task.
+    Spark applies a filter on ``row_number`` before the shuffle too, so a key with millions of copies
+    sends only ``count`` rows per task. The window leads with a hash, as in :func:`window_per`.
     """
-    place = F.row_number().over(window_per(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    keys, terms = ", ".join(key), ", ".join(order)
+    place = f"row_number() OVER (PARTITION BY xxhash64({keys}), {keys} ORDER BY {terms})"
+    return rows.selectExpr("*", f"{place} AS _place").where(f"_place <= {count}").drop("_place")
 
 
 def smallest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the smallest row of each key, comparing columns in table order with nulls last."""
-    return first_per_key(rows, key, [F.asc_nulls_last(name) for name in rows.columns if name not in key])
+    return first_per_key(rows, key, [f"`{name}` NULLS LAST" for name in rows.columns if name not in key])
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with a row of ``keys`` in all its columns; null matches null."""
-    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
-    matches = all_of(F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns)
-    return rows.join(wanted, matches, "left_semi")
+    matches = " AND ".join(f"candidate.{name} <=> wanted.{name}" for name in keys.columns)
+    return rows.alias("candidate").join(keys.alias("wanted"), F.expr(matches), "left_semi")

@@ -12,6 +12,7 @@ from demandloom.functions.keys import plant_spellings
 from demandloom.functions.parsing import read_utc_time
 from demandloom.model import MAIN_TYPE, RUN, RUN_TIME_FORMAT
 from demandloom.operators.rebuild import carriers_with_days
+from demandloom.operators.relational import first_per_key
 from demandloom.operators.runs import in_runs, list_runs, newest_runs
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
@@ -51,7 +52,7 @@ def only_runs(store: Store, runs: Lookup) -> Store:
     """
 
     def listed(table: DataFrame) -> DataFrame:
-        return in_runs(table).join(runs.side, list(RUN), "left_semi").select(table.columns)
+        return in_runs(table).join(runs.side, list(RUN), "left_semi")
 
     times = runs.values("laufdatum_ts")
     if times is None:
@@ -65,13 +66,14 @@ def only_runs(store: Store, runs: Lookup) -> Store:
 def current_plan(store: Store) -> Store:
     """Keep each plant's latest main run that has a known carrier with days.
 
-    That is nearly always its newest run, so only those are tried first. Older runs are read just for
-    the plants whose newest one turns out to be hollow.
+    That is nearly always its newest run or the one before, so only those are tried first. Older runs
+    are read just for the plants where both turn out to be hollow.
     """
     main = only_main_runs(store)
-    newest = Lookup(newest_runs(main.runs))
+    newest = Lookup(first_per_key(list_runs(main.runs), ["werk"], ["laufdatum_ts DESC"], count=2))
     found = Lookup(_newest_with_days(main, newest))
-    if found.count < newest.count:
+    plants = newest.values("werk")
+    if plants is None or found.values("werk") != plants:
         older = Lookup(list_runs(main.runs).join(found.side, "werk", "left_anti"))
         found = Lookup(found.rows.unionByName(_newest_with_days(main, older)))
     return only_runs(main, found)
@@ -85,7 +87,7 @@ def _at_times(store: Store, times: Sequence[datetime]) -> Store:
     """Keep the given run times: by the statistics of each file, and by folder where names can be trusted."""
 
     def in_folders(table: DataFrame) -> DataFrame:
-        named = table.withColumn("_folder_time", read_utc_time(F.col("laufdatum"), RUN_TIME_FORMAT))
+        named = table.withColumn("_folder_time", read_utc_time("laufdatum", RUN_TIME_FORMAT))
         return named.where(is_one_of("_folder_time", times)).drop("_folder_time")
 
     if store.folders_name_times:

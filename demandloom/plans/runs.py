@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.model import MAIN_RUN, MAIN_TYPE
+from demandloom.model import MAIN_RUN, MAIN_TYPE, RUN
 from demandloom.operators import history, rebuild, runs
 from demandloom.operators.feed import clean_feed
-from demandloom.operators.selection import narrow, only_runs
+from demandloom.operators.selection import narrow, only_main_runs, only_runs
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.snapshot import Snapshot
 
@@ -37,11 +37,11 @@ def mart_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_main_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The weeks for which a plant's weekly main run is neither stored nor in the feed."""
+    """The weeks whose main run a plant should deliver again: it is neither stored with days nor in the feed."""
     snapshot = Snapshot(spark, folder)
-    headers = snapshot.read("stored_runs")
-    delivered = clean_feed(snapshot.read("demand_feed")).select(headers.columns)
-    return runs.weeks_without_run(runs.main_runs(headers.unionByName(delivered)))
+    stored = rebuild.carriers_with_days(only_main_runs(snapshot.store())).select(*RUN)
+    delivered = clean_feed(snapshot.read("demand_feed")).select(*RUN)
+    return runs.weeks_without_run(runs.main_runs(stored.unionByName(delivered)))
 
 
 def run_weeks(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,20 +64,6 @@ WHERE rechnung = 'SY'
 GROUP BY ALL
 """
 
-MISSING_MAIN_RUNS = f"""
-WITH runs AS (
-    SELECT werk, laufdatum_ts, date_trunc('week', laufdatum_ts)::TIMESTAMP AS monday
-    FROM ({_STORED_RUNS} UNION SELECT rechnung, {sql.PADDED_PLANT}, laufdatum_ts FROM ({FEED_CLEAN}))
-    WHERE rechnung = 'SY' AND {sql.NAMES_A_RUN}
-), weeks AS (
-    SELECT werk, unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY)) AS monday FROM runs GROUP BY werk
-)
-SELECT werk, {sql.iso_week("monday")} AS iso_week,
-       (SELECT max(laufdatum_ts) FROM runs WHERE werk = gaps.werk AND monday < gaps.monday) AS previous_ts,
-       (SELECT min(laufdatum_ts) FROM runs WHERE werk = gaps.werk AND monday > gaps.monday) AS next_ts
-FROM (FROM weeks ANTI JOIN runs USING (werk, monday)) AS gaps
-"""
-
 # The day rows of every run, each with its counted header and its carrier.
 RUN_DAYS = f"""
 WITH headers AS (
@@ -119,6 +105,21 @@ SEMI JOIN (
 ) USING (rechnung, werk, laufdatum_ts)
 """
 
+MISSING_MAIN_RUNS = f"""
+WITH runs AS (
+    SELECT werk, laufdatum_ts, date_trunc('week', laufdatum_ts)::TIMESTAMP AS monday
+    FROM (SELECT rechnung, werk, laufdatum_ts FROM ({MAIN_RUN_DAYS})
+          UNION SELECT rechnung, {sql.PADDED_PLANT}, laufdatum_ts FROM ({FEED_CLEAN}))
+    WHERE rechnung = 'SY' AND {sql.NAMES_A_RUN}
+), weeks AS (
+    SELECT werk, unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY)) AS monday FROM runs GROUP BY werk
+)
+SELECT werk, {sql.iso_week("monday")} AS iso_week,
+       (SELECT max(laufdatum_ts) FROM runs WHERE werk = gaps.werk AND monday < gaps.monday) AS previous_ts,
+       (SELECT min(laufdatum_ts) FROM runs WHERE werk = gaps.werk AND monday > gaps.monday) AS next_ts
+FROM (FROM weeks ANTI JOIN runs USING (werk, monday)) AS gaps
+"""
+
 CARRIER_CHURN = f"""
 WITH sets AS (
     SELECT rechnung, werk, laufdatum_ts, list(DISTINCT bedarfstraeger_id) AS ids FROM {sql.PADDED_RUNS} GROUP BY ALL

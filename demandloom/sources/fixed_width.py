@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Layout = Mapping[str, tuple[int, int]]
 
@@ -46,7 +45,8 @@ PLANT_REFERENCE_LAYOUT: Layout = {
 
 def split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Cut each ``raw_line`` into fields. Nothing is trimmed; a field past the line's end is empty."""
-    return lines.select([F.substring("raw_line", *span).alias(name) for name, span in layout.items()])
+    fields = [f"substring(raw_line, {at}, {length}) AS `{name}`" for name, (at, length) in layout.items()]
+    return lines.selectExpr(*fields)
 
 
 def read_fixed_width(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

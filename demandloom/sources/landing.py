@@ -24,4 +24,4 @@ def read_landing(spark: SparkSession, landing: str, days: Iterable[date] | None
     if not folders:
         return empty_table(spark, FEED_SCHEMA)
     reader = spark.read.schema(FEED_SCHEMA).options(basePath=landing, ignoreCorruptFiles=False)
-    return reader.parquet(*folders).select(FEED_SCHEMA.names)
+    return reader.parquet(*folders).selectExpr(*FEED_SCHEMA.names)

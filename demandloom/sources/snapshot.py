@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandloom import model
 from demandloom.session import concurrently, tune
@@ -84,8 +85,16 @@ class Snapshot:
 
     def _restore(self, table: str, root: str) -> str:
         rows, folders, path = self.read(table), _FOLDERS.get(table, ()), f"{root}/{table}"
-        # An export with a split for every core is copied as it lies, without a shuffle.
-        if folders and rows.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism:
+        if folders and not _lies_ready_to_copy(rows, folders):
             rows = clustered(rows, folders)
         append_rows(rows, path, folders)
         return path
+
+
+def _lies_ready_to_copy(rows: DataFrame, folders: Sequence[str]) -> bool:
+    """Whether a copy without a shuffle would keep every core busy and still write few files."""
+    files = rows.select(F.spark_partition_id().alias("split"), *folders).distinct()
+    counts = files.agg(F.count("*"), F.count_distinct("split"), F.count_distinct(F.struct(*folders)))
+    file_count, split_count, folder_count = counts.first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return split_count >= cores and file_count <= 2 * (split_count + folder_count)

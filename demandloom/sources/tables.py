@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandloom.session import default_settings
@@ -29,7 +28,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     The declared schema also types the partition columns, so ``werk=07`` stays the text ``07``.
     """
     reader = spark.read.schema(schema).options(timeZone="UTC", ignoreCorruptFiles=False)
-    return reader.parquet(path).select(schema.names)
+    return reader.parquet(path).selectExpr(*schema.names)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,7 +38,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins against it disappear."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    columns = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
+    return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -33,4 +33,4 @@ class BatchLog:
 
     def latest(self, spark: SparkSession, key: Sequence[str]) -> DataFrame:
         """Each key's row from the last batch that has one."""
-        return first_per_key(self.read(spark), key, [F.desc("batch_id")]).drop("batch_id")
+        return first_per_key(self.read(spark), key, ["batch_id DESC"]).drop("batch_id")

@@ -52,32 +52,36 @@ def _load_batch(records: DataFrame, batch_id: int, landing: str, paths: StorePat
     log = BatchLog(log_path, arrivals.schema)
     is_repeat = log.has_batch(spark, batch_id)
     log.write(arrivals, batch_id)
-    current = Lookup(_current_arrivals(log.read(spark), batch_id)).rows
+    current = Lookup(_current_arrivals(log.read(spark), batch_id))
+    if current.is_empty:
+        return
 
     if is_repeat:
-        landed = with_partition_values(clean_feed(_with_file(read_landing(spark, landing))))
-        _write(landed, current, paths, replace_partitions)
-    else:
-        begins_delivery = F.col("first_batch") == batch_id
-        _write(records, current.where(begins_delivery), paths, replace_partitions)
-        _write(records, current.where(~begins_delivery), paths, append_rows)
+        landed = _with_file(read_landing(spark, landing)).where(current.covers(*DELIVERY))
+        _write(with_partition_values(clean_feed(landed)), current.side, paths, replace_partitions)
+        return
+    for begins_delivery in current.values("begins_delivery") or (False, True):
+        chosen = current.side.where(F.col("begins_delivery") == begins_delivery)
+        _write(records, chosen, paths, replace_partitions if begins_delivery else append_rows)
 
 
 def _current_arrivals(log: DataFrame, batch_id: int) -> DataFrame:
     """The logged files of each partition's latest delivery, where this batch brought one of them."""
     partition = Window.partitionBy(*PARTITION)
-    delivery = F.struct(*DELIVERY)
-    latest = log.withColumn("is_latest", delivery == F.max(delivery).over(partition)).where("is_latest")
-    batches = {"first_batch": F.min("batch_id").over(partition), "last_batch": F.max("batch_id").over(partition)}
-    return latest.withColumns(batches).where(F.col("last_batch") == batch_id)
+    delivery, in_this_batch = F.struct(*DELIVERY), F.col("batch_id") == batch_id
+    return (
+        log.withColumn("is_latest", delivery == F.max(delivery).over(partition))
+        .where("is_latest")
+        .withColumn("begins_delivery", F.bool_and(in_this_batch).over(partition))
+        .withColumn("is_touched", F.bool_or(in_this_batch).over(partition))
+        .where("is_touched")
+    )
 
 
 def _write(records: DataFrame, arrivals: DataFrame, paths: StorePaths, write: Write) -> None:
-    wanted = Lookup(arrivals.select(*_ARRIVAL))
-    if not wanted.is_empty:
-        chosen = keep_matching(records.where(wanted.covers(*DELIVERY)), wanted.side)
-        write_quantities(chosen, paths.quantities, write)
-        write_headers(chosen, paths.runs, write)
+    chosen = keep_matching(records, arrivals.select(*_ARRIVAL))
+    write_quantities(chosen, paths.quantities, write)
+    write_headers(chosen, paths.runs, write)
 
 
 def _with_file(feed: DataFrame) -> DataFrame:

@@ -68,8 +68,9 @@ def _item_totals(feed: DataFrame) -> DataFrame:
 
 def _delivery_delays(feed: DataFrame) -> DataFrame:
     run_day = utc_date("laufdatum_ts")
-    delay = F.datediff(read_date(F.format_string("%04d-%02d-%02d", *DELIVERY), "yyyy-MM-dd"), run_day)
-    records = clean_feed(feed).select(run_day.alias("run_day"), "rechnung", "werk", delay.alias("delay"))
+    delay = F.datediff(read_date("landed", "yyyy-MM-dd"), run_day)
+    landed = clean_feed(feed).withColumn("landed", F.format_string("%04d-%02d-%02d", *DELIVERY))
+    records = landed.select(run_day.alias("run_day"), "rechnung", "werk", delay.alias("delay"))
     return records.groupBy("run_day", "rechnung", "werk").agg(
         F.count("*").alias("records"),
         F.count_if(F.col("delay") > MAX_PUNCTUAL_DELAY).alias("late_records"),

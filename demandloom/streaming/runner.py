@@ -16,7 +16,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_BATCH_BYTES_PER_CORE = 256 << 20
+# Of feed files, this much unpacks to about twenty million day rows.
+_BATCH_BYTES_PER_CORE = 32 << 20
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 from random import Random
 
 from demandloom import model
-from tests.building import assignment_line, calendar_line, pack, record, write_snapshot
+from tests.building import StoreRows, assignment_line, calendar_line, pack, record, write_snapshot
 
 _LARGEST = 2**31 - 1
 _MAIN_TIMES = [datetime(2026, 9, 19, 1, 46, 46) + timedelta(weeks=weeks) for weeks in (-3, -2, -1, 0, 1)]
@@ -27,13 +27,15 @@ def write_odd_snapshot(folder: Path, seed: int) -> str:
     random = Random(seed)
     carriers = _carriers(random)
     headers, days = _stored_runs(random, carriers)
+    steady = _steady_item_with_one_error()
+    known = [*carriers[2:], *steady.carriers.values()]
     loaded = [("07", _MAIN_TIMES[0]), ("07", _MAIN_TIMES[2]), ("07", _MAIN_TIMES[2]), ("31", datetime(2026, 8, 1))]
     return write_snapshot(
         folder,
         demand_feed=_feed(random, carriers),
-        stored_carriers=[row | {"werk": _spelling(random, row["werk"])} for row in carriers[2:]],
-        stored_runs=headers,
-        stored_quantities=days,
+        stored_carriers=[row | {"werk": _spelling(random, row["werk"])} for row in known],
+        stored_runs=headers + steady.runs,
+        stored_quantities=days + steady.quantities,
         mart_progress=[{"item_id": "x", "werk": werk, "laufdatum_ts": time} for werk, time in loaded],
         factory_calendar=_calendar(random),
         plant_reference=_assignments(),
@@ -80,6 +82,13 @@ def _stored_runs(random: Random, carriers: list[dict]) -> tuple[list[dict], list
     return headers, days
 
 
+def _steady_item_with_one_error() -> StoreRows:
+    rows = StoreRows()
+    for time, zp8 in zip(_MAIN_TIMES, (50, 50, 5000, 50, 50), strict=True):
+        rows.add("STEADY", 0, {21: zp8, 28: zp8}, laufdatum=f"{time:%d%m%Y%H%M%S}", laufdatum_ts=time)
+    return rows
+
+
 def _header(random: Random, carrier: dict, rechnung: str, time: datetime) -> dict:
     laufdatum = f"{time:%d%m%Y%H%M%S}"
     odd_leads = (None, -1.0, 0.05, 2.5, 900.0, float("nan"), float("inf"))

@@ -18,7 +18,7 @@ NUMBER_LIKE = st.text("0123456789 +-.e\t\n٣", max_size=12)
 
 def evaluate(spark, kind, values, expression):
     rows = frame(spark, f"position int, value {kind}", enumerate(values))
-    return [result for _, result in tuples(rows.select("position", expression(F.col("value")).alias("result")))]
+    return [result for _, result in tuples(rows.select("position", expression("value").alias("result")))]
 
 
 def integer_of(text):
@@ -101,4 +101,5 @@ def test_garbled_quantities_are_found_field_by_field(spark, flaws):
         fields = [text[at : at + 7] for at in range(0, PACKED_LENGTH, 7)]
         return any(field.strip(" ") and integer_of(field) is None for field in fields)
 
-    assert evaluate(spark, "string", [*texts, None], packed.has_garbled_quantity) == [*map(is_garbled, texts), False]
+    found = evaluate(spark, "string", [*texts, None], lambda text: packed.has_garbled_quantity(F.col(text)))
+    assert found == [*map(is_garbled, texts), False]

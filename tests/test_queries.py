@@ -39,13 +39,12 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-def check_query(spark: SparkSession, name: str, folder: str) -> None:
+def check_query(spark: SparkSession, name: str, folder: str) -> int:
     result = QUERIES[name](spark, folder)
     assert not UNSCALABLE_STEPS.search(plan_text(result))
     if name in WITHOUT_SQL:
-        result.collect()
-    else:
-        assert_matches_sql(result, folder, statement_of(name))
+        return len(result.collect())
+    return assert_matches_sql(result, folder, statement_of(name))
 
 
 @pytest.fixture(scope="module")
@@ -54,11 +53,11 @@ def checks(request, spark, samples, odd_snapshot, tmp_path_factory) -> Iterator[
     empty = write_snapshot(tmp_path_factory.mktemp("empty"))
     folders = {"sample": str(samples / "sf0.001"), "odd": odd_snapshot, "empty": empty}
 
-    def check(name: str, data: str) -> None:
+    def check(name: str, data: str) -> int:
         session = spark.newSession()
         for key, value in SETTINGS[data].items():
             session.conf.set(key, value)
-        check_query(session, name, folders[data])
+        return check_query(session, name, folders[data])
 
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(5)
@@ -69,7 +68,9 @@ def checks(request, spark, samples, odd_snapshot, tmp_path_factory) -> Iterator[
 @pytest.mark.parametrize("data", SETTINGS)
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_is_right_and_scalable(checks, name, data):
-    checks[name, data].result()
+    row_count = checks[name, data].result()
+    if data != "sample":
+        assert (row_count == 0) == (data == "empty")
 
 
 def test_every_exact_query_has_a_statement():
