@@ -1,5 +1,6 @@
 """The load job: from the landed feed into the carrier, run and quantity tables."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
@@ -14,6 +15,9 @@ from demandloom.sources.tables import append_rows, clustered, read_or_empty, rep
 
 Write = Callable[[DataFrame, str, Sequence[str]], None]
 
+# A task that writes quantities gets between these many records; the most make about ten million day rows.
+_RECORDS_PER_TASK = (100, 50_000)
+
 
 def load_feed(spark: SparkSession, landing: str, paths: StorePaths, days: Iterable[date] | None = None) -> None:
     """Load the deliveries of the given days, or all, creating any table that is missing.
@@ -50,5 +54,12 @@ def write_headers(records: DataFrame, path: str, write: Write = replace_partitio
 
 
 def write_quantities(records: DataFrame, path: str, write: Write = replace_partitions) -> None:
-    """Write the records' days. They cross the shuffle packed, and are unpacked by the writing tasks."""
-    write(feed.quantity_rows(clustered(records, PARTITION)), path, PARTITION)
+    """Write the days of landed records. They cross the shuffle packed, and are unpacked by the writing tasks.
+
+    Tasks get equal numbers of records, not of bytes: idle or copied records compress to almost nothing,
+    yet each is 217 rows to write. ``row_no`` lets even the copies of one record spread over many tasks.
+    """
+    count, cores = records.count(), records.sparkSession.sparkContext.defaultParallelism
+    fewest, most = _RECORDS_PER_TASK
+    tasks = max(1, math.ceil(count / most), min(2 * cores, count // fewest))
+    write(feed.quantity_rows(records.repartitionByRange(tasks, *PARTITION, "row_no", "file")), path, PARTITION)

@@ -67,8 +67,8 @@ def lead_time_shift(plan: Store, days: DataFrame) -> DataFrame:
     covered_days = F.explode(F.sequence("need_day", "stands_until")).alias("bedarfstag")
     numbers = Lookup(workdays.rows.select("werk", "workday_no", covered_days))
 
-    demand = dated_rows(plan).where(F.col("menge_zp8") != 0)
-    numbered = with_headers(demand.join(numbers.side, _PLANT_DAY, "left"), plan)
+    demand = dated_rows(plan).where(F.col("menge_zp8") != 0).join(numbers.side, _PLANT_DAY, "left")
+    numbered = with_headers(demand.groupBy(*RECORD, "workday_no").agg(*sums(["menge_zp8"])), plan)
     shifted = numbered.withColumn("workday_no", F.col("workday_no") - _lead_in_workdays())
     needed = shifted.join(workdays.side, ["werk", "workday_no"], "left")
     return needed.groupBy("werk", "item_id", "need_day").agg(*sums(["menge_zp8"]))

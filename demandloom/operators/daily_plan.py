@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import days_of_mask
 from demandloom.functions.measures import sums
 from demandloom.model import MAIN_RUN, QUANTITIES
-from demandloom.operators.rebuild import dated_rows, day_masks, with_headers
+from demandloom.operators.rebuild import dated_rows, day_masks, sum_by_day, with_headers
 from demandloom.operators.selection import only_main_runs
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
@@ -27,4 +27,5 @@ def latest_daily_plan(store: Store) -> DataFrame:
         .agg(F.max("laufdatum_ts").alias("laufdatum_ts"))
     )
     chosen = dated_rows(main).join(Lookup(deciding).side, [*MAIN_RUN, "bedarfstag"], "left_semi")
-    return with_headers(chosen, main).groupBy("werk", "item_id", "bedarfstag", "laufdatum_ts").agg(*sums(QUANTITIES))
+    carrier_days = with_headers(sum_by_day(chosen), main)
+    return carrier_days.groupBy("werk", "item_id", "bedarfstag", "laufdatum_ts").agg(*sums(QUANTITIES))

@@ -88,11 +88,11 @@ def unpack_days(records: DataFrame) -> DataFrame:
 def days_to_sum(records: DataFrame) -> DataFrame:
     """Those rows of :func:`unpack_days` that a sum by week or by record needs.
 
-    About half of all days are plain zeros, and are dropped before their fields are read. The first day
-    of each week stays, so that a week without demand still has its row and sums to 0.
+    About half of all days are plain zeros and add nothing. The first day of each week stays, so that a
+    week without demand still has its row and sums to 0.
     """
     opens_week = (F.col("_day") == 0) | week_start("bedarfstag").eqNullSafe(F.col("bedarfstag"))
-    is_spare = F.col("_all_digits") & is_idle_day(F.col("mengen"), F.col("_day")) & ~opens_week
+    is_spare = F.col("_all_digits") & F.col("_is_idle") & ~opens_week
     return _with_quantities(_packed_days(records).where(~is_spare))
 
 
@@ -128,11 +128,15 @@ def _packed_days(records: DataFrame) -> DataFrame:
         records.withColumn("_all_digits", is_all_digits(F.col("mengen")).eqNullSafe(True))
         .withColumn("mengen", one_byte_per_character(F.col("mengen"), F.col("_all_digits")))
         .withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(model.HORIZON_DAYS - 1))))
+        .withColumn("_is_idle", is_idle_day(F.col("mengen"), F.col("_day")))
         .withColumn("bedarfstag", F.date_add("startdatum", "_day"))
     )
 
 
 def _with_quantities(days: DataFrame) -> DataFrame:
     packed, all_digits, day = F.col("mengen"), F.col("_all_digits"), F.col("_day")
-    quantities = {name: read_quantity(packed, all_digits, day, stage) for stage, name in enumerate(QUANTITIES)}
-    return days.withColumns(quantities).drop("mengen", "_all_digits", "_day")
+    quantities = {
+        name: F.when(F.col("_is_idle"), 0).otherwise(read_quantity(packed, all_digits, day, stage))
+        for stage, name in enumerate(QUANTITIES)
+    }
+    return days.withColumns(quantities).drop("mengen", "_all_digits", "_day", "_is_idle")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandloom import model
 from demandloom.functions.dates import day_block, day_mask, iso_week, week_start
 from demandloom.functions.keys import all_present, item_id, padded_plant
-from demandloom.functions.measures import sums, total
+from demandloom.functions.measures import sums
 from demandloom.model import CARRIER_ID, CUMULATIVE_WEEK, CUMULATIVES, LEAD_TIMES, QUANTITIES, RECORD, RUN
 from demandloom.operators.relational import smallest_per_key
 from demandloom.operators.runs import in_runs
@@ -72,14 +72,19 @@ def carriers_with_days(store: Store) -> DataFrame:
     return with_headers(day_rows(store).select(*RECORD).distinct(), store)
 
 
+def sum_by_day(days: DataFrame) -> DataFrame:
+    """One row per record and day. A record with millions of copies is summed before it is shuffled."""
+    return days.groupBy(*RECORD, "bedarfstag").agg(*sums(QUANTITIES))
+
+
 def daily_series(days: DataFrame) -> DataFrame:
     """Per record, ``series``: its ZP8 demand as an array of (day, demand) in order of days.
 
     Repeats are summed first, so an array has one entry per day of the horizon, however many copies
     of the record there are.
     """
-    per_day = days.groupBy(*RECORD, F.col("bedarfstag").alias("day")).agg(total("menge_zp8").alias("demand"))
-    return per_day.groupBy(*RECORD).agg(F.sort_array(F.collect_list(F.struct("day", "demand"))).alias("series"))
+    entry = F.struct(F.col("bedarfstag").alias("day"), F.zeroifnull("menge_zp8").alias("demand"))
+    return sum_by_day(days).groupBy(*RECORD).agg(F.sort_array(F.collect_list(entry)).alias("series"))
 
 
 def weekly_demand(store: Store) -> DataFrame:

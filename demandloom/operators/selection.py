@@ -26,11 +26,11 @@ def narrow(
     run_time: datetime | None = None,
     article: str | None = None,
 ) -> Store:
-    """Keep one calculation type, two-character plant, run time or exactly spelled article."""
+    """Keep one calculation type, plant, run time or exactly spelled article."""
     if rechnung is not None:
         store = _where(store, F.col("rechnung") == rechnung)
     if plant is not None:
-        in_plant = F.col("werk").isin(plant_spellings([plant]))
+        in_plant = F.col("werk").isin(plant_spellings([plant.rjust(2, "0")]))
         store = replace(_where(store, in_plant), carriers=store.carriers.where(in_plant))
     if run_time is not None:
         store = _at_times(store, [run_time])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import spans_of_mask
 from demandloom.functions.measures import sums
 from demandloom.model import CARRIER_ID, RECORD
-from demandloom.operators.rebuild import daily_series, dated_rows, day_masks, with_headers
+from demandloom.operators.rebuild import daily_series, dated_rows, day_masks, sum_by_day, with_headers
 from demandloom.operators.relational import window_per
 from demandloom.sources.store import Store
 
@@ -23,7 +23,7 @@ def stock_cover_corridor(plan: Store) -> DataFrame:
     per item and day, and their running total is the target. The work does not grow with the cover.
     """
     spans = with_headers(day_masks(plan), plan).select("*", F.inline(spans_of_mask(F.col("block"), F.col("mask"))))
-    demand = _days_with_demand(plan).join(spans, list(RECORD))
+    demand = sum_by_day(_days_with_demand(plan)).join(spans, list(RECORD))
 
     def raised_by(target: str, cover: str) -> Column:
         # A carrier counts only on days that it has a row for, so the range is cut to each span of them.

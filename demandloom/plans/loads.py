@@ -9,6 +9,7 @@ from demandloom.model import CARRIER_SCHEMA, QUANTITY_SCHEMA, RUN_SCHEMA
 from demandloom.operators.feed import clean_feed
 from demandloom.operators.quality import partition_summary
 from demandloom.sources.files import scratch_folder
+from demandloom.sources.landing import with_origin
 from demandloom.sources.snapshot import Snapshot
 from demandloom.sources.store import StorePaths
 from demandloom.sources.tables import read_table
@@ -33,7 +34,7 @@ def carrier_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The carrier table after the feed's unknown carriers are added to it."""
     snapshot = Snapshot(spark, folder)
     (table,) = snapshot.restore("stored_carriers")
-    foundation.add_carriers(clean_feed(snapshot.read("demand_feed")), table)
+    foundation.add_carriers(_records(snapshot), table)
     return read_table(spark, table, CARRIER_SCHEMA)
 
 
@@ -41,7 +42,7 @@ def run_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """The run table after each delivered partition is replaced by its latest delivery."""
     snapshot = Snapshot(spark, folder)
     (table,) = snapshot.restore("stored_runs")
-    foundation.write_headers(foundation.current_partitions(clean_feed(snapshot.read("demand_feed"))), table)
+    foundation.write_headers(foundation.current_partitions(_records(snapshot)), table)
     return read_table(spark, table, RUN_SCHEMA)
 
 
@@ -49,5 +50,9 @@ def quantity_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """The quantity table after each delivered partition is replaced by its latest delivery."""
     snapshot = Snapshot(spark, folder)
     (table,) = snapshot.restore("stored_quantities")
-    foundation.write_quantities(foundation.current_partitions(clean_feed(snapshot.read("demand_feed"))), table)
+    foundation.write_quantities(foundation.current_partitions(_records(snapshot)), table)
     return read_table(spark, table, QUANTITY_SCHEMA)
+
+
+def _records(snapshot: Snapshot) -> DataFrame:
+    return clean_feed(with_origin(snapshot.read("demand_feed")))

@@ -30,6 +30,8 @@ _SCAN_TUNING = {
     # A task reads less than Spark's default, because 32 MB are already about ten million day rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
+    # A feed record is 6 kB, which would make Spark's default batch of rows a 25 MB array.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Spark's small first-level table for grouping does not pay with millions of groups and long ids.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }

@@ -4,24 +4,37 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from demandloom.model import FEED_SCHEMA
 from demandloom.sources.files import exists
 from demandloom.sources.tables import empty_table, read_table
 
+_LANDED_SCHEMA = StructType(list(FEED_SCHEMA)).add("file", "string").add("row_no", "long")
+
 
 def read_landing(spark: SparkSession, landing: str, days: Iterable[date] | None = None) -> DataFrame:
-    """Read the raw records of the given delivery days, or of all days.
+    """Read the raw records of the given delivery days, or of all days, :func:`with_origin`.
 
     Only the folders of the chosen days are listed, and a day without a folder has no records.
     """
     if days is None:
-        return read_table(spark, landing, FEED_SCHEMA)
+        return with_origin(read_table(spark, landing, FEED_SCHEMA))
     if not exists(spark, landing):
         raise FileNotFoundError(f"No landing folder at {landing}")
-    wanted = [f"{landing}/etl_year={d.year}/etl_month={d.month}/etl_day={d.day}" for d in sorted(set(days))]
-    folders = [folder for folder in wanted if exists(spark, folder)]
+    wanted = {f"{landing}/{name}" for day in days for name in _folder_names(day)}
+    folders = [folder for folder in sorted(wanted) if exists(spark, folder)]
     if not folders:
-        return empty_table(spark, FEED_SCHEMA)
+        return empty_table(spark, _LANDED_SCHEMA)
     reader = spark.read.schema(FEED_SCHEMA).options(basePath=landing, ignoreCorruptFiles=False)
-    return reader.parquet(*folders).selectExpr(*FEED_SCHEMA.names)
+    return with_origin(reader.parquet(*folders).selectExpr(*FEED_SCHEMA.names))
+
+
+def with_origin(feed: DataFrame) -> DataFrame:
+    """Add the ``file`` and ``row_no`` of records read from Parquet. They are the same in every attempt."""
+    return feed.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS row_no")
+
+
+def _folder_names(day: date) -> set[str]:
+    """A day's folder with and without leading zeros, as Spark reads both as the same day."""
+    return {f"etl_year={day.year}/etl_month={day.month:{form}}/etl_day={day.day:{form}}" for form in ("d", "02d")}

@@ -84,7 +84,10 @@ class Snapshot:
         return path
 
     def _restore(self, table: str, root: str) -> str:
-        rows, folders, path = self.read(table), _FOLDERS.get(table, ()), f"{root}/{table}"
+        # A snapshot from before the first load has none of the stored tables yet.
+        read = read_or_empty if table in STORE_TABLES else read_table
+        rows = read(self.spark, self.path(table), SCHEMAS[table])
+        folders, path = _FOLDERS.get(table, ()), f"{root}/{table}"
         if folders and not _lies_ready_to_copy(rows, folders):
             rows = clustered(rows, folders)
         append_rows(rows, path, folders)

@@ -8,7 +8,7 @@ from demandloom.jobs.foundation import Write, add_carriers, write_headers, write
 from demandloom.model import DELIVERY, FEED_SCHEMA, PARTITION
 from demandloom.operators.feed import clean_feed, with_partition_values
 from demandloom.operators.relational import keep_matching
-from demandloom.sources.landing import read_landing
+from demandloom.sources.landing import read_landing, with_origin
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import StorePaths
 from demandloom.sources.tables import append_rows, replace_partitions
@@ -34,7 +34,7 @@ def start_load(
         finally:
             records.unpersist()
 
-    feed = _with_file(stream_files(spark, landing, FEED_SCHEMA, files_per_batch))
+    feed = with_origin(stream_files(spark, landing, FEED_SCHEMA, files_per_batch))
     return schedule.start(spark, feed.writeStream.foreachBatch(on_batch))
 
 
@@ -57,7 +57,7 @@ def _load_batch(records: DataFrame, batch_id: int, landing: str, paths: StorePat
         return
 
     if is_repeat:
-        landed = _with_file(read_landing(spark, landing)).where(current.covers(*DELIVERY))
+        landed = read_landing(spark, landing).where(current.covers(*DELIVERY))
         _write(with_partition_values(clean_feed(landed)), current.side, paths, replace_partitions)
         return
     for begins_delivery in current.values("begins_delivery") or (False, True):
@@ -82,7 +82,3 @@ def _write(records: DataFrame, arrivals: DataFrame, paths: StorePaths, write: Wr
     chosen = keep_matching(records, arrivals.select(*_ARRIVAL))
     write_quantities(chosen, paths.quantities, write)
     write_headers(chosen, paths.runs, write)
-
-
-def _with_file(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("file", F.col("_metadata.file_path"))

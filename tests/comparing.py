@@ -42,6 +42,24 @@ def plan_text(result: DataFrame, mode: str = "simple") -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
+def shuffles_raw_days(result: DataFrame) -> bool:
+    """Whether a scan of the quantity table reaches a shuffle before it reaches an aggregate."""
+
+    def passes_on_raw_days(step) -> bool:
+        if step.nodeName().startswith("Scan parquet"):
+            return "bedarfsmenge_id" in step.relation().schema().toDDL()
+        children = step.children()
+        from_below = any([passes_on_raw_days(children.apply(number)) for number in range(children.size())])
+        if from_below and "Exchange" in step.nodeName():
+            shuffles.append(step)
+        return from_below and "Aggregate" not in step.nodeName()
+
+    shuffles = []
+    plan = result._jdf.queryExecution().executedPlan()
+    passes_on_raw_days(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+    return bool(shuffles)
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> int:
     """Check for the same columns, types and rows, repeats included. Returns the number of rows."""
     actual = _without_zones(result.toArrow())

@@ -138,6 +138,6 @@ def test_validation_puts_each_record_unchanged_into_exactly_one_folder(spark, tm
 
     accepted = validation.verdict_folder(str(tmp_path), validation.ACCEPTED)
     quarantine = validation.verdict_folder(str(tmp_path), validation.QUARANTINE)
-    assert tuples(read_landing(spark, accepted)) == tuples(frame(spark, FEED_SCHEMA, sound))
-    assert tuples(read_landing(spark, quarantine)) == tuples(frame(spark, FEED_SCHEMA, faulty))
+    assert tuples(read_landing(spark, accepted), *FEED_SCHEMA.names) == tuples(frame(spark, FEED_SCHEMA, sound))
+    assert tuples(read_landing(spark, quarantine), *FEED_SCHEMA.names) == tuples(frame(spark, FEED_SCHEMA, faulty))
     assert tuples(spark.read.parquet(quarantine), "faults") == [(["unknown_type", "bad_length", "bad_quantity"],)]

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from demandloom.plans.catalog import QUERIES
 from tests.building import write_snapshot
-from tests.comparing import assert_matches_sql, plan_text
+from tests.comparing import assert_matches_sql, plan_text, shuffles_raw_days
 
 # Their results are not fixed to the last value; the tests of estimates, models and streams cover them.
 WITHOUT_SQL = {
@@ -42,6 +42,7 @@ def statement_of(name: str) -> str | None:
 def check_query(spark: SparkSession, name: str, folder: str) -> int:
     result = QUERIES[name](spark, folder)
     assert not UNSCALABLE_STEPS.search(plan_text(result))
+    assert not shuffles_raw_days(result)
     if name in WITHOUT_SQL:
         return len(result.collect())
     return assert_matches_sql(result, folder, statement_of(name))

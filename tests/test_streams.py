@@ -21,6 +21,14 @@ from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import stopped_at
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with two state partitions, since each one writes several files in every batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture
 def schedule(tmp_path):
     return Schedule(str(tmp_path / "checkpoint"))

@@ -68,9 +68,10 @@ def test_a_task_that_dies_while_writing_doubles_nothing(spark, schema, tmp_path,
 def test_only_the_chosen_day_folders_are_read(spark, tmp_path):
     land(tmp_path, record("OTHER DAY", delivered=2))
     landing = land(tmp_path, record("A", delivered=1))
+    land(tmp_path, record("B", etl_month="09", etl_day="08"))
     chosen = read_landing(spark, landing, [day(1), day(1), day(30)])
-    assert tuples(chosen, "sachnr_karte", "etl_day") == [(" A   ", 8)]
-    assert len(chosen.inputFiles()) == 1
+    assert tuples(chosen, "sachnr_karte", "etl_day", "row_no") == [(" A   ", 8, 0), (" B   ", 8, 0)]
+    assert len(chosen.inputFiles()) == 2
     assert read_landing(spark, landing, [day(30)]).isEmpty()
     with pytest.raises(FileNotFoundError):
         read_landing(spark, f"{landing}/mistyped", [day(1)])
