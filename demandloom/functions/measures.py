@@ -33,7 +33,7 @@ def has_regular_class() -> Column:
 def class_sums() -> list[Column]:
     """Aggregates: ZP8 demand per special class group, null where no carrier belongs to the group."""
     return [
-        F.expr(f"sum(CASE WHEN {_has_class(codes)} THEN menge_zp8 END) AS {measure}")
+        F.expr(f"sum(menge_zp8) FILTER (WHERE {_has_class(codes)}) AS {measure}")
         for measure, codes in zip(CLASS_MEASURES, CLASS_GROUPS.values(), strict=True)
     ]
 

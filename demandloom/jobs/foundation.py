@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.model import CARRIER_SCHEMA, PARTITION, RUN_SCHEMA
 from demandloom.operators import feed
-from demandloom.session import concurrently
 from demandloom.sources.landing import read_landing
 from demandloom.sources.store import StorePaths
-from demandloom.sources.tables import append_rows, clustered, read_or_empty, replace_partitions, write_settings
+from demandloom.sources.tables import append_rows, clustered, read_or_empty, replace_partitions
 
 Write = Callable[[DataFrame, str, Sequence[str]], None]
 
@@ -28,12 +27,8 @@ def load_feed(spark: SparkSession, landing: str, paths: StorePaths, days: Iterab
     """
     records = feed.clean_feed(read_landing(spark, landing, days))
     current = current_partitions(records)
-    with write_settings(spark):
-        concurrently(
-            spark,
-            lambda: add_carriers(records, paths.carriers),
-            lambda: write_quantities(current, paths.quantities),
-        )
+    add_carriers(records, paths.carriers)
+    write_quantities(current, paths.quantities)
     write_headers(current, paths.runs)
 
 
@@ -45,7 +40,7 @@ def current_partitions(records: DataFrame) -> DataFrame:
 def add_carriers(records: DataFrame, path: str) -> None:
     """Append the carriers that the table lacks. Nothing is rewritten, so a stop cannot lose one."""
     known = read_or_empty(records.sparkSession, path, CARRIER_SCHEMA)
-    append_rows(feed.unknown_carriers(records, known), path)
+    append_rows(feed.unknown_carriers(records, known).hint("rebalance"), path)
 
 
 def write_headers(records: DataFrame, path: str, write: Write = replace_partitions) -> None:

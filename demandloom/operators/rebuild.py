@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom import model
-from demandloom.functions.dates import day_block, day_mask, iso_week, week_start
+from demandloom.functions.dates import day_block, day_mask, iso_week
 from demandloom.functions.keys import all_present, item_id, padded_plant
 from demandloom.functions.measures import sums
 from demandloom.model import CARRIER_ID, CUMULATIVE_WEEK, CUMULATIVES, LEAD_TIMES, QUANTITIES, RECORD, RUN
 from demandloom.operators.relational import smallest_per_key
-from demandloom.operators.runs import in_runs
+from demandloom.operators.runs import in_runs, is_main_run
+from demandloom.operators.week_blocks import sum_into_blocks, weeks_of_blocks
 from demandloom.sources.store import Store
 
 # A week's Monday, null for undated days and for cumulatives, and which of these two kinds a row is.
@@ -43,7 +44,8 @@ def counted_headers(store: Store) -> DataFrame:
     carriers = store.carriers.drop("laufdatum_ts").withColumn("werk", padded_plant()).withColumn("item_id", item_id())
     headers = smallest_per_key(in_runs(store.runs), [CARRIER_ID, *RUN])
     attributes = F.struct("laufdatum", *[name for name in model.ITEM_ATTRIBUTES if name not in LEAD_TIMES])
-    return headers.join(carriers, [CARRIER_ID, "werk"]).withColumn("attributes", attributes)
+    # Only main runs are shown by attribute set, so the rows of other runs need not carry one.
+    return headers.join(carriers, [CARRIER_ID, "werk"]).withColumn("attributes", F.when(is_main_run(), attributes))
 
 
 def day_rows(store: Store) -> DataFrame:
@@ -89,44 +91,29 @@ def daily_series(days: DataFrame) -> DataFrame:
 
 def weekly_demand(store: Store) -> DataFrame:
     """The demand rows of the real weeks. A carrier's undated days form a week of their own."""
-    return with_headers(_record_weeks(day_rows(store)), store).withColumn("is_cumulative", F.lit(False))
+    return weeks_of_blocks(with_headers(sum_into_blocks(day_rows(store), RECORD), store))
 
 
 def dated_demand(store: Store) -> DataFrame:
     """The demand rows of the weeks that have a date."""
-    return with_headers(_record_weeks(dated_rows(store)), store)
+    return weeks_of_blocks(with_headers(sum_into_blocks(dated_rows(store), RECORD), store))
 
 
 def cumulative_demand(store: Store) -> DataFrame:
     """One demand row per run and carrier, with its cumulatives as the quantities."""
-    return carriers_with_days(store).withColumns({**_cumulative_values(), "is_cumulative": F.lit(True)})
+    week = {"week_start": F.lit(None).cast("date"), "is_cumulative": F.lit(True)}
+    return carriers_with_days(store).withColumns(week | dict(zip(QUANTITIES, map(F.col, CUMULATIVES), strict=True)))
 
 
 def weekly_and_cumulative_demand(store: Store) -> DataFrame:
     """:func:`weekly_demand` and :func:`cumulative_demand` together, from one scan of the days.
 
-    Each record's first week brings the cumulative row along. The window that finds that week shares
-    its shuffle with the join to the headers. Both lead with a hash of the record: ids begin alike,
-    and a sort is faster if its first key tells rows apart.
+    Each record's first block of weeks brings the cumulative row along. The window that finds that
+    block shares its shuffle with the join to the headers.
     """
-    record = ["_record_hash", *RECORD]
-    weeks, headers = (
-        rows.withColumn("_record_hash", F.xxhash64(*RECORD))
-        for rows in (_record_weeks(day_rows(store)), counted_headers(store))
-    )
-    is_first = F.row_number().over(Window.partitionBy(record).orderBy("week_start")) == 1
-    kinds = F.when(F.col("_is_first"), F.lit([False, True])).otherwise(F.lit([False]))
-    values = {
-        name: F.when(F.col("is_cumulative"), value).otherwise(F.col(name))
-        for name, value in _cumulative_values().items()
-    }
-    return (
-        weeks.withColumn("_is_first", is_first)
-        .join(headers, record)
-        .withColumn("is_cumulative", F.explode(kinds))
-        .withColumns(values)
-        .drop("_is_first", "_record_hash")
-    )
+    block_no = F.row_number().over(Window.partitionBy(*RECORD).orderBy("block_start"))
+    blocks = sum_into_blocks(day_rows(store), RECORD).withColumn("block_no", block_no)
+    return weeks_of_blocks(with_headers(blocks, store), adds_cumulatives=F.col("block_no") == 1).drop("block_no")
 
 
 def week_label() -> Column:
@@ -137,12 +124,3 @@ def week_label() -> Column:
 def run_weeks(store: Store) -> DataFrame:
     """Every run by carrier and ISO week, with all header and carrier fields."""
     return weekly_demand(store).select(*_RUN_WEEK_FIELDS, week_label(), *QUANTITIES)
-
-
-def _record_weeks(days: DataFrame) -> DataFrame:
-    return days.groupBy(*RECORD, week_start("bedarfstag").alias("week_start")).agg(*sums(QUANTITIES))
-
-
-def _cumulative_values() -> dict[str, Column]:
-    quantities = {name: F.col(source).cast("long") for name, source in zip(QUANTITIES, CUMULATIVES, strict=True)}
-    return {"week_start": F.lit(None).cast("date"), **quantities}

@@ -4,6 +4,7 @@ from demandloom.plans import common_sql as sql
 from demandloom.plans.mart_sql import WEEKLY_MART_LOAD
 from demandloom.plans.runs_sql import CURRENT_DAYS, MAIN_RUN_DAYS, MAIN_RUN_WEEKS
 
+# The field positions of the two fixed-width files, as (start, length).
 PLANT_REFERENCE_PARSE = """
 SELECT substr(raw_line, 1, 2) AS kartenart, substr(raw_line, 4, 30) AS beschreibung,
        substr(raw_line, 35, 2) AS tgn_sis_werk, substr(raw_line, 38, 4) AS tgn_tma,

@@ -13,11 +13,16 @@ from demandloom.sources.files import exists, scratch_folder
 _WRITE_SETTINGS = {
     # Spark's default timestamp encoding has no statistics, so filters on run time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+_PARTITIONED_WRITE_SETTINGS = {
+    **_WRITE_SETTINGS,
     # With several files open, a task need not sort its rows by partition before it writes them.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Small partitions cost time per file, not per byte: keep them spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+# Row groups are kept small, since one is the least that a task can read and may hold millions of days.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20), "timeZone": "UTC"}
 # Partitions are hashed into this many buckets, which Spark then merges or splits into even tasks.
 _WRITE_BUCKETS = 512
 
@@ -72,12 +77,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """The settings of every table write. Enter them once around writes that run side by side."""
-    return default_settings(spark, _WRITE_SETTINGS)
+def write_settings(spark: SparkSession, partitioned: bool = True) -> AbstractContextManager[None]:
+    """The settings of a table write. Enter them once around writes that run side by side."""
+    return default_settings(spark, _PARTITIONED_WRITE_SETTINGS if partitioned else _WRITE_SETTINGS)
 
 
 def _write(rows: DataFrame, path: str, columns: Sequence[str], mode: str, options: dict[str, str]) -> None:
-    with write_settings(rows.sparkSession):
-        writer = rows.write.mode(mode).partitionBy(*columns).options(timeZone="UTC", **options)
-        writer.parquet(path, compression="zstd")
+    with write_settings(rows.sparkSession, partitioned=bool(columns)):
+        rows.write.mode(mode).partitionBy(*columns).options(**_FILE_OPTIONS, **options).parquet(path)
