@@ -28,6 +28,7 @@ _OPTIONS = {
     "mart": {"required": True, "help": "folder of the weekly mart"},
     "progress": {"help": "Parquet table of runs that count as loaded besides those in the mart"},
     "runs": {"choices": list(_MART_JOBS), "default": "pending", "help": "which main runs to add (default: pending)"},
+    "plant": {"help": "only this plant (default: all)"},
     "rebuild-stale": {"action": "store_true", "help": "also rebuild the loaded runs that the deliveries outdate"},
     "target": {"required": True, "help": "folder for the accepted and the quarantined records"},
     "calendar": {"required": True, "help": "fixed-width text file of the factory calendar"},
@@ -65,7 +66,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _mart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add main runs to the weekly mart, and list them."""
-    return _MART_JOBS[options.runs](spark, StorePaths.under(options.store), options.mart, options.progress)
+    job = _MART_JOBS[options.runs]
+    return job(spark, StorePaths.under(options.store), options.mart, options.progress, options.plant)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -105,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     _add_command(commands, "validate", _validate, "landing", "day", "target")
     _add_command(commands, "load", _load, "landing", "day", "store")
-    _add_command(commands, "mart", _mart, "store", "mart", "progress", "runs")
+    _add_command(commands, "mart", _mart, "store", "mart", "progress", "runs", "plant")
     _add_command(commands, "refresh", _refresh, "landing", "day", "store", "mart", "progress", "rebuild-stale")
     calendar_options = ("calendar", "plant-reference", "stocktakes", "as-of", "all-matches")
     _add_command(commands, "workdays", _workdays, "mart", *calendar_options, "output")

@@ -1,10 +1,11 @@
 """The mart job: choose main runs, build their rows and write them.
 
 ``progress`` lists runs (``werk``, ``laufdatum_ts``) that count as loaded besides those in the mart
-itself, such as the runs of an older mart that this one continues. Each job returns the runs it chose.
+itself, such as the runs of an older mart that this one continues. ``plant`` limits a job to one plant.
+Each job returns the runs it chose.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from demandloom.model import MAIN_RUN, PROGRESS_SCHEMA
 from demandloom.operators import runs
 from demandloom.operators.feed import clean_feed
 from demandloom.operators.mart import mart_rows
+from demandloom.operators.selection import narrow
 from demandloom.sources.landing import read_landing
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.mart_table import MartTable
@@ -21,22 +23,25 @@ from demandloom.sources.store import Store, StorePaths
 from demandloom.sources.tables import read_or_empty
 
 
-def load_pending_runs(spark: SparkSession, paths: StorePaths, mart: str, progress: str | None = None) -> DataFrame:
+def load_pending_runs(
+    spark: SparkSession, paths: StorePaths, mart: str, progress: str | None = None, plant: str | None = None
+) -> DataFrame:
     """The daily job: add the main runs that are newer than their plant's newest loaded run."""
-    store, table = paths.read(spark), MartTable(spark, mart)
-    return build_runs(store, table, runs.pending(runs.comparison_runs(store.runs), loaded_runs(table, progress)))
+    return _load_chosen(runs.pending, narrow(paths.read(spark), plant=plant), MartTable(spark, mart), progress)
 
 
-def load_skipped_runs(spark: SparkSession, paths: StorePaths, mart: str, progress: str | None = None) -> DataFrame:
+def load_skipped_runs(
+    spark: SparkSession, paths: StorePaths, mart: str, progress: str | None = None, plant: str | None = None
+) -> DataFrame:
     """Add the late main runs that the daily job passes over because a newer one is already loaded."""
-    store, table = paths.read(spark), MartTable(spark, mart)
-    return build_runs(store, table, runs.skipped(runs.comparison_runs(store.runs), loaded_runs(table, progress)))
+    return _load_chosen(runs.skipped, narrow(paths.read(spark), plant=plant), MartTable(spark, mart), progress)
 
 
-def load_missing_runs(spark: SparkSession, paths: StorePaths, mart: str, progress: str | None = None) -> DataFrame:
+def load_missing_runs(
+    spark: SparkSession, paths: StorePaths, mart: str, progress: str | None = None, plant: str | None = None
+) -> DataFrame:
     """Add every main run that is not loaded. On a first start, that builds the whole mart."""
-    store, table = paths.read(spark), MartTable(spark, mart)
-    return build_runs(store, table, runs.missing(runs.comparison_runs(store.runs), loaded_runs(table, progress)))
+    return _load_chosen(runs.missing, narrow(paths.read(spark), plant=plant), MartTable(spark, mart), progress)
 
 
 def rebuild_stale_runs(
@@ -89,3 +94,9 @@ def build_runs(store: Store, table: MartTable, targets: DataFrame) -> DataFrame:
     if not chosen.is_empty:
         table.replace_runs(chosen, mart_rows(store, chosen.rows))
     return chosen.rows.select(*MAIN_RUN)
+
+
+def _load_chosen(
+    choose: Callable[[DataFrame, DataFrame], DataFrame], store: Store, table: MartTable, progress: str | None
+) -> DataFrame:
+    return build_runs(store, table, choose(runs.comparison_runs(store.runs), loaded_runs(table, progress)))

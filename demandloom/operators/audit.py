@@ -60,3 +60,16 @@ def repeated_day_inflation(store: Store) -> DataFrame:
         .groupBy(*RUN_ITEM)
         .agg(F.count("*").alias("carriers"), *sums(["surplus_rows"]), total("surplus_zp8").alias("surplus_zp8"))
     )
+
+
+def without_repeated_days(store: Store) -> Store:
+    """The store with each record's day counted once, at its greatest quantities, for any operator to read.
+
+    This shuffles every day row, so narrow the store first. Undated rows cannot be told apart and stay.
+    """
+    days = store.quantities.withColumn("werk", padded_plant())
+    key = [*RECORD, "bedarfstag"]
+    greatest = [F.max(name).alias(name) for name in QUANTITIES]
+    dated = days.where(all_present("bedarfstag")).groupBy(key).agg(*greatest)
+    undated = days.where(~all_present("bedarfstag"))
+    return Store(store.carriers, store.runs, undated.unionByName(dated, allowMissingColumns=True))

@@ -30,8 +30,7 @@ def narrow(
     if rechnung is not None:
         store = _where(store, F.col("rechnung") == rechnung)
     if plant is not None:
-        in_plant = F.col("werk").isin(plant_spellings([plant.rjust(2, "0")]))
-        store = replace(_where(store, in_plant), carriers=store.carriers.where(in_plant))
+        store = _in_plants(store, [plant.rjust(2, "0")])
     if run_time is not None:
         store = _at_times(store, [run_time])
     if article is not None:
@@ -57,9 +56,8 @@ def only_runs(store: Store, runs: Lookup) -> Store:
     times = runs.values("laufdatum_ts")
     if times is None:
         return replace(store, runs=listed(store.runs), quantities=listed(store.quantities))
-    of_types = F.col("rechnung").isin(runs.values("rechnung"))
-    in_plants = F.col("werk").isin(plant_spellings(runs.values("werk")))
-    filtered = _at_times(_where(store, of_types & in_plants), times)
+    of_types = _where(store, F.col("rechnung").isin(runs.values("rechnung")))
+    filtered = _at_times(_in_plants(of_types, runs.values("werk")), times)
     return replace(filtered, runs=listed(filtered.runs))
 
 
@@ -83,6 +81,11 @@ def _newest_with_days(store: Store, candidates: Lookup) -> DataFrame:
     return newest_runs(carriers_with_days(only_runs(store, candidates)))
 
 
+def _in_plants(store: Store, plants: Sequence[str]) -> Store:
+    is_wanted = F.col("werk").isin(plant_spellings(plants))
+    return replace(_where(store, is_wanted), carriers=store.carriers.where(is_wanted))
+
+
 def _at_times(store: Store, times: Sequence[datetime]) -> Store:
     """Keep the given run times: by the statistics of each file, and by folder where names can be trusted."""
 

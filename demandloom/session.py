@@ -35,8 +35,9 @@ _SCAN_TUNING = {
     # Spark's small first-level table for grouping does not pay with millions of groups and long ids.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
-# Runs lie in order of time, so a filter on the newest ones leaves work in only a few of the splits.
-_SPLITS_PER_CORE = 5
+
+# Runs lie in order of time, so a filter on the newest ones leaves work for only a few of a scan's tasks.
+_TASKS_PER_CORE = 5
 
 
 def build_session(name: str = "demandloom", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,11 +50,15 @@ def build_session(name: str = "demandloom", settings: Mapping[str, str] | None =
 
 
 def tune(spark: SparkSession) -> None:
-    """Give an existing session the scan and join settings that suit the tables, where it has none."""
-    least_splits = {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
-    _set_where_unset(spark, _SCAN_TUNING | _SKEW_TUNING | least_splits)
-    if spark.conf.get(_STATIC_BROADCAST_LIMIT, None) is None:
-        _set_where_unset(spark, _JOIN_TUNING)
+    """Give an existing session the scan, shuffle and join settings that suit the tables, where it has none."""
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = _SCAN_TUNING | _SKEW_TUNING | {"spark.sql.files.minPartitionNum": str(tasks)}
+    if _is_unset(spark, _STATIC_BROADCAST_LIMIT):
+        settings |= _JOIN_TUNING
+    if _is_unset(spark, "spark.sql.shuffle.partitions"):
+        # Spark merges small shuffle partitions but never splits those of an aggregate, so begin with many.
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(max(tasks, 256))
+    _set_where_unset(spark, settings)
 
 
 @contextmanager
@@ -74,8 +79,12 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
         return [step.result() for step in started]
 
 
+def _is_unset(spark: SparkSession, key: str) -> bool:
+    return spark.conf.get(key, None) is None
+
+
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    unset = [key for key in settings if _is_unset(spark, key)]
     for key in unset:
         spark.conf.set(key, settings[key])
     return unset

@@ -22,6 +22,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def mark_once(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists. Returns whether this call created it."""
+    file_system, location = _locate(spark, path)
+    return file_system.createNewFile(location)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors share. It is removed when the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/demandloom-{purpose}-{uuid.uuid4().hex}"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from demandloom.operators.relational import first_per_key
-from demandloom.sources.files import exists
 from demandloom.sources.tables import read_or_empty, replace_partitions
 
 
@@ -23,10 +22,6 @@ class BatchLog:
         """Record the rows of one batch."""
         replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"])
 
-    def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether an earlier attempt at the batch got as far as this log."""
-        return exists(spark, f"{self.path}/batch_id={batch_id}")
-
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches, each with its ``batch_id``."""
         return read_or_empty(spark, self.path, StructType([*self.schema, StructField("batch_id", LongType())]))

@@ -8,6 +8,7 @@ from demandloom.jobs.foundation import Write, add_carriers, write_headers, write
 from demandloom.model import DELIVERY, FEED_SCHEMA, PARTITION
 from demandloom.operators.feed import clean_feed, with_partition_values
 from demandloom.operators.relational import keep_matching
+from demandloom.sources.files import mark_once
 from demandloom.sources.landing import read_landing, with_origin
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import StorePaths
@@ -30,7 +31,7 @@ def start_load(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         records = clean_feed(batch).persist()
         try:
-            _load_batch(records, batch_id, landing, paths, f"{schedule.checkpoint}/arrivals")
+            _load_batch(records, batch_id, landing, paths, schedule.checkpoint)
         finally:
             records.unpersist()
 
@@ -38,24 +39,24 @@ def start_load(
     return schedule.start(spark, feed.writeStream.foreachBatch(on_batch))
 
 
-def _load_batch(records: DataFrame, batch_id: int, landing: str, paths: StorePaths, log_path: str) -> None:
+def _load_batch(records: DataFrame, batch_id: int, landing: str, paths: StorePaths, checkpoint: str) -> None:
     """Log which file brought which partition and delivery, then write what is current.
 
-    Appending keeps the work in proportion to the batch, but cannot be repeated. So a batch that finds
-    itself in the log already rewrites its partitions instead, from all the files logged for them.
+    Appending keeps the work in proportion to the batch, but cannot be repeated. So a batch that was
+    begun before rewrites its partitions instead, from all the files logged for them.
     """
     spark = records.sparkSession
     add_carriers(records, paths.carriers)
 
     records = with_partition_values(records)
     arrivals = records.select(*_ARRIVAL).distinct()
-    log = BatchLog(log_path, arrivals.schema)
-    is_repeat = log.has_batch(spark, batch_id)
+    log = BatchLog(f"{checkpoint}/arrivals", arrivals.schema)
     log.write(arrivals, batch_id)
     current = Lookup(_current_arrivals(log.read(spark), batch_id))
     if current.is_empty:
         return
 
+    is_repeat = not mark_once(spark, f"{checkpoint}/begun/{batch_id}")
     if is_repeat:
         landed = read_landing(spark, landing).where(current.covers(*DELIVERY))
         _write(with_partition_values(clean_feed(landed)), current.side, paths, replace_partitions)

@@ -21,24 +21,27 @@ def start_refresh(headers: DataFrame, carriers: str, quantities: str, mart: str,
     Each batch rebuilds just the main runs that it touches: those it brings headers for, and those that
     are compared with a run it brings. Carriers and quantities must be there before their headers.
     """
-    log = BatchLog(f"{schedule.checkpoint}/headers", RUN_SCHEMA)
+    header_log = BatchLog(f"{schedule.checkpoint}/headers", RUN_SCHEMA)
+    # The runs are also logged on their own, so that choosing among them never scans the old headers.
+    run_log = BatchLog(f"{schedule.checkpoint}/runs", headers.select(*RUN).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log.write(batch, batch_id)
-        seen = log.read(spark)
+        spark, in_this_batch = batch.sparkSession, F.col("batch_id") == batch_id
+        header_log.write(batch, batch_id)
+        seen = header_log.read(spark)
+        run_log.write(list_runs(seen.where(in_this_batch)), batch_id)
+        runs = run_log.read(spark)
         store = Store(
             read_table(spark, carriers, CARRIER_SCHEMA),
             seen.drop("batch_id"),
             read_table(spark, quantities, QUANTITY_SCHEMA),
         )
-        arrived = seen.where(F.col("batch_id") == batch_id)
-        build_runs(store, MartTable(spark, mart), _affected_runs(store.runs, arrived))
+        build_runs(store, MartTable(spark, mart), _affected_runs(runs, runs.where(in_this_batch)))
 
     return schedule.start(headers.sparkSession, headers.writeStream.foreachBatch(on_batch))
 
 
-def _affected_runs(headers: DataFrame, arrived: DataFrame) -> DataFrame:
-    compared = comparison_runs(headers)
-    touched = mart_sources(compared).join(list_runs(arrived), list(RUN), "left_semi")
+def _affected_runs(runs: DataFrame, arrived: DataFrame) -> DataFrame:
+    compared = comparison_runs(runs)
+    touched = mart_sources(compared).join(arrived, list(RUN), "left_semi")
     return compared.join(touched.select("werk", F.col("target_ts").alias("laufdatum_ts")), list(MAIN_RUN), "left_semi")

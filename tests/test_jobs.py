@@ -86,6 +86,13 @@ def test_the_daily_job_and_the_catch_up_share_the_missing_runs(spark, table, tmp
     assert first_files < all_files == set(table.read().inputFiles())
 
 
+def test_the_mart_can_be_loaded_plant_by_plant(spark, table, tmp_path):
+    paths = StoreRows().add("A", 0, {0: 1}, werk="7").add("B", 0, {0: 2}, werk="31").write(tmp_path)
+    assert tuples(mart.load_pending_runs(spark, paths, table.path, plant="7")) == [("07", run_time(0))]
+    assert tuples(mart.load_pending_runs(spark, paths, table.path)) == [("31", run_time(0))]
+    assert weekly_rows(table) == [(run_time(0), 1, None), (run_time(0), 2, None)]
+
+
 def test_a_mart_load_that_published_only_its_newest_run_is_done_again(spark, table, tmp_path, monkeypatch):
     paths, publish = three_runs().write(tmp_path), mart_table.replace_partitions
     with monkeypatch.context() as patch:

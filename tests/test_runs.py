@@ -78,6 +78,12 @@ def test_repeated_days_are_reported_with_their_surplus(spark):
     assert tuples(found, "item_id", "carriers", "surplus_rows", "surplus_zp8") == [("07|01|A", 1, 2, 7)]
 
 
+def test_repeated_days_can_be_counted_once(spark):
+    rows = StoreRows().add("A", 0, {0: 5, 1: 7, None: 1}).add("A", 0, {0: 5, 1: 2, None: 1})
+    weeks = rebuild.run_weeks(audit.without_repeated_days(rows.store(spark)))
+    assert tuples(weeks, "iso_week", "menge_zp8") == [("", 2), ("2026-37", 12)]
+
+
 def test_a_record_is_sound_only_with_each_day_once(spark):
     horizon = dict.fromkeys(range(217), 0)
     rows = StoreRows().add("SOUND", 0, horizon).add("SAME DAY TWICE", 0, horizon)
@@ -87,9 +93,10 @@ def test_a_record_is_sound_only_with_each_day_once(spark):
 
 def test_the_current_plan_passes_over_runs_without_days(spark):
     rows = StoreRows().add("A", 0, {0: 1}).add("A", 7, {7: 2}).add("A", 14, {})
+    rows.add("D", 0, {0: 5}, werk="52").add("D", 7, {}, werk="52").add("D", 14, {}, werk="52")
     rows.add("B", 7, {7: 3}, werk="31").add("B", 14, {14: 4}, werk="31").add("C", 0, {}, werk="6A")
     plan = selection.current_plan(rows.store(spark))
-    assert tuples(rebuild.run_weeks(plan), "werk", "menge_zp8") == [("07", 2), ("31", 4)]
+    assert tuples(rebuild.run_weeks(plan), "werk", "menge_zp8") == [("07", 2), ("31", 4), ("52", 5)]
 
 
 def test_churn_tells_returning_carriers_from_new_ones(spark):
