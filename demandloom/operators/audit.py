@@ -1,11 +1,12 @@
-"""Accounting for the demand that the mart leaves out, and for what it counts more than once."""
+"""Checks of the stored tables: control totals, and the demand that the mart leaves out or counts twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.functions.keys import all_present, padded_plant
+from demandloom.functions.dates import day_block, day_mask
+from demandloom.functions.keys import all_present, any_of, padded_plant
 from demandloom.functions.measures import sums, total
-from demandloom.model import QUANTITIES, RECORD, RUN, RUN_ITEM
+from demandloom.model import CARRIER_ID, HORIZON_DAYS, PARTITION, QUANTITIES, RECORD, RECORD_ID, RUN, RUN_ITEM
 from demandloom.operators.rebuild import counted_headers, dated_rows, day_masks, with_headers
 from demandloom.operators.runs import in_runs
 from demandloom.operators.selection import only_main_runs
@@ -13,6 +14,32 @@ from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
 
+def unsound_records(store: Store) -> DataFrame:
+    """Find the run ids that lack their one header, their carrier or exactly one row for each day."""
+    days = store.quantities.groupBy(RECORD_ID, day_block("bedarfstag").alias("block")).agg(
+        F.count("*").alias("day_rows"), F.bit_count(day_mask("bedarfstag")).alias("distinct_days")
+    )
+    both = _headers_per_carrier(store, RECORD_ID).unionByName(days, allowMissingColumns=True)
+    expected = {"header_rows": 1, "day_rows": HORIZON_DAYS, "distinct_days": HORIZON_DAYS}
+    records = both.groupBy(RECORD_ID).agg(
+        *[total(name).alias(name) for name in expected], F.bool_and("carrier_known").alias("carrier_known")
+    )
+    miscounted = any_of(F.col(name) != count for name, count in expected.items())
+    return records.where(miscounted | ~F.col("carrier_known"))
+
+
+def partition_summary(store: Store) -> DataFrame:
+    """Control totals per partition: rows in both tables, known carriers and the four quantities."""
+    days = store.quantities.groupBy(*PARTITION).agg(F.count("*").alias("day_rows"), *sums(QUANTITIES))
+    both = _headers_per_carrier(store, *PARTITION).unionByName(days, allowMissingColumns=True)
+    return both.groupBy(*PARTITION).agg(
+        total("header_rows").alias("run_rows"),
+        total("day_rows").alias("day_rows"),
+        F.count_if("carrier_known").alias("carriers"),
+        *sums(QUANTITIES),
+    )
+
+
 def unmatched_demand(store: Store) -> DataFrame:
     """Per run and ``reason``, the day rows that drop out silently when the runs are rebuilt.
 
@@ -73,3 +100,10 @@ def without_repeated_days(store: Store) -> Store:
     dated = days.where(all_present("bedarfstag")).groupBy(key).agg(*greatest)
     undated = days.where(~all_present("bedarfstag"))
     return Store(store.carriers, store.runs, undated.unionByName(dated, allowMissingColumns=True))
+
+
+def _headers_per_carrier(store: Store, *key: str) -> DataFrame:
+    """Count the headers per ``key`` and carrier, and say whether the carrier table holds that carrier."""
+    counted = store.runs.groupBy(*key, CARRIER_ID).agg(F.count("*").alias("header_rows"))
+    known = store.carriers.select(CARRIER_ID, F.lit(True).alias("carrier_known"))
+    return counted.join(known, CARRIER_ID, "left").fillna({"carrier_known": False})

@@ -1,17 +1,14 @@
-"""Checks of the raw feed and of the stored tables."""
+"""Checks of the raw feed: faulty records, repeats and colliding ids."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom import model
-from demandloom.functions.dates import day_block, day_mask
 from demandloom.functions.keys import any_of, content_digest
-from demandloom.functions.measures import sums, total
 from demandloom.functions.packed import has_garbled_quantity
 from demandloom.functions.parsing import is_blank, is_garbled, read_date, read_utc_time
-from demandloom.model import CARRIER_FIELDS, CARRIER_ID, DELIVERY, HORIZON_DAYS, PARTITION, QUANTITIES, RECORD_ID
+from demandloom.model import CARRIER_FIELDS, CARRIER_ID, DELIVERY, RECORD_ID
 from demandloom.operators.feed import clean_feed
-from demandloom.sources.store import Store
 
 
 def fault_checks() -> dict[str, Column]:
@@ -67,36 +64,3 @@ def carrier_id_collisions(records: DataFrame, carriers: DataFrame) -> DataFrame:
         is_stored,
     )
     return ids.where(F.col("spellings") > 1)
-
-
-def unsound_records(store: Store) -> DataFrame:
-    """Find the run ids that lack their one header, their carrier or exactly one row for each day."""
-    days = store.quantities.groupBy(RECORD_ID, day_block("bedarfstag").alias("block")).agg(
-        F.count("*").alias("day_rows"), F.bit_count(day_mask("bedarfstag")).alias("distinct_days")
-    )
-    both = _headers_per_carrier(store, RECORD_ID).unionByName(days, allowMissingColumns=True)
-    expected = {"header_rows": 1, "day_rows": HORIZON_DAYS, "distinct_days": HORIZON_DAYS}
-    records = both.groupBy(RECORD_ID).agg(
-        *[total(name).alias(name) for name in expected], F.bool_and("carrier_known").alias("carrier_known")
-    )
-    miscounted = any_of(F.col(name) != count for name, count in expected.items())
-    return records.where(miscounted | ~F.col("carrier_known"))
-
-
-def partition_summary(store: Store) -> DataFrame:
-    """Control totals per partition: rows in both tables, known carriers and the four quantities."""
-    days = store.quantities.groupBy(*PARTITION).agg(F.count("*").alias("day_rows"), *sums(QUANTITIES))
-    both = _headers_per_carrier(store, *PARTITION).unionByName(days, allowMissingColumns=True)
-    return both.groupBy(*PARTITION).agg(
-        total("header_rows").alias("run_rows"),
-        total("day_rows").alias("day_rows"),
-        F.count_if("carrier_known").alias("carriers"),
-        *sums(QUANTITIES),
-    )
-
-
-def _headers_per_carrier(store: Store, *key: str) -> DataFrame:
-    """Count the headers per ``key`` and carrier, and say whether the carrier table holds that carrier."""
-    counted = store.runs.groupBy(*key, CARRIER_ID).agg(F.count("*").alias("header_rows"))
-    known = store.carriers.select(CARRIER_ID, F.lit(True).alias("carrier_known"))
-    return counted.join(known, CARRIER_ID, "left").fillna({"carrier_known": False})

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.operators import audit, quality
+from demandloom.operators import audit
 from demandloom.sources.snapshot import Snapshot
 
 
 def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Stored records whose header, carrier and days do not fit together."""
-    return quality.unsound_records(Snapshot(spark, folder).store())
+    return audit.unsound_records(Snapshot(spark, folder).store())
 
 
 def unmatched_demand(spark: SparkSession, folder: str) -> DataFrame:

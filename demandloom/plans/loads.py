@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.jobs import foundation
 from demandloom.model import CARRIER_SCHEMA, QUANTITY_SCHEMA, RUN_SCHEMA
+from demandloom.operators.audit import partition_summary
 from demandloom.operators.feed import clean_feed
-from demandloom.operators.quality import partition_summary
 from demandloom.sources.files import scratch_folder
 from demandloom.sources.landing import with_origin
 from demandloom.sources.snapshot import Snapshot

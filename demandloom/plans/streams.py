@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.model import CARRIER_SCHEMA
-from demandloom.operators.quality import partition_summary
+from demandloom.operators.audit import partition_summary
 from demandloom.sources.files import scratch_folder
 from demandloom.sources.mart_table import MartTable
 from demandloom.sources.snapshot import SCHEMAS, Snapshot

@@ -4,7 +4,7 @@ import pytest
 
 from demandloom.jobs import foundation, mart, validation
 from demandloom.model import FEED_SCHEMA, PROGRESS_SCHEMA
-from demandloom.operators.quality import partition_summary
+from demandloom.operators.audit import partition_summary
 from demandloom.sources import mart_table
 from demandloom.sources.landing import read_landing
 from demandloom.sources.mart_table import MartTable

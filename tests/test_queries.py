@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -74,5 +75,11 @@ def test_query_is_right_and_scalable(checks, name, data):
         assert (row_count == 0) == (data == "empty")
 
 
+def test_the_documentation_lists_every_query_with_its_purpose():
+    lines = (Path(__file__).parents[1] / "docs/queries.md").read_text().splitlines()
+    listed = {line.split("`")[1]: line.split("|")[2].strip() for line in lines if line.startswith("| `")}
+    assert listed == {name: query.__doc__ for name, query in QUERIES.items()}
+
+
 def test_every_exact_query_has_a_statement():
     assert {name for name in QUERIES if statement_of(name) is None} == WITHOUT_SQL

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from demandloom.operators import audit, history, quality, rebuild, runs, selection
+from demandloom.operators import audit, history, rebuild, runs, selection
 from tests.building import StoreRows, frame, run_time
 from tests.comparing import tuples
 
@@ -88,7 +88,7 @@ def test_a_record_is_sound_only_with_each_day_once(spark):
     horizon = dict.fromkeys(range(217), 0)
     rows = StoreRows().add("SOUND", 0, horizon).add("SAME DAY TWICE", 0, horizon)
     rows.quantities[-1] = rows.quantities[-2]
-    assert tuples(quality.unsound_records(rows.store(spark)), "day_rows", "distinct_days") == [(217, 216)]
+    assert tuples(audit.unsound_records(rows.store(spark)), "day_rows", "distinct_days") == [(217, 216)]
 
 
 def test_the_current_plan_passes_over_runs_without_days(spark):

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from demandloom.model import CARRIER_SCHEMA, DELIVERY, FEED_SCHEMA, RUN_SCHEMA
+from demandloom.operators.audit import partition_summary
 from demandloom.operators.feed import clean_feed
-from demandloom.operators.quality import partition_summary
 from demandloom.plans import streams_sql
 from demandloom.sources import mart_table
 from demandloom.sources.mart_table import MartTable

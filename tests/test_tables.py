@@ -8,9 +8,11 @@ from pyspark import TaskContext
 from pyspark.sql.types import StructType
 
 from demandloom import session
+from demandloom.model import FEED_SCHEMA, RUN_SCHEMA
 from demandloom.plans import calendar, calendar_sql, loads, loads_sql, mart, mart_sql
 from demandloom.sources import files, lookup, tables
 from demandloom.sources.landing import read_landing
+from demandloom.sources.snapshot import Snapshot
 from tests.building import day, frame, land, record, write_file
 from tests.comparing import assert_matches_sql, plan_text, tuples
 
@@ -77,6 +79,23 @@ def test_only_the_chosen_day_folders_are_read(spark, tmp_path):
         read_landing(spark, f"{landing}/mistyped", [day(1)])
 
 
+@pytest.mark.parametrize("is_scrambled", [False, True])
+def test_a_restored_table_has_its_rows_in_one_file_per_partition(spark, tmp_path, is_scrambled):
+    count = 2 * spark.sparkContext.defaultParallelism + 6
+    for file in range(count):
+        rows = [{"werk": f"{row if is_scrambled else file:02d}", "mintage": row} for row in range(count)]
+        write_file(tmp_path / f"stored_runs.parquet/{file}.parquet", RUN_SCHEMA, rows)
+    snapshot = Snapshot(spark, str(tmp_path))
+    restored = tables.read_table(spark, *snapshot.restore("stored_runs"), RUN_SCHEMA)
+    assert tuples(restored) == tuples(snapshot.read("stored_runs"))
+    assert len(restored.inputFiles()) == count
+
+
+def test_a_snapshot_from_before_the_first_load_can_be_loaded(spark, tmp_path):
+    write_file(tmp_path / "demand_feed.parquet", FEED_SCHEMA, [record(zp8=5)])
+    assert tuples(loads.foundation_load(spark, str(tmp_path)), "carriers", "menge_zp8") == [(1, 5)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     written = tables.materialize(spark.range(3), "test").inputFiles()
