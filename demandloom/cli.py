@@ -8,7 +8,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.jobs import foundation, mart, validation, workdays
-from demandloom.model import RUN_SCHEMA
 from demandloom.plans.catalog import QUERIES
 from demandloom.session import build_session
 from demandloom.sources.landing import read_landing
@@ -16,7 +15,7 @@ from demandloom.sources.mart_table import MartTable
 from demandloom.sources.store import StorePaths
 from demandloom.streaming.foundation import start_load
 from demandloom.streaming.mart import start_refresh
-from demandloom.streaming.runner import Schedule, stream_files
+from demandloom.streaming.runner import Schedule, stream_headers
 
 _MART_JOBS = {"pending": mart.load_pending_runs, "skipped": mart.load_skipped_runs, "missing": mart.load_missing_runs}
 _PARAMETER_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
@@ -92,7 +91,7 @@ def _stream_load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream_mart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the weekly mart current as run headers arrive."""
     paths, schedule = StorePaths.under(options.store), Schedule(options.checkpoint, options.interval)
-    headers = stream_files(spark, options.headers, RUN_SCHEMA)
+    headers = stream_headers(spark, options.headers)
     start_refresh(headers, paths.carriers, paths.quantities, options.mart, schedule).awaitTermination()
 
 

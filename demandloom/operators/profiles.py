@@ -19,7 +19,7 @@ def demand_profiles(plan: Store) -> DataFrame:
     weeks = materialize(item_weeks(plan), "item-weeks")
     week_no = F.row_number().over(Window.partitionBy("werk").orderBy("week_start"))
     numbers = Lookup(weeks.select("werk", "week_start").distinct().withColumn("week_no", week_no))
-    due_by = [F.sum(F.when(F.col("week_no") <= week, F.col("zp8"))) for week in range(1, PROFILE_WEEKS + 1)]
+    due_by = [F.expr(f"sum(zp8) FILTER (WHERE week_no <= {week})") for week in range(1, PROFILE_WEEKS + 1)]
     items = (
         weeks.where(F.col("zp8") > 0)
         .join(numbers.side, ["werk", "week_start"])

@@ -6,10 +6,10 @@ from demandloom.model import CARRIER_SCHEMA
 from demandloom.operators.audit import partition_summary
 from demandloom.sources.files import scratch_folder
 from demandloom.sources.mart_table import MartTable
-from demandloom.sources.snapshot import SCHEMAS, Snapshot
+from demandloom.sources.snapshot import Snapshot
 from demandloom.sources.tables import read_table
 from demandloom.streaming import foundation, mart, monitors
-from demandloom.streaming.runner import Schedule, stream_files
+from demandloom.streaming.runner import Schedule, stream_feed, stream_headers
 
 
 def stream_foundation_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def stream_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The mart that results when the run headers arrive as a stream."""
     paths = Snapshot(spark, folder).store_paths()
     target, schedule = _new_output(spark)
-    headers = _stream(spark, folder, "stored_runs")
+    headers = stream_headers(spark, Snapshot(spark, folder).pattern("stored_runs"))
     mart.start_refresh(headers, paths.carriers, paths.quantities, target, schedule).awaitTermination()
     return MartTable(spark, target).read()
 
@@ -32,7 +32,7 @@ def stream_new_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier that the feed brings and the carrier table lacks, announced once."""
     known = Snapshot(spark, folder).read("stored_carriers")
     target, schedule = _new_output(spark)
-    monitors.start_new_carriers(_stream(spark, folder, "demand_feed"), known, target, schedule).awaitTermination()
+    monitors.start_new_carriers(_feed(spark, folder), known, target, schedule).awaitTermination()
     return read_table(spark, target, CARRIER_SCHEMA)
 
 
@@ -53,13 +53,12 @@ def stream_delivery_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def _caught_up(monitor: monitors.Monitor, spark: SparkSession, folder: str) -> DataFrame:
     target, schedule = _new_output(spark)
-    monitor.start(_stream(spark, folder, "demand_feed"), target, schedule).awaitTermination()
+    monitor.start(_feed(spark, folder), target, schedule).awaitTermination()
     return monitor.read(spark, target)
 
 
-def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    # A stream cannot name a single file, but a pattern matches a file and a folder alike.
-    return stream_files(spark, Snapshot(spark, folder).path(f"{{{table}}}"), SCHEMAS[table])
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_feed(spark, Snapshot(spark, folder).pattern("demand_feed"))
 
 
 def _new_output(spark: SparkSession) -> tuple[str, Schedule]:

@@ -50,6 +50,10 @@ class Snapshot:
         """Where a table lies; a single file or a folder of files."""
         return f"{self.folder}/{table}.parquet"
 
+    def pattern(self, table: str) -> str:
+        """A glob pattern for a table. A stream cannot name a single file, but a pattern may match one."""
+        return self.path(f"{{{table}}}")
+
     def read(self, table: str) -> DataFrame:
         """Read a table with its declared schema."""
         return read_table(self.spark, self.path(table), SCHEMAS[table])

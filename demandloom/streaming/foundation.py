@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandloom.jobs.foundation import Write, add_carriers, write_headers, write_quantities
-from demandloom.model import DELIVERY, FEED_SCHEMA, PARTITION
+from demandloom.model import DELIVERY, PARTITION
 from demandloom.operators.feed import clean_feed, with_partition_values
 from demandloom.operators.relational import keep_matching
 from demandloom.sources.files import mark_once
@@ -14,7 +14,7 @@ from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import StorePaths
 from demandloom.sources.tables import append_rows, replace_partitions
 from demandloom.streaming.batch_log import BatchLog
-from demandloom.streaming.runner import Schedule, stream_files
+from demandloom.streaming.runner import Schedule, stream_feed
 
 _ARRIVAL = (*PARTITION, *DELIVERY, "file")
 
@@ -35,7 +35,7 @@ def start_load(
         finally:
             records.unpersist()
 
-    feed = with_origin(stream_files(spark, landing, FEED_SCHEMA, files_per_batch))
+    feed = with_origin(stream_feed(spark, landing, files_per_batch))
     return schedule.start(spark, feed.writeStream.foreachBatch(on_batch))
 
 

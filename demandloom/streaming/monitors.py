@@ -1,4 +1,4 @@
-"""Live views of the raw feed. ``feed`` is a stream of raw records, such as ``stream_files`` gives."""
+"""Live views of the raw feed. ``feed`` is a stream of raw records, such as ``stream_feed`` gives."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

@@ -1,11 +1,13 @@
 """Opening file streams and starting queries on them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from demandloom.model import DELIVERY, FEED_SCHEMA, PARTITION, RUN_SCHEMA
 from demandloom.session import default_settings
 
 # Without a watermark, state grows with the keys: keep it on disk, and upload only what changed.
@@ -20,18 +22,17 @@ _STATE_SETTINGS = {
 _BATCH_BYTES_PER_CORE = 32 << 20
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files under a folder or glob pattern.
+def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the raw records under a folder or glob pattern, flat or in day folders.
 
     A backlog is worked off in batches of ``files_per_batch``, or else of a size that suits the cluster.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return _stream_files(spark, path, FEED_SCHEMA, DELIVERY, files_per_batch)
+
+
+def stream_headers(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream run headers, flat or partitioned, in the same way as :func:`stream_feed`."""
+    return _stream_files(spark, path, RUN_SCHEMA, PARTITION, files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -51,3 +52,18 @@ class Schedule:
         one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         with default_settings(spark, _STATE_SETTINGS | one_per_core):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
+def _stream_files(
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str], files_per_batch: int | None
+) -> DataFrame:
+    # Spark puts folder columns last and matches batches to the schema by position. If it starts on an
+    # empty folder it cannot tell which those are, so they must be declared last.
+    in_files = [column for column in schema if column.name not in folders]
+    reader = spark.readStream.schema(StructType([*in_files, *[schema[name] for name in folders]]))
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
+    return reader.option("maxFileAge", "36500d").parquet(path).selectExpr(*schema.names)

@@ -15,7 +15,7 @@ from demandloom.sources.snapshot import Snapshot
 from demandloom.sources.store import STORE_TABLES, StorePaths
 from demandloom.sources.tables import read_table
 from demandloom.streaming import batch_log, foundation, mart, monitors
-from demandloom.streaming.runner import Schedule, stream_files
+from demandloom.streaming.runner import Schedule, stream_feed, stream_headers
 from tests.building import StoreRows, land, record, run_time, write_file
 from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import stopped_at
@@ -54,6 +54,20 @@ def test_a_partition_follows_its_latest_delivery_after_every_batch(spark, schedu
     assert tuples(paths.read(spark).carriers, "sachnr_karte") == [(" A",), (" NEWER",), (" OLDER",)]
 
 
+def test_a_running_stream_picks_up_the_first_file_of_an_empty_landing_folder(spark, tmp_path):
+    paths, landing = StorePaths.under(str(tmp_path / "store")), tmp_path / "landing"
+    landing.mkdir()
+    query = foundation.start_load(spark, str(landing), paths, Schedule(str(tmp_path / "checkpoint"), "1 second"))
+    try:
+        land(tmp_path / "in transit", record(zp8=5))
+        (tmp_path / "in transit/etl_year=2026").rename(landing / "etl_year=2026")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(partition_summary(paths.read(spark)), "run_rows", "menge_zp8") == [(1, 5)]
+    assert tuples(spark.read.parquet(str(tmp_path / "checkpoint/arrivals")), *DELIVERY) == [(2026, 9, 8)]
+
+
 @pytest.mark.parametrize("step", ["add_carriers", "write_quantities", "write_headers"])
 def test_a_repeated_batch_does_not_append_twice(spark, schedule, tmp_path, step):
     paths, landing = StorePaths.under(str(tmp_path / "store")), tmp_path / "landing zone"
@@ -85,7 +99,7 @@ def test_the_streamed_mart_ends_where_the_batch_mart_does(spark, odd_snapshot, s
 
     def arrive(number, rows):
         write_file(tmp_path / f"headers/{number}.parquet", RUN_SCHEMA, rows)
-        headers = stream_files(spark, str(tmp_path / "headers"), RUN_SCHEMA)
+        headers = stream_headers(spark, str(tmp_path / "headers"))
         mart.start_refresh(headers, paths.carriers, paths.quantities, table.path, schedule).awaitTermination()
 
     first, second, third = in_random_pieces(odd_snapshot, "stored_runs")
@@ -102,7 +116,7 @@ def test_a_late_side_run_corrects_just_the_main_runs_after_it(spark, schedule, t
     files = []
     for number, arriving in enumerate([rows.runs[:2], rows.runs[2:]]):
         write_file(tmp_path / f"headers/{number}.parquet", RUN_SCHEMA, arriving)
-        headers = stream_files(spark, str(tmp_path / "headers"), RUN_SCHEMA)
+        headers = stream_headers(spark, str(tmp_path / "headers"))
         mart.start_refresh(headers, paths.carriers, paths.quantities, table.path, schedule).awaitTermination()
         files.append(set(table.read().inputFiles()))
     weekly = table.read().where("iso_week = '2026-38'")
@@ -124,7 +138,7 @@ def test_monitors_neither_lose_nor_double_a_record(spark, odd_snapshot, schedule
 
     def arrive(number, rows):
         write_file(tmp_path / f"feed/{number}.parquet", FEED_SCHEMA, rows)
-        monitor.start(stream_files(spark, str(tmp_path / "feed"), FEED_SCHEMA), target, schedule).awaitTermination()
+        monitor.start(stream_feed(spark, str(tmp_path / "feed")), target, schedule).awaitTermination()
 
     first, second, third = in_random_pieces(odd_snapshot, "demand_feed")
     arrive(1, first)
@@ -140,7 +154,7 @@ def test_each_unknown_carrier_is_announced_once_with_the_fields_of_one_record(sp
     first, second = in_random_pieces(odd_snapshot, "demand_feed", count=2)
     for number, piece in enumerate([first, second, first]):
         write_file(tmp_path / f"feed/{number}.parquet", FEED_SCHEMA, piece)
-        feed = stream_files(spark, str(tmp_path / "feed"), FEED_SCHEMA)
+        feed = stream_feed(spark, str(tmp_path / "feed"))
         monitors.start_new_carriers(feed, known, target, schedule).awaitTermination()
 
     announced = tuples(read_table(spark, target, CARRIER_SCHEMA))
