@@ -92,7 +92,7 @@ def _stream_mart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the weekly mart current as run headers arrive."""
     paths, schedule = StorePaths.under(options.store), Schedule(options.checkpoint, options.interval)
     headers = stream_headers(spark, options.headers)
-    start_refresh(headers, paths.carriers, paths.quantities, options.mart, schedule).awaitTermination()
+    start_refresh(headers, paths, options.mart, schedule).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

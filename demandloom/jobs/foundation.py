@@ -14,7 +14,7 @@ from demandloom.sources.tables import append_rows, clustered, read_or_empty, rep
 
 Write = Callable[[DataFrame, str, Sequence[str]], None]
 
-# A task that writes quantities gets between these many records; the most make about ten million day rows.
+# The fewest and the most records for a task that writes quantities; the most are ten million day rows.
 _RECORDS_PER_TASK = (100, 50_000)
 
 

@@ -24,7 +24,7 @@ def stream_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     paths = Snapshot(spark, folder).store_paths()
     target, schedule = _new_output(spark)
     headers = stream_headers(spark, Snapshot(spark, folder).pattern("stored_runs"))
-    mart.start_refresh(headers, paths.carriers, paths.quantities, target, schedule).awaitTermination()
+    mart.start_refresh(headers, paths, target, schedule).awaitTermination()
     return MartTable(spark, target).read()
 
 

@@ -9,17 +9,18 @@ from demandloom.model import CARRIER_SCHEMA, MAIN_RUN, QUANTITY_SCHEMA, RUN, RUN
 from demandloom.operators.mart import mart_sources
 from demandloom.operators.runs import comparison_runs, list_runs
 from demandloom.sources.mart_table import MartTable
-from demandloom.sources.store import Store
+from demandloom.sources.store import Store, StorePaths
 from demandloom.sources.tables import read_table
 from demandloom.streaming.batch_log import BatchLog
 from demandloom.streaming.runner import Schedule
 
 
-def start_refresh(headers: DataFrame, carriers: str, quantities: str, mart: str, schedule: Schedule) -> StreamingQuery:
+def start_refresh(headers: DataFrame, paths: StorePaths, mart: str, schedule: Schedule) -> StreamingQuery:
     """Keep the mart current as a stream of run ``headers`` arrives, in any order and pieces.
 
     Each batch rebuilds just the main runs that it touches: those it brings headers for, and those that
-    are compared with a run it brings. Carriers and quantities must be there before their headers.
+    are compared with a run it brings. Carriers and quantities are read from ``paths``, and must be
+    there before their headers arrive.
     """
     header_log = BatchLog(f"{schedule.checkpoint}/headers", RUN_SCHEMA)
     # The runs are also logged on their own, so that choosing among them never scans the old headers.
@@ -32,9 +33,10 @@ def start_refresh(headers: DataFrame, carriers: str, quantities: str, mart: str,
         run_log.write(list_runs(seen.where(in_this_batch)), batch_id)
         runs = run_log.read(spark)
         store = Store(
-            read_table(spark, carriers, CARRIER_SCHEMA),
+            read_table(spark, paths.carriers, CARRIER_SCHEMA),
             seen.drop("batch_id"),
-            read_table(spark, quantities, QUANTITY_SCHEMA),
+            read_table(spark, paths.quantities, QUANTITY_SCHEMA),
+            paths.folders_name_times,
         )
         build_runs(store, MartTable(spark, mart), _affected_runs(runs, runs.where(in_this_batch)))
 

@@ -95,12 +95,12 @@ def test_the_streamed_load_ends_where_the_batch_load_does(spark, odd_snapshot, s
 
 
 def test_the_streamed_mart_ends_where_the_batch_mart_does(spark, odd_snapshot, schedule, tmp_path):
-    paths, table = StorePaths.under(odd_snapshot), MartTable(spark, str(tmp_path / "mart"))
+    paths, table = Snapshot(spark, odd_snapshot).store_paths(), MartTable(spark, str(tmp_path / "mart"))
 
     def arrive(number, rows):
         write_file(tmp_path / f"headers/{number}.parquet", RUN_SCHEMA, rows)
         headers = stream_headers(spark, str(tmp_path / "headers"))
-        mart.start_refresh(headers, paths.carriers, paths.quantities, table.path, schedule).awaitTermination()
+        mart.start_refresh(headers, paths, table.path, schedule).awaitTermination()
 
     first, second, third = in_random_pieces(odd_snapshot, "stored_runs")
     arrive(1, first)
@@ -117,7 +117,7 @@ def test_a_late_side_run_corrects_just_the_main_runs_after_it(spark, schedule, t
     for number, arriving in enumerate([rows.runs[:2], rows.runs[2:]]):
         write_file(tmp_path / f"headers/{number}.parquet", RUN_SCHEMA, arriving)
         headers = stream_headers(spark, str(tmp_path / "headers"))
-        mart.start_refresh(headers, paths.carriers, paths.quantities, table.path, schedule).awaitTermination()
+        mart.start_refresh(headers, paths, table.path, schedule).awaitTermination()
         files.append(set(table.read().inputFiles()))
     weekly = table.read().where("iso_week = '2026-38'")
     assert tuples(weekly, "laufdatum_ts", "menge_b2") == [(run_time(0), None), (run_time(7), 5)]
