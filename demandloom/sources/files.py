@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,13 @@ def mark_once(spark: SparkSession, path: str) -> bool:
     return file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. One that exists already is an error."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors share. It is removed when the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/demandloom-{purpose}-{uuid.uuid4().hex}"
