@@ -17,6 +17,8 @@ from demandloom.llm.runtime import checkpoint, hash_part, ids_and_texts, parts_f
 from demandloom.llm.words import WORDS_AND_SYMBOLS, by_bytes, split_words
 
 _BIAS = 0
+# Stands for any word that repeats the one before it, so that stuttering is recognised also in unseen words.
+_SAME_WORD_AGAIN = 1 << 63
 _SLICE_BYTES = 1 << 20
 _SHARD_BYTES = 16 << 20
 
@@ -103,6 +105,7 @@ def _vectors(texts: pa.Array, training: Training) -> tuple[np.ndarray, np.ndarra
     words = split_words(texts, WORDS_AND_SYMBOLS)
     bits = training.hash_bits
     hashes, owners = words.hashes(), owners_of(words.offsets) << bits
+    hashes[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])] = _SAME_WORD_AGAIN
     cells, ngrams = [(np.arange(len(texts)) << bits) + _BIAS], hashes
     for added in range(training.max_ngram):
         if added:

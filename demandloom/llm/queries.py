@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.llm import credentials, neighbours, warc
+from demandloom.llm import credentials, jaccard, neighbours, warc
 from demandloom.llm.contamination import find_contamination
 from demandloom.llm.language import identify_languages, read_vocabulary, train_language_model
 from demandloom.llm.packing import pack_pieces
+from demandloom.llm.pii import PiiModel, find_pii, train_pii_model
+from demandloom.llm.pii_candidates import CERTAIN_KINDS
+from demandloom.llm.pii_examples import labelled_sentences
 from demandloom.llm.quality import QualityModel, score_quality, train_quality_model
+from demandloom.llm.substrings import remove_repeated_substrings
 from demandloom.llm.tokenizing import tokenize_pieces
 from demandloom.sources.files import scratch_folder
 
@@ -26,6 +30,17 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 LANGUAGE_VOCABULARY = "piece_bpe_32k.model"
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeated_substrings(read_corpus(spark, folder, "documents"), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its place in a training sequence, and a checksum of its ids."""
     return packing_manifest(read_corpus(spark, folder, "documents"))
@@ -48,12 +63,22 @@ def language_id(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
     return identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its class of texts that are linked by sharing 90 % of their three-word shingles."""
+    return jaccard.near_duplicate_classes(read_corpus(spark, folder, "documents"), shingle_words=3, threshold=0.9)
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the counts and a digest of its certain secrets, and the places of all credential parts."""
     found = credentials.find_credentials(read_corpus(spark, folder, "documents"))
     return _span_report(found, credentials.STRONG_KINDS)
 
 
+def pii_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the counts and a digest of its certain personal data, and the places of all that is found."""
+    return _span_report(find_pii(read_corpus(spark, folder, "documents"), pii_model(spark)), CERTAIN_KINDS)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its quality score and verdict, from a model that has not seen the held-out fifth."""
     docs = read_corpus(spark, folder, "documents")
@@ -105,6 +130,11 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return train_quality_model(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")))
 
 
+def pii_model(spark: SparkSession) -> PiiModel:
+    """The personal-data model, learnt from the library's own example sentences."""
+    return train_pii_model(labelled_sentences(spark))
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into training sequences. Pieces are reduced to a checksum of their ids before they move."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)

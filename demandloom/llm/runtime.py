@@ -3,11 +3,13 @@
 import io
 import math
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.session import default_settings
@@ -64,6 +66,20 @@ def hash_part(parts: int | Column, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")
 
 
+def fingerprint(content: str | Column) -> Column:
+    """16 bytes of SHA-256 that stand for a text in joins."""
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+
+
+def apply_to_groups(groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for any callable; Spark itself accepts only plain functions with type hints."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return step(group)
+
+    return groups.applyInArrow(apply, schema)
+
+
 def tasks_for(spark: SparkSession, groups: int, per_task: int) -> int:
     """The tasks for a step over groups of even size: enough to keep them short and every core busy."""
     return max(parts_for(groups, per_task), min(groups, 4 * spark.sparkContext.defaultParallelism))
