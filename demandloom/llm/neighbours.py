@@ -24,6 +24,7 @@ MAX_PIVOTS = 4096
 
 _GROUP_BYTES = 32 << 20
 _ROWS_AT_ONCE = 1024
+_GAUGE_ENTRIES = 16
 
 
 @dataclass(frozen=True)
@@ -117,11 +118,11 @@ def _search_shard(k: int, rerank: int, entries: pa.Table, queries: pa.Table) ->
         entries = entries.sort_by("vec_id")
         ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["embedding"])
         norms, files = _norms(vectors), InvertedFiles(_matrix(entries["permutation"]))
+        directions = vectors / norms[:, None]
+        centre = directions.mean(axis=0)
         asked = _matrix(queries["embedding"], vectors.shape[1])
         for query_id, query, permutation in zip(queries["vec_id"].to_numpy(), asked, _matrix(queries["permutation"])):
-            distances = files.footrule(permutation)
-            # The footrule knows only directions. A longer vector gains more from being closer than the average.
-            promise = (distances.mean() + 1 - distances) * norms
+            promise = norms * _projections(files.footrule(permutation), directions, centre, query)
             candidates = _largest(promise, rerank + 1)
             candidates = candidates[ids[candidates] != query_id]
             scores = (vectors[candidates] * query).sum(axis=1)
@@ -130,6 +131,17 @@ def _search_shard(k: int, rerank: int, entries: pa.Table, queries: pa.Table) ->
     return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
 
 
+def _projections(distances: np.ndarray, directions: np.ndarray, centre: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Footrule distances as estimates of the query's projection on each entry, so that lengths can be weighed in.
+
+    The estimate is a falling line through two known points: the average entry, and the few nearest ones.
+    """
+    lead, average = distances.mean() - distances, centre @ query
+    nearest = _largest(lead, _GAUGE_ENTRIES)
+    rise = abs((directions[nearest] @ query).mean() - average)
+    return average + lead * rise / max(lead[nearest].mean(), 1)
+
+
 def _largest(values: np.ndarray, count: int) -> np.ndarray:
     """The positions of the ``count`` largest values, in order of position. Of equal values the first ones win."""
     if len(values) <= count:
