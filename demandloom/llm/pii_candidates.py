@@ -169,9 +169,9 @@ def features() -> dict[str, Column]:
         return F.regexp_count(value, F.lit(pattern))
 
     def nearness(words: str) -> Column:
-        """4 if one of the words stands right before the value, falling to 0 if none is in sight."""
+        """8 if one of the words stands right before the value, falling to 0 if none is in sight."""
         since = F.regexp_extract(F.concat(before, F.lit(" ")), rf"(?s)^.*(?<!\pL)(?:{words})(\PL.*)$", 1)
-        return F.when(since == "", 0).otherwise(4 - F.floor(F.length(since) * 4 / (_CONTEXT + 1)))
+        return F.when(since == "", 0).otherwise(8 - F.floor(F.length(since) * 8 / (_CONTEXT + 1)))
 
     described = {
         **{f"is_{g.kind}": F.col("generator") == number for number, g in enumerate(GENERATORS) if not g.is_certain},

@@ -23,7 +23,7 @@ class _Family(NamedTuple):
     tails: Sequence[str] = ("", ".", ", thanks.", " and so on", "\n")
 
 
-_ALPHABETS = {"#": string.digits, "A": string.ascii_uppercase, "x": "012345678#abcdef", "z": string.ascii_lowercase}
+_ALPHABETS = {"#": string.digits, "A": string.ascii_uppercase, "x": string.hexdigits[:16], "z": string.ascii_lowercase}
 _OPENINGS = ("", "Hello. ", "As we said before, ", "That was all for today.\n", "Danke sehr. ", "Voici la suite: ")
 _NO_CUE = ("", "it is ", "see ", "and then ", "here: ")
 
