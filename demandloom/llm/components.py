@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.llm.runtime import checkpoint
+from demandloom.llm.runtime import checkpoint, with_group_total
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,18 +24,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours over to its smallest one."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    both_ways = _with_smallest(edges.selectExpr("stack(2, node, root, root, node) AS (node, root)"))
+    return both_ways.where("root > node").selectExpr("root AS node", "least(smallest, node) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node hands its smaller neighbours over to the smallest of them, and keeps only that."""
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_smallest_neighbours(edges), "node").select(moved.alias("node"), F.col("smallest").alias("root"))
+    return _with_smallest(edges).selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    return with_group_total(edges, "node", "smallest", F.min, F.col("root"), spread_by="root")
 
 
 def _are_stars(edges: DataFrame) -> bool:

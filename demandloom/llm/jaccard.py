@@ -14,19 +14,27 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from demandloom.llm.arrays import offsets_of, ranges
 from demandloom.llm.components import connected_components
 from demandloom.llm.jaccard_index import index_texts, screen_texts
 from demandloom.llm.pigeonhole import Scheme
-from demandloom.llm.runtime import all_columns, checkpoint, fingerprint, hash_part, ids_and_texts, parts_for, tasks_for
+from demandloom.llm.runtime import (
+    all_columns,
+    checkpoint,
+    fingerprint,
+    hash_part,
+    ids_and_texts,
+    parts_for,
+    tasks_for,
+    with_group_total,
+)
 from demandloom.llm.shingles import numbered_shingles
 
 # A text loads a cell as if it had this many shingles more, which bounds the number of tiny texts in a cell.
 _LOAD_PER_TEXT = 50
-_HUB_LISTS = 8
 _MIXED = -1
 
 
@@ -49,8 +57,9 @@ def near_duplicate_classes(
     links reach, its own included. Rows are linked by their texts alone, and a null id is never the smallest.
     """
     members = _members(docs, shingle_words, threshold, sizing)
-    smallest = members.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    with_words = members.join(smallest, "class").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+    members = checkpoint(members.drop("digest"), "members")
+    named = with_group_total(members, "class", "component_id", F.min, F.col("doc_id"), spread_by="doc_id")
+    with_words = named.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
     return with_words.union(ids_and_texts(docs).where(~_has_words()).select("doc_id", F.lit(0), "doc_id"))
 
 
@@ -105,25 +114,22 @@ class _Verifier:
 
         classed = hubs.join(first_roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
         residents = checkpoint(self._in_cells(classed), "cells")
-        visits = checkpoint(self._open_visits(residents), "visits")
-        return connected_components(first_roots.union(self._links(residents, visits)))
+        return connected_components(first_roots.union(self._links(residents, self._open_visits(residents))))
 
     def _hubs(self) -> DataFrame:
-        """Each text's ``hub``: the one of highest standing among those that probe some of the same lists."""
-        keys = F.array_append(F.slice(F.sort_array("probes"), 1, _HUB_LISTS), F.col("node"))
-        probes = self.entries.select("node", "load", "standing", F.explode(keys).alias("key"))
-        best = probes.groupBy("key").agg(F.max(F.struct("standing", "node")).alias("best"))
-        return probes.join(best, "key").groupBy("node", "load").agg(F.max("best")["node"].alias("hub"))
+        """Each text's ``hub``: the one of highest standing among those that have one of its landmarks too."""
+        keys = F.explode(F.array_append("landmarks", F.col("node")))
+        marks = self.entries.select("node", "load", "standing", keys.alias("key"))
+        marks = with_group_total(marks, "key", "best", F.max, F.struct("standing", "node"), spread_by="node")
+        return marks.groupBy("node", "load").agg(F.max("best")["node"].alias("hub"))
 
     def _in_cells(self, texts: DataFrame) -> DataFrame:
         """Give a large class cells of its own, and keep the other texts together by their hub."""
-        class_loads = texts.groupBy("class").agg(F.sum("load").alias("class_load"))
+        texts = with_group_total(texts, "class", "class_load", F.sum, F.col("load"), spread_by="node")
         is_large = F.col("class_load") * 4 >= self.cell_load
         group = F.when(is_large, F.bitwise_not("class")).otherwise(F.col("hub"))
-        grouped = texts.join(class_loads, "class").withColumn("group", group)
-        chunks = grouped.groupBy("group").agg(self._parts_for_load().alias("chunks"))
-        cell = hash_part(self.cells, "group", hash_part(F.col("chunks"), "node"))
-        return grouped.join(chunks, "group").select("node", "load", "class", cell.alias("cell"))
+        grouped = self._divided(texts.withColumn("group", group), "group")
+        return grouped.select("node", "load", "class", hash_part(self.cells, "group", "part").alias("cell"))
 
     def _open_visits(self, residents: DataFrame) -> DataFrame:
         """Each text with the cells in which a list that it probes has a text of another class."""
@@ -137,27 +143,29 @@ class _Verifier:
         return open_probes.join(lists, ["key", "holder"]).select("node", "load", "class", "cell").distinct()
 
     def _links(self, residents: DataFrame, visits: DataFrame) -> DataFrame:
-        """Links that join all classes which the visits find similar. A much-visited cell is copied into lanes."""
-        lanes = visits.groupBy("cell").agg(self._parts_for_load().alias("lanes"))
+        """Links that join all classes which the visits find similar. A much-visited cell is copied."""
+        visits = checkpoint(self._divided(visits, "cell").select("node", "class", "cell", "part"), "visits")
+        residents = residents.join(visits.select("cell", "part").distinct(), "cell")
         tasks = tasks_for(visits.sparkSession, 2 * self.cells, 4)
 
-        def dealt(texts: DataFrame, lane: Column, keys: str):
-            in_lanes = texts.join(lanes, "cell").select("node", "class", "cell", lane.alias("lane"))
-            whole = in_lanes.join(self.entries.select("node", "text", F.col(keys).alias("keys")), "node")
-            fresh = whole.select(*[F.col(name).alias(name) for name in ("cell", "lane", "class", "text", "keys")])
-            return fresh.repartition(tasks, "cell", "lane").groupBy("cell", "lane")
+        def dealt(texts: DataFrame, keys: str) -> GroupedData:
+            whole = texts.join(self.entries.select("node", "text", F.col(keys).alias("keys")), "node")
+            fresh = whole.select(*[F.col(name).alias(name) for name in ("cell", "part", "class", "text", "keys")])
+            return fresh.repartition(tasks, "cell", "part").groupBy("cell", "part")
 
-        hosts = dealt(residents, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), "postings")
-        guests = dealt(visits, hash_part(F.col("lanes"), "node"), "probes")
-        return hosts.cogroup(guests).applyInArrow(partial(_verify, self.scheme, self.width), "node long, root long")
+        meetings = dealt(residents, "postings").cogroup(dealt(visits, "probes"))
+        return meetings.applyInArrow(partial(_verify, self.scheme, self.width), "node long, root long")
 
-    def _parts_for_load(self) -> Column:
-        return F.ceil(F.sum("load") / self.cell_load).cast("int")
+    def _divided(self, texts: DataFrame, key: str) -> DataFrame:
+        """Deal the texts of each ``key`` into as many of ``part`` as their load would fill cells."""
+        totals = with_group_total(texts, key, "total", F.sum, F.col("load"), spread_by="node")
+        return totals.withColumn("part", hash_part(F.ceil(F.col("total") / self.cell_load), "node"))
 
 
 def _verify(scheme: Scheme, width: int, residents: pa.Table, visitors: pa.Table) -> pa.Table:
     """Compare each visitor with the residents on its lists, except those that are in its class by now."""
-    texts = pa.concat_tables([side.select(["class", "text"]) for side in (residents, visitors)], promote_options="default")
+    sides = [side.select(["class", "text"]) for side in (residents, visitors)]
+    texts = pa.concat_tables(sides, promote_options="default")
     sets = numbered_shingles(texts["text"], width)
     sizes, classes = sets.sizes, texts["class"].to_numpy().copy()
     keys = pc.list_flatten(residents["keys"]).to_numpy()

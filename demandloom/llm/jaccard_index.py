@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.llm.arrays import offsets_of, scramble
+from demandloom.llm.arrays import offsets_of, ranges, scramble
 from demandloom.llm.census import COUNT, KEYS_PER_BUCKET, Blocks, Census
 from demandloom.llm.pigeonhole import Scheme
 from demandloom.llm.runtime import checkpoint, fingerprint, parts_for, text_bytes
@@ -18,9 +18,12 @@ from demandloom.llm.words import by_bytes
 
 _SLICE_BYTES = 512 << 10
 _BYTES_PER_WORD = 6
+_LANDMARKS = 3
 
 _TEXTS = "digest binary, node long, size long, text string"
-_ENTRIES = "node long, size long, text string, standing long, probes array<long>, postings array<long>"
+_ENTRIES = (
+    "node long, size long, text string, probes array<long>, postings array<long>, landmarks array<long>, standing long"
+)
 
 
 def screen_texts(docs: DataFrame, scheme: Scheme, width: int, block_bytes: int) -> DataFrame:
@@ -44,7 +47,8 @@ def index_texts(texts: DataFrame, scheme: Scheme, width: int, block_bytes: int)
 
     Adds to ``node``, ``size`` and ``text`` the keys of the lists that a text ``probes`` and of its ``postings``: of two
     similar texts, the larger probes a list that the other is posted in. Lists that nobody else can reach are left
-    out. ``standing`` is highest for the text that has most in common with others, such as an original among copies.
+    out. Two more columns only guide the order of work: ``landmarks`` are a text's most widely shared subsets, and
+    ``standing`` is highest for the text that has most in common with others, such as an original among its copies.
     """
     texts = texts.where(F.col("text").isNotNull()).select("node", "size", "text")
     size, shingles = (total or 0 for total in texts.agg(F.sum(F.octet_length("text")), F.sum("size")).first())
@@ -111,30 +115,45 @@ def _plan(census: Census, scheme: Scheme, width: int, block: pa.Table, answers:
     sets = hashed_shingles(block["text"], width)
     partition = scheme.partition(sets)
     subsets, deletions, segments = partition.subsets, partition.deletions(), partition.element_segments
+    owners = partition.segment_sets()
+
+    # How many other texts have an equal subset, one with an element more, or one without this element.
     totals_of = census.reader(answers)
-    own = totals_of(subsets)
-    equal, one_larger, one_smaller = np.maximum(own["subsets"] - 1, 0), own["deletions"], totals_of(deletions)["subsets"]
-    allowances = scheme.allocate(partition, sets.sizes, equal, one_larger + np.bincount(segments, one_smaller, len(equal)))
+    own, smaller = totals_of(subsets), totals_of(deletions)["subsets"]
+    equal, larger = np.maximum(own["subsets"] - 1, 0), own["deletions"]
+    allowances = scheme.allocate(partition, sets.sizes, equal, larger + np.bincount(segments, smaller, len(subsets)))
+
+    # The list of the texts that have a signature as a subset is keyed by it; as a deletion, by its complement.
+    probes = _key_lists(
+        block.num_rows,
+        (owners, subsets, (allowances > 0) & (equal > 0)),
+        (owners, ~subsets, (allowances > 1) & (larger > 0)),
+        (owners[segments], deletions, (allowances > 1)[segments] & (smaller > 0)),
+    )
+    postings = _key_lists(
+        block.num_rows, (owners, subsets, equal + larger > 0), (owners[segments], ~deletions, smaller > 0)
+    )
 
-    # The list of texts that have a signature as a subset is keyed by it; of those that have it as a deletion, by ~it.
-    keys = np.concatenate([subsets, ~subsets, deletions, ~deletions]).view(np.int64)
-    owners = partition.segment_sets()
-    key_owners = np.concatenate([owners, owners, owners[segments], owners[segments]])
-    probed = [
-        (allowances > 0) & (equal > 0),
-        (allowances > 1) & (one_larger > 0),
-        (allowances > 1)[segments] & (one_smaller > 0),
-        np.zeros(len(deletions), bool),
-    ]
-    posted = [equal + one_larger > 0, np.zeros(len(subsets) + len(deletions), bool), one_smaller > 0]
-
-    def listed(chosen: list[np.ndarray]) -> pa.ListArray:
-        places = np.flatnonzero(np.concatenate(chosen))
-        offsets = offsets_of(np.bincount(key_owners[places], minlength=block.num_rows))
-        return pa.ListArray.from_arrays(offsets, keys[places[np.argsort(key_owners[places], kind="stable")]])
-
-    in_common = np.bincount(owners, np.log1p(equal)) / np.bincount(owners)
+    # A subset of under three elements is shared by chance too often to say much about where a text belongs.
+    fame = np.log1p(equal) * np.minimum(np.bincount(segments, minlength=len(subsets)) / 3, 1) ** 6
+    is_landmark = np.zeros(len(subsets), bool)
+    is_landmark[np.lexsort((-fame, owners))] = ranges(0, np.bincount(owners)) < _LANDMARKS
+    mean_fame = np.bincount(owners, fame) / np.bincount(owners)
     tie_break = (scramble(block["node"].to_numpy()) >> np.uint64(24)).view(np.int64)
-    standing = (1000 * in_common).astype(np.int64) << 40 | tie_break
-    columns = {name: block[name] for name in ("node", "size", "text")}
-    return pa.table(columns | {"standing": standing, "probes": listed(probed), "postings": listed(posted)})
+    return pa.table(
+        {name: block[name] for name in ("node", "size", "text")}
+        | {
+            "probes": probes,
+            "postings": postings,
+            "landmarks": _key_lists(block.num_rows, (owners, subsets, is_landmark & (fame > 0))),
+            "standing": (1000 * mean_fame).astype(np.int64) << 40 | tie_break,
+        }
+    )
+
+
+def _key_lists(count: int, *parts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.ListArray:
+    """One list of keys for each of ``count`` texts, from parts that give owners, keys and which of them to take."""
+    owners = np.concatenate([owners[taken] for owners, _, taken in parts])
+    keys = np.concatenate([keys[taken] for _, keys, taken in parts]).view(np.int64)
+    offsets = offsets_of(np.bincount(owners, minlength=count))
+    return pa.ListArray.from_arrays(offsets, keys[np.argsort(owners, kind="stable")])

@@ -9,7 +9,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandloom.session import default_settings
@@ -18,6 +18,7 @@ from demandloom.sources.tables import materialize
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MIN_SALTS = 64
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -71,6 +72,20 @@ def fingerprint(content: str | Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def with_group_total(
+    rows: DataFrame, key: str, name: str, combine: Callable[[Column], Column], value: Column, spread_by: str
+) -> DataFrame:
+    """Add the sum, minimum or maximum of ``value`` over each ``key``, as a window would.
+
+    Unlike in a window, a key's rows are salted by ``spread_by``, and only one row per salt meets the others.
+    """
+    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = rows.withColumn("_salt", hash_part(salts, spread_by))
+    parts = salted.groupBy(key, "_salt").agg(combine(value).alias(name))
+    totals = parts.withColumn(name, combine(F.col(name)).over(Window.partitionBy(key)))
+    return salted.join(totals, [key, "_salt"]).drop("_salt")
+
+
 def apply_to_groups(groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for any callable; Spark itself accepts only plain functions with type hints."""
 
