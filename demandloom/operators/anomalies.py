@@ -1,14 +1,15 @@
 """Telling data errors from real changes of plan.
 
-A *revision* is the step of one item from a main run to the next one that holds it. Its *move* is the
-root mean square change in logarithmic level over the weeks that have demand on either side.
+A *revision* is the step of one item from a main run to its plant's next one. Its *move* is the root
+mean square change in logarithmic level over the weeks that have demand on either side. An item that
+drops out and later returns is taken to plan nothing in the first run that lacks it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandloom.functions.measures import log_level
-from demandloom.model import RUN_ITEM
+from demandloom.model import MAIN_RUN, RUN_ITEM
 from demandloom.operators.revisions import item_weeks
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
@@ -32,6 +33,7 @@ def unusual_revisions(store: Store, threshold: float = 3.0) -> DataFrame:
     Where a later run exists, it decides: an error is ``undone``, while a real change stays. Otherwise
     the ``pattern`` must be that of an error: all demand ``zeroed``, all weeks ``scaled`` alike as by a
     repeated record or a wrong unit, or a ``spike``. The revision that repairs an error is not flagged.
+    An item that a run lacks is flagged as ``missing`` once it is back; one that ends for good is not.
     """
     revisions = materialize(_revisions(store).where(~F.col("is_repair")), "revisions")
     plants = Lookup(revisions.groupBy("werk").agg(F.avg("log_move").alias("plant_log_move")))
@@ -49,11 +51,25 @@ def unusual_revisions(store: Store, threshold: float = 3.0) -> DataFrame:
     )
 
 
+def _with_missing_runs(weeks: DataFrame, by_time: WindowSpec) -> DataFrame:
+    """Add a zero for each item week that the plant's next run lacks and a later run has again."""
+    next_ts = F.lead("laufdatum_ts").over(Window.partitionBy("werk").orderBy("laufdatum_ts"))
+    runs = Lookup(weeks.select(*MAIN_RUN).distinct().withColumn("next_ts", next_ts))
+    is_missing = F.col("is_missing")
+    return (
+        weeks.join(runs.side, list(MAIN_RUN))
+        .repartition("item_id", "werk")
+        .withColumn("skips_a_run", F.lead("laufdatum_ts").over(by_time) > F.col("next_ts"))
+        .withColumn("is_missing", F.explode(F.expr("IF(skips_a_run, array(false, true), array(false))")))
+        .withColumn("laufdatum_ts", F.when(is_missing, F.col("next_ts")).otherwise(F.col("laufdatum_ts")))
+        .withColumn("zp8", F.when(is_missing, 0).otherwise(F.col("zp8")))
+    )
+
+
 def _revisions(store: Store) -> DataFrame:
     by_time = Window.partitionBy("item_id", "werk", "week_start").orderBy("laufdatum_ts")
     weeks = (
-        item_weeks(store)
-        .repartition("item_id", "werk")
+        _with_missing_runs(materialize(item_weeks(store), "item-weeks"), by_time)
         .withColumn("now", log_level("zp8"))
         .withColumns(
             {
@@ -72,7 +88,8 @@ def _revisions(store: Store) -> DataFrame:
     move = distance("now", "before")
     change = F.col("now") - F.col("before")
     pattern = (
-        F.when(F.max("zp8") <= 0, "zeroed")
+        F.when(F.bool_or("is_missing"), "missing")
+        .when(F.max("zp8") <= 0, "zeroed")
         .when(F.stddev_samp(change) < _ALIKE * F.abs(F.avg(change)), "scaled")
         .when(F.max("zp8") > _SPIKE * F.max("zp8_before"), "spike")
         .otherwise("irregular")

@@ -9,7 +9,7 @@ from demandloom.operators import anomalies, forecast, profiles
 from demandloom.operators.selection import current_plan
 from demandloom.plans import revisions_sql
 from demandloom.sources.snapshot import Snapshot
-from tests.building import StoreRows, run_time
+from tests.building import MONDAY, StoreRows, frame, run_time
 from tests.comparing import spark_rows, sql_rows, tuples
 
 RUNS = range(0, 42, 7)
@@ -69,6 +69,23 @@ def test_planted_errors_are_flagged_and_a_lasting_change_is_not(spark):
     ]
 
 
+def test_an_item_that_one_run_lacks_is_flagged_and_one_that_ends_is_not(spark):
+    def is_lost(header):
+        run = (header["startdatum"] - MONDAY).days
+        return (header["sachnr_karte"], run) == ("A1", 14) or (header["sachnr_karte"] == "A2" and run >= 21)
+
+    rows = noisy_runs()
+    rows.runs = [header for header in rows.runs if not is_lost(header)]
+    flagged = anomalies.unusual_revisions(rows.store(spark))
+    assert tuples(flagged, "item_id", "laufdatum_ts", "pattern", "zp8_now") == [("07|01|A1", run_time(14), "missing", 0)]
+
+
+def test_a_learnt_weight_grows_smoothly_with_its_examples(spark):
+    examples = [(size, math.log(2), 0, 1) for size in (1, 29, 30) for _ in range(size)]
+    weights = forecast.learn_weights(frame(spark, "gap_size int, gap double, zp8_before int, zp8 int", examples), 10)
+    assert tuples(weights) == [(1, 1 / 11), (29, 29 / 39), (30, 30 / 40)]
+
+
 def test_clusters_recover_planted_shapes_in_order_of_earliness(spark):
     shapes = {"ENDING": lambda week: week < 8, "STEADY": lambda week: 1, "STARTING": lambda week: week > 22}
     random, rows = Random(9), StoreRows().add("NONE", 0, {0: -5, 7: None, None: 9})
