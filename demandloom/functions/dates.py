@@ -69,12 +69,13 @@ def days_of_mask(block: Column, mask: Column) -> Column:
     return F.transform(present, lambda position: F.date_from_unix_date(block * _BLOCK_DAYS + position))
 
 
-def spans_of_mask(block: Column, mask: Column) -> Column:
-    """The unbroken spans of days in a block's mask, as an array of (``first_day``, ``last_day``)."""
-    firsts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
-    lasts = mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))
-    spans = F.arrays_zip(days_of_mask(block, firsts), days_of_mask(block, lasts))
-    return spans.cast("array<struct<first_day:date,last_day:date>>")
+def unbroken_spans(days: Column) -> Column:
+    """The stretches of consecutive days in a sorted array of distinct days, as (``first_day``, ``last_day``)."""
+
+    def without_neighbour(step: int) -> Column:
+        return F.array_except(days, F.transform(days, lambda day: F.date_sub(day, step)))
+
+    return F.arrays_zip(without_neighbour(-1).alias("first_day"), without_neighbour(1).alias("last_day"))
 
 
 def _moment_sql(moment: datetime) -> str:

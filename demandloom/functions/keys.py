@@ -54,7 +54,7 @@ def plant_spellings(plants: Iterable[str]) -> list[str]:
 def content_digest() -> Column:
     """A SHA-256 digest of a raw feed record, equal for copies whatever their arrival time and filler.
 
-    Shuffles and stream state hold these 32 bytes in place of a 6 kB record. The packed text is
+    Comparisons and stream state use these 32 bytes in place of a 6 kB record. The packed text is
     hashed on its own first, which spares escaping it as JSON.
     """
     fields = [name for name in FEED_SCHEMA.names if name not in ("mengen", "filler", "etl_time")]

@@ -7,10 +7,9 @@ from demandloom.functions.dates import day_block, day_mask
 from demandloom.functions.keys import all_present, any_of, padded_plant
 from demandloom.functions.measures import sums, total
 from demandloom.model import CARRIER_ID, HORIZON_DAYS, PARTITION, QUANTITIES, RECORD, RECORD_ID, RUN, RUN_ITEM
-from demandloom.operators.rebuild import counted_headers, dated_rows, day_masks, with_headers
+from demandloom.operators.rebuild import counted_headers, dated_rows, day_slots, with_headers
 from demandloom.operators.runs import in_runs
 from demandloom.operators.selection import only_main_runs
-from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
 
@@ -67,21 +66,17 @@ def unmatched_demand(store: Store) -> DataFrame:
 def repeated_day_inflation(store: Store) -> DataFrame:
     """The ZP8 demand that each item has in a main run only because days are stored more than once.
 
-    Of a record's rows for one day, the greatest quantity is taken as the true one. A first pass on
-    bit masks finds the few records with repeats, and only their days are grouped.
+    Of a record's rows for one day, the greatest quantity is taken as the true one. The days are scanned once.
     """
     main = only_main_runs(store)
-    repeating = day_masks(main).where(F.col("day_rows") > F.bit_count("mask")).select(*RECORD).distinct()
-    days = (
-        dated_rows(main)
-        .join(Lookup(repeating).side, list(RECORD), "left_semi")
-        .groupBy(*RECORD, "bedarfstag")
-        .agg(
-            (F.count("*") - 1).alias("surplus_rows"),
-            (F.sum("menge_zp8") - F.max("menge_zp8")).alias("surplus_zp8"),
-        )
+    surplus_rows = (F.count("*") - F.bit_count(day_mask("bedarfstag"))).alias("surplus_rows")
+    true_zp8 = F.expr("aggregate(slots, 0L, (so_far, zp8) -> so_far + coalesce(zp8, 0))")
+    records = (
+        day_slots(dated_rows(main), "max(menge_zp8)", surplus_rows, total("menge_zp8").alias("stored_zp8"))
+        .where(F.col("surplus_rows") > 0)
+        .groupBy(*RECORD)
+        .agg(*sums(["surplus_rows"]), F.sum(F.col("stored_zp8") - true_zp8).alias("surplus_zp8"))
     )
-    records = days.groupBy(*RECORD).agg(*sums(["surplus_rows", "surplus_zp8"]))
     return (
         with_headers(records, main)
         .groupBy(*RUN_ITEM)

@@ -27,6 +27,8 @@ WEEK = ("week_start", "is_cumulative")
 # ``attributes`` in one piece. It would take a struct with decimal fractions apart, so they stay outside.
 ATTRIBUTE_SET = ("attributes", *LEAD_TIMES)
 
+_SLOT_DAYS = 16
+
 _RUN_WEEK_FIELDS = (
     "item_id",
     CARRIER_ID,
@@ -79,14 +81,27 @@ def sum_by_day(days: DataFrame) -> DataFrame:
     return days.groupBy(*RECORD, "bedarfstag").agg(*sums(QUANTITIES))
 
 
+def day_slots(days: DataFrame, per_day: str, *totals: Column) -> DataFrame:
+    """Aggregate dated rows per record and day, but shuffle only one row for every ``_SLOT_DAYS`` days.
+
+    ``slots`` holds the SQL aggregate ``per_day`` for each day from ``first_day`` on, and ``totals`` span all of them.
+    """
+    slot = f"pmod(unix_date(bedarfstag), {_SLOT_DAYS})"
+    placed = days.selectExpr("*", f"{slot} AS slot", f"date_sub(bedarfstag, {slot}) AS first_day")
+    slots = ", ".join(f"{per_day} FILTER (WHERE slot = {number})" for number in range(_SLOT_DAYS))
+    return placed.groupBy(*RECORD, "first_day").agg(F.expr(f"array({slots}) AS slots"), *totals)
+
+
 def daily_series(days: DataFrame) -> DataFrame:
     """Per record, ``series``: its ZP8 demand as an array of (day, demand) in order of days.
 
     Repeats are summed first, so an array has one entry per day of the horizon, however many copies
     of the record there are.
     """
-    entry = F.struct(F.col("bedarfstag").alias("day"), F.zeroifnull("menge_zp8").alias("demand"))
-    return sum_by_day(days).groupBy(*RECORD).agg(F.sort_array(F.collect_list(entry)).alias("series"))
+    dated = "transform(slots, (demand, slot) -> named_struct('day', date_add(first_day, slot), 'demand', demand))"
+    entries = F.filter(F.expr(dated), lambda entry: entry["demand"].isNotNull())
+    stretches = day_slots(days, "sum(coalesce(menge_zp8, 0))")
+    return stretches.groupBy(*RECORD).agg(F.sort_array(F.flatten(F.collect_list(entries))).alias("series"))
 
 
 def weekly_demand(store: Store) -> DataFrame:

@@ -27,7 +27,9 @@ def class_rollup(plan: Store) -> DataFrame:
     """Weekly demand by plant and class group with all subtotals. Units are never added together."""
     dimensions = ("werk", "class_group", "week_start")
     subtotals = [["me", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
-    weeks = dated_demand(plan).withColumn("class_group", class_group())
+    carriers = dated_demand(plan).withColumn("class_group", class_group())
+    # Every row is copied once for each subtotal, so an item's carriers are summed up before that.
+    weeks = carriers.groupBy("me", *dimensions, "item_id").agg(total("menge_zp8").alias("menge_zp8"))
     cube = weeks.groupingSets(subtotals, "me", *dimensions).agg(
         total("menge_zp8").alias("menge_zp8"), F.count_distinct("item_id").alias("item_count")
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.functions.dates import spans_of_mask
+from demandloom.functions.dates import unbroken_spans
 from demandloom.functions.measures import sums
-from demandloom.model import CARRIER_ID, RECORD
-from demandloom.operators.rebuild import daily_series, dated_rows, day_masks, sum_by_day, with_headers
+from demandloom.model import CARRIER_ID
+from demandloom.operators.rebuild import daily_series, dated_rows, with_headers
 from demandloom.operators.relational import window_per
 from demandloom.sources.store import Store
 
@@ -22,18 +22,20 @@ def stock_cover_corridor(plan: Store) -> DataFrame:
     on a range of days before it. Each range becomes a step up and a step down, the steps are summed
     per item and day, and their running total is the target. The work does not grow with the cover.
     """
-    spans = with_headers(day_masks(plan), plan).select("*", F.inline(spans_of_mask(F.col("block"), F.col("mask"))))
-    demand = sum_by_day(_days_with_demand(plan)).join(spans, list(RECORD))
+    carriers = with_headers(daily_series(dated_rows(plan)), plan)
+    # Each unbroken span of a carrier's days meets its days with demand, and one null day that stands for itself.
+    entries = F.array_append(F.filter("series", lambda entry: entry["demand"] != 0), F.get("series", -1))
+    demand = carriers.select("*", F.inline(unbroken_spans(F.col("series.day")))).select("*", F.inline(entries))
 
     def raised_by(target: str, cover: str) -> Column:
         # A carrier counts only on days that it has a row for, so the range is cut to each span of them.
-        reach = F.least(F.greatest(F.col(cover), F.lit(0)), F.datediff("bedarfstag", "first_day"))
-        start, end = F.date_sub("bedarfstag", reach), F.least("bedarfstag", F.date_add("last_day", 1))
-        return _range(target, F.col("menge_zp8"), start, end)
+        reach = F.least(F.greatest(F.col(cover), F.lit(0)), F.datediff("day", "first_day"))
+        start, end = F.date_sub("day", reach), F.least("day", F.date_add("last_day", 1))
+        return _range(target, F.col("demand"), start, end)
 
-    targets = demand.select("werk", "item_id", F.inline(F.array([raised_by(*pair) for pair in _COVERS.items()])))
-    listed = _range("carriers", F.lit(1), F.col("first_day"), F.date_add("last_day", 1))
-    ranges = targets.unionByName(spans.select("werk", "item_id", F.inline(F.array(listed))))
+    targets = F.array([raised_by(*pair) for pair in _COVERS.items()])
+    listed = F.array(_range("carriers", F.lit(1), F.col("first_day"), F.date_add("last_day", 1)))
+    ranges = demand.select("werk", "item_id", F.inline(F.when(F.col("day").isNull(), listed).otherwise(targets)))
     days = F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("bedarfstag")
     return _running_levels(ranges).where(F.col("carriers") > 0).select("werk", "item_id", days, *_COVERS)
 

@@ -74,7 +74,7 @@ def test_day_masks_hold_exactly_their_days(spark, offsets):
         .agg(dates.day_mask("day").alias("mask"))
     )
     listed = tuples(masks.select(F.explode(dates.days_of_mask(masks.block, masks.mask))))
-    spans = tuples(masks.select(F.inline(dates.spans_of_mask(masks.block, masks.mask))))
+    spans = tuples(masks.select(F.inline(dates.unbroken_spans(dates.days_of_mask(masks.block, masks.mask)))))
     spanned = [first + timedelta(days=offset) for first, last in spans for offset in range((last - first).days + 1)]
     assert [one for (one,) in listed] == spanned == sorted(set(days))
 
