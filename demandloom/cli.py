@@ -10,19 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from demandloom.jobs import foundation, mart, validation, workdays
 from demandloom.plans.catalog import QUERIES
 from demandloom.session import build_session
-from demandloom.sources.landing import read_landing
+from demandloom.sources.landing import Month, read_landing
 from demandloom.sources.mart_table import MartTable
 from demandloom.sources.store import StorePaths
 from demandloom.streaming.foundation import start_load
 from demandloom.streaming.mart import start_refresh
-from demandloom.streaming.runner import Schedule, stream_headers
+from demandloom.streaming.runner import Schedule
 
 _MART_JOBS = {"pending": mart.load_pending_runs, "skipped": mart.load_skipped_runs, "missing": mart.load_missing_runs}
 _PARAMETER_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
 
+
+def _month(text: str) -> Month:
+    first_day = date.fromisoformat(f"{text}-01")
+    return Month(first_day.year, first_day.month)
+
+
 _OPTIONS = {
-    "landing": {"required": True, "help": "folder of the raw feed, with etl_year=/etl_month=/etl_day= below it"},
+    "landing": {"required": True, "action": "append", "help": "folder above etl_year=/...; batch jobs take several"},
     "day": {"type": date.fromisoformat, "action": "append", "help": "a delivery day; may be repeated (default: all)"},
+    "month": {"type": _month, "action": "append", "dest": "day", "metavar": "YYYY-MM", "help": "all days of a month"},
+    "workdays": {"required": True, "help": "folder of the table of working days per mart run"},
     "store": {"required": True, "help": "folder of the carrier, run and quantity tables"},
     "mart": {"required": True, "help": "folder of the weekly mart"},
     "progress": {"help": "Parquet table of runs that count as loaded besides those in the mart"},
@@ -77,22 +85,34 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _workdays(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Attach working days from the factory calendar to the mart's rows."""
-    paths = workdays.CalendarPaths(options.calendar, options.plant_reference, options.stocktakes)
     attach = workdays.list_workday_matches if options.all_matches else workdays.add_own_workdays
-    return attach(MartTable(spark, options.mart).read(), paths, options.as_of or datetime.now(UTC).date())
+    return attach(MartTable(spark, options.mart).read(), *_calendar(options))
+
+
+def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load deliveries, bring the mart up to date, write the working days of the runs built, and list them."""
+    tables = (options.landing, StorePaths.under(options.store), options.mart, options.workdays)
+    choices = (options.progress, options.day, options.rebuild_stale)
+    return workdays.feed_to_workdays(spark, *tables, *_calendar(options), *choices)
+
+
+def _calendar(options: argparse.Namespace) -> tuple[workdays.CalendarPaths, date]:
+    paths = workdays.CalendarPaths(options.calendar, options.plant_reference, options.stocktakes)
+    return paths, options.as_of or datetime.now(UTC).date()
 
 
 def _stream_load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the carrier, run and quantity tables current as feed files land."""
+    if len(options.landing) > 1:
+        raise SystemExit("A stream watches one landing folder.")
     schedule = Schedule(options.checkpoint, options.interval)
-    start_load(spark, options.landing, StorePaths.under(options.store), schedule).awaitTermination()
+    start_load(spark, options.landing[0], StorePaths.under(options.store), schedule).awaitTermination()
 
 
 def _stream_mart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the weekly mart current as run headers arrive."""
     paths, schedule = StorePaths.under(options.store), Schedule(options.checkpoint, options.interval)
-    headers = stream_headers(spark, options.headers)
-    start_refresh(headers, paths, options.mart, schedule).awaitTermination()
+    start_refresh(spark, options.headers, paths, options.mart, schedule).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -104,12 +124,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="demandloom", description="Material demand planning on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    _add_command(commands, "validate", _validate, "landing", "day", "target")
-    _add_command(commands, "load", _load, "landing", "day", "store")
+    feed, calendar = ("landing", "day", "month"), ("calendar", "plant-reference", "stocktakes", "as-of")
+    refresh = (*feed, "store", "mart", "progress", "rebuild-stale")
+    _add_command(commands, "validate", _validate, *feed, "target")
+    _add_command(commands, "load", _load, *feed, "store")
     _add_command(commands, "mart", _mart, "store", "mart", "progress", "runs", "plant")
-    _add_command(commands, "refresh", _refresh, "landing", "day", "store", "mart", "progress", "rebuild-stale")
-    calendar_options = ("calendar", "plant-reference", "stocktakes", "as-of", "all-matches")
-    _add_command(commands, "workdays", _workdays, "mart", *calendar_options, "output")
+    _add_command(commands, "refresh", _refresh, *refresh)
+    _add_command(commands, "workdays", _workdays, "mart", *calendar, "all-matches", "output")
+    _add_command(commands, "daily", _daily, *refresh, *calendar, "workdays")
     _add_command(commands, "stream-load", _stream_load, "landing", "store", "checkpoint", "interval")
     _add_command(commands, "stream-mart", _stream_mart, "headers", "store", "mart", "checkpoint", "interval")
 

@@ -1,14 +1,16 @@
 """The load job: from the landed feed into the carrier, run and quantity tables."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from demandloom.model import CARRIER_SCHEMA, PARTITION, RUN_SCHEMA
+from demandloom.model import CARRIER_SCHEMA, DELIVERY, PARTITION, RUN_SCHEMA
 from demandloom.operators import feed
-from demandloom.sources.landing import read_landing
+from demandloom.operators.relational import first_per_key, join_with_nulls
+from demandloom.sources.landing import Days, Landing, read_landing
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import StorePaths
 from demandloom.sources.tables import append_rows, clustered, read_or_empty, replace_partitions
 
@@ -18,23 +20,46 @@ Write = Callable[[DataFrame, str, Sequence[str]], None]
 _RECORDS_PER_TASK = (100, 50_000)
 
 
-def load_feed(spark: SparkSession, landing: str, paths: StorePaths, days: Iterable[date] | None = None) -> None:
-    """Load the deliveries of the given days, or all, creating any table that is missing.
+def load_feed(spark: SparkSession, landing: Landing, paths: StorePaths, days: Days = None) -> None:
+    """Load the deliveries of the given days and months, or all, creating any table that is missing.
 
-    Unknown carriers are added, and each delivered partition is replaced by its latest delivery. Every
-    write can be repeated. Headers come last, because the mart job takes a header as the sign that a
-    run is there.
+    Unknown carriers are added, and each delivered partition is replaced by its latest delivery unless the ledger
+    shows that it holds a later one. Days may therefore be loaded in any order, and every write can be repeated.
+    The ledger comes last, because the mart job takes an entry as the sign that a run is there.
     """
-    records = feed.clean_feed(read_landing(spark, landing, days))
-    current = current_partitions(records)
+    records, ledger = feed.clean_feed(read_landing(spark, landing, days)), paths.ledger(spark)
+    intake = Intake(records, ledger.without_outdated(latest_deliveries(records)))
     add_carriers(records, paths.carriers)
-    write_quantities(current, paths.quantities)
-    write_headers(current, paths.runs)
+    write_quantities(intake, paths.quantities)
+    write_headers(intake, paths.runs)
+    ledger.record(intake.deliveries)
 
 
-def current_partitions(records: DataFrame) -> DataFrame:
-    """The records that end up in the tables: those of each partition's latest delivery."""
-    return feed.latest_delivery(feed.with_partition_values(records), PARTITION)
+def count_deliveries(records: DataFrame, *finer: str) -> DataFrame:
+    """The number of ``records`` per partition, with its run time, per delivery and per ``finer`` columns."""
+    groups = feed.with_partition_values(records).groupBy(*PARTITION, "laufdatum_ts", *DELIVERY, *finer)
+    return groups.agg(F.count("*").alias("records"))
+
+
+def latest_deliveries(records: DataFrame) -> DataFrame:
+    """Of :func:`count_deliveries`, each partition's latest."""
+    return first_per_key(count_deliveries(records), PARTITION, [f"{name} DESC" for name in DELIVERY])
+
+
+class Intake:
+    """The landed records that ``deliveries``, rows of :func:`count_deliveries`, choose for writing.
+
+    The deliveries are lined up by partition, and each record gets a ``place`` in the stretch of its own. The
+    place is drawn from ``file`` and ``row_no``, so even the copies of one record spread over the whole stretch.
+    """
+
+    def __init__(self, records: DataFrame, deliveries: DataFrame) -> None:
+        key = [name for name in deliveries.columns if name not in ("laufdatum_ts", "records")]
+        self.deliveries = Lookup(deliveries).rows
+        lined_up = Lookup(self.deliveries.coalesce(1).withColumn("end", F.sum("records").over(Window.orderBy(key))))
+        self.count = max(lined_up.values("end"), default=0)
+        chosen = join_with_nulls(feed.with_partition_values(records), lined_up.side.drop("laufdatum_ts"), key)
+        self.records = chosen.withColumn("place", F.expr("end - 1 - pmod(xxhash64(file, row_no), records)"))
 
 
 def add_carriers(records: DataFrame, path: str) -> None:
@@ -43,18 +68,19 @@ def add_carriers(records: DataFrame, path: str) -> None:
     append_rows(feed.unknown_carriers(records, known).hint("rebalance"), path)
 
 
-def write_headers(records: DataFrame, path: str, write: Write = replace_partitions) -> None:
+def write_headers(intake: Intake, path: str, write: Write = replace_partitions) -> None:
     """Write one run header per record."""
-    write(clustered(records.select(RUN_SCHEMA.names), PARTITION), path, PARTITION)
+    write(clustered(intake.records.select(RUN_SCHEMA.names), PARTITION), path, PARTITION)
 
 
-def write_quantities(records: DataFrame, path: str, write: Write = replace_partitions) -> None:
-    """Write the days of landed records. They cross the shuffle packed, and are unpacked by the writing tasks.
+def write_quantities(intake: Intake, path: str, write: Write = replace_partitions) -> None:
+    """Write the records' days. Only this step reads the packed text, and the writing tasks unpack it.
 
     Tasks get equal numbers of records, not of bytes: idle or copied records compress to almost nothing,
-    yet each is 217 rows to write. ``row_no`` lets even the copies of one record spread over many tasks.
+    yet each is 217 rows to write.
     """
-    count, cores = records.count(), records.sparkSession.sparkContext.defaultParallelism
+    cores = intake.records.sparkSession.sparkContext.defaultParallelism
     fewest, most = _RECORDS_PER_TASK
-    tasks = max(1, math.ceil(count / most), min(2 * cores, count // fewest))
-    write(feed.quantity_rows(records.repartitionByRange(tasks, *PARTITION, "row_no", "file")), path, PARTITION)
+    tasks = max(2, math.ceil(intake.count / most), min(2 * cores, intake.count // fewest))
+    task = F.expr(f"int(place * {tasks} DIV {max(1, intake.count)})")
+    write(feed.quantity_rows(intake.records.repartitionById(tasks, task)), path, PARTITION)

@@ -5,8 +5,7 @@ itself, such as the runs of an older mart that this one continues. ``plant`` lim
 Each job returns the runs it chose.
 """
 
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,7 @@ from demandloom.operators import runs
 from demandloom.operators.feed import clean_feed
 from demandloom.operators.mart import mart_rows
 from demandloom.operators.selection import narrow
-from demandloom.sources.landing import read_landing
+from demandloom.sources.landing import Days, Landing, read_landing
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.mart_table import MartTable
 from demandloom.sources.store import Store, StorePaths
@@ -46,27 +45,27 @@ def load_missing_runs(
 
 def rebuild_stale_runs(
     spark: SparkSession,
-    landing: str,
+    landing: Landing,
     paths: StorePaths,
     mart: str,
     progress: str | None = None,
-    days: Collection[date] | None = None,
+    days: Days = None,
 ) -> DataFrame:
     """After loading the deliveries of ``days``, rebuild the loaded runs that they have made stale."""
     store, table = paths.read(spark), MartTable(spark, mart)
     # A run that a stopped rebuild has left unfinished is still due.
     loaded = loaded_runs(table, progress, with_unfinished=True)
-    stale = runs.stale(loaded, store.runs, clean_feed(read_landing(spark, landing, days)))
-    return build_runs(store, table, runs.comparison_runs(store.runs).join(stale, list(MAIN_RUN), "left_semi"))
+    stale = runs.stale(loaded, store.run_names, clean_feed(read_landing(spark, landing, days)))
+    return build_runs(store, table, runs.comparison_runs(store.run_names).join(stale, list(MAIN_RUN), "left_semi"))
 
 
 def feed_to_mart(
     spark: SparkSession,
-    landing: str,
+    landing: Landing,
     paths: StorePaths,
     mart: str,
     progress: str | None = None,
-    days: Collection[date] | None = None,
+    days: Days = None,
     rebuild_stale: bool = False,
 ) -> DataFrame:
     """Both jobs in turn: load the deliveries, then add the pending runs from the written tables.
@@ -99,4 +98,4 @@ def build_runs(store: Store, table: MartTable, targets: DataFrame) -> DataFrame:
 def _load_chosen(
     choose: Callable[[DataFrame, DataFrame], DataFrame], store: Store, table: MartTable, progress: str | None
 ) -> DataFrame:
-    return build_runs(store, table, choose(runs.comparison_runs(store.runs), loaded_runs(table, progress)))
+    return build_runs(store, table, choose(runs.comparison_runs(store.run_names), loaded_runs(table, progress)))

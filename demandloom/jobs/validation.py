@@ -1,25 +1,39 @@
 """The gate before the load job: sort landed records into accepted and quarantined ones."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.model import DELIVERY
 from demandloom.operators.quality import fault_report, with_faults
-from demandloom.sources.tables import read_or_empty, replace_partitions
+from demandloom.operators.relational import keep_matching
+from demandloom.sources.lookup import Lookup
+from demandloom.sources.tables import read_or_empty, replace_partitions, write_empty_partitions
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
 
 def validate_feed(feed: DataFrame, target: str) -> DataFrame:
-    """Write each raw record, unchanged, to one of two folders, and report on the deliveries there.
+    """Write each raw record, unchanged, to one of two folders, and report on the deliveries of ``feed``.
 
     One pass and one write serve both folders, so a record cannot land in both or neither. Checking a
-    delivery again after more of its files have landed replaces its earlier output.
+    delivery again, corrected or with more files, replaces its earlier output in both folders.
     """
-    checked = with_faults(feed).withColumn("verdict", F.when(F.size("faults") > 0, QUARANTINE).otherwise(ACCEPTED))
-    replace_partitions(checked, target, ["verdict", *DELIVERY])
-    return fault_report(read_or_empty(feed.sparkSession, target, checked.schema))
+    check_id, folders = uuid.uuid4().hex, ["verdict", *DELIVERY]
+    verdict = F.when(F.size("faults") > 0, QUARANTINE).otherwise(ACCEPTED)
+    checked = with_faults(feed).withColumns({"verdict": verdict, "check_id": F.lit(check_id)})
+    deliveries = Lookup(feed.select(*DELIVERY).distinct())
+
+    def stored() -> DataFrame:
+        rows = read_or_empty(feed.sparkSession, target, checked.schema)
+        return keep_matching(rows.where(deliveries.covers(*DELIVERY)), deliveries.side)
+
+    replace_partitions(checked, target, folders)
+    outdated = stored().where(~F.col("check_id").eqNullSafe(check_id))
+    write_empty_partitions(outdated.select(folders), target, checked.schema)
+    return fault_report(stored())
 
 
 def verdict_folder(target: str, verdict: str) -> str:

@@ -5,9 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.model import STOCKTAKE_SCHEMA
+from demandloom.jobs.mart import feed_to_mart
+from demandloom.model import MAIN_RUN, STOCKTAKE_SCHEMA, WORKDAY_SCHEMA
 from demandloom.operators import calendar
 from demandloom.sources.fixed_width import CALENDAR_LAYOUT, PLANT_REFERENCE_LAYOUT, read_fixed_width
+from demandloom.sources.landing import Days, Landing
+from demandloom.sources.lookup import Lookup
+from demandloom.sources.mart_table import MartTable
+from demandloom.sources.store import StorePaths
 from demandloom.sources.tables import read_table
 
 
@@ -36,3 +41,36 @@ def list_workday_matches(mart: DataFrame, paths: CalendarPaths, as_of: date) ->
 def add_own_workdays(mart: DataFrame, paths: CalendarPaths, as_of: date) -> DataFrame:
     """Each mart row once and in full, with the working days of the calendar for its own plant and usage."""
     return calendar.with_own_calendar(mart, *paths.read(mart.sparkSession), as_of)
+
+
+def workday_table(spark: SparkSession, path: str) -> MartTable:
+    """The table that :func:`refresh_workdays` keeps."""
+    return MartTable(spark, path, WORKDAY_SCHEMA)
+
+
+def refresh_workdays(spark: SparkSession, mart: str, target: str, paths: CalendarPaths, as_of: date) -> DataFrame:
+    """Write the working days of the mart's runs that are new or rebuilt since the last start, and list those runs."""
+    source, table = MartTable(spark, mart), workday_table(spark, target)
+    due = Lookup(source.editions().subtract(table.editions()))
+    if not due.is_empty:
+        rows = source.read().where(due.covers(*MAIN_RUN)).join(due.side, list(MAIN_RUN), "left_semi")
+        matches = calendar.workday_matches(*paths.read(spark), as_of)
+        table.replace_runs(due, calendar.with_matches(rows, matches).select(WORKDAY_SCHEMA.names))
+    return due.rows.select(*MAIN_RUN)
+
+
+def feed_to_workdays(
+    spark: SparkSession,
+    landing: Landing,
+    store: StorePaths,
+    mart: str,
+    target: str,
+    paths: CalendarPaths,
+    as_of: date,
+    progress: str | None = None,
+    days: Days = None,
+    rebuild_stale: bool = False,
+) -> DataFrame:
+    """The whole daily refresh. Each stage finds its work in the tables, so a new start resumes after any stop."""
+    feed_to_mart(spark, landing, store, mart, progress, days, rebuild_stale)
+    return refresh_workdays(spark, mart, target, paths, as_of)

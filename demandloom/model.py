@@ -67,7 +67,7 @@ _STORED_TYPES = {
     **dict.fromkeys(("startdatum", "bedarfstag", "invdate", "valid_to"), T.DateType()),
     **dict.fromkeys(LEAD_TIMES, T.DoubleType()),
     **dict.fromkeys((*LIMITS, *CUMULATIVES, *QUANTITIES), T.IntegerType()),
-    **dict.fromkeys((*TOTALS, *COMPARED_MEASURES, *CLASS_MEASURES), T.LongType()),
+    **dict.fromkeys((*TOTALS, *COMPARED_MEASURES, *CLASS_MEASURES, "workdays"), T.LongType()),
 }
 
 
@@ -96,6 +96,7 @@ CARRIER_SCHEMA = _schema((CARRIER_ID, *CARRIER_FIELDS, "laufdatum_ts"))
 RUN_SCHEMA = _schema((CARRIER_ID, RECORD_ID, *_RUN_COLUMNS, *HEADER_FIELDS))
 QUANTITY_SCHEMA = _schema((RECORD_ID, "bedarfsmenge_id", *_RUN_COLUMNS, "bedarfstag", *QUANTITIES))
 MART_SCHEMA = _schema((*MART_KEY, *TOTALS, *COMPARED_MEASURES, *CLASS_MEASURES))
+WORKDAY_SCHEMA = _schema((*MAIN_RUN, "iso_week", "workdays", "item_id"))
 PROGRESS_SCHEMA = _schema(("item_id", *MAIN_RUN))
 STOCKTAKE_SCHEMA = _schema(("werk", "invdate", "valid_to"))
 LINE_SCHEMA = _schema(("raw_line",))

@@ -62,6 +62,16 @@ def workdays_per_week(days: DataFrame) -> DataFrame:
     return days.groupBy("werk", *_PERIOD, "iso_week").agg(count_workdays_in_week())
 
 
+def plant_calendar(days: DataFrame, plant: str, period_year: str | None = None) -> DataFrame:
+    """One plant's days, once per planning period, each with the working days of its week in that period."""
+    chosen = days.where(F.col("werk") == plant)
+    if period_year is not None:
+        chosen = chosen.where(F.col("periode_jahr") == period_year)
+    listed = chosen.groupBy("werk", "datum", *_PERIOD, "dow", "iso_week").agg(F.max("workday").alias("workday"))
+    week_workdays = F.sum("workday").over(Window.partitionBy(*_PERIOD, "iso_week"))
+    return listed.withColumn("week_workdays", week_workdays).orderBy("iso_week", "datum", "periode")
+
+
 def workdays_since_stocktake(days: DataFrame, stocktakes: DataFrame, as_of: date) -> DataFrame:
     """Count each plant's working days from its open stocktake through ``as_of``, for the pseudo-week."""
     open_rows = stocktakes.where(F.col("valid_to") == OPEN_END)
@@ -105,13 +115,17 @@ def workday_matches(days: DataFrame, assignments: DataFrame, stocktakes: DataFra
     return combined.select(*_PLANT_WEEK, F.coalesce(*by_priority).alias("workdays"))
 
 
+def with_matches(mart: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each mart row once per :func:`workday_matches` of its plant and week, or once if there is none."""
+    return mart.join(Lookup(matches).side, _PLANT_WEEK, "left")
+
+
 def attach_workdays(mart: DataFrame, matches: DataFrame) -> DataFrame:
     """List each mart row's item once per match of its plant and week, in order of plant and week.
 
     The item is part of the order so that a large plant's week can be sorted by many tasks.
     """
-    attached = mart.join(Lookup(matches).side, _PLANT_WEEK, "left")
-    return attached.select(*_PLANT_WEEK, "workdays", "item_id").orderBy(*_PLANT_WEEK, "item_id")
+    return with_matches(mart, matches).select(*_PLANT_WEEK, "workdays", "item_id").orderBy(*_PLANT_WEEK, "item_id")
 
 
 def with_own_calendar(

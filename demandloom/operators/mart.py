@@ -21,7 +21,7 @@ from demandloom.operators.rebuild import (
 )
 from demandloom.operators.relational import window_per
 from demandloom.operators.runs import comparison_runs, pending, run_sources
-from demandloom.operators.selection import narrow, only_main_runs, only_runs
+from demandloom.operators.selection import narrow, only_counted_days, only_main_runs, only_runs
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
@@ -63,7 +63,7 @@ def class_split(demand: DataFrame) -> DataFrame:
 
 def compared_demand(store: Store, comparison: Comparison) -> DataFrame:
     """For each main run, the weekly and cumulative demand per item of one run it is compared with."""
-    sources = Lookup(run_sources(comparison_runs(store.runs), [comparison.rechnung], with_own=False))
+    sources = Lookup(run_sources(comparison_runs(store.run_names), [comparison.rechnung], with_own=False))
     per_item = (
         weekly_and_cumulative_demand(only_runs(store, sources))
         .where(comparison.counts())
@@ -121,18 +121,19 @@ def mart_rows(store: Store, targets: DataFrame) -> DataFrame:
 
 def pending_rows(store: Store, loaded: DataFrame) -> DataFrame:
     """The mart rows of all pending runs."""
-    return mart_rows(store, pending(comparison_runs(store.runs), loaded))
+    return mart_rows(store, pending(comparison_runs(store.run_names), loaded))
 
 
 def article_rows(store: Store, loaded: DataFrame, plant: str, article: str, queue_no: int) -> DataFrame:
     """Preview the mart rows of one article in the ``queue_no``-th pending run of a plant."""
     scope = narrow(store, plant=plant, article=article)
-    return mart_rows(scope, pending(comparison_runs(scope.runs), loaded).where(F.col("queue_no") == queue_no))
+    target = Lookup(pending(comparison_runs(scope.run_names), loaded).where(F.col("queue_no") == queue_no)).rows
+    return mart_rows(only_counted_days(only_runs(scope, Lookup(mart_sources(target)))), target)
 
 
 def pending_totals(store: Store, loaded: DataFrame) -> DataFrame:
     """The mart rows of the pending runs without class split and comparisons, which spares other runs."""
-    runs = Lookup(run_sources(pending(comparison_runs(store.runs), loaded), [], with_own=True))
+    runs = Lookup(run_sources(pending(comparison_runs(store.run_names), loaded), [], with_own=True))
     return item_totals(weekly_and_cumulative_demand(only_runs(store, runs)))
 
 

@@ -31,7 +31,13 @@ def smallest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(rows, key, [f"`{name}` NULLS LAST" for name in rows.columns if name not in key])
 
 
+def join_with_nulls(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the columns of ``key``, which the result has once; null matches null."""
+    theirs = {name: f"_other_{name}" for name in key}
+    matches = " AND ".join(f"{name} <=> {other}" for name, other in theirs.items())
+    return rows.join(others.withColumnsRenamed(theirs), F.expr(matches), how).drop(*theirs.values())
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with a row of ``keys`` in all its columns; null matches null."""
-    matches = " AND ".join(f"candidate.{name} <=> wanted.{name}" for name in keys.columns)
-    return rows.alias("candidate").join(keys.alias("wanted"), F.expr(matches), "left_semi")
+    return join_with_nulls(rows, keys, keys.columns, "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import is_one_of
 from demandloom.functions.keys import plant_spellings
 from demandloom.functions.parsing import read_utc_time
-from demandloom.model import MAIN_TYPE, RUN, RUN_TIME_FORMAT
+from demandloom.model import CARRIER_ID, MAIN_TYPE, RECORD_ID, RUN, RUN_TIME_FORMAT
 from demandloom.operators.rebuild import carriers_with_days
 from demandloom.operators.relational import first_per_key
 from demandloom.operators.runs import in_runs, list_runs, newest_runs
@@ -49,16 +49,21 @@ def only_runs(store: Store, runs: Lookup) -> Store:
     Plain filters on the list's values skip folders and files, and a join then picks the exact headers.
     The few day rows of other runs that pass the filters are left without a header, and so never count.
     """
+    of_types = _where(store, F.col("rechnung").isin(runs.values("rechnung")))
+    filtered = _at_times(_in_plants(of_types, runs.values("werk")), runs.values("laufdatum_ts"))
+    return replace(filtered, runs=in_runs(filtered.runs).join(runs.side, list(RUN), "left_semi"), folders=None)
 
-    def listed(table: DataFrame) -> DataFrame:
-        return in_runs(table).join(runs.side, list(RUN), "left_semi")
 
-    times = runs.values("laufdatum_ts")
-    if times is None:
-        return replace(store, runs=listed(store.runs), quantities=listed(store.quantities))
-    of_types = _where(store, F.col("rechnung").isin(runs.values("rechnung")))
-    filtered = _at_times(_in_plants(of_types, runs.values("werk")), times)
-    return replace(filtered, runs=listed(filtered.runs))
+def only_counted_days(store: Store) -> Store:
+    """Drop the days of carriers that the store lacks before they are summed. This pays if few carriers are left."""
+    records = Lookup(store.runs.join(store.carriers, CARRIER_ID, "left_semi").select(RECORD_ID).distinct())
+    return replace(store, quantities=store.quantities.join(records.side, RECORD_ID, "left_semi"))
+
+
+def is_in_run(rechnung: str, plant: str, run_time: datetime) -> Column:
+    """Whether a header or day row belongs to one run, however its plant is spelled."""
+    in_plant = F.col("werk").isin(plant_spellings([plant.rjust(2, "0")]))
+    return (F.col("rechnung") == rechnung) & in_plant & is_one_of("laufdatum_ts", [run_time])
 
 
 def current_plan(store: Store) -> Store:
@@ -68,11 +73,10 @@ def current_plan(store: Store) -> Store:
     are read just for the plants where both turn out to be hollow.
     """
     main = only_main_runs(store)
-    newest = Lookup(first_per_key(list_runs(main.runs), ["werk"], ["laufdatum_ts DESC"], count=2))
+    newest = Lookup(first_per_key(list_runs(main.run_names), ["werk"], ["laufdatum_ts DESC"], count=2))
     found = Lookup(_newest_with_days(main, newest))
-    plants = newest.values("werk")
-    if plants is None or found.values("werk") != plants:
-        older = Lookup(list_runs(main.runs).join(found.side, "werk", "left_anti"))
+    if found.values("werk") != newest.values("werk"):
+        older = Lookup(list_runs(main.run_names).join(found.side, "werk", "left_anti"))
         found = Lookup(found.rows.unionByName(_newest_with_days(main, older)))
     return only_runs(main, found)
 
@@ -87,16 +91,20 @@ def _in_plants(store: Store, plants: Sequence[str]) -> Store:
 
 
 def _at_times(store: Store, times: Sequence[datetime]) -> Store:
-    """Keep the given run times: by the statistics of each file, and by folder where names can be trusted."""
+    """Keep the given run times: by the statistics of each file, and by folder where those are known."""
 
-    def in_folders(table: DataFrame) -> DataFrame:
+    def by_name(table: DataFrame) -> DataFrame:
         named = table.withColumn("_folder_time", read_utc_time("laufdatum", RUN_TIME_FORMAT))
         return named.where(is_one_of("_folder_time", times)).drop("_folder_time")
 
+    store = _where(store, is_one_of("laufdatum_ts", times))
+    if store.folders is not None:
+        return _where(store, Lookup(store.folders).covers("laufdatum") | F.col("laufdatum").isNull())
     if store.folders_name_times:
-        store = replace(store, runs=in_folders(store.runs), quantities=in_folders(store.quantities))
-    return _where(store, is_one_of("laufdatum_ts", times))
+        return replace(store, runs=by_name(store.runs), quantities=by_name(store.quantities))
+    return store
 
 
 def _where(store: Store, condition: Column) -> Store:
-    return replace(store, runs=store.runs.where(condition), quantities=store.quantities.where(condition))
+    folders = None if store.folders is None else store.folders.where(condition)
+    return replace(store, runs=store.runs.where(condition), quantities=store.quantities.where(condition), folders=folders)

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.jobs.workdays import CalendarPaths, add_own_workdays, list_workday_matches
+from demandloom.jobs import workdays
 from demandloom.operators import calendar, calendar_demand
 from demandloom.operators.mart import pending_rows, pending_totals
 from demandloom.operators.selection import current_plan
+from demandloom.sources.files import scratch_folder
 from demandloom.sources.fixed_width import CALENDAR_LAYOUT, PLANT_REFERENCE_LAYOUT, read_fixed_width, split_lines
 from demandloom.sources.snapshot import Snapshot
 
@@ -37,6 +38,13 @@ def calendar_days(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.calendar_days(split_lines(Snapshot(spark, folder).read("factory_calendar"), CALENDAR_LAYOUT))
 
 
+def plant_calendar_lookup(
+    spark: SparkSession, folder: str, plant: str = "46", period_year: str | None = "2026"
+) -> DataFrame:
+    """One plant's days in one period year, or in all if that is left empty, with the working days of each week."""
+    return calendar.plant_calendar(calendar_days(spark, folder), plant, period_year or None)
+
+
 def calendar_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a plant's calendar has a gap or contradicts itself."""
     return calendar.calendar_problems(calendar_days(spark, folder))
@@ -66,13 +74,22 @@ def workdays_since_stocktake_by_usage(spark: SparkSession, folder: str, as_of: d
 def mart_workdays(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The pending runs' mart rows, once for each count of working days that matches plant and week."""
     snapshot = Snapshot(spark, folder)
-    return list_workday_matches(pending_totals(snapshot.store(), snapshot.progress()), _files(snapshot), as_of)
+    return workdays.list_workday_matches(pending_totals(snapshot.store(), snapshot.progress()), _files(snapshot), as_of)
 
 
 def mart_with_calendar(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The pending runs' mart rows, each once, with week start, month and the working days of its own usage."""
     snapshot = Snapshot(spark, folder)
-    return add_own_workdays(pending_rows(snapshot.store(), snapshot.progress()), _files(snapshot), as_of)
+    return workdays.add_own_workdays(pending_rows(snapshot.store(), snapshot.progress()), _files(snapshot), as_of)
+
+
+def feed_to_workdays(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Load the feed, add the pending runs to the mart, and give the working days written for just those runs."""
+    snapshot, root = Snapshot(spark, folder), scratch_folder(spark, "mart")
+    landing, store = snapshot.restore_for_load()
+    outputs = (f"{root}/mart", f"{root}/workdays")
+    workdays.feed_to_workdays(spark, landing, store, *outputs, _files(snapshot), as_of, snapshot.path("mart_progress"))
+    return workdays.workday_table(spark, outputs[1]).read().orderBy("werk", "iso_week", "item_id")
 
 
 def demand_per_workday(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +114,9 @@ def lead_time_shift(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_demand.lead_time_shift(plan, calendar_days(spark, folder))
 
 
-def _files(snapshot: Snapshot) -> CalendarPaths:
+def _files(snapshot: Snapshot) -> workdays.CalendarPaths:
     text_files = map(snapshot.restore_text, ("factory_calendar", "plant_reference"))
-    return CalendarPaths(*text_files, snapshot.path("stocktake_dates"))
+    return workdays.CalendarPaths(*text_files, snapshot.path("stocktake_dates"))
 
 
 def _assignments(spark: SparkSession, folder: str) -> DataFrame:

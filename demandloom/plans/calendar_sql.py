@@ -1,6 +1,7 @@
 """The results of :mod:`demandloom.plans.calendar` as DuckDB SQL."""
 
 from demandloom.plans import common_sql as sql
+from demandloom.plans.loads_sql import after_load
 from demandloom.plans.mart_sql import WEEKLY_MART_LOAD
 from demandloom.plans.runs_sql import CURRENT_DAYS, MAIN_RUN_DAYS, MAIN_RUN_WEEKS
 
@@ -61,6 +62,13 @@ FROM ({CALENDAR_DAYS})
 GROUP BY ALL
 """
 
+PLANT_CALENDAR_LOOKUP = f"""
+SELECT days.*, weeks.workdays AS week_workdays
+FROM (SELECT * EXCLUDE (workday), max(workday) AS workday FROM ({CALENDAR_DAYS}) GROUP BY ALL) AS days
+JOIN ({WORKDAYS_PER_WEEK}) AS weeks USING (werk, periode, periode_jahr, iso_week)
+WHERE werk = '46' AND periode_jahr = '2026'
+"""
+
 WORKDAYS_SINCE_STOCKTAKE = f"""
 SELECT werk, '1900-01' AS iso_week, count(DISTINCT (datum, periode, periode_jahr)) FILTER (workday = 1) AS workdays
 FROM ({CALENDAR_DAYS}) JOIN stocktake_dates USING (werk)
@@ -78,8 +86,8 @@ WORKDAYS_PER_USAGE_WEEK = f"SELECT * FROM ({_USAGES}) JOIN ({WORKDAYS_PER_WEEK})
 
 WORKDAYS_SINCE_STOCKTAKE_BY_USAGE = f"SELECT * FROM ({_USAGES}) JOIN ({WORKDAYS_SINCE_STOCKTAKE}) USING (werk)"
 
-MART_WORKDAYS = f"""
-SELECT werk, iso_week,
+_RUN_WORKDAYS = f"""
+SELECT werk, laufdatum_ts, iso_week,
        coalesce(weekly.workdays, weekly_usage.workdays, counted.workdays, counted_usage.workdays) AS workdays, item_id
 FROM ({WEEKLY_MART_LOAD})
 LEFT JOIN ({WORKDAYS_PER_WEEK}) AS weekly USING (werk, iso_week)
@@ -88,6 +96,10 @@ LEFT JOIN ({WORKDAYS_SINCE_STOCKTAKE}) AS counted USING (werk, iso_week)
 LEFT JOIN ({WORKDAYS_SINCE_STOCKTAKE_BY_USAGE}) AS counted_usage USING (werk, iso_week)
 """
 
+MART_WORKDAYS = f"SELECT * EXCLUDE (laufdatum_ts) FROM ({_RUN_WORKDAYS})"
+
+FEED_TO_WORKDAYS = after_load(_RUN_WORKDAYS)
+
 DEMAND_PER_WORKDAY = f"""
 WITH demand AS (
     SELECT werk, laufdatum_ts, item_id, iso_week, sum(menge_zp8)::BIGINT AS menge_zp8

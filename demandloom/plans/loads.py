@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.jobs import foundation
-from demandloom.model import CARRIER_SCHEMA, QUANTITY_SCHEMA, RUN_SCHEMA
+from demandloom.model import CARRIER_SCHEMA, DELIVERY, PARTITION, QUANTITY_SCHEMA, RUN_SCHEMA
 from demandloom.operators.audit import partition_summary
 from demandloom.operators.feed import clean_feed
+from demandloom.operators.relational import join_with_nulls
+from demandloom.operators.runs import is_main_run
 from demandloom.sources.files import scratch_folder
-from demandloom.sources.landing import with_origin
+from demandloom.sources.landing import Month, with_origin
 from demandloom.sources.snapshot import Snapshot
-from demandloom.sources.store import StorePaths
+from demandloom.sources.store import STORE_TABLES, StorePaths
 from demandloom.sources.tables import read_table
 
 
@@ -30,6 +32,18 @@ def foundation_first_load(spark: SparkSession, folder: str, day: date = date(202
     return partition_summary(paths.read(spark))
 
 
+def foundation_backfill(spark: SparkSession, folder: str, day: date = date(2026, 10, 11)) -> DataFrame:
+    """Load a day's month from two landing roots and then that day again, and give each partition's delivery."""
+    snapshot, is_main = Snapshot(spark, folder), is_main_run().eqNullSafe(True)
+    roots = [*snapshot.restore("demand_feed", only=is_main), *snapshot.restore("demand_feed", only=~is_main)]
+    paths = StorePaths(*snapshot.restore(*STORE_TABLES))
+    for period in (Month(day.year, day.month), day):
+        foundation.load_feed(spark, roots, paths, [period])
+    ledger = paths.ledger(spark)
+    held = (ledger.entries() or ledger.survey()).select(*PARTITION, *DELIVERY).distinct()
+    return join_with_nulls(partition_summary(paths.read(spark)), held, PARTITION, "left")
+
+
 def carrier_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The carrier table after the feed's unknown carriers are added to it."""
     snapshot = Snapshot(spark, folder)
@@ -42,7 +56,7 @@ def run_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """The run table after each delivered partition is replaced by its latest delivery."""
     snapshot = Snapshot(spark, folder)
     (table,) = snapshot.restore("stored_runs")
-    foundation.write_headers(foundation.current_partitions(_records(snapshot)), table)
+    foundation.write_headers(_intake(snapshot), table)
     return read_table(spark, table, RUN_SCHEMA)
 
 
@@ -50,9 +64,14 @@ def quantity_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """The quantity table after each delivered partition is replaced by its latest delivery."""
     snapshot = Snapshot(spark, folder)
     (table,) = snapshot.restore("stored_quantities")
-    foundation.write_quantities(foundation.current_partitions(_records(snapshot)), table)
+    foundation.write_quantities(_intake(snapshot), table)
     return read_table(spark, table, QUANTITY_SCHEMA)
 
 
+def _intake(snapshot: Snapshot) -> foundation.Intake:
+    records = _records(snapshot)
+    return foundation.Intake(records, foundation.latest_deliveries(records))
+
+
 def _records(snapshot: Snapshot) -> DataFrame:
     return clean_feed(with_origin(snapshot.read("demand_feed")))

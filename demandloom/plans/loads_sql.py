@@ -54,6 +54,18 @@ QUANTITY_TABLE_LOAD = f"{_undelivered(sql.QUANTITIES)} UNION ALL {quantity_rows_
 
 FOUNDATION_LOAD = _control_totals(CARRIER_TABLE_MERGE, RUN_TABLE_LOAD, QUANTITY_TABLE_LOAD)
 
+FOUNDATION_BACKFILL = f"""
+WITH october AS (SELECT * FROM demand_feed WHERE etl_year = 2026 AND etl_month = 10)
+SELECT * FROM (
+    WITH demand_feed AS (FROM october)
+    SELECT totals.*, etl_year, etl_month, etl_day
+    FROM ({FOUNDATION_LOAD}) AS totals
+    LEFT JOIN (SELECT DISTINCT rechnung, laufdatum, werk, etl_year, etl_month, etl_day FROM ({_LATEST_DELIVERIES})) held
+      ON totals.rechnung IS NOT DISTINCT FROM held.rechnung AND totals.laufdatum IS NOT DISTINCT FROM held.laufdatum
+     AND totals.werk IS NOT DISTINCT FROM held.werk
+)
+"""
+
 _ONE_DELIVERY = f"{_AS_PARTITIONED} ({TYPED_RECORDS}) WHERE etl_year = 2026 AND etl_month = 10 AND etl_day = 11"
 
 FOUNDATION_FIRST_LOAD = _control_totals(_ONE_DELIVERY, _ONE_DELIVERY, quantity_rows_of(_ONE_DELIVERY))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandloom.model import MAIN_RUN, MAIN_TYPE, RUN
 from demandloom.operators import history, rebuild, runs
 from demandloom.operators.feed import clean_feed
-from demandloom.operators.selection import narrow, only_main_runs, only_runs
+from demandloom.operators.selection import is_in_run, narrow, only_main_runs, only_runs
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.snapshot import Snapshot
 
@@ -58,8 +58,12 @@ def run_lookup(
 ) -> DataFrame:
     """One run by carrier and ISO week, fetched from partitioned run and quantity tables."""
     snapshot = Snapshot(spark, folder)
-    headers, quantities = snapshot.restore("stored_runs", "stored_quantities")
-    store = replace(snapshot.store_paths(), runs=headers, quantities=quantities).read(spark)
+    store, wanted = snapshot.store(), is_in_run(rechnung, plant, run_time)
+    if not snapshot.is_partitioned("stored_quantities"):
+        # Of a flat export, only the wanted run is put into folders.
+        headers, quantities = snapshot.restore("stored_runs", "stored_quantities", only=wanted)
+        paths = replace(snapshot.store_paths(), runs=headers, quantities=quantities)
+        store = replace(paths.read(spark), folders=paths.ledger(spark).survey())
     return rebuild.run_weeks(narrow(store, rechnung=rechnung, plant=plant, run_time=run_time))
 
 

@@ -7,9 +7,9 @@ from demandloom.operators.audit import partition_summary
 from demandloom.sources.files import scratch_folder
 from demandloom.sources.mart_table import MartTable
 from demandloom.sources.snapshot import Snapshot
-from demandloom.sources.tables import read_table
+from demandloom.sources.tables import read_or_empty
 from demandloom.streaming import foundation, mart, monitors
-from demandloom.streaming.runner import Schedule, stream_feed, stream_headers
+from demandloom.streaming.runner import Schedule, stream_feed
 
 
 def stream_foundation_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +23,8 @@ def stream_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The mart that results when the run headers arrive as a stream."""
     paths = Snapshot(spark, folder).store_paths()
     target, schedule = _new_output(spark)
-    headers = stream_headers(spark, Snapshot(spark, folder).pattern("stored_runs"))
-    mart.start_refresh(headers, paths, target, schedule).awaitTermination()
+    headers = Snapshot(spark, folder).pattern("stored_runs")
+    mart.start_refresh(spark, headers, paths, target, schedule).awaitTermination()
     return MartTable(spark, target).read()
 
 
@@ -33,7 +33,7 @@ def stream_new_carriers(spark: SparkSession, folder: str) -> DataFrame:
     known = Snapshot(spark, folder).read("stored_carriers")
     target, schedule = _new_output(spark)
     monitors.start_new_carriers(_feed(spark, folder), known, target, schedule).awaitTermination()
-    return read_table(spark, target, CARRIER_SCHEMA)
+    return read_or_empty(spark, target, CARRIER_SCHEMA)
 
 
 def stream_weekly_demand(spark: SparkSession, folder: str) -> DataFrame:

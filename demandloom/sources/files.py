@@ -2,8 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,16 +43,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-@contextmanager
-def marked_as_unfinished(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a new id, and keep an empty file of that name in ``folder`` until the block succeeds."""
-    work_id = uuid.uuid4().hex
-    file_system, marker = _locate(spark, f"{folder}/{work_id}")
-    file_system.create(marker, False).close()
-    yield work_id
-    file_system.delete(marker, False)
-
-
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -1,7 +1,9 @@
-"""The landing zone: raw feed files in ``etl_year=/etl_month=/etl_day=`` folders."""
+"""The landing zone: raw feed files in ``etl_year=/etl_month=/etl_day=`` folders, under one root or several."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,23 +13,28 @@ from demandloom.sources.files import exists
 from demandloom.sources.tables import empty_table, read_table
 
 _LANDED_SCHEMA = StructType(list(FEED_SCHEMA)).add("file", "string").add("row_no", "long")
+# Spark reads a folder's number with or without a leading zero as the same.
+_NUMBER_FORMS = ("d", "02d")
 
 
-def read_landing(spark: SparkSession, landing: str, days: Iterable[date] | None = None) -> DataFrame:
-    """Read the raw records of the given delivery days, or of all days, :func:`with_origin`.
+class Month(NamedTuple):
+    """All delivery days of a month."""
 
-    Only the folders of the chosen days are listed, and a day without a folder has no records.
+    year: int
+    month: int
+
+
+Landing = str | Sequence[str]
+Days = Collection[date | Month] | None
+
+
+def read_landing(spark: SparkSession, landing: Landing, days: Days = None) -> DataFrame:
+    """Read the raw records of the given delivery days and months, or of all, :func:`with_origin`.
+
+    Only the chosen folders are listed. A root may lack a day, and a root or day that is named twice counts once.
     """
-    if days is None:
-        return with_origin(read_table(spark, landing, FEED_SCHEMA))
-    if not exists(spark, landing):
-        raise FileNotFoundError(f"No landing folder at {landing}")
-    wanted = {f"{landing}/{name}" for day in days for name in _folder_names(day)}
-    folders = [folder for folder in sorted(wanted) if exists(spark, folder)]
-    if not folders:
-        return empty_table(spark, _LANDED_SCHEMA)
-    reader = spark.read.schema(FEED_SCHEMA).options(basePath=landing, ignoreCorruptFiles=False)
-    return with_origin(reader.parquet(*folders).selectExpr(*FEED_SCHEMA.names))
+    roots = dict.fromkeys(root.rstrip("/") for root in ([landing] if isinstance(landing, str) else landing))
+    return reduce(DataFrame.unionByName, [_read_root(spark, root, days) for root in roots])
 
 
 def with_origin(feed: DataFrame) -> DataFrame:
@@ -35,6 +42,20 @@ def with_origin(feed: DataFrame) -> DataFrame:
     return feed.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS row_no")
 
 
-def _folder_names(day: date) -> set[str]:
-    """A day's folder with and without leading zeros, as Spark reads both as the same day."""
-    return {f"etl_year={day.year}/etl_month={day.month:{form}}/etl_day={day.day:{form}}" for form in ("d", "02d")}
+def _read_root(spark: SparkSession, root: str, days: Days) -> DataFrame:
+    if days is None:
+        return with_origin(read_table(spark, root, FEED_SCHEMA))
+    if not exists(spark, root):
+        raise FileNotFoundError(f"No landing folder at {root}")
+    periods = [day for day in days if isinstance(day, Month) or Month(day.year, day.month) not in days]
+    wanted = {f"{root}/{_folder_name(period, form)}" for period in periods for form in _NUMBER_FORMS}
+    folders = [folder for folder in sorted(wanted) if exists(spark, folder)]
+    if not folders:
+        return empty_table(spark, _LANDED_SCHEMA)
+    reader = spark.read.schema(FEED_SCHEMA).options(basePath=root, ignoreCorruptFiles=False)
+    return with_origin(reader.parquet(*folders).selectExpr(*FEED_SCHEMA.names))
+
+
+def _folder_name(period: date | Month, form: str) -> str:
+    month = f"etl_year={period.year}/etl_month={period.month:{form}}"
+    return month if isinstance(period, Month) else f"{month}/etl_day={period.day:{form}}"

@@ -8,7 +8,6 @@ from demandloom.sources.tables import materialize
 
 MAX_ROWS = 250_000
 MAX_BYTES = 16 << 20
-MAX_LISTED_VALUES = 2_000
 
 
 class Lookup:
@@ -25,21 +24,18 @@ class Lookup:
         spark = rows.sparkSession
         self.rows = spark.createDataFrame(head, rows.schema) if self.is_small else materialize(rows, "lookup")
         self.is_empty = head.num_rows == 0
-        self._listed = head if self.is_small and head.num_rows <= MAX_LISTED_VALUES else None
+        self._head = head
 
     @property
     def side(self) -> DataFrame:
         """The table as the small side of a join."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
-    def values(self, column: str) -> list | None:
-        """A column's distinct non-null values, for a filter that skips files; None if too many."""
-        if self._listed is None:
-            return None
-        return sorted(self._listed[column].drop_null().unique().to_pylist())
+    def values(self, column: str) -> list:
+        """The distinct non-null values of a column that names plants, runs or deliveries, in order."""
+        held = self._head if self.is_small else self.rows.select(column).distinct().toArrow()
+        return sorted(held[column].drop_null().unique().to_pylist())
 
     def covers(self, *columns: str) -> Column:
         """A filter that reaches the file scan and keeps at least all rows that join on ``columns``."""
-        if self._listed is None:
-            return F.lit(True)
         return all_of(F.col(name).isin(self.values(name)) for name in columns)

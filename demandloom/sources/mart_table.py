@@ -1,73 +1,85 @@
-"""The written weekly mart, with one partition per plant and main run."""
+"""The written weekly mart and tables like it, with one partition per plant and main run."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from demandloom.functions.dates import is_one_of
 from demandloom.model import MAIN_RUN, MART_SCHEMA
-from demandloom.sources.files import exists, marked_as_unfinished, names_in
+from demandloom.sources.files import exists
 from demandloom.sources.lookup import Lookup
-from demandloom.sources.tables import clustered, empty_table, read_or_empty, replace_partitions
+from demandloom.sources.register import Register
+from demandloom.sources.tables import clustered, read_or_empty, replace_partitions, write_empty_partitions
 
-_STORED_SCHEMA = StructType([*MART_SCHEMA, StructField("load_id", StringType())])
+_BEGUN, _LOADED, _EMPTY = "begun", "loaded", "empty"
+_RUN_LIST = StructType([MART_SCHEMA[name] for name in MAIN_RUN]).add("state", "string").add("edition", "string")
 
 
 @dataclass(frozen=True)
 class MartTable:
-    """A mart in which a load counts wholly or not at all.
+    """A table in which a load counts wholly or not at all.
 
-    Spark publishes partitions one by one, so a stop can leave a newer run without an older one, or
-    half a run on an object store. Therefore every row carries the id of its load, and that id is
-    listed in ``_unfinished`` until the load is through. Runs of a listed load count as not loaded,
-    and the next start builds them again.
+    Spark publishes partitions one by one, so a stop can leave a newer run without an older one, or half a run on
+    an object store. A hidden list therefore enters a load's runs as begun before it writes, and as loaded after.
+    Runs that are only begun count as not loaded, and the next start builds them again. Jobs choose their runs from
+    that list, without opening the table's files.
     """
 
     spark: SparkSession
     path: str
+    schema: StructType = MART_SCHEMA
 
     def read(self) -> DataFrame:
-        """The rows of all finished loads. A missing mart is empty; an unreadable one fails."""
-        return self._finished_rows().where(F.col("item_id").isNotNull()).drop("load_id")
+        """The rows of all finished loads. A missing table is empty; an unreadable one fails."""
+        rows, listed = self._stored_rows().drop("load_id"), self._run_list().entries
+        if listed is None:
+            return rows
+        begun = Lookup(listed.where(F.col("state") == _BEGUN))
+        return rows.join(begun.side, list(MAIN_RUN), "left_anti").selectExpr(*self.schema.names)
 
     def runs(self, with_unfinished: bool = False) -> DataFrame:
-        """The loaded runs as plant and time, which come from folder names and not from the files' columns."""
-        rows = self._stored_rows() if with_unfinished else self._finished_rows()
-        return rows.select(*MAIN_RUN).distinct()
+        """Plant and time of the runs that have rows."""
+        return self._listed(*([_LOADED, _BEGUN] if with_unfinished else [_LOADED])).select(*MAIN_RUN)
+
+    def editions(self) -> DataFrame:
+        """Plant and time of the finished runs, with rows or without, and an ``edition`` that each rebuild changes."""
+        return self._listed(_LOADED, _EMPTY).drop("state")
 
     def replace_runs(self, runs: Lookup, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the main ``runs``, leaving other runs untouched."""
-        is_first_load = not exists(self.spark, self.path)
-        with marked_as_unfinished(self.spark, self._unfinished_folder) as load_id:
-            self._write(rows, load_id)
-            if not is_first_load:
-                self._blank_out_leftovers(runs, load_id)
+        """Make ``rows`` the whole content of the main ``runs``, leaving other runs untouched.
 
-    @property
-    def _unfinished_folder(self) -> str:
-        return f"{self.path}/_unfinished"
+        If ``runs`` are ``editions`` of the table that the rows derive from, this one records the same.
+        """
+        load_id, run_list, is_new = uuid.uuid4().hex, self._run_list(), not exists(self.spark, self.path)
+        edition = F.col("edition") if "edition" in runs.rows.columns else F.lit(load_id)
+        begun = runs.rows.select(*MAIN_RUN, F.lit(_BEGUN).alias("state"), edition.alias("edition"))
+        run_list.update(Lookup(begun), self._found_runs() if run_list.entries is None and not is_new else None)
+
+        replace_partitions(clustered(rows, MAIN_RUN).withColumn("load_id", F.lit(load_id)), self.path, MAIN_RUN)
+        stored = self._stored_rows().where(is_one_of("laufdatum_ts", runs.values("laufdatum_ts")))
+        ages = stored.groupBy(*MAIN_RUN).agg(F.bool_or(F.col("load_id").eqNullSafe(load_id)).alias("is_fresh"))
+        state = F.when(F.col("is_fresh"), _LOADED).otherwise(_EMPTY)
+        finished = Lookup(begun.join(ages, list(MAIN_RUN), "left").withColumn("state", state))
+        if False in finished.values("is_fresh"):
+            write_empty_partitions(finished.rows.where("NOT is_fresh").select(*MAIN_RUN), self.path, stored.schema)
+        run_list.update(finished)
+
+    def _run_list(self) -> Register:
+        return Register(self.spark, f"{self.path}/_loads/runs", _RUN_LIST, MAIN_RUN)
+
+    def _listed(self, *states: str) -> DataFrame:
+        listed = self._run_list().entries
+        return (self._found_runs() if listed is None else listed).where(F.col("state").isin(*states))
+
+    def _found_runs(self) -> DataFrame:
+        """The list of a table that was written without one."""
+        runs = self._stored_rows().select(*MAIN_RUN).distinct()
+        return runs.withColumns({"state": F.lit(_LOADED), "edition": F.lit("")})
 
     def _stored_rows(self) -> DataFrame:
         # Folder names do not tell empty text from null, and a run's plant is never null.
-        rows = read_or_empty(self.spark, self.path, _STORED_SCHEMA)
+        rows = read_or_empty(self.spark, self.path, StructType(list(self.schema)).add("load_id", "string"))
         return rows.withColumn("werk", F.coalesce("werk", F.lit("")))
-
-    def _finished_rows(self) -> DataFrame:
-        unfinished = F.col("load_id").isin(names_in(self.spark, self._unfinished_folder))
-        return self._stored_rows().where(F.col("load_id").isNull() | ~unfinished)
-
-    def _write(self, rows: DataFrame, load_id: str) -> None:
-        stamped = clustered(rows, MAIN_RUN).withColumn("load_id", F.lit(load_id))
-        replace_partitions(stamped, self.path, MAIN_RUN)
-
-    def _blank_out_leftovers(self, runs: Lookup, load_id: str) -> None:
-        """Empty the runs that were rebuilt to nothing.
-
-        Spark replaces only partitions that it has a row for, so each gets one without an item.
-        """
-        older = self._stored_rows().where(runs.covers("laufdatum_ts") & ~F.col("load_id").eqNullSafe(load_id))
-        leftovers = older.join(runs.side, list(MAIN_RUN), "left_semi").select(*MAIN_RUN).distinct()
-        if not leftovers.isEmpty():
-            blanks = empty_table(self.spark, MART_SCHEMA).unionByName(leftovers, allowMissingColumns=True)
-            self._write(blanks, load_id)

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom import model
-from demandloom.session import concurrently, tune
-from demandloom.sources.files import scratch_folder
+from demandloom.session import concurrently
+from demandloom.sources.files import names_in, scratch_folder
 from demandloom.sources.store import STORE_TABLES, Store, StorePaths
 from demandloom.sources.tables import append_rows, clustered, read_or_empty, read_table, write_settings
 
@@ -38,14 +38,11 @@ _FOLDERS: dict[str, Sequence[str]] = {
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of ``SCHEMAS`` in one folder. Opening them tunes the session for them."""
+    """The tables of ``SCHEMAS`` in one folder."""
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def path(self, table: str) -> str:
         """Where a table lies; a single file or a folder of files."""
         return f"{self.folder}/{table}.parquet"
@@ -70,11 +67,11 @@ class Snapshot:
         """The runs that the mart held when the snapshot was taken; none if there was no mart."""
         return read_or_empty(self.spark, self.path("mart_progress"), model.PROGRESS_SCHEMA)
 
-    def restore(self, *tables: str) -> list[str]:
-        """Copy tables into new folders, partitioned as in production, and return their paths."""
-        root = scratch_folder(self.spark, "restored")
+    def restore(self, *tables: str, only: Column | None = None) -> list[str]:
+        """Copy tables, or ``only`` some rows, into new folders partitioned as in production. Returns their paths."""
+        root, only = scratch_folder(self.spark, "restored"), F.lit(True) if only is None else only
         with write_settings(self.spark):
-            return concurrently(self.spark, *[partial(self._restore, table, root) for table in tables])
+            return concurrently(self.spark, *[partial(self._restore, table, root, only) for table in tables])
 
     def restore_for_load(self) -> tuple[str, StorePaths]:
         """A landing folder with the whole feed, and the three stored tables to load it into."""
@@ -87,21 +84,14 @@ class Snapshot:
         self.read(table).write.text(path)
         return path
 
-    def _restore(self, table: str, root: str) -> str:
+    def is_partitioned(self, table: str) -> bool:
+        """Whether a table already has its production layout, as in a store that the load job keeps."""
+        return any(name.startswith(f"{_FOLDERS[table][0]}=") for name in names_in(self.spark, self.path(table)))
+
+    def _restore(self, table: str, root: str, only: Column) -> str:
         # A snapshot from before the first load has none of the stored tables yet.
         read = read_or_empty if table in STORE_TABLES else read_table
-        rows = read(self.spark, self.path(table), SCHEMAS[table])
+        rows = read(self.spark, self.path(table), SCHEMAS[table]).where(only)
         folders, path = _FOLDERS.get(table, ()), f"{root}/{table}"
-        if folders and not _lies_ready_to_copy(rows, folders):
-            rows = clustered(rows, folders)
-        append_rows(rows, path, folders)
+        append_rows(clustered(rows, folders) if folders else rows, path, folders)
         return path
-
-
-def _lies_ready_to_copy(rows: DataFrame, folders: Sequence[str]) -> bool:
-    """Whether a copy without a shuffle would keep every core busy and still write few files."""
-    files = rows.select(F.spark_partition_id().alias("split"), *folders).distinct()
-    counts = files.agg(F.count("*"), F.count_distinct("split"), F.count_distinct(F.struct(*folders)))
-    file_count, split_count, folder_count = counts.first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return split_count >= cores and file_count <= 2 * (split_count + folder_count)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.model import CARRIER_SCHEMA, QUANTITY_SCHEMA, RUN_SCHEMA
+from demandloom.sources.ledger import Ledger
 from demandloom.sources.tables import read_table
 
 STORE_TABLES = ("stored_carriers", "stored_runs", "stored_quantities")
@@ -16,14 +17,21 @@ STORE_TABLES = ("stored_carriers", "stored_runs", "stored_quantities")
 class Store:
     """Carriers, run headers (one per carrier and run) and quantities (one per header and day).
 
-    ``folders_name_times`` promises that ``laufdatum_ts`` is always the time that ``laufdatum`` spells,
-    as in every row that the load job writes. Runs can then be picked by folder, without opening files.
+    Runs are picked by folder, without opening files, if ``folders`` holds the entries of the store's ``Ledger``.
+    Failing that, ``folders_name_times`` promises that ``laufdatum_ts`` is always the time that ``laufdatum``
+    spells, as in every row that the load job writes.
     """
 
     carriers: DataFrame
     runs: DataFrame
     quantities: DataFrame
     folders_name_times: bool = False
+    folders: DataFrame | None = None
+
+    @property
+    def run_names(self) -> DataFrame:
+        """Rows that name every run with a header: the ledger's few if there is one, else the headers themselves."""
+        return self.runs if self.folders is None else self.folders.where("has_headers")
 
 
 @dataclass(frozen=True)
@@ -47,4 +55,9 @@ class StorePaths:
             read_table(spark, self.runs, RUN_SCHEMA),
             read_table(spark, self.quantities, QUANTITY_SCHEMA),
             self.folders_name_times,
+            self.ledger(spark).entries(),
         )
+
+    def ledger(self, spark: SparkSession) -> Ledger:
+        """The record of what the partitions hold."""
+        return Ledger(spark, self.runs, self.quantities)

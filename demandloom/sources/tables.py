@@ -3,6 +3,7 @@
 import secrets
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,6 +60,20 @@ def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> No
     _write(rows, path, columns, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
 
+def write_empty_partitions(partitions: DataFrame, path: str, schema: StructType) -> None:
+    """Complete a :func:`replace_partitions` for the ``partitions`` whose new content has no rows.
+
+    Spark replaces only partitions that it has a row for. Each of these is given a file with the schema alone.
+    """
+    spark = partitions.sparkSession
+    if not partitions.columns:
+        raise ValueError("Without partition columns the whole table would be replaced.")
+    folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for partition in partitions.distinct().toArrow().to_pylist():
+        folder = "/".join(folder_name(name, _partition_text(value)) for name, value in partition.items())
+        _write(empty_table(spark, schema).drop(*partition), f"{path}/{folder}", (), "overwrite", {})
+
+
 def append_rows(rows: DataFrame, path: str, columns: Sequence[str] = ()) -> None:
     """Add files to a table, creating it if need be. Stored files are never touched.
 
@@ -82,6 +97,12 @@ def write_settings(spark: SparkSession, partitioned: bool = True) -> AbstractCon
     return default_settings(spark, _PARTITIONED_WRITE_SETTINGS if partitioned else _WRITE_SETTINGS)
 
 
+def _partition_text(value: object) -> str | None:
+    if isinstance(value, datetime):
+        return value.astimezone(UTC).replace(tzinfo=None).isoformat(" ", "microseconds").rstrip("0").rstrip(".")
+    return None if value is None else str(value)
+
+
 def _write(rows: DataFrame, path: str, columns: Sequence[str], mode: str, options: dict[str, str]) -> None:
     with write_settings(rows.sparkSession, partitioned=bool(columns)):
         rows.write.mode(mode).partitionBy(*columns).options(**_FILE_OPTIONS, **options).parquet(path)

@@ -1,31 +1,45 @@
-"""A table with one folder per micro-batch."""
+"""A keyed table that a stream updates batch by batch."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from demandloom.operators.relational import first_per_key
 from demandloom.sources.tables import read_or_empty, replace_partitions
 
+BATCHES_PER_SUMMARY = 16
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A batch that is repeated after a stop replaces its own folder, so its rows count once."""
+    """A batch writes only the rows that it changes. One that is repeated after a stop replaces its own folder.
+
+    Every ``BATCHES_PER_SUMMARY``-th batch writes the newest row of all keys instead. Folders are used again in
+    turn once a summary has made them needless, so their number does not grow with the history.
+    """
 
     path: str
     schema: StructType
+    key: Sequence[str]
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Record the rows of one batch."""
-        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"])
+        slot = batch_id % (2 * BATCHES_PER_SUMMARY)
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if (batch_id + 1) % BATCHES_PER_SUMMARY == 0:
+            earlier = self._stored(rows.sparkSession).where(F.col("slot") != slot).drop("slot")
+            rows = self._newest(rows.unionByName(earlier))
+        replace_partitions(rows.withColumn("slot", F.lit(slot)), self.path, ["slot"])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all batches, each with its ``batch_id``."""
-        return read_or_empty(spark, self.path, StructType([*self.schema, StructField("batch_id", LongType())]))
+        """Each key's row from the last batch that has one, with that ``batch_id``."""
+        return self._newest(self._stored(spark).drop("slot"))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.path, StructType(list(self.schema)).add("batch_id", "long").add("slot", "long"))
 
-    def latest(self, spark: SparkSession, key: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that has one."""
-        return first_per_key(self.read(spark), key, ["batch_id DESC"]).drop("batch_id")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, ["batch_id DESC"])

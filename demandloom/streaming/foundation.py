@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from demandloom.jobs.foundation import Write, add_carriers, write_headers, write_quantities
+from demandloom.jobs.foundation import Intake, Write, add_carriers, count_deliveries, write_headers, write_quantities
 from demandloom.model import DELIVERY, PARTITION
-from demandloom.operators.feed import clean_feed, with_partition_values
-from demandloom.operators.relational import keep_matching
+from demandloom.operators.feed import clean_feed
 from demandloom.sources.files import mark_once
 from demandloom.sources.landing import read_landing, with_origin
 from demandloom.sources.lookup import Lookup
@@ -48,22 +47,21 @@ def _load_batch(records: DataFrame, batch_id: int, landing: str, paths: StorePat
     spark = records.sparkSession
     add_carriers(records, paths.carriers)
 
-    records = with_partition_values(records)
-    arrivals = records.select(*_ARRIVAL).distinct()
-    log = BatchLog(f"{checkpoint}/arrivals", arrivals.schema)
+    arrivals, ledger = count_deliveries(records, "file"), paths.ledger(spark)
+    log = BatchLog(f"{checkpoint}/arrivals", arrivals.schema, _ARRIVAL)
     log.write(arrivals, batch_id)
-    current = Lookup(_current_arrivals(log.read(spark), batch_id))
+    current = Lookup(ledger.without_outdated(_current_arrivals(log.read(spark), batch_id)))
     if current.is_empty:
         return
 
-    is_repeat = not mark_once(spark, f"{checkpoint}/begun/{batch_id}")
-    if is_repeat:
+    if mark_once(spark, f"{checkpoint}/begun/{batch_id}"):
+        for begins_delivery in current.values("begins_delivery"):
+            chosen = current.rows.where((F.col("begins_delivery") == begins_delivery) & (F.col("batch_id") == batch_id))
+            _write(records, chosen, paths, replace_partitions if begins_delivery else append_rows)
+    else:
         landed = read_landing(spark, landing).where(current.covers(*DELIVERY))
-        _write(with_partition_values(clean_feed(landed)), current.side, paths, replace_partitions)
-        return
-    for begins_delivery in current.values("begins_delivery") or (False, True):
-        chosen = current.side.where(F.col("begins_delivery") == begins_delivery)
-        _write(records, chosen, paths, replace_partitions if begins_delivery else append_rows)
+        _write(clean_feed(landed), current.rows, paths, replace_partitions)
+    ledger.record(current.rows)
 
 
 def _current_arrivals(log: DataFrame, batch_id: int) -> DataFrame:
@@ -80,6 +78,6 @@ def _current_arrivals(log: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _write(records: DataFrame, arrivals: DataFrame, paths: StorePaths, write: Write) -> None:
-    chosen = keep_matching(records, arrivals.select(*_ARRIVAL))
-    write_quantities(chosen, paths.quantities, write)
-    write_headers(chosen, paths.runs, write)
+    intake = Intake(records, arrivals.select(*_ARRIVAL, "records"))
+    write_quantities(intake, paths.quantities, write)
+    write_headers(intake, paths.runs, write)

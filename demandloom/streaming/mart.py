@@ -1,46 +1,51 @@
 """The mart job as a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandloom.jobs.mart import build_runs
 from demandloom.model import CARRIER_SCHEMA, MAIN_RUN, QUANTITY_SCHEMA, RUN, RUN_SCHEMA
 from demandloom.operators.mart import mart_sources
-from demandloom.operators.runs import comparison_runs, list_runs
+from demandloom.operators.runs import comparison_runs, in_runs
+from demandloom.sources.landing import with_origin
+from demandloom.sources.lookup import Lookup
 from demandloom.sources.mart_table import MartTable
 from demandloom.sources.store import Store, StorePaths
 from demandloom.sources.tables import read_table
 from demandloom.streaming.batch_log import BatchLog
-from demandloom.streaming.runner import Schedule
+from demandloom.streaming.runner import Schedule, stream_headers
 
 
-def start_refresh(headers: DataFrame, paths: StorePaths, mart: str, schedule: Schedule) -> StreamingQuery:
-    """Keep the mart current as a stream of run ``headers`` arrives, in any order and pieces.
+def start_refresh(
+    spark: SparkSession, headers: str, paths: StorePaths, mart: str, schedule: Schedule, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep the mart current as files of run headers arrive under ``headers``, in any order and pieces.
 
-    Each batch rebuilds just the main runs that it touches: those it brings headers for, and those that
-    are compared with a run it brings. Carriers and quantities are read from ``paths``, and must be
-    there before their headers arrive.
+    Each batch rebuilds just the main runs that it touches: those it brings headers for, and those that are
+    compared with a run it brings. A run consists of the files that have arrived for it and are still there, so
+    ``headers`` may be the run table itself, in which a new delivery replaces a run's files. Carriers and
+    quantities are read from ``paths``, and must be there before their headers arrive.
     """
-    header_log = BatchLog(f"{schedule.checkpoint}/headers", RUN_SCHEMA)
-    # The runs are also logged on their own, so that choosing among them never scans the old headers.
-    run_log = BatchLog(f"{schedule.checkpoint}/runs", headers.select(*RUN).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, in_this_batch = batch.sparkSession, F.col("batch_id") == batch_id
-        header_log.write(batch, batch_id)
-        seen = header_log.read(spark)
-        run_log.write(list_runs(seen.where(in_this_batch)), batch_id)
-        runs = run_log.read(spark)
+        session = batch.sparkSession
+        arrivals = in_runs(batch).select(*RUN, "file").distinct()
+        log = BatchLog(f"{schedule.checkpoint}/arrivals", arrivals.schema, arrivals.columns)
+        log.write(arrivals, batch_id)
+        logged = Lookup(log.read(session)).rows
+        targets = Lookup(_affected_runs(logged, logged.where(F.col("batch_id") == batch_id))).rows
+        files = Lookup(logged.join(mart_sources(targets), list(RUN), "left_semi")).values("file")
         store = Store(
-            read_table(spark, paths.carriers, CARRIER_SCHEMA),
-            seen.drop("batch_id"),
-            read_table(spark, paths.quantities, QUANTITY_SCHEMA),
+            read_table(session, paths.carriers, CARRIER_SCHEMA),
+            read_table(session, headers, RUN_SCHEMA).where(F.col("_metadata.file_path").isin(files)),
+            read_table(session, paths.quantities, QUANTITY_SCHEMA),
             paths.folders_name_times,
         )
-        build_runs(store, MartTable(spark, mart), _affected_runs(runs, runs.where(in_this_batch)))
+        build_runs(store, MartTable(session, mart), targets)
 
-    return schedule.start(headers.sparkSession, headers.writeStream.foreachBatch(on_batch))
+    arriving = with_origin(stream_headers(spark, headers, files_per_batch))
+    return schedule.start(spark, arriving.writeStream.foreachBatch(on_batch))
 
 
 def _affected_runs(runs: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from demandloom.functions.parsing import read_date
 from demandloom.model import CARRIER_ID, CARRIER_SCHEMA, DELIVERY, FEED_SCHEMA, RUN
 from demandloom.operators.feed import clean_feed, days_to_sum, sum_by_week
 from demandloom.operators.runs import is_main_run
-from demandloom.sources.tables import empty_table
+from demandloom.sources.lookup import Lookup
+from demandloom.sources.tables import empty_table, replace_partitions
 from demandloom.streaming.batch_log import BatchLog
 from demandloom.streaming.runner import Schedule
 
@@ -25,19 +26,31 @@ MAX_PUNCTUAL_DELAY = 1
 def start_new_carriers(feed: DataFrame, known: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
     """Append each carrier that ``known`` lacks to ``target``, once, when the feed first brings it.
 
-    Known carriers are dropped before the state, which therefore holds only the ids of new ones.
+    The state passes an id only the first time. Most batches then have none left and do not read ``known`` at all,
+    and the others look their few ids up in it without shuffling it.
     """
-    unknown = clean_feed(feed).select(CARRIER_SCHEMA.names).join(known, CARRIER_ID, "left_anti")
-    writer = unknown.dropDuplicates([CARRIER_ID]).writeStream.format("parquet").option("path", target)
-    return schedule.start(feed.sparkSession, writer)
+
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        first_seen = batch.persist()
+        try:
+            # Counting also makes every partition commit its state, which a partial read would not.
+            if first_seen.count():
+                ids = Lookup(first_seen.select(CARRIER_ID))
+                found = known.select(CARRIER_ID).join(ids.side, CARRIER_ID, "left_semi")
+                unknown = first_seen.join(found, CARRIER_ID, "left_anti")
+                replace_partitions(unknown.withColumn("batch_id", F.lit(batch_id)), target, ["batch_id"])
+        finally:
+            first_seen.unpersist()
+
+    carriers = clean_feed(feed).select(CARRIER_SCHEMA.names).dropDuplicates([CARRIER_ID])
+    return schedule.start(feed.sparkSession, carriers.writeStream.foreachBatch(announce))
 
 
 @dataclass(frozen=True)
 class Monitor:
     """A running aggregate of the feed, by ``key``.
 
-    Spark's state holds the aggregate. Each batch logs only the rows that it changes, so its cost does
-    not grow with the history.
+    Spark's state holds the aggregate. Each batch hands the rows that it changes to a ``BatchLog``.
     """
 
     aggregate: Callable[[DataFrame], DataFrame]
@@ -46,13 +59,13 @@ class Monitor:
     def start(self, feed: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
         """Start keeping ``target`` up to date."""
         updates = self.aggregate(feed)
-        writer = updates.writeStream.outputMode("update").foreachBatch(BatchLog(target, updates.schema).write)
+        writer = updates.writeStream.outputMode("update").foreachBatch(BatchLog(target, updates.schema, self.key).write)
         return schedule.start(feed.sparkSession, writer)
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
         """The aggregate as of the last batch written to ``target``."""
         schema = self.aggregate(empty_table(spark, FEED_SCHEMA)).schema
-        return BatchLog(target, schema).latest(spark, self.key)
+        return BatchLog(target, schema, self.key).read(spark).drop("batch_id")
 
 
 def _weekly_demand(feed: DataFrame) -> DataFrame:

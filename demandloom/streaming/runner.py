@@ -31,8 +31,11 @@ def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def stream_headers(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream run headers, flat or partitioned, in the same way as :func:`stream_feed`."""
-    return _stream_files(spark, path, RUN_SCHEMA, PARTITION, files_per_batch)
+    """Stream run headers, flat or partitioned, in the same way as :func:`stream_feed`.
+
+    A file that a new delivery has replaced before its batch is read counts as empty.
+    """
+    return _stream_files(spark, path, RUN_SCHEMA, PARTITION, files_per_batch, ignoreMissingFiles=True)
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class Schedule:
 
 
 def _stream_files(
-    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str], files_per_batch: int | None
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str], files_per_batch: int | None, **options
 ) -> DataFrame:
     # Spark puts folder columns last and matches batches to the schema by position. If it starts on an
     # empty folder it cannot tell which those are, so they must be declared last.
@@ -66,4 +69,4 @@ def _stream_files(
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
-    return reader.option("maxFileAge", "36500d").parquet(path).selectExpr(*schema.names)
+    return reader.options(maxFileAge="36500d", **options).parquet(path).selectExpr(*schema.names)

@@ -155,7 +155,7 @@ def _packed_text(random: Random) -> str | None:
 def _calendar(random: Random) -> list[dict]:
     lines = [{"raw_line": text} for text in ("", "WK DATUM", "07 01.09.2026", "** ENDE ÜBER **")]
     lines += [calendar_line("07", "31.02.2026"), calendar_line("07", "1.9.2026")]
-    for plant, length in (("07", 160), ("31", 75), ("52", 160)):
+    for plant, length in (("07", 160), ("31", 75), ("52", 160), ("46", 40)):
         for one in (date(2026, 8, 1) + timedelta(days=offset) for offset in range(length)):
             for _ in range(_mostly(random, 1, 0, 2, 2)):
                 line = calendar_line(

@@ -2,14 +2,14 @@
 
 import pytest
 
-from demandloom.jobs import foundation, mart, validation
-from demandloom.model import FEED_SCHEMA, PROGRESS_SCHEMA
+from demandloom.jobs import foundation, mart, validation, workdays
+from demandloom.model import FEED_SCHEMA, PROGRESS_SCHEMA, STOCKTAKE_SCHEMA
 from demandloom.operators.audit import partition_summary
-from demandloom.sources import mart_table
-from demandloom.sources.landing import read_landing
+from demandloom.sources import mart_table, register
+from demandloom.sources.landing import Month, read_landing
 from demandloom.sources.mart_table import MartTable
 from demandloom.sources.store import StorePaths
-from tests.building import StoreRows, day, frame, land, record, run_time, write_file
+from tests.building import StoreRows, calendar_line, day, frame, land, record, run_time, write_file
 from tests.comparing import tuples
 from tests.stopping import stopped_at
 
@@ -71,6 +71,59 @@ def test_a_stopped_load_shows_no_run_early_and_is_finished_by_the_next_start(spa
     assert paths.read(spark).carriers.count() == 3
 
 
+def test_an_old_day_never_undoes_a_newer_delivery_even_after_a_stop(spark, landing, paths):
+    with stopped_at(register, "replace_partitions", after=False):
+        foundation.load_feed(spark, landing, paths, [day(9)])
+    for delivered in (9, 8):
+        foundation.load_feed(spark, landing, paths, [day(delivered)])
+    assert control_totals(spark, paths) == LOADED_IN_FULL
+    assert tuples(paths.ledger(spark).entries(), "laufdatum_ts", "etl_day") == [(run_time(0), 16), (run_time(7), 15)]
+
+
+def test_a_month_is_loaded_from_several_roots_into_a_store_without_a_ledger(spark, paths, table, tmp_path):
+    earlier = StoreRows().add("OLD", -7, {0: 5}).store(spark)
+    earlier.carriers.write.parquet(paths.carriers)
+    for rows, path in ((earlier.runs, paths.runs), (earlier.quantities, paths.quantities)):
+        rows.write.partitionBy("rechnung", "laufdatum", "werk").parquet(path)
+    land(tmp_path / "one", record("NEXT MONTH", delivered=30))
+    roots = [land(tmp_path / "one", record("A", zp8=1)), land(tmp_path / "two", record("B", zp8=2))]
+
+    foundation.load_feed(spark, [*roots, roots[0]], paths, [Month(2026, 9), day(1)])
+    assert control_totals(spark, paths) == [("07092026020000", 2, 434, 2, 3), ("31082026020000", 1, 1, 1, 5)]
+    assert tuples(mart.load_pending_runs(spark, paths, table.path)) == [("07", run_time(-7)), ("07", run_time(0))]
+
+
+def test_the_daily_job_opens_no_file_of_runs_that_it_does_not_need(spark, paths, table, tmp_path):
+    landing = land(tmp_path / "landing", record(run=0, delivered=8), record(run=7, delivered=8))
+    mart.feed_to_mart(spark, landing, paths, table.path)
+    old = [*tmp_path.glob("store/*/*/laufdatum=07092026020000/*/*.parquet"), *tmp_path.glob("mart/werk=07/*/*.parquet")]
+    assert len(old) == 4
+    for file in old:
+        file.write_text("made up for the test: reading this file would fail")
+
+    land(tmp_path / "landing", record(run=14, delivered=15))
+    assert tuples(mart.feed_to_mart(spark, landing, paths, table.path, days=[day(15)])) == [("07", run_time(14))]
+
+
+def test_working_days_follow_new_and_rebuilt_runs_despite_a_stop(spark, landing, paths, table, tmp_path):
+    (tmp_path / "calendar.txt").write_text("\n".join(calendar_line("07", day(n))["raw_line"] for n in (7, 8)))
+    (tmp_path / "plants.txt").write_text("")
+    write_file(tmp_path / "stocktakes", STOCKTAKE_SCHEMA, [])
+    calendar = workdays.CalendarPaths(*[f"{tmp_path}/{name}" for name in ("calendar.txt", "plants.txt", "stocktakes")])
+    output = workdays.workday_table(spark, f"{tmp_path}/workdays")
+
+    def start(delivered, **options):
+        tables = (landing, paths, table.path, output.path)
+        return workdays.feed_to_workdays(spark, *tables, calendar, day(9), days=[day(delivered)], **options).count()
+
+    with stopped_at(workdays, "refresh_workdays", after=False):
+        start(8)
+    assert [start(8), start(9, rebuild_stale=True)] == [2, 2]
+    assert workdays.refresh_workdays(spark, table.path, output.path, calendar, day(9)).isEmpty()
+    counted = tuples(output.read().dropna(), "laufdatum_ts", "item_id", "iso_week", "workdays")
+    assert counted == [(run_time(0), "07|01|C", "2026-38", 2), (run_time(7), "07|01|A", "2026-38", 2)]
+
+
 def test_the_daily_job_and_the_catch_up_share_the_missing_runs(spark, table, tmp_path):
     paths, progress = three_runs().write(tmp_path), tmp_path / "progress.parquet"
     write_file(progress, PROGRESS_SCHEMA, [{"werk": "07", "laufdatum_ts": run_time(7)}])
@@ -99,11 +152,12 @@ def test_a_mart_load_that_published_only_its_newest_run_is_done_again(spark, tab
         patch.setattr(mart_table, "replace_partitions", lambda rows, *to: publish(rows.where("menge_ges_zp8 = 3"), *to))
         with stopped_at(mart_table, "replace_partitions", after=True):
             mart.load_pending_runs(spark, paths, table.path)
-    assert table.runs(with_unfinished=True).count() == 1
-    assert table.read().isEmpty()
+    assert spark.read.parquet(table.path).select("laufdatum_ts").distinct().count() == 1
+    assert table.read().isEmpty() and table.runs().isEmpty()
 
     mart.load_pending_runs(spark, paths, table.path)
     assert weekly_rows(table) == [(run_time(0), 1, None), (run_time(7), 2, 1), (run_time(14), 3, 2)]
+    assert tuples(table.runs(with_unfinished=True)) == tuples(table.runs())
 
 
 def test_an_unreadable_mart_is_not_taken_for_an_empty_one(spark, table, tmp_path):
@@ -119,6 +173,8 @@ def test_a_run_that_is_rebuilt_to_nothing_loses_its_old_rows(spark, table, tmp_p
     emptied = StoreRows().add("A", 0, {14: 1}).add("A", 7, {}).add("A", 14, {14: 3}).write(tmp_path / "after")
     mart.rebuild_stale_runs(spark, land(tmp_path / "landing", record(run=7)), emptied, table.path)
     assert weekly_rows(table) == [(run_time(0), 1, None), (run_time(14), 3, None)]
+    assert tuples(spark.read.parquet(table.path).select("item_id").distinct()) == [("07|01|A",)]
+    assert tuples(table.runs(with_unfinished=True), "laufdatum_ts") == [(run_time(0),), (run_time(14),)]
 
 
 def test_a_new_delivery_reaches_loaded_runs_only_if_asked_and_despite_a_stop(spark, landing, paths, table):
@@ -148,3 +204,15 @@ def test_validation_puts_each_record_unchanged_into_exactly_one_folder(spark, tm
     assert tuples(read_landing(spark, accepted), *FEED_SCHEMA.names) == tuples(frame(spark, FEED_SCHEMA, sound))
     assert tuples(read_landing(spark, quarantine), *FEED_SCHEMA.names) == tuples(frame(spark, FEED_SCHEMA, faulty))
     assert tuples(spark.read.parquet(quarantine), "faults") == [(["unknown_type", "bad_length", "bad_quantity"],)]
+
+
+def test_checking_a_delivery_again_replaces_both_of_its_folders(spark, tmp_path):
+    def check(*records):
+        report = validation.validate_feed(frame(spark, FEED_SCHEMA, records), str(tmp_path))
+        stored = spark.read.parquet(str(tmp_path))
+        return tuples(report, "etl_day", "records", "faulty"), tuples(stored, "etl_day", "verdict")
+
+    other_day = (9, "quarantine")
+    check(record(rechnung="XX"), record(delivered=2, rechnung="XX"))
+    assert check(record(), record("B")) == ([(8, 2, 0)], [(8, "accepted"), (8, "accepted"), other_day])
+    assert check(record(rechnung="XX")) == ([(8, 1, 1)], [(8, "quarantine"), other_day])

@@ -8,9 +8,11 @@ from importlib.util import find_spec
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from demandloom.plans.catalog import QUERIES
+from demandloom.session import tune
+from demandloom.sources.lookup import Lookup
 from tests.building import write_snapshot
 from tests.comparing import assert_matches_sql, plan_text, shuffles_raw_days
 
@@ -41,23 +43,50 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not UNSCALABLE_STEPS.search(plan_text(rows))
+    assert not shuffles_raw_days(rows)
+
+
+@pytest.fixture(scope="module")
+def inner_plans_checked() -> Iterator[None]:
+    """Hold what a query writes or looks up on its way to the same rules as its result. Plain copies are exempt."""
+    write, look_up = DataFrameWriter.parquet, Lookup.__init__
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        if "/demandloom-restored-" not in path:
+            assert_scalable(writer._df)
+        write(writer, path)
+
+    def checked_look_up(lookup: Lookup, rows: DataFrame) -> None:
+        assert_scalable(rows)
+        look_up(lookup, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        patch.setattr(Lookup, "__init__", checked_look_up)
+        yield
+
+
 def check_query(spark: SparkSession, name: str, folder: str) -> int:
     result = QUERIES[name](spark, folder)
-    assert not UNSCALABLE_STEPS.search(plan_text(result))
-    assert not shuffles_raw_days(result)
+    assert_scalable(result)
     if name in WITHOUT_SQL:
         return len(result.collect())
     return assert_matches_sql(result, folder, statement_of(name))
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, samples, odd_snapshot, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+def checks(
+    request, spark, samples, odd_snapshot, tmp_path_factory, inner_plans_checked
+) -> Iterator[dict[tuple[str, str], Future]]:
     """Start the selected checks several at a time. One alone spends most of its time planning on one core."""
     empty = write_snapshot(tmp_path_factory.mktemp("empty"))
     folders = {"sample": str(samples / "sf0.001"), "odd": odd_snapshot, "empty": empty}
 
     def check(name: str, data: str) -> int:
         session = spark.newSession()
+        tune(session)
         for key, value in SETTINGS[data].items():
             session.conf.set(key, value)
         return check_query(session, name, folders[data])

@@ -5,6 +5,8 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from demandloom.jobs.foundation import load_feed
+from demandloom.jobs.mart import load_missing_runs
 from demandloom.model import CARRIER_SCHEMA, DELIVERY, FEED_SCHEMA, RUN_SCHEMA
 from demandloom.operators.audit import partition_summary
 from demandloom.operators.feed import clean_feed
@@ -15,8 +17,8 @@ from demandloom.sources.snapshot import Snapshot
 from demandloom.sources.store import STORE_TABLES, StorePaths
 from demandloom.sources.tables import read_table
 from demandloom.streaming import batch_log, foundation, mart, monitors
-from demandloom.streaming.runner import Schedule, stream_feed, stream_headers
-from tests.building import StoreRows, land, record, run_time, write_file
+from demandloom.streaming.runner import Schedule, stream_feed
+from tests.building import StoreRows, day, frame, land, record, run_time, write_file
 from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import stopped_at
 
@@ -99,8 +101,7 @@ def test_the_streamed_mart_ends_where_the_batch_mart_does(spark, odd_snapshot, s
 
     def arrive(number, rows):
         write_file(tmp_path / f"headers/{number}.parquet", RUN_SCHEMA, rows)
-        headers = stream_headers(spark, str(tmp_path / "headers"))
-        mart.start_refresh(headers, paths, table.path, schedule).awaitTermination()
+        mart.start_refresh(spark, str(tmp_path / "headers"), paths, table.path, schedule).awaitTermination()
 
     first, second, third = in_random_pieces(odd_snapshot, "stored_runs")
     arrive(1, first)
@@ -116,14 +117,47 @@ def test_a_late_side_run_corrects_just_the_main_runs_after_it(spark, schedule, t
     files = []
     for number, arriving in enumerate([rows.runs[:2], rows.runs[2:]]):
         write_file(tmp_path / f"headers/{number}.parquet", RUN_SCHEMA, arriving)
-        headers = stream_headers(spark, str(tmp_path / "headers"))
-        mart.start_refresh(headers, paths, table.path, schedule).awaitTermination()
+        mart.start_refresh(spark, str(tmp_path / "headers"), paths, table.path, schedule).awaitTermination()
         files.append(set(table.read().inputFiles()))
     weekly = table.read().where("iso_week = '2026-38'")
     assert tuples(weekly, "laufdatum_ts", "menge_b2") == [(run_time(0), None), (run_time(7), 5)]
     assert len(files[0] & files[1]) == 1
 
 
+def test_the_streamed_mart_follows_a_run_that_is_delivered_again(spark, schedule, tmp_path):
+    paths, landing = StorePaths.under(str(tmp_path / "the store")), tmp_path / "landing"
+    streamed, batch = (MartTable(spark, str(tmp_path / name)) for name in ("streamed", "batch"))
+    deliveries = [
+        [record("A", delivered=8), record("B", delivered=8), record("A", run=7, delivered=8)],
+        [record("A", delivered=9, zp8=40, menge_kum_zp8="500")],
+    ]
+    for records in deliveries:
+        foundation.start_load(spark, land(landing, *records), paths, schedule).awaitTermination()
+        mart.start_refresh(spark, paths.runs, paths, streamed.path, Schedule(f"{tmp_path}/refresh")).awaitTermination()
+
+    load_missing_runs(spark, paths, batch.path)
+    assert tuples(streamed.read()) == tuples(batch.read())
+    cumulatives = streamed.read().where("iso_week = '1900-01'")
+    assert tuples(cumulatives, "menge_ges_zp8", "menge_zp8_lastrun") == [(10, 500), (500, None)]
+
+
+def test_a_stream_leaves_alone_what_a_batch_load_took_from_a_later_delivery(spark, schedule, tmp_path):
+    paths = StorePaths.under(str(tmp_path / "store"))
+    load_feed(spark, land(tmp_path / "daily", record(delivered=2, zp8=100)), paths, [day(2)])
+    foundation.start_load(spark, land(tmp_path / "late", record(zp8=1)), paths, schedule).awaitTermination()
+    assert tuples(partition_summary(paths.read(spark)), "menge_zp8") == [(100,)]
+
+
+def test_a_log_of_many_batches_keeps_few_files_and_every_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "BATCHES_PER_SUMMARY", 2)
+    for batch_id in [*range(12), 11]:
+        rows = frame(spark, "key int, value int", [(batch_id, batch_id), (-1, batch_id)] if batch_id != 5 else [])
+        log = batch_log.BatchLog(str(tmp_path / "log"), rows.schema, ["key"])
+        log.write(rows.coalesce(1), batch_id)
+    assert len(log.read(spark).inputFiles()) == 4
+    assert tuples(log.read(spark), "key", "value") == [(-1, 11), *[(n, n) for n in range(12) if n != 5]]
+
+
 @pytest.mark.parametrize(
     ("monitor", "finish", "statement"),
     [
@@ -152,11 +186,18 @@ def test_each_unknown_carrier_is_announced_once_with_the_fields_of_one_record(sp
     snapshot, target = Snapshot(spark, odd_snapshot), str(tmp_path / "new")
     known = snapshot.read("stored_carriers")
     first, second = in_random_pieces(odd_snapshot, "demand_feed", count=2)
-    for number, piece in enumerate([first, second, first]):
+
+    def arrive(number, piece):
         write_file(tmp_path / f"feed/{number}.parquet", FEED_SCHEMA, piece)
         feed = stream_feed(spark, str(tmp_path / "feed"))
         monitors.start_new_carriers(feed, known, target, schedule).awaitTermination()
 
+    with stopped_at(monitors, "replace_partitions", after=False):
+        arrive(1, first)
+    with stopped_at(monitors, "replace_partitions", after=True):
+        arrive(2, second)
+    arrive(3, first)
+
     announced = tuples(read_table(spark, target, CARRIER_SCHEMA))
     delivered = set(tuples(clean_feed(snapshot.read("demand_feed")), *CARRIER_SCHEMA.names))
     unknown_ids = {row[0] for row in delivered} - {row[0] for row in tuples(known)}

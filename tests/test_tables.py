@@ -133,6 +133,13 @@ def test_results_stay_the_same_when_no_lookup_is_small(spark, odd_snapshot, monk
     assert assert_matches_sql(query(spark, odd_snapshot), odd_snapshot, statement) > 0
 
 
+def test_a_query_leaves_the_sessions_settings_as_they_were(spark, odd_snapshot):
+    own = spark.newSession()
+    before = own.conf.getAll
+    loads.run_table_load(own, odd_snapshot).count()
+    assert own.conf.getAll == before
+
+
 def test_tuning_leaves_the_users_settings_alone(spark):
     own = spark.newSession()
     own.conf.set("spark.sql.files.maxPartitionBytes", "1g")
