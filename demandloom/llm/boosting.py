@@ -54,7 +54,8 @@ def margins(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:
     total = np.zeros(len(features))
     for tree in trees:
         digits = enumerate(reversed(tree.questions))
-        total += np.array(tree.leaves)[sum((features[:, feature] > value) << digit for digit, (feature, value) in digits)]
+        leaf_of = sum((features[:, feature] > value) << digit for digit, (feature, value) in digits)
+        total += np.array(tree.leaves)[leaf_of]
     return total
 
 
@@ -103,6 +104,7 @@ def _gains(
 ) -> np.ndarray:
     """How much the loss falls if all leaves are split above each of one feature's values."""
     cells, size = leaf_of * n_values + codes, (leaf_of.max() + 1) * n_values
-    pulls, stiffness = (np.bincount(cells, part, size).reshape(-1, n_values).cumsum(1) for part in (gradients, curvatures))
+    sums = (np.bincount(cells, weights, size).reshape(-1, n_values) for weights in (gradients, curvatures))
+    pulls, stiffness = (by_value.cumsum(axis=1) for by_value in sums)
     above = (pulls[:, -1:] - pulls) ** 2 / (stiffness[:, -1:] - stiffness + _L2)
     return (pulls**2 / (stiffness + _L2) + above).sum(axis=0)

@@ -43,7 +43,7 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     for length in range(limit):
         widths = ends - tops
         rows = ranges(tops, widths)
-        # A symbol's first and last row in an interval bound its new interval. These are disjoint, so sorting pairs them.
+        # A symbol's first and last row bound its new interval. New intervals are disjoint, so sorting pairs them.
         tops = np.sort(stepped_back[rows[same_above[rows] < np.repeat(tops, widths)]])
         ends = np.sort(stepped_back[rows[same_below[rows] >= np.repeat(ends, widths)]]) + 1
         is_new = common[ends] == limit

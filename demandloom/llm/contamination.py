@@ -2,12 +2,13 @@
 
 Benchmark items and documents are normalised alike: A to Z are lowered, and words (runs of ASCII letters, digits
 and anything beyond ASCII) are joined by single spaces. The automaton holds every window of the items, so a
-document is scanned once however many items there are, and it never crosses a shuffle.
+document is scanned once for all of them, and crosses no shuffle.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -23,6 +24,7 @@ from demandloom.llm.runtime import (
     hash_part,
     ids_and_texts,
     parts_for,
+    row_key,
     ship_package,
     text_bytes,
 )
@@ -67,7 +69,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
     found = _with_findings(docs, benchmark, window, fields, automaton_bytes)
-    return found.where(F.size("finding.spans") == 0).select("row.*")
+    return found.where(~_is_hit()).select("row.*")
 
 
 def _with_findings(
@@ -79,25 +81,32 @@ def _with_findings(
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
     items = items.where(F.col("text") != "")
     passes = parts_for(text_bytes(items), automaton_bytes)
-    nothing = F.lit(None).cast(from_arrow_type(_FINDING))
-    found = docs.select(F.struct(*all_columns(docs)).alias("row"), nothing.alias("finding"))
-    for number in range(passes):
-        scan = _scanner(items.where(hash_part(passes, "item_id", "text") == number).distinct(), window)
-        found = checkpoint(found, "contamination") if number else found
-        found = found.withColumn("finding", scan(F.col("row.text").cast("binary"), "finding"))
-    return found
+    first, *others = (items.where(hash_part(passes, "item_id", "text") == number) for number in range(passes))
 
+    # Further passes keep only their hits, which the one pass that returns all rows merges with its own.
+    rows = docs.select(F.struct(*all_columns(docs)).alias("row"), row_key().alias("key"))
+    hits = [checkpoint(_scanned(rows, part, window).drop("row").where(_is_hit()), "benchmark-hits") for part in others]
+    if hits:
+        earlier = reduce(DataFrame.union, hits).groupBy("key").agg(F.collect_set("finding").alias("earlier"))
+        rows = rows.join(earlier, "key", "left")
+    return _scanned(rows, first, window)
 
-def _scanner(items: DataFrame, window: int) -> Callable[..., Column]:
-    """A column function that adds the hits of ``items`` in a text to an earlier finding."""
-    shared = items.sparkSession.sparkContext.broadcast(_automaton(items.collect(), window))
+
+def _is_hit() -> Column:
+    return F.size("finding.spans") > 0
+
+
+def _scanned(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add the ``finding`` of ``items`` in each row's text, merged with any ``earlier`` findings."""
+    shared = items.sparkSession.sparkContext.broadcast(_automaton(items.distinct().collect(), window))
 
     @F.arrow_udf(from_arrow_type(_FINDING))
     def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
         pairs = zip(texts, findings.to_pylist())
-        return pa.array([_scan(shared.value, text.as_py() or b"", earlier) for text, earlier in pairs], _FINDING)
+        return pa.array([_scan(shared.value, text.as_py() or b"", earlier or []) for text, earlier in pairs], _FINDING)
 
-    return scan
+    earlier = F.col("earlier") if "earlier" in rows.columns else F.lit(None).cast(from_arrow_type(pa.list_(_FINDING)))
+    return rows.withColumn("finding", scan(F.col("row.text").cast("binary"), earlier))
 
 
 def _automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton | None:
@@ -129,15 +138,14 @@ def _spelled(words: list[bytes]) -> str:
     return (b" " + b" ".join(words) + b" ").decode("latin-1")
 
 
-def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict | None) -> dict:
+def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: list[dict]) -> dict:
     words = _words(text)
-    finding = earlier or {"n_words": len(words), "spans": [], "item_ids": []}
     matches = list(automaton.iter(_spelled(words))) if automaton else []
-    if not matches:
-        return finding
+    if not matches and not earlier:
+        return {"n_words": len(words), "spans": [], "item_ids": []}
 
     is_hit = np.zeros(len(words), bool)
-    for span in finding["spans"]:
+    for span in (span for finding in earlier for span in finding["spans"]):
         is_hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
     spaces = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
     end_words = np.searchsorted(spaces, [last_space for last_space, _ in matches])
@@ -150,5 +158,5 @@ def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict |
         {"first_word": first, "n_words": end - first, "start": places[first][0], "end": places[end - 1][1]}
         for first, end in runs
     ]
-    item_ids = set(finding["item_ids"]).union(*{holders for _, (_, holders) in matches})
+    item_ids = set().union(*{holders for _, (_, holders) in matches}, *[finding["item_ids"] for finding in earlier])
     return {"n_words": len(words), "spans": spans, "item_ids": sorted(item_ids)}

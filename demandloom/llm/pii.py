@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from demandloom.llm import boosting
 from demandloom.llm.pii_candidates import GENERATORS, KINDS, features, may_hold_pii, per_generator, propose
-from demandloom.llm.runtime import all_columns, fingerprint, hash_part, ids_and_texts
+from demandloom.llm.runtime import all_columns, fingerprint, hash_part, ids_and_texts, row_key
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,9 @@ def train_pii_model(
     slope, intercept = boosting.fit_calibration(margins[unseen], counts(unseen))
     probabilities = boosting.logistic(slope * margins + intercept)
     of_kind = {g.kind: unseen & (table[:, 1] == number) for number, g in enumerate(GENERATORS) if not g.is_certain}
-    thresholds = {kind: boosting.threshold_for(probabilities[own], counts(own), precision) for kind, own in of_kind.items()}
+    thresholds = {
+        kind: boosting.threshold_for(probabilities[own], counts(own), precision) for kind, own in of_kind.items()
+    }
     return PiiModel(trees, slope, intercept, thresholds)
 
 
@@ -76,7 +78,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     are ordered by start, then as in ``KINDS``. Certain spans are all reported; one that the model selects is left
     out if it lies within another. Of equal ones the likelier stays, and then the earlier kind.
     """
-    keyed = ids_and_texts(docs).withColumn("key", _key())
+    keyed = ids_and_texts(docs).withColumn("key", row_key())
     spans = F.arrays_zip(*[F.col("spans")[name].alias(name) for name in ("kind", "start", "end", "probability")])
     found = keyed.select("key", "doc_id").join(_selected_spans(keyed, model), "key", "left")
     return found.select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
@@ -89,7 +91,7 @@ def redact_pii(docs: DataFrame, model: PiiModel, length_column: str | None = Non
     ``length_column`` is set to the new number of characters where a text changes.
     """
     suspect = may_hold_pii(F.col("text"))
-    keyed = docs.where(suspect).select(_key().alias("key"), F.struct(*all_columns(docs)).alias("row"))
+    keyed = docs.where(suspect).select(row_key().alias("key"), F.struct(*all_columns(docs)).alias("row"))
     found = keyed.join(_selected_spans(keyed.select("key", "row.text"), model), "key", "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_redacted(F.col("row.text"), F.col("spans")))
     found = found.withColumn("row", F.col("row").withField("text", text))
@@ -99,11 +101,6 @@ def redact_pii(docs: DataFrame, model: PiiModel, length_column: str | None = Non
     return found.select("row.*").union(docs.where(~suspect))
 
 
-def _key() -> Column:
-    """Tells rows apart unless id and text are both equal. Copies of a text thus spread over all tasks."""
-    return fingerprint(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
-
-
 def _candidates(keyed: DataFrame) -> DataFrame:
     about = {
         "kind": F.lit(list(KINDS))[F.col("generator")],
@@ -124,9 +121,10 @@ def _selected_spans(keyed: DataFrame, model: PiiModel) -> DataFrame:
 
     widest_first = ["start", F.desc("end"), F.desc("is_certain"), F.desc("probability"), "generator"]
     earlier = Window.partitionBy("key").orderBy(*widest_first).rowsBetween(Window.unboundedPreceding, -1)
-    kept = selected.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    covered = F.zeroifnull(F.max("end").over(earlier))
+    kept = selected.withColumn("covered", covered).where("is_certain OR end > covered")
     span = F.struct("start", "generator", "end", "kind", "probability", "covered")
-    return kept.where("is_certain OR end > covered").groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return kept.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _redacted(text: Column, spans: Column) -> Column:

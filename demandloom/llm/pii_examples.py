@@ -30,7 +30,12 @@ _NO_CUE = ("", "it is ", "see ", "and then ", "here: ")
 _CLEAR_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "(0##) #### ####", "0# ## ## ## ##")
 _PHONES = (*_CLEAR_PHONES, "###-####", "##########", "0### #######", "0###/######", "### ### ###", "### ### ####")
 _IDS = ("###-##-####", "### ## ####", "#########", "A########", "AA#######", "AA######A", "########A")
-_IBANS = ("DE00 #### #### #### #### ##", "GB00AAAA##############", "FR00 #### #### #### #### #### ###", "BE00############")
+_IBANS = (
+    "DE00 #### #### #### #### ##",
+    "GB00AAAA##############",
+    "FR00 #### #### #### #### #### ###",
+    "BE00############",
+)
 _DEVICES = ("2001:xxx:xxxx:xxxx:xxxx:xxxx:xxx:xxxx", "2001:xxx::xxxx:xxxx", "fe80::xxxx", "xx:xx:xx:xx:xx:xx")
 _DATES = ("1#.0#.19##", "0#/1#/19##", "19##-0#-1#", "#/#/200#", "2#-0#-201#", "20##-1#-2#")
 
@@ -40,7 +45,7 @@ _FAMILIES = (
         ("email ", "write to ", "contact: ", *_NO_CUE),
         ("zzzz [at] zzzzz [dot] com", "zzz.zzzz(at)zzzzzz.org", "zzzz##[at]zzzz[dot]de", "zzzzz at zzzzzz dot net"),
     ),
-    _Family(None, ("we ", "they ", "just "), ("look at the dot above", "stare at one dot until", "point at a dot which")),
+    _Family(None, ("we ", "they "), ("look at the dot above", "stare at one dot until", "point at a dot which")),
     _Family(
         "local_phone",
         ("Phone: ", "call me on ", "Tel. ", "my mobile number is ", "Telefon ", "téléphone : ", "fax ", "call "),
@@ -73,7 +78,9 @@ _FAMILIES = (
         ("####", "#####", "#######", "#########", "##########", "### ### ###", "###.###.###", "###.##", "19##-201#"),
         ("", ".", " bytes", " EUR", " people", "%", " and so on"),
     ),
-    _Family(None, ("the phone costs ", "a call in ", "born in ", "the account has "), ("201#", "19##", "###.##", "##.##")),
+    _Family(
+        None, ("the phone costs ", "a call in ", "born in ", "the account has "), ("201#", "19##", "###.##", "##.##")
+    ),
 )
 
 

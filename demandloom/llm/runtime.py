@@ -19,6 +19,7 @@ from demandloom.sources.tables import materialize
 _PACKAGE = Path(__file__).resolve().parents[1]
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MIN_SALTS = 64
+_TASKS_PER_CORE = (4, 50)
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -68,8 +69,17 @@ def hash_part(parts: int | Column, *columns: str | Column) -> Column:
 
 
 def fingerprint(content: str | Column) -> Column:
-    """16 bytes of SHA-256 that stand for a text in joins."""
-    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+    """16 bytes of SHA-256 that stand for a text in joins; no bytes for null."""
+    return F.unhex(F.coalesce(F.substring(F.sha2(content, 256), 1, 32), F.lit("")))
+
+
+def row_key(digest: Column | None = None) -> Column:
+    """Tells rows apart unless id and text are both equal, so that copies of a text spread over all tasks.
+
+    ``digest`` is the text's :func:`fingerprint`, where the text itself is not at hand.
+    """
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return F.concat(fingerprint("text") if digest is None else digest, doc_id.cast("binary"))
 
 
 def with_group_total(
@@ -96,5 +106,9 @@ def apply_to_groups(groups: GroupedData, step: Callable[[pa.Table], pa.Table], s
 
 
 def tasks_for(spark: SparkSession, groups: int, per_task: int) -> int:
-    """The tasks for a step over groups of even size: enough to keep them short and every core busy."""
-    return max(parts_for(groups, per_task), min(groups, 4 * spark.sparkContext.defaultParallelism))
+    """The tasks for a step over groups of even size: enough to keep every core busy, and short ones if possible.
+
+    A task works through its groups one by one, so their number does not bear on its memory.
+    """
+    fewest, most = (per_core * spark.sparkContext.defaultParallelism for per_core in _TASKS_PER_CORE)
+    return min(groups, most, max(fewest, parts_for(groups, per_task)))

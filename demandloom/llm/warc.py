@@ -110,7 +110,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
 
 
 def read_index(archives: DataFrame) -> DataFrame:
-    """The sidecars of normalised archives: ``path``, ``offset``, ``length``, ``record_type``, ``record_id``, ``url``."""
+    """Normalised archives' sidecars: ``path``, ``offset``, ``length``, ``record_type``, ``record_id``, ``url``."""
     ship_package(archives.sparkSession)
     return archives.select("path").mapInArrow(_read_sidecars, from_arrow_schema(_INDEX))
 

@@ -42,7 +42,8 @@ def test_hits_match_brute_force_in_one_pass_or_several(spark, automaton_bytes):
     chance = random.Random(1)
 
     def text(length):
-        return "".join(chance.choice(["a", "B", "é", "É", "ab"]) + chance.choice([" ", ", ", "_"]) for _ in range(length))
+        words = chance.choices(["a", "B", "é", "É", "ab"], k=length)
+        return "".join(word + chance.choice([" ", ", ", "_"]) for word in words)
 
     items = [(n, text(chance.randint(2, 7))) for n in range(5, 25)]
     items += [items[0], (30, items[0][1]), (None, "nameless"), (31, None), (32, "?!"), (33, "7")]

@@ -29,7 +29,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
         f"user: alice{' ' * 200}pwd=tiny": [("login", "user: alice"), ("password", "pwd=tiny")],
         f"user: alice{' ' * 201}pwd=tiny": [],
         f"😀 {OPAQUE} {ACCESS}": [("opaque", OPAQUE), ("access", ACCESS)],
-        "db://bob:s3cr@db.example.com:54/x": [("login", "bob"), ("password", "s3cr"), ("endpoint", "db.example.com:54")],
+        "db://bob:s3cr@example.com:54/x": [("login", "bob"), ("password", "s3cr"), ("endpoint", "example.com:54")],
         "host=example.org token=abcdefgh": [("endpoint", "example.org"), ("assign", "token=abcdefgh")],
         "write to a1@mail2.example.com token=abcdefgh": [("assign", "token=abcdefgh")],
     }
@@ -41,7 +41,8 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
 
 def test_strong_parts_match_plain_patterns_on_random_and_odd_rows(spark):
     chance = random.Random(1)
-    bits = ["PassWord", "api_key", "toKen", "toKen", "=", ":", " ", '"', "é😀", "\n", "AKIA", "0123456789ab", "ABCDEF12"]
+    bits = ["PassWord", "api_key", "toKen", "to\u212aen", "=", ":", " ", '"', "é😀", "\n"]
+    bits += ["AKIA", "0123456789ab", "ABCDEF12"]
     rows = [(n, "".join(chance.choices(bits, k=60))) for n in range(200)]
     rows += [rows[0], (0, ACCESS), (None, "f" * 32), (200, None), (201, ""), (202, "f" * 31 + " " + ACCESS[:15])]
     rows += [(203, prose(1, 100_000) + " secret: " + "0" * 40), (204, f"user=al {ACCESS} pwd=tiny " * 5000)]

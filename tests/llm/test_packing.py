@@ -16,7 +16,7 @@ from tests.llm.texts import documents, in_any_order, prose, table, with_clashes
 
 ROWS = [(n, prose(n, 7 * n)) for n in range(40)]
 ROWS += [(40, None), (41, ""), (None, "no id"), (42, "same"), (42, "same"), (43, prose(43, 20_000)), (44, "x" * 5000)]
-ROWS += [(45, "It's  ΟΔΟΣ é ́a b\x1cc d 12 <|endoftext|>x 😀\x0b's 漢字")]
+ROWS += [(45, "It's  ΟΔΟΣ e\u0301 \u0301a\u00a0b\x1cc\u2003d 12 <|endoftext|>x 😀\x0b's 漢字")]
 
 
 def ids_of(data):

@@ -12,7 +12,7 @@ from demandloom.llm import boosting
 from demandloom.llm.pii import PiiModel, find_pii, redact_pii, train_pii_model
 from demandloom.llm.pii_candidates import CERTAIN_KINDS
 from demandloom.llm.pii_examples import labelled_sentences
-from tests.llm.texts import documents, in_any_order, prose, table
+from tests.llm.texts import documents, in_any_order, table
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def test_certain_spans_match_plain_patterns_on_random_and_odd_rows(spark, model)
 
 def test_format_and_context_decide_what_is_redacted(spark, model):
     changed = {
-        "﻿😀 Mail ann@example.com﻿ or +1 (988) 555-2485.": "﻿😀 Mail [EMAIL]﻿ or [PHONE].",
+        "\ufeff😀 Mail ann@example.com\ufeff or +1 (988) 555-2485.": "\ufeff😀 Mail [EMAIL]\ufeff or [PHONE].",
         "10.0.0.1@example.org paid with 4242-4242-4242-4242": "[EMAIL] paid with [CARD]",
         "Please call her at 5550123456 tonight": "Please call her at [LOCAL_PHONE] tonight",
         "His SSN is 123456789.": "His SSN is [NATIONAL_ID].",

@@ -44,7 +44,8 @@ def test_pages_come_back_with_the_last_of_equal_payloads_as_the_response(spark,
 
 def test_every_record_becomes_a_member_that_the_sidecar_finds(spark, tmp_path):
     chance = random.Random(1)
-    records = [format_record({"WARC-Type": "resource", "X-Folded": "a\r\n b"}, chance.randbytes(n * 900)) for n in range(9)]
+    fields = {"WARC-Type": "resource", "X-Folded": "a\r\n b"}
+    records = [format_record(fields, chance.randbytes(n * 900)) for n in range(9)]
     whole = b"".join(records)
     inputs = {
         "one/a.warc.gz": gzip.compress(whole),
