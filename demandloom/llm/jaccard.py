@@ -1,48 +1,26 @@
-"""Classes of near-duplicate documents, from an exact Jaccard join on word shingles.
+"""An exact Jaccard join on word shingles, and the classes of near-duplicate documents that it gives.
 
-``jaccard_index`` finds the candidates by the pigeonhole principle, and each is verified on its words. No link that
-matters is lost, but a large group of copies is never expanded into pairs. Each text is first compared with the
-most typical text of its lists, which joins most of a group at linear cost. Then all candidates that still lie in
-different classes are verified, in cells of bounded size.
+``jaccard_index`` finds the candidates by the pigeonhole principle, and ``jaccard_cells`` verifies them on their words.
+Equal texts take part once, and a group of copies is never expanded into rows of pairs.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.llm.arrays import offsets_of, ranges
-from demandloom.llm.components import connected_components
+from demandloom.llm.jaccard_cells import Verifier
 from demandloom.llm.jaccard_index import index_texts, screen_texts
 from demandloom.llm.pigeonhole import Scheme
-from demandloom.llm.runtime import (
-    all_columns,
-    checkpoint,
-    fingerprint,
-    hash_part,
-    ids_and_texts,
-    parts_for,
-    tasks_for,
-    with_group_total,
-)
-from demandloom.llm.shingles import numbered_shingles
-
-# A text loads a cell as if it had this many shingles more, which bounds the number of tiny texts in a cell.
-_LOAD_PER_TEXT = 50
-_MIXED = -1
+from demandloom.llm.runtime import all_columns, checkpoint, fingerprint, ids_and_texts, row_key, with_group_total
 
 
 class Sizing(NamedTuple):
     """How the work is divided. No result depends on it."""
 
     block_bytes: int = 8 << 20
-    cell_shingles: int = 150_000
+    cell_bytes: int = 1 << 20
 
 
 def near_duplicate_classes(
@@ -54,15 +32,32 @@ def near_duplicate_classes(
     whole sequence as one shingle. A null text or one without words has none, and is linked with nothing.
 
     Returns for every row, repeated or not, ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that its
-    links reach, its own included. Rows are linked by their texts alone, and a null id is never the smallest.
+    links reach, its own included. Rows are linked by their texts alone, and a null id is never the smallest. No rows
+    give no rows.
     """
-    members = _members(docs, shingle_words, threshold, sizing)
-    members = checkpoint(members.drop("digest"), "members")
-    named = with_group_total(members, "class", "component_id", F.min, F.col("doc_id"), spread_by="doc_id")
+    members = _classed(docs, shingle_words, threshold, sizing).select("doc_id", "size", "class")
+    named = with_group_total(checkpoint(members, "members"), "class", "component_id", F.min, F.col("doc_id"), "doc_id")
     with_words = named.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
     return with_words.union(ids_and_texts(docs).where(~_has_words()).select("doc_id", F.lit(0), "doc_id"))
 
 
+def count_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sizing: Sizing = Sizing()
+) -> DataFrame:
+    """For every row ``doc_id`` and ``n_links``: how many other rows it is linked with directly.
+
+    Links are those of ``near_duplicate_classes``. Unlike there, each must be verified, so the time grows with the
+    square of a group of distinct near copies, although no task does.
+    """
+    members, verifier = _joined(docs, shingle_words, threshold, sizing)
+    members = checkpoint(members.select("doc_id", "node"), "members")
+    copies = members.groupBy("node").agg(F.count("*").alias("copies"))
+    counts = copies.join(verifier.link_counts(copies), "node", "left")
+    counts = checkpoint(counts.selectExpr("node", "copies - 1 + coalesce(n_links, 0) AS n_links"), "link-counts")
+    with_words = members.join(counts, "node").select("doc_id", "n_links")
+    return with_words.union(ids_and_texts(docs).where(~_has_words()).select("doc_id", F.lit(0)))
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sizing: Sizing = Sizing()
 ) -> DataFrame:
@@ -71,130 +66,29 @@ def drop_near_duplicates(
     Rows without words belong to no class, and all stay.
     """
     preference = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
-    firsts = _members(docs, shingle_words, threshold, sizing).groupBy("class").agg(F.min(preference).alias("first"))
-    keys = firsts.select(_row_key(F.col("first.doc_id"), F.col("first.digest")).alias("key"))
-    rows = docs.where(_has_words()).select(
-        _row_key(F.col("doc_id"), fingerprint("text")).alias("key"), F.struct(*all_columns(docs)).alias("row")
-    )
+    firsts = _classed(docs, shingle_words, threshold, sizing).groupBy("class").agg(F.min(preference).alias("first"))
+    keys = firsts.select("first.*").select(row_key(F.col("digest")).alias("key"))
+    rows = docs.where(_has_words()).select(row_key().alias("key"), F.struct(*all_columns(docs)).alias("row"))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text"))))
     kept = rows.withColumn("repeat", repeat).where("repeat = 1").join(keys, "key", "left_semi")
     return kept.select("row.*").union(docs.where(~_has_words()))
 
 
-def _members(docs: DataFrame, width: int, threshold: float, sizing: Sizing) -> DataFrame:
-    """The rows with words: ``doc_id``, the ``digest`` and ``size`` of their text, and a number for their ``class``."""
+def _joined(docs: DataFrame, width: int, threshold: float, sizing: Sizing) -> tuple[DataFrame, Verifier]:
+    """The rows with words (``doc_id``, and their text's ``digest``, ``node`` and ``size``), and their candidates."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle has one word at least, and the threshold lies above 0 and up to 1.")
     docs = ids_and_texts(docs).where(_has_words())
     scheme = Scheme(Fraction(threshold).limit_denominator(10_000))
     texts = screen_texts(docs, scheme, width, sizing.block_bytes)
-    entries = index_texts(texts, scheme, width, sizing.block_bytes).withColumn("load", F.col("size") + _LOAD_PER_TEXT)
-    cells = parts_for(entries.agg(F.sum("load")).first()[0] or 0, sizing.cell_shingles)
-    roots = _Verifier(entries, scheme, width, cells, sizing.cell_shingles).roots()
-    classes = texts.join(roots, "node", "left").select("digest", "size", F.coalesce("root", "node").alias("class"))
-    return docs.select("doc_id", fingerprint("text").alias("digest")).join(classes, "digest")
-
-
-@dataclass(frozen=True)
-class _Verifier:
-    """Verifies candidates in cells. Some texts *reside* in a cell, and those that probe their lists *visit* it."""
-
-    entries: DataFrame
-    scheme: Scheme
-    width: int
-    cells: int
-    cell_load: int
-
-    def roots(self) -> DataFrame:
-        """The components of all links."""
-        hubs = checkpoint(self._hubs(), "hubs")
-        followers = hubs.where("node != hub").withColumn("cell", hash_part(self.cells, "hub"))
-        leaders = followers.selectExpr("hub AS node", "hub AS class", "cell").distinct()
-        first_roots = connected_components(self._links(leaders, followers.withColumn("class", F.col("node"))))
-
-        classed = hubs.join(first_roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
-        residents = checkpoint(self._in_cells(classed), "cells")
-        return connected_components(first_roots.union(self._links(residents, self._open_visits(residents))))
-
-    def _hubs(self) -> DataFrame:
-        """Each text's ``hub``: the one of highest standing among those that have one of its landmarks too."""
-        keys = F.explode(F.array_append("landmarks", F.col("node")))
-        marks = self.entries.select("node", "load", "standing", keys.alias("key"))
-        marks = with_group_total(marks, "key", "best", F.max, F.struct("standing", "node"), spread_by="node")
-        return marks.groupBy("node", "load").agg(F.max("best")["node"].alias("hub"))
-
-    def _in_cells(self, texts: DataFrame) -> DataFrame:
-        """Give a large class cells of its own, and keep the other texts together by their hub."""
-        texts = with_group_total(texts, "class", "class_load", F.sum, F.col("load"), spread_by="node")
-        is_large = F.col("class_load") * 4 >= self.cell_load
-        group = F.when(is_large, F.bitwise_not("class")).otherwise(F.col("hub"))
-        grouped = self._divided(texts.withColumn("group", group), "group")
-        return grouped.select("node", "load", "class", hash_part(self.cells, "group", "part").alias("cell"))
-
-    def _open_visits(self, residents: DataFrame) -> DataFrame:
-        """Each text with the cells in which a list that it probes has a text of another class."""
-        placed = self.entries.select("node", "probes", "postings").join(residents, "node")
-        only_class = F.when(F.min("class") == F.max("class"), F.min("class")).otherwise(_MIXED)
-        postings = placed.select(F.explode("postings").alias("key"), "cell", "class")
-        lists = postings.groupBy("key", "cell").agg(only_class.alias("holder"))
-        probes = placed.select(F.explode("probes").alias("key"), "node", "load", "class")
-        # Meeting the holders before their cells passes over all cells of a text's own class in one step.
-        open_probes = probes.join(lists.select("key", "holder").distinct(), "key").where("holder != class")
-        return open_probes.join(lists, ["key", "holder"]).select("node", "load", "class", "cell").distinct()
-
-    def _links(self, residents: DataFrame, visits: DataFrame) -> DataFrame:
-        """Links that join all classes which the visits find similar. A much-visited cell is copied."""
-        visits = checkpoint(self._divided(visits, "cell").select("node", "class", "cell", "part"), "visits")
-        residents = residents.join(visits.select("cell", "part").distinct(), "cell")
-        tasks = tasks_for(visits.sparkSession, 2 * self.cells, 4)
-
-        def dealt(texts: DataFrame, keys: str) -> GroupedData:
-            whole = texts.join(self.entries.select("node", "text", F.col(keys).alias("keys")), "node")
-            fresh = whole.select(*[F.col(name).alias(name) for name in ("cell", "part", "class", "text", "keys")])
-            return fresh.repartition(tasks, "cell", "part").groupBy("cell", "part")
-
-        meetings = dealt(residents, "postings").cogroup(dealt(visits, "probes"))
-        return meetings.applyInArrow(partial(_verify, self.scheme, self.width), "node long, root long")
-
-    def _divided(self, texts: DataFrame, key: str) -> DataFrame:
-        """Deal the texts of each ``key`` into as many of ``part`` as their load would fill cells."""
-        totals = with_group_total(texts, key, "total", F.sum, F.col("load"), spread_by="node")
-        return totals.withColumn("part", hash_part(F.ceil(F.col("total") / self.cell_load), "node"))
-
-
-def _verify(scheme: Scheme, width: int, residents: pa.Table, visitors: pa.Table) -> pa.Table:
-    """Compare each visitor with the residents on its lists, except those that are in its class by now."""
-    sides = [side.select(["class", "text"]) for side in (residents, visitors)]
-    texts = pa.concat_tables(sides, promote_options="default")
-    sets = numbered_shingles(texts["text"], width)
-    sizes, classes = sets.sizes, texts["class"].to_numpy().copy()
-    keys = pc.list_flatten(residents["keys"]).to_numpy()
-    by_key = np.argsort(keys)
-    keys, posted = keys[by_key], pc.list_parent_indices(residents["keys"].combine_chunks()).to_numpy()[by_key]
-
-    links: list[tuple[int, int]] = []
-    in_visitor = np.zeros(sets.elements.max(initial=0) + 1, bool)
-    for visitor, probes in enumerate(visitors["keys"].to_numpy(), residents.num_rows):
-        firsts = np.searchsorted(keys, probes)
-        others = np.flatnonzero(np.bincount(posted[ranges(firsts, np.searchsorted(keys, probes, "right") - firsts)]))
-        alike = scheme.reaches(np.minimum(sizes[others], sizes[visitor]), np.maximum(sizes[others], sizes[visitor]))
-        others = others[alike & (classes[others] != classes[visitor])]
-        if not len(others):
-            continue
-        own = sets.elements[sets.offsets[visitor] : sets.offsets[visitor + 1]]
-        in_visitor[own] = True
-        is_common = in_visitor[sets.elements[ranges(sets.offsets[others], sizes[others])]]
-        in_visitor[own] = False
-        common = np.add.reduceat(is_common, offsets_of(sizes[others])[:-1], dtype=np.int64)
-        joined = np.unique(classes[others[scheme.reaches(common, sizes[others] + sizes[visitor] - common)]])
-        links += [(classes[visitor], other) for other in joined]
-        classes[np.isin(classes, joined)] = classes[visitor]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "root"])
+    verifier = Verifier(index_texts(texts, scheme, width, sizing.block_bytes), scheme, width, sizing.cell_bytes)
+    return docs.select("doc_id", fingerprint("text").alias("digest")).join(texts.drop("text"), "digest"), verifier
 
 
-def _has_words() -> Column:
-    return F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+def _classed(docs: DataFrame, width: int, threshold: float, sizing: Sizing) -> DataFrame:
+    members, verifier = _joined(docs, width, threshold, sizing)
+    return members.join(verifier.roots(), "node", "left").withColumn("class", F.coalesce("root", "node"))
 
 
-def _row_key(doc_id: Column, digest: Column) -> Column:
-    return F.concat(digest, F.coalesce(doc_id.cast("long").cast("string"), F.lit("")).cast("binary"))
+def _has_words() -> Column:
+    return F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -12,22 +13,25 @@ from hypothesis import strategies as st
 
 from demandloom.llm.arrays import offsets_of, scramble
 from demandloom.llm.components import connected_components
-from demandloom.llm.jaccard import Sizing, drop_near_duplicates, near_duplicate_classes
+from demandloom.llm.jaccard import Sizing, count_links, drop_near_duplicates, near_duplicate_classes
 from demandloom.llm.pigeonhole import Scheme
 from demandloom.llm.shingles import Sets
 from tests.llm.texts import documents, in_any_order, prose, table
 
-TINY = Sizing(block_bytes=30_000, cell_shingles=900)
+TINY = Sizing(block_bytes=30_000, cell_bytes=6000)
 
 
-def by_brute_force(rows, width, percent):
+def sets_and_links(rows, width, percent):
     words = [(text or "").encode().lower().split() for _, text in rows]
     sets = [{tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1))} if w else set() for w in words]
-    classes = list(range(len(rows)))
-    for one, other in combinations(range(len(rows)), 2):
-        common = len(sets[one] & sets[other])
-        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
-            classes = [classes[one] if own == classes[other] else own for own in classes]
+    pairs = combinations(enumerate(sets), 2)
+    return sets, [(m, n) for (m, a), (n, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
+
+
+def by_brute_force(rows, width, percent):
+    (sets, links), classes = sets_and_links(rows, width, percent), list(range(len(rows)))
+    for one, other in links:
+        classes = [classes[one] if own == classes[other] else own for own in classes]
     for (doc_id, _), shingles, own in zip(rows, sets, classes):
         ids = [row[0] for row, theirs in zip(rows, classes) if theirs == own and row[0] is not None]
         yield doc_id, len(shingles), min(ids, default=None)
@@ -96,6 +100,13 @@ def test_classes_match_brute_force(spark, width, percent, sizing):
     assert in_any_order(found) == in_any_order(by_brute_force(rows, width, percent))
 
 
+def test_every_link_is_counted_once_at_both_ends(spark):
+    rows = mutated_families(7) + ODD_ROWS
+    ends = Counter(end for link in sets_and_links(rows, 2, 80)[1] for end in link)
+    expected = [(doc_id, ends[number]) for number, (doc_id, _) in enumerate(rows)]
+    assert in_any_order(count_links(documents(spark, rows), 2, 0.8, TINY).collect()) == in_any_order(expected)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long, crowd = prose(1, 40_000), prose(2, 150)
     rows = [(3, long), (2, long + " more"), (1, long[: len(long) // 2]), *ODD_ROWS]
