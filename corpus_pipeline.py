@@ -11,7 +11,6 @@ import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandloom.llm.contamination import drop_contaminated
 from demandloom.llm.jaccard import drop_near_duplicates
