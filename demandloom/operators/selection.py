@@ -107,4 +107,5 @@ def _at_times(store: Store, times: Sequence[datetime]) -> Store:
 
 def _where(store: Store, condition: Column) -> Store:
     folders = None if store.folders is None else store.folders.where(condition)
-    return replace(store, runs=store.runs.where(condition), quantities=store.quantities.where(condition), folders=folders)
+    runs, quantities = store.runs.where(condition), store.quantities.where(condition)
+    return replace(store, runs=runs, quantities=quantities, folders=folders)

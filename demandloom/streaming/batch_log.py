@@ -39,7 +39,8 @@ class BatchLog:
         return self._newest(self._stored(spark).drop("slot"))
 
     def _stored(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.path, StructType(list(self.schema)).add("batch_id", "long").add("slot", "long"))
+        schema = StructType(list(self.schema)).add("batch_id", "long").add("slot", "long")
+        return read_or_empty(spark, self.path, schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, ["batch_id DESC"])

@@ -18,7 +18,7 @@ from demandloom.streaming.runner import Schedule, stream_headers
 
 
 def start_refresh(
-    spark: SparkSession, headers: str, paths: StorePaths, mart: str, schedule: Schedule, files_per_batch: int | None = None
+    spark: SparkSession, headers: str, paths: StorePaths, mart: str, schedule: Schedule
 ) -> StreamingQuery:
     """Keep the mart current as files of run headers arrive under ``headers``, in any order and pieces.
 
@@ -44,7 +44,7 @@ def start_refresh(
         )
         build_runs(store, MartTable(session, mart), targets)
 
-    arriving = with_origin(stream_headers(spark, headers, files_per_batch))
+    arriving = with_origin(stream_headers(spark, headers))
     return schedule.start(spark, arriving.writeStream.foreachBatch(on_batch))
 
 

@@ -77,7 +77,8 @@ def test_an_item_that_one_run_lacks_is_flagged_and_one_that_ends_is_not(spark):
     rows = noisy_runs()
     rows.runs = [header for header in rows.runs if not is_lost(header)]
     flagged = anomalies.unusual_revisions(rows.store(spark))
-    assert tuples(flagged, "item_id", "laufdatum_ts", "pattern", "zp8_now") == [("07|01|A1", run_time(14), "missing", 0)]
+    assert tuples(flagged, "item_id", "laufdatum_ts", "pattern") == [("07|01|A1", run_time(14), "missing")]
+    assert tuples(flagged, "zp8_now", "undone") == [(0, True)]
 
 
 def test_a_learnt_weight_grows_smoothly_with_its_examples(spark):
