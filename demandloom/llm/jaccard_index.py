@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandloom.llm.arrays import offsets_of, ranges, scramble
 from demandloom.llm.census import COUNT, KEYS_PER_BUCKET, Blocks, Census
 from demandloom.llm.pigeonhole import Scheme
-from demandloom.llm.runtime import checkpoint, fingerprint, parts_for, text_bytes
+from demandloom.llm.runtime import checkpoint, fingerprint, parts_for, ship_package, text_bytes
 from demandloom.llm.shingles import hashed_shingles
 from demandloom.llm.words import by_bytes
 
@@ -33,6 +33,7 @@ def screen_texts(docs: DataFrame, scheme: Scheme, width: int, block_bytes: int)
     slack could spend its whole allowance on empty lists; it has no partner, and its ``text`` is left out. Most
     texts end here, before the far more numerous one-deletion neighbours are indexed.
     """
+    ship_package(docs.sparkSession)
     size = text_bytes(docs)
     texts = docs.where(F.col("text").isNotNull()).select(fingerprint("text").alias("digest"), "text")
     blocks = Blocks(texts.mapInArrow(_without_repeats, texts.schema), parts_for(size, block_bytes), "digest")
