@@ -23,6 +23,7 @@ from demandloom.llm.bwt import bounded_common_prefixes, suffix_array
 from demandloom.llm.census import COUNT, KEYS_PER_BUCKET, LEAST, Blocks, Census
 from demandloom.llm.runtime import (
     apply_to_groups,
+    checkpoint,
     fingerprint,
     hash_part,
     ids_and_texts,
@@ -83,10 +84,11 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 50, sizing: Si
 
     shared = census.tally(blocks.each(partial(_report_anchors, census, min_length), census.schema))
     passages = blocks.each_with(shared, partial(_cut_passages, census, min_length, sizing), _PASSAGES)
+    passages = checkpoint(passages, "passages")
     stretches = _first_documents(passages, min_length, parts_for(size, 8 * sizing.transform_bytes), sizing)
     places = passages.select(fingerprint("passage").alias("passage"), "block", "rows", "starts")
     found = places.join(stretches.withColumn("passage", fingerprint("passage")), "passage").drop("passage")
-    return blocks.each_with(found, _remove, _RESULT)
+    return blocks.each_with(checkpoint(found, "repeats"), _remove, _RESULT)
 
 
 def _first_documents(passages: DataFrame, min_length: int, shards: int, sizing: Sizing) -> DataFrame:
