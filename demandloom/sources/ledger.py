@@ -28,7 +28,7 @@ class Ledger:
         """The recorded entries, if the store has a ledger."""
         return self._register.entries
 
-    def survey(self) -> DataFrame:
+    def scan(self) -> DataFrame:
         """The entries that a scan of the tables gives. It cannot tell their deliveries."""
         headers, days = (
             read_or_empty(self._spark, path, _FOLDER).withColumn("is_header", F.lit(is_header))
@@ -48,4 +48,4 @@ class Ledger:
     def record(self, deliveries: DataFrame) -> None:
         """Enter partitions that have been written in full, each with its run time and delivery."""
         entries = deliveries.select(*_FOLDER.names, *DELIVERY, F.lit(True).alias("has_headers")).distinct()
-        self._register.update(Lookup(entries), self.survey() if self.entries() is None else None)
+        self._register.update(Lookup(entries), self.scan() if self.entries() is None else None)

@@ -4,6 +4,7 @@ import math
 from random import Random
 
 import numpy as np
+import pytest
 
 from demandloom.operators import anomalies, forecast, profiles
 from demandloom.operators.selection import current_plan
@@ -44,6 +45,12 @@ def test_forecast_beats_the_last_figure_on_the_held_out_sample_runs(spark, sampl
     assert sorted([row[c] for c in columns] for row in rows) == sorted([row[c] for c in columns] for row in held_out)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_forecast_does_no_harm_with_few_past_revisions(spark, samples, scale):
+    rows = spark_rows(forecast.forecast_latest_runs(Snapshot(spark, str(samples / scale)).store()))
+    assert forecast_error(rows, "predicted_zp8") <= 1.1 * forecast_error(rows, "zp8_before")
+
+
 def test_forecast_ignores_the_quantities_of_the_held_out_run(spark):
     plain = forecast.forecast_latest_runs(noisy_runs().store(spark))
     distorted = noisy_runs(lambda article, run, week, zp8: zp8 * article * week if run == RUNS[-1] else zp8)

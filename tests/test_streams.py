@@ -141,6 +141,22 @@ def test_the_streamed_mart_follows_a_run_that_is_delivered_again(spark, schedule
     assert tuples(cumulatives, "menge_ges_zp8", "menge_zp8_lastrun") == [(10, 500), (500, None)]
 
 
+def test_a_batch_of_the_streamed_mart_opens_only_the_headers_that_it_needs(spark, schedule, tmp_path):
+    rows = StoreRows().add("A", 0, {14: 1}).add("A", 7, {14: 2}).add("A", 14, {14: 3})
+    paths, table = rows.write(tmp_path / "store"), MartTable(spark, str(tmp_path / "mart"))
+
+    def arrive(*numbers):
+        for number in numbers:
+            write_file(tmp_path / f"headers/{number}.parquet", RUN_SCHEMA, [rows.runs[number]])
+        mart.start_refresh(spark, str(tmp_path / "headers"), paths, table.path, schedule).awaitTermination()
+
+    arrive(0, 1)
+    (tmp_path / "headers/0.parquet").write_text("made up for the test: reading this file would fail")
+    arrive(2)
+    weekly = table.read().where("iso_week = '2026-39'")
+    assert tuples(weekly, "menge_ges_zp8", "menge_zp8_lastrun") == [(1, None), (2, 1), (3, 2)]
+
+
 def test_a_stream_leaves_alone_what_a_batch_load_took_from_a_later_delivery(spark, schedule, tmp_path):
     paths = StorePaths.under(str(tmp_path / "store"))
     load_feed(spark, land(tmp_path / "daily", record(delivered=2, zp8=100)), paths, [day(2)])
