@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandloom.llm import boosting
 from demandloom.llm.pii_candidates import GENERATORS, KINDS, features, may_hold_pii, per_generator, propose
-from demandloom.llm.runtime import all_columns, fingerprint, hash_part, ids_and_texts, row_key
+from demandloom.llm.runtime import all_columns, fingerprint, hash_part, ids_and_texts, row_key, step_settings
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
@@ -42,7 +42,7 @@ def train_pii_model(
     keyed = labelled.select(fingerprint("text").alias("key"), "text", "spans")
     truth = keyed.select("key", F.inline("spans")).select("key", "kind", "start", "end", F.lit(1).alias("is_true"))
     described = features()
-    rows = (
+    tallies = (
         _candidates(keyed)
         .where(~F.col("is_certain"))
         .join(truth.distinct(), ["key", "kind", "start", "end"], "left")
@@ -50,9 +50,9 @@ def train_pii_model(
         .limit(max_candidates)
         .groupBy(hash_part(4, "key"), "generator", *described)
         .agg(F.count("*"), F.count("is_true"))
-        .collect()
     )
-    table = np.array(sorted(rows), np.float64).reshape(-1, len(described) + 4)
+    with step_settings(labelled.sparkSession):
+        table = np.array(sorted(tallies.collect()), np.float64).reshape(-1, len(described) + 4)
 
     def counts(chosen: np.ndarray) -> boosting.Counts:
         return boosting.Counts(table[chosen, 2:-2], table[chosen, -2], table[chosen, -1])

@@ -5,22 +5,35 @@ and their changes are averaged into the next common state.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.llm.arrays import owners_of, run_starts, scramble
-from demandloom.llm.runtime import checkpoint, hash_part, ids_and_texts, parts_for, ship_package, text_bytes
-from demandloom.llm.words import WORDS_AND_SYMBOLS, by_bytes, split_words
+from demandloom.llm.runtime import (
+    apply_to_groups,
+    checkpoint,
+    hash_part,
+    ids_and_texts,
+    parts_for,
+    ship_package,
+    step_settings,
+    text_bytes,
+)
+from demandloom.llm.words import WORDS_AND_SYMBOLS, by_bytes, flat_bytes, split_words
 
 _BIAS = 0
 # Stands for any word that repeats the one before it, so that stuttering is recognised also in unseen words.
 _SAME_WORD_AGAIN = 1 << 63
 _SLICE_BYTES = 1 << 20
 _SHARD_BYTES = 16 << 20
+# The state is averaged in this many slabs side by side.
+_SLABS = 32
+_CHANGES = "slab long, shard int, change binary"
 
 
 @dataclass(frozen=True)
@@ -81,13 +94,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     dealt = examples.withColumn("order", F.xxhash64("text", "doc_id")).withColumn("shard", hash_part(shards, "order"))
     by_shard = dealt.repartition(4 * shards, "shard").groupBy("shard")
 
-    state = np.zeros((2, 1 << training.hash_bits))
+    state = np.zeros((2, 1 << training.hash_bits), np.float32)
     for _ in range(training.mixings):
         common = spark.sparkContext.broadcast(state)
-        total = _summed_changes(by_shard, common, training)
+        changes = apply_to_groups(by_shard, partial(_learn_shard, common, training), _CHANGES)
+        with step_settings(spark):
+            for slab, _, change in apply_to_groups(changes.groupBy("slab"), _mean_change, _CHANGES).collect():
+                state.reshape(_SLABS, -1)[slab] += np.frombuffer(change, np.float32)
         common.destroy()
-        state[:, total["feature"].to_numpy()] += np.stack([total["z"].to_numpy(), total["n"].to_numpy()]) / shards
-    return QualityModel(_weights(*state, training).astype(np.float32), training)
+    return QualityModel(_weights(*state, training), training)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -123,16 +138,6 @@ def _vectors(texts: pa.Array, training: Training) -> tuple[np.ndarray, np.ndarra
     return features, values, offsets
 
 
-def _summed_changes(by_shard: GroupedData, common: Broadcast, training: Training) -> pa.Table:
-    """At most one row per hashed feature."""
-
-    def learn(shard: pa.Table) -> pa.Table:
-        return _learn_shard(common, training, shard)
-
-    changes = by_shard.applyInArrow(learn, "feature int, z double, n double")
-    return changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
-
-
 def _learn_shard(common: Broadcast, training: Training, shard: pa.Table) -> pa.Table:
     """Run the updates over one shard, and give what they changed in the accumulators ``z`` and ``n``."""
     shard = shard.sort_by("order")
@@ -151,8 +156,13 @@ def _learn_shard(common: Broadcast, training: Training, shard: pa.Table) -> pa.T
             n[features] = new_n = own_n + gradient**2
             z[features] = own_z + gradient - (np.sqrt(new_n) - np.sqrt(own_n)) / training.alpha * weights
     state -= common.value
-    touched = np.flatnonzero(state.any(axis=0)).astype(np.int32)
-    return pa.table({"feature": touched, "z": z[touched], "n": n[touched]})
+    slabs = [slab.tobytes() for slab in state.reshape(_SLABS, -1)]
+    return pa.table({"slab": np.arange(_SLABS), "shard": [shard["shard"][0]] * _SLABS, "change": slabs})
+
+
+def _mean_change(of_slab: pa.Table) -> pa.Table:
+    changes = flat_bytes(of_slab.sort_by("shard")["change"])[0].view(np.float32).reshape(of_slab.num_rows, -1)
+    return of_slab[:1].drop_columns("change").append_column("change", [[changes.mean(axis=0).tobytes()]])
 
 
 def _weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:

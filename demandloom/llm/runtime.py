@@ -4,6 +4,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -17,7 +18,14 @@ from demandloom.sources.files import scratch_folder, write_bytes
 from demandloom.sources.tables import materialize
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step's result is stored, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides of a step's joins grow with the corpus, and a broadcast holds megabytes however few its rows.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    # Spark describes a plan anew after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
+}
 _MIN_SALTS = 64
 _TASKS_PER_CORE = (4, 50)
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -37,9 +45,14 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def step_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the actions in the block, settings that keep a job of many steps from piling up disk and memory."""
+    return default_settings(spark, _STEP_SETTINGS)
+
+
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that it took to compute them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with step_settings(rows.sparkSession):
         return materialize(rows, purpose)
 
 
@@ -93,7 +106,7 @@ def with_group_total(
     salted = rows.withColumn("_salt", hash_part(salts, spread_by))
     parts = salted.groupBy(key, "_salt").agg(combine(value).alias(name))
     totals = parts.withColumn(name, combine(F.col(name)).over(Window.partitionBy(key)))
-    return salted.join(totals, [key, "_salt"]).drop("_salt")
+    return salted.join(totals.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def apply_to_groups(groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -113,7 +113,7 @@ def _first_documents(passages: DataFrame, min_length: int, shards: int, sizing:
 
 def _report_anchors(census: Census, min_length: int, block: pa.Table) -> pa.Table:
     runs = _anchor_runs(_in_order(block)["text"], min_length)
-    documents = scramble(runs.rows + (block["block"][0].as_py() + 1 << 32))
+    documents = scramble(runs.rows + ((block["block"][0].as_py() + 1) << 32))
     _, once_per_document = np.unique(runs.anchors + documents, return_index=True)
     # The least place of each anchor lies in the same document for all anchors that the same documents share.
     places = ((documents >> np.uint64(32)).view(np.int64) + runs.starts // _HOME_BYTES).astype(np.uint32)

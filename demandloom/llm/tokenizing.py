@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property
 from itertools import islice
 from pathlib import Path
 
@@ -20,8 +20,10 @@ MAX_TOKENIZER_BYTES = 64 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLICE_BYTES = 2 << 20
 _CALL_BYTES = 64 << 10
-_REMEMBERED_WORDS = 600_000
-_PROBE = "It's  one,\ttwo\n\n3 Ünd <b>four</b> "
+_REMEMBERED_WORDS = 700_000
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+_IS_STOP = bytes(byte in b".,:;!?" for byte in range(256))
+_PROBE = "It's  one,\ttwo.\n\n3 Ünd <b>four</b> e.g. five?! Six: www.example.com; "
 
 
 def tokenize_pieces(
@@ -34,18 +36,18 @@ def tokenize_pieces(
     as a document, also if it is repeated or has no id.
 
     ``tokenizer_path`` names a ``tokenizers`` file on the submitting machine. Set ``by_word`` for a tokenizer that
-    splits at white space and drops it: each distinct word is then encoded once, which is several times faster.
+    drops white space and splits there and before punctuation: each distinct word is then encoded once, which is
+    several times faster.
     """
     if Path(tokenizer_path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"A tokenizer file may have {MAX_TOKENIZER_BYTES} bytes at most.")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_word and not _Encoder(definition).ignores_spaces():
-        raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word.")
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(shared.value)
+        encoder: _Encoder = shared.value
+        if by_word and not encoder.ignores_spaces():
+            raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word.")
         encode = encoder.word_by_word if by_word else encoder.whole_texts
         for batch in batches:
             for rows in by_bytes(batch["text"], _SLICE_BYTES):
@@ -67,23 +69,32 @@ def tokenize_pieces(
 
 
 class _Encoder:
-    """Encodes batches of texts to one array of ids and the offsets of each text in it."""
+    """Encodes batches of texts to one array of ids and the offsets of each text in it.
+
+    As a broadcast value it stays with a Python worker, and so do the words it knows, until the worker turns to
+    other work.
+    """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         self._known: dict[bytes, bytes] = {}
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def ignores_spaces(self) -> bool:
-        whole, *words = self._encode(pa.array([_PROBE, *_PROBE.split()]))
-        return whole == b"".join(words)
+        probe = pa.array([_PROBE])
+        return np.array_equal(self.whole_texts(probe)[0], self.word_by_word(probe)[0])
 
     def whole_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return _as_ids(pa.array(self._encode(texts.fill_null("")), pa.large_binary()))
 
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, BETWEEN_SPACES, fold_case=False)
+        words = split_words(_with_stops_apart(texts), BETWEEN_SPACES, fold_case=False)
         distinct = words.vocabulary.to_numpy(zero_copy_only=False)
         encoded = list(map(self._known.get, distinct))
         new = np.array([code for code, ids in enumerate(encoded) if ids is None], np.int64)
@@ -105,10 +116,12 @@ class _Encoder:
         return encoded
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> _Encoder:
-    """One encoder per Python worker, so that the words it knows serve the worker's next task too."""
-    return _Encoder(definition)
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a stop after it, so that a word need not be encoded again for each stop."""
+    data, offsets = flat_bytes(texts)
+    stops = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_STOP), bool)) + 1
+    cuts = stops[np.frombuffer(_IS_LETTER, bool)[data[stops - 1]]]
+    return binary_array(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
 
 
 def _as_ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from demandloom.llm.packing import assemble_sequences, pack_pieces, plan_patterns
@@ -72,5 +73,5 @@ def test_no_documents_give_no_pieces(spark):
 def test_what_cannot_be_packed_or_split_into_words_is_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(table(spark, [(0,), (None,), (129,), (128,)], length=pa.int64()), 128)
-    with pytest.raises(ValueError, match="white space"):
-        tokenize_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, by_word=True)
+    with pytest.raises(PythonException, match="encodes white space"):
+        tokenize_pieces(documents(spark, ROWS[:1]), tokenizer_file("byte_bpe_50k.json"), 1, by_word=True).count()
