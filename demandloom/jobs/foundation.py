@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from demandloom.model import CARRIER_SCHEMA, DELIVERY, PARTITION, RUN_SCHEMA
 from demandloom.operators import feed
 from demandloom.operators.relational import first_per_key, join_with_nulls
+from demandloom.session import concurrently
 from demandloom.sources.landing import Days, Landing, read_landing
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import StorePaths
@@ -28,11 +29,15 @@ def load_feed(spark: SparkSession, landing: Landing, paths: StorePaths, days: Da
     The ledger comes last, because the mart job takes an entry as the sign that a run is there.
     """
     records, ledger = feed.clean_feed(read_landing(spark, landing, days)), paths.ledger(spark)
-    intake = Intake(records, ledger.without_outdated(latest_deliveries(records)))
-    add_carriers(records, paths.carriers)
+    intake, found, _ = concurrently(
+        spark,
+        lambda: Intake(records, ledger.without_outdated(latest_deliveries(records))),
+        ledger.entries_or_scan,
+        lambda: add_carriers(records, paths.carriers),
+    )
     write_quantities(intake, paths.quantities)
     write_headers(intake, paths.runs)
-    ledger.record(intake.deliveries)
+    ledger.record(intake.deliveries, found)
 
 
 def count_deliveries(records: DataFrame, *finer: str) -> DataFrame:

@@ -39,8 +39,7 @@ def foundation_backfill(spark: SparkSession, folder: str, day: date = date(2026,
     paths = StorePaths(*snapshot.restore(*STORE_TABLES))
     for period in (Month(day.year, day.month), day):
         foundation.load_feed(spark, roots, paths, [period])
-    ledger = paths.ledger(spark)
-    held = (ledger.entries() or ledger.scan()).select(*PARTITION, *DELIVERY).distinct()
+    held = paths.ledger(spark).entries_or_scan().select(*PARTITION, *DELIVERY).distinct()
     return join_with_nulls(partition_summary(paths.read(spark)), held, PARTITION, "left")
 
 

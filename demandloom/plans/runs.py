@@ -63,7 +63,7 @@ def run_lookup(
         # Of a flat export, only the wanted run is put into folders.
         headers, quantities = snapshot.restore("stored_runs", "stored_quantities", only=wanted)
         paths = replace(snapshot.store_paths(), runs=headers, quantities=quantities)
-        store = replace(paths.read(spark), folders=paths.ledger(spark).scan())
+        store = replace(paths.read(spark), folders=paths.ledger(spark).entries_or_scan())
     return rebuild.run_weeks(narrow(store, rechnung=rechnung, plant=plant, run_time=run_time))
 
 

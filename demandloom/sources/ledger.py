@@ -28,14 +28,16 @@ class Ledger:
         """The recorded entries, if the store has a ledger."""
         return self._register.entries
 
-    def scan(self) -> DataFrame:
-        """The entries that a scan of the tables gives. It cannot tell their deliveries."""
+    def entries_or_scan(self) -> DataFrame:
+        """The recorded entries, or else those that a scan of the tables gives, which cannot tell deliveries."""
+        if self.entries() is not None:
+            return self.entries()
         headers, days = (
             read_or_empty(self._spark, path, _FOLDER).withColumn("is_header", F.lit(is_header))
             for path, is_header in ((self._runs, True), (self._quantities, False))
         )
         folders = headers.union(days).groupBy(_FOLDER.names).agg(F.bool_or("is_header").alias("has_headers"))
-        return folders.withColumns(dict.fromkeys(DELIVERY, F.lit(None).cast("int")))
+        return Lookup(folders.withColumns(dict.fromkeys(DELIVERY, F.lit(None).cast("int")))).rows
 
     def without_outdated(self, deliveries: DataFrame) -> DataFrame:
         """Drop the rows whose partition already holds a later delivery than theirs."""
@@ -45,7 +47,7 @@ class Ledger:
         compared = join_with_nulls(deliveries, held, PARTITION, "left")
         return compared.where(F.col("held").isNull() | (F.struct(*DELIVERY) >= F.col("held"))).drop("held")
 
-    def record(self, deliveries: DataFrame) -> None:
-        """Enter partitions that have been written in full, each with its run time and delivery."""
+    def record(self, deliveries: DataFrame, before: DataFrame) -> None:
+        """Enter partitions that have been written in full. ``before`` is an earlier :meth:`entries_or_scan`."""
         entries = deliveries.select(*_FOLDER.names, *DELIVERY, F.lit(True).alias("has_headers")).distinct()
-        self._register.update(Lookup(entries), self.scan() if self.entries() is None else None)
+        self._register.update(Lookup(entries), before)

@@ -54,6 +54,7 @@ def _load_batch(records: DataFrame, batch_id: int, landing: str, paths: StorePat
     if current.is_empty:
         return
 
+    found = ledger.entries_or_scan()
     if mark_once(spark, f"{checkpoint}/begun/{batch_id}"):
         for begins_delivery in current.values("begins_delivery"):
             chosen = current.rows.where((F.col("begins_delivery") == begins_delivery) & (F.col("batch_id") == batch_id))
@@ -61,7 +62,7 @@ def _load_batch(records: DataFrame, batch_id: int, landing: str, paths: StorePat
     else:
         landed = read_landing(spark, landing).where(current.covers(*DELIVERY))
         _write(clean_feed(landed), current.rows, paths, replace_partitions)
-    ledger.record(current.rows)
+    ledger.record(current.rows, found)
 
 
 def _current_arrivals(log: DataFrame, batch_id: int) -> DataFrame:
