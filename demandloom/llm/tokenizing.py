@@ -1,16 +1,16 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from demandloom.llm.arrays import chop, offsets_of
+from demandloom.llm.arrays import batches, chop, offsets_of
 from demandloom.llm.runtime import ids_and_texts, ship_package
 from demandloom.llm.words import BETWEEN_SPACES, binary_array, by_bytes, flat_bytes, split_words
 
@@ -18,9 +18,10 @@ TOKEN = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLICE_BYTES = 2 << 20
-_CALL_BYTES = 64 << 10
-_REMEMBERED_WORDS = 700_000
+_SLICE_BYTES = 4 << 20
+_CALL_CHARACTERS = 64 << 10
+_WORDS_PER_LINE = 32
+_REMEMBERED_BYTES = 64 << 20
 _IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 _IS_STOP = bytes(byte in b".,:;!?" for byte in range(256))
 _PROBE = "It's  one,\ttwo.\n\n3 Ünd <b>four</b> e.g. five?! Six: www.example.com; "
@@ -44,12 +45,12 @@ def tokenize_pieces(
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder: _Encoder = shared.value
         if by_word and not encoder.ignores_spaces():
             raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word.")
         encode = encoder.word_by_word if by_word else encoder.whole_texts
-        for batch in batches:
+        for batch in inputs:
             for rows in by_bytes(batch["text"], _SLICE_BYTES):
                 ids, offsets = encode(batch["text"][rows])
                 doc_tokens = np.diff(offsets) + 1
@@ -77,7 +78,7 @@ class _Encoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema(dict.fromkeys(("word", "ids"), pa.large_binary())).empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -86,34 +87,65 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _word_endings(self) -> np.ndarray:
+        """For each id, whether its token carries the mark that some vocabularies put at the end of a word."""
+        mark, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        marked = [number for token, number in tokens.items() if mark and token.endswith(mark)]
+        return np.isin(np.arange(max(tokens.values()) + 1), marked)
+
     def ignores_spaces(self) -> bool:
         probe = pa.array([_PROBE])
         return np.array_equal(self.whole_texts(probe)[0], self.word_by_word(probe)[0])
 
     def whole_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _as_ids(pa.array(self._encode(texts.fill_null("")), pa.large_binary()))
+        return _as_ids(self._encode(_decoded(texts)))
 
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(_with_stops_apart(texts), BETWEEN_SPACES, fold_case=False)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, distinct))
-        new = np.array([code for code, ids in enumerate(encoded) if ids is None], np.int64)
-        for code, ids in zip(new.tolist(), self._encode(words.vocabulary.take(new))):
-            self._known[distinct[code]] = encoded[code] = ids
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so it is the latest entries that make room.
-            for word in list(islice(reversed(self._known), len(self._known) - _REMEMBERED_WORDS * 3 // 4)):
-                del self._known[word]
-        ids, word_offsets = _as_ids(pa.array(encoded, pa.large_binary()).take(words.codes))
+        ids, word_offsets = _as_ids(self._ids_of(words.vocabulary).take(words.codes))
         return ids, word_offsets[words.offsets]
 
-    def _encode(self, texts: pa.Array) -> Sequence[bytes]:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those not known yet are encoded and remembered."""
+        places = pc.index_in(self._known["word"], value_set=distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        spelled = np.array(_decoded(distinct.take(unknown)), object)
+        is_letters = np.fromiter(map(str.isalpha, spelled), bool)
+        new = np.concatenate([unknown[is_letters], unknown[~is_letters]])
+        new_ids = [self._encode_letter_words(spelled[is_letters].tolist()), self._encode(spelled[~is_letters].tolist())]
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *new_ids])
+
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            # Frequent words are met early, so it is the latest entries that make room.
+            self._known = self._known[: self._known.num_rows // 2]
+        learnt = pa.table({"word": distinct.take(new), "ids": pa.concat_arrays(new_ids)})
+        self._known = pa.concat_tables([self._known, learnt]) if len(new) else self._known
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_letter_words(self, words: list[str]) -> pa.Array:
+        """A line of words costs half as much as each alone. It can be cut again if just one id ends each word."""
+        if not self._word_endings.any():
+            return self._encode(words)
+        lines = [" ".join(words[start : start + _WORDS_PER_LINE]) for start in range(0, len(words), _WORDS_PER_LINE)]
+        ids, _ = _as_ids(self._encode(lines))
+        ends = np.flatnonzero(self._word_endings[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode(words)
+        return binary_array(ids, np.append(0, ends) * TOKEN.itemsize)
+
+    def _encode(self, texts: list[str]) -> pa.Array:
         encoded = []
-        for rows in by_bytes(texts, _CALL_BYTES):
-            strings = [text.decode(errors="replace") for text in texts[rows].cast(pa.large_binary()).to_pylist()]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        for some in batches(np.fromiter(map(len, texts), np.int64), _CALL_CHARACTERS):
+            encodings = self._tokenizer.encode_batch_fast(texts[some], add_special_tokens=False)
             encoded += [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
-        return encoded
+        return pa.array(encoded, pa.large_binary())
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    contents = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [(content or b"").decode(errors="replace") for content in contents]
 
 
 def _with_stops_apart(texts: pa.Array) -> pa.Array:
