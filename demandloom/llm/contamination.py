@@ -7,8 +7,9 @@ document is scanned once for all of them, and crosses no shuffle.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
@@ -98,30 +99,38 @@ def _is_hit() -> Column:
 
 def _scanned(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Add the ``finding`` of ``items`` in each row's text, merged with any ``earlier`` findings."""
-    shared = items.sparkSession.sparkContext.broadcast(_automaton(items.distinct().collect(), window))
+    shared = items.sparkSession.sparkContext.broadcast(_Items(items.distinct().collect(), window))
 
     @F.arrow_udf(from_arrow_type(_FINDING))
     def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        pairs = zip(texts, findings.to_pylist())
-        return pa.array([_scan(shared.value, text.as_py() or b"", earlier or []) for text, earlier in pairs], _FINDING)
+        automaton, pairs = shared.value.automaton, zip(texts, findings.to_pylist())
+        return pa.array([_scan(automaton, text.as_py() or b"", earlier or []) for text, earlier in pairs], _FINDING)
 
     earlier = F.col("earlier") if "earlier" in rows.columns else F.lit(None).cast(from_arrow_type(pa.list_(_FINDING)))
     return rows.withColumn("finding", scan(F.col("row.text").cast("binary"), earlier))
 
 
-def _automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton | None:
-    """Map each window to its number of words and the items that have it. Without windows there is no automaton."""
-    holders: dict[str, set[str | None]] = defaultdict(set)
-    for item_id, text in items:
-        for key in _windows(_words(text.encode()), window):
-            holders[key].add(item_id)
-    if not holders:
-        return None
-    automaton = ahocorasick.Automaton()
-    for key, item_ids in holders.items():
-        automaton.add_word(key, (key.count(" ") - 1, tuple(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
+@dataclass
+class _Items:
+    """Ids and texts. Only these are broadcast; each Python worker builds the far larger automaton once."""
+
+    items: list[tuple[str | None, str]]
+    window: int
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton | None:
+        """Maps each window to its number of words and the items that have it. None if there are no windows."""
+        holders: dict[str, set[str | None]] = defaultdict(set)
+        for item_id, text in self.items:
+            for key in _windows(_words(text.encode()), self.window):
+                holders[key].add(item_id)
+        if not holders:
+            return None
+        automaton = ahocorasick.Automaton()
+        for key, item_ids in holders.items():
+            automaton.add_word(key, (key.count(" ") - 1, tuple(item_ids - {None})))
+        automaton.make_automaton()
+        return automaton
 
 
 def _windows(words: list[bytes], window: int) -> Iterator[str]:

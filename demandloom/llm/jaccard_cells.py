@@ -61,14 +61,14 @@ class Verifier:
 
     def _meet_other_classes(self, texts: DataFrame, step: _Step) -> DataFrame:
         residents = checkpoint(self._in_cells(texts), "cells")
-        return self._meet(residents, self._open_visits(residents), step)
+        return self._meet(residents, checkpoint(self._open_visits(residents), "visits"), step)
 
     def _in_cells(self, texts: DataFrame) -> DataFrame:
-        """Keep a large class together, and the other texts by their hub."""
-        texts = with_group_total(texts, "class", "class_load", F.sum, F.col("load"), spread_by="node")
-        group = F.when(F.col("class_load") * 4 >= self._cell_bytes, F.bitwise_not("class")).otherwise(F.col("hub"))
-        grouped = self._divided(texts.withColumn("group", group), "group")
-        return grouped.select("node", "load", "class", "copies", hash_part(self._cells, "group", "part").alias("cell"))
+        """Keep a hub's texts together. Where they fill several cells, those that have joined a class stay apart."""
+        texts = with_group_total(texts, "hub", "hub_load", F.sum, F.col("load"), spread_by="node")
+        parts = F.ceil(F.col("hub_load") / self._cell_bytes)
+        cell = hash_part(self._cells, "hub", hash_part(parts, "node"), (parts > 1) & (F.col("class") != F.col("node")))
+        return texts.select("node", "load", "class", "copies", cell.alias("cell"))
 
     def _open_visits(self, residents: DataFrame) -> DataFrame:
         """Each text with the cells in which a list that it probes has a text of another class."""
@@ -76,16 +76,17 @@ class Verifier:
         only_class = F.when(F.min("class") == F.max("class"), F.min("class")).otherwise(_MIXED)
         postings = placed.select(F.explode("postings").alias("key"), "cell", "class")
         lists = postings.groupBy("key", "cell").agg(only_class.alias("holder"))
-        probes = placed.select(F.explode("probes").alias("key"), "node", "class")
+        probes = placed.select(F.explode("probes").alias("key"), "node", "load", "class", "copies")
         # Meeting the holders before their cells passes over all cells of a text's own class in one step.
         open_probes = probes.join(lists.select("key", "holder").distinct(), "key").where("holder != class")
-        visits = open_probes.join(lists, ["key", "holder"]).select("node", "cell").distinct()
-        return visits.join(residents.drop("cell"), "node")
+        return open_probes.join(lists, ["key", "holder"]).drop("key", "holder").distinct()
 
     def _meet(self, residents: DataFrame, visits: DataFrame, step: _Step) -> DataFrame:
         """Apply a step to every visited cell. A much-visited one is copied, and its visitors are shared out."""
-        visits = checkpoint(self._divided(visits, "cell").select("node", "class", "copies", "cell", "part"), "visits")
-        residents = residents.join(visits.select("cell", "part").distinct(), "cell")
+        parts = visits.groupBy("cell").agg(F.ceil(F.sum("load") / self._cell_bytes).cast("int").alias("parts"))
+        parts = checkpoint(parts, "cell-parts")
+        visits = visits.join(parts, "cell").withColumn("part", hash_part(F.col("parts"), "node"))
+        residents = residents.join(parts, "cell").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
         tasks, scheme, width = tasks_for(visits.sparkSession, 2 * self._cells, 4), self._scheme, self._width
 
         def dealt(texts: DataFrame, keys: str) -> GroupedData:
@@ -97,11 +98,6 @@ class Verifier:
         meetings = dealt(residents, "postings").cogroup(dealt(visits, "probes"))
         return meetings.applyInArrow(lambda hosts, guests: step.work(_Cell(scheme, width, hosts, guests)), step.schema)
 
-    def _divided(self, texts: DataFrame, key: str) -> DataFrame:
-        """Deal the texts of each ``key`` into as many of ``part`` as their load would fill cells."""
-        totals = with_group_total(texts, key, "total", F.sum, F.col("load"), spread_by="node")
-        return totals.withColumn("part", hash_part(F.ceil(F.col("total") / self._cell_bytes), "node"))
-
 
 def _with_hubs(entries: DataFrame) -> DataFrame:
     """Each text's ``load`` and ``hub``: the text of highest standing among those that share a landmark with it."""

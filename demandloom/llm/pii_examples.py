@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.llm.pii_candidates import iban_remainder
+from demandloom.llm.runtime import checkpoint
 
 
 class _Family(NamedTuple):
@@ -105,7 +106,8 @@ def labelled_sentences(spark: SparkSession, count: int = 12_000) -> DataFrame:
     value = F.when(F.col("kind") == "iban", F.overlay("value", check_digits, 3)).otherwise(F.col("value"))
     span = F.struct("kind", F.length("lead").alias("start"), (F.length("lead") + F.length("value")).alias("end"))
     spans = F.filter(F.array(span), lambda planted: planted["kind"].isNotNull())
-    return drafts.select(F.concat("lead", value, "tail").alias("text"), spans.alias("spans"))
+    # Unless the sentences are stored, every filter on them gets its own copies of the expressions that make them.
+    return checkpoint(drafts.select(F.concat("lead", value, "tail").alias("text"), spans.alias("spans")), "sentences")
 
 
 def _as_column(family: _Family) -> Column:

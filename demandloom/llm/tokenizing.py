@@ -18,10 +18,10 @@ TOKEN = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _CALL_CHARACTERS = 64 << 10
 _WORDS_PER_LINE = 32
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 48 << 20
 _IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 _IS_STOP = bytes(byte in b".,:;!?" for byte in range(256))
 _PROBE = "It's  one,\ttwo.\n\n3 Ünd <b>four</b> e.g. five?! Six: www.example.com; "
@@ -65,6 +65,7 @@ def tokenize_pieces(
                         "ids": pieces.cast(pa.binary()),
                     }
                 )
+        pa.default_memory_pool().release_unused()
 
     return ids_and_texts(docs).mapInArrow(cut, _PIECES)
 
