@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.llm.runtime import checkpoint, with_group_total
+from demandloom.llm.runtime import checkpoint_ids, with_group_total
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     while True:
-        edges = checkpoint(edges.where("node != root").distinct(), "components")
+        edges = checkpoint_ids(edges.where("node != root").distinct(), "components")
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandloom.llm.jaccard_cells import Verifier
 from demandloom.llm.jaccard_index import index_texts, screen_texts
 from demandloom.llm.pigeonhole import Scheme
-from demandloom.llm.runtime import all_columns, checkpoint, fingerprint, ids_and_texts, row_key, with_group_total
+from demandloom.llm.runtime import all_columns, checkpoint_ids, fingerprint, ids_and_texts, row_key, with_group_total
 
 
 class Sizing(NamedTuple):
@@ -35,8 +35,9 @@ def near_duplicate_classes(
     links reach, its own included. Rows are linked by their texts alone, and a null id is never the smallest. No rows
     give no rows.
     """
-    members = _classed(docs, shingle_words, threshold, sizing).select("doc_id", "size", "class")
-    named = with_group_total(checkpoint(members, "members"), "class", "component_id", F.min, F.col("doc_id"), "doc_id")
+    classed = _classed(docs, shingle_words, threshold, sizing)
+    members = checkpoint_ids(classed.select("doc_id", "size", "class"), "members")
+    named = with_group_total(members, "class", "component_id", F.min, F.col("doc_id"), spread_by="doc_id")
     with_words = named.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
     return with_words.union(ids_and_texts(docs).where(~_has_words()).select("doc_id", F.lit(0), "doc_id"))
 
@@ -50,10 +51,10 @@ def count_links(
     square of a group of distinct near copies, although no task does.
     """
     members, verifier = _joined(docs, shingle_words, threshold, sizing)
-    members = checkpoint(members.select("doc_id", "node"), "members")
+    members = checkpoint_ids(members.select("doc_id", "node"), "members")
     copies = members.groupBy("node").agg(F.count("*").alias("copies"))
     counts = copies.join(verifier.link_counts(copies), "node", "left")
-    counts = checkpoint(counts.selectExpr("node", "copies - 1 + coalesce(n_links, 0) AS n_links"), "link-counts")
+    counts = checkpoint_ids(counts.selectExpr("node", "copies - 1 + coalesce(n_links, 0) AS n_links"), "link-counts")
     with_words = members.join(counts, "node").select("doc_id", "n_links")
     return with_words.union(ids_and_texts(docs).where(~_has_words()).select("doc_id", F.lit(0)))
 

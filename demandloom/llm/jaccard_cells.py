@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from demandloom.llm.arrays import offsets_of, ranges
 from demandloom.llm.components import connected_components
 from demandloom.llm.pigeonhole import Scheme
-from demandloom.llm.runtime import checkpoint, hash_part, parts_for, tasks_for, with_group_total
+from demandloom.llm.runtime import checkpoint_ids, hash_part, parts_for, tasks_for, with_group_total
 from demandloom.llm.shingles import numbered_shingles
 
 # A text loads a cell by its bytes plus this much, which bounds the number of tiny texts in a cell.
@@ -36,7 +36,8 @@ class Verifier:
 
     def __init__(self, entries: DataFrame, scheme: Scheme, width: int, cell_bytes: int) -> None:
         self._entries, self._scheme, self._width, self._cell_bytes = entries, scheme, width, cell_bytes
-        self._hubs = checkpoint(_with_hubs(entries), "hubs").withColumns({"class": F.col("node"), "copies": F.lit(1)})
+        hubs = checkpoint_ids(_with_hubs(entries), "hubs")
+        self._hubs = hubs.withColumns({"class": F.col("node"), "copies": F.lit(1)})
         self._cells = parts_for(self._hubs.agg(F.sum("load")).first()[0] or 0, cell_bytes)
 
     def roots(self) -> DataFrame:
@@ -60,8 +61,8 @@ class Verifier:
         return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
     def _meet_other_classes(self, texts: DataFrame, step: _Step) -> DataFrame:
-        residents = checkpoint(self._in_cells(texts), "cells")
-        return self._meet(residents, checkpoint(self._open_visits(residents), "visits"), step)
+        residents = checkpoint_ids(self._in_cells(texts), "cells")
+        return self._meet(residents, checkpoint_ids(self._open_visits(residents), "visits"), step)
 
     def _in_cells(self, texts: DataFrame) -> DataFrame:
         """Keep a hub's texts together. Where they fill several cells, those that have joined a class stay apart."""
@@ -84,7 +85,7 @@ class Verifier:
     def _meet(self, residents: DataFrame, visits: DataFrame, step: _Step) -> DataFrame:
         """Apply a step to every visited cell. A much-visited one is copied, and its visitors are shared out."""
         parts = visits.groupBy("cell").agg(F.ceil(F.sum("load") / self._cell_bytes).cast("int").alias("parts"))
-        parts = checkpoint(parts, "cell-parts")
+        parts = checkpoint_ids(parts, "cell-parts")
         visits = visits.join(parts, "cell").withColumn("part", hash_part(F.col("parts"), "node"))
         residents = residents.join(parts, "cell").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
         tasks, scheme, width = tasks_for(visits.sparkSession, 2 * self._cells, 4), self._scheme, self._width

@@ -56,6 +56,11 @@ def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def checkpoint_ids(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`checkpoint` for rows of a few numbers, which partitions sized for texts would scatter over tiny files."""
+    return checkpoint(rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism), purpose)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only the two columns that the text operators read, with their canonical types."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
