@@ -27,6 +27,12 @@ def read_quantity(packed_bytes: Column, all_digits: Column, day: Column, stage:
     return F.when(all_digits | field.rlike(INTEGER_PATTERN), field.try_cast("int"))
 
 
+def sum_quantity(packed_bytes: Column, all_digits: Column, days: Column, stage: int) -> Column:
+    """The sum of one stage over an array of at most 214 days, which fits an integer; null if none is readable."""
+    values = F.transform(days, lambda day: read_quantity(packed_bytes, all_digits, day, stage))
+    return F.aggregate(values, F.lit(None).cast("int"), lambda so_far, value: F.coalesce(so_far + value, so_far, value))
+
+
 def is_idle_day(packed_bytes: Column, day: Column) -> Column:
     """Whether all fields of a day are plain zeros."""
     return F.substring(packed_bytes, day * DAY_WIDTH + 1, DAY_WIDTH) == F.lit(b"0" * DAY_WIDTH)

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom import model
 from demandloom.functions.dates import iso_week, week_start
 from demandloom.functions.keys import all_present, carrier_id, item_id, joined_id
 from demandloom.functions.measures import sums
-from demandloom.functions.packed import is_all_digits, is_idle_day, one_byte_per_character, read_quantity
+from demandloom.functions.packed import is_all_digits, is_idle_day, one_byte_per_character, read_quantity, sum_quantity
 from demandloom.functions.parsing import read_date, read_integer, read_utc_time
 from demandloom.model import CARRIER_ID, DELIVERY, QUANTITIES, RECORD_ID, RUN
 from demandloom.operators.relational import first_per_key, keep_matching, smallest_per_key
@@ -112,6 +112,33 @@ def sum_by_week(records: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def with_week_sums(records: DataFrame) -> DataFrame:
+    """Replace each record's packed text by four arrays: its quantities per ISO week, from the first day's on.
+
+    This needs no aggregate, so a stream can shrink its records to a tenth before their first shuffle.
+    """
+    days_before, last_day = F.weekday("startdatum"), model.HORIZON_DAYS - 1
+    mondays = F.sequence(-days_before, F.lit(last_day), F.lit(7))
+
+    def per_week(stage: int) -> Column:
+        def week_sum(monday: Column) -> Column:
+            days = F.sequence(F.greatest(monday, F.lit(0)), F.least(monday + 6, F.lit(last_day)))
+            return sum_quantity(F.col("mengen"), F.col("_all_digits"), days, stage)
+
+        return F.transform(mondays, week_sum)
+
+    arrays = {name: per_week(stage) for stage, name in enumerate(QUANTITIES)}
+    return _with_packed_bytes(records).withColumns(arrays).drop("mengen", "_all_digits")
+
+
+def add_up_week_sums(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`sum_by_week` for records :func:`with_week_sums`."""
+    weeks = records.select(*key, "startdatum", F.posexplode(F.arrays_zip(*QUANTITIES)).alias("week", "sums"))
+    monday = F.date_add(week_start("startdatum"), 7 * F.col("week"))
+    totals = weeks.select(*key, monday.alias("week_start"), "sums.*").groupBy(*key, "week_start").agg(*sums(QUANTITIES))
+    return totals.select(*key, iso_week("week_start"), *QUANTITIES)
+
+
 def weekly_item_demand(feed: DataFrame) -> DataFrame:
     """Weekly demand per run and item straight from the raw feed, counting each carrier once.
 
@@ -123,10 +150,14 @@ def weekly_item_demand(feed: DataFrame) -> DataFrame:
     return sum_by_week(first_per_key(current, [CARRIER_ID, *RUN], last_first), [*RUN, "item_id"])
 
 
+def _with_packed_bytes(records: DataFrame) -> DataFrame:
+    checked = records.withColumn("_all_digits", is_all_digits(F.col("mengen")).eqNullSafe(True))
+    return checked.withColumn("mengen", one_byte_per_character(F.col("mengen"), F.col("_all_digits")))
+
+
 def _packed_days(records: DataFrame) -> DataFrame:
     return (
-        records.withColumn("_all_digits", is_all_digits(F.col("mengen")).eqNullSafe(True))
-        .withColumn("mengen", one_byte_per_character(F.col("mengen"), F.col("_all_digits")))
+        _with_packed_bytes(records)
         .withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(model.HORIZON_DAYS - 1))))
         .withColumn("_is_idle", is_idle_day(F.col("mengen"), F.col("_day")))
         .withColumn("bedarfstag", F.date_add("startdatum", "_day"))

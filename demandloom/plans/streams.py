@@ -8,7 +8,7 @@ from demandloom.sources.files import scratch_folder
 from demandloom.sources.mart_table import MartTable
 from demandloom.sources.snapshot import Snapshot
 from demandloom.sources.tables import read_or_empty
-from demandloom.streaming import foundation, mart, monitors
+from demandloom.streaming import foundation, mart, monitors, run_change
 from demandloom.streaming.runner import Schedule, stream_feed
 
 
@@ -43,7 +43,9 @@ def stream_weekly_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_run_change(spark: SparkSession, folder: str) -> DataFrame:
     """How each item's total demand moved between the two newest main runs that have arrived."""
-    return monitors.newest_run_change(_caught_up(monitors.ITEM_TOTALS, spark, folder))
+    target, schedule = _new_output(spark)
+    run_change.start(_feed(spark, folder), target, schedule).awaitTermination()
+    return run_change.read(spark, target)
 
 
 def stream_delivery_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,20 +27,29 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Record the rows of one batch."""
-        slot = batch_id % (2 * BATCHES_PER_SUMMARY)
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if (batch_id + 1) % BATCHES_PER_SUMMARY == 0:
-            earlier = self._stored(rows.sparkSession).where(F.col("slot") != slot).drop("slot")
-            rows = self._newest(rows.unionByName(earlier))
-        replace_partitions(rows.withColumn("slot", F.lit(slot)), self.path, ["slot"])
+            rows = self._newest(rows.unionByName(self._earlier(rows.sparkSession, batch_id)))
+        replace_partitions(rows.withColumn("slot", F.lit(_slot(batch_id))), self.path, ["slot"])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each key's row from the last batch that has one, with that ``batch_id``."""
         return self._newest(self._stored(spark).drop("slot"))
 
+    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows that a batch finds for ``keys``. What a stopped attempt of it wrote is not among them."""
+        return self._newest(self._earlier(keys.sparkSession, batch_id).join(keys, list(self.key), "left_semi"))
+
+    def _earlier(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return self._stored(spark).where(F.col("slot") != _slot(batch_id)).drop("slot")
+
     def _stored(self, spark: SparkSession) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch_id", "long").add("slot", "long")
         return read_or_empty(spark, self.path, schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, ["batch_id DESC"])
+
+
+def _slot(batch_id: int) -> int:
+    return batch_id % (2 * BATCHES_PER_SUMMARY)

@@ -3,17 +3,15 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandloom.functions.dates import utc_date
-from demandloom.functions.keys import all_present, content_digest, item_id
-from demandloom.functions.measures import total
+from demandloom.functions.keys import all_present, content_digest
 from demandloom.functions.parsing import read_date
 from demandloom.model import CARRIER_ID, CARRIER_SCHEMA, DELIVERY, FEED_SCHEMA, RUN
-from demandloom.operators.feed import clean_feed, days_to_sum, sum_by_week
-from demandloom.operators.runs import is_main_run
+from demandloom.operators.feed import add_up_week_sums, clean_feed, with_week_sums
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.tables import empty_table, replace_partitions
 from demandloom.streaming.batch_log import BatchLog
@@ -70,13 +68,8 @@ class Monitor:
 
 def _weekly_demand(feed: DataFrame) -> DataFrame:
     records = clean_feed(feed.withColumn("content", content_digest())).where(all_present(*RUN, "startdatum"))
-    distinct = records.select("content", *DELIVERY, *RUN, "startdatum", "mengen").dropDuplicates(["content"])
-    return sum_by_week(distinct, [*DELIVERY, *RUN])
-
-
-def _item_totals(feed: DataFrame) -> DataFrame:
-    records = clean_feed(feed).where(is_main_run() & all_present("laufdatum_ts")).withColumn("item_id", item_id())
-    return days_to_sum(records).groupBy("item_id", "laufdatum_ts", *DELIVERY).agg(total("menge_zp8").alias("zp8"))
+    reduced = with_week_sums(records.select("content", *DELIVERY, *RUN, "startdatum", "mengen"))
+    return add_up_week_sums(reduced.dropDuplicates(["content"]), [*DELIVERY, *RUN])
 
 
 def _delivery_delays(feed: DataFrame) -> DataFrame:
@@ -93,24 +86,5 @@ def _delivery_delays(feed: DataFrame) -> DataFrame:
 
 # Weekly demand per delivery and run, with copies of a record counted once even across batches.
 WEEKLY_DEMAND = Monitor(_weekly_demand, (*DELIVERY, *RUN, "iso_week"))
-# Each item's ZP8 demand over the whole horizon, per main run and delivery.
-ITEM_TOTALS = Monitor(_item_totals, ("item_id", "laufdatum_ts", *DELIVERY))
 # The records that have arrived for each day's runs, and how late they were.
 DELIVERY_DELAYS = Monitor(_delivery_delays, ("run_day", "rechnung", "werk"))
-
-
-def newest_run_change(item_totals: DataFrame) -> DataFrame:
-    """From ``ITEM_TOTALS``, each item's two newest main runs, each as its latest delivery has it."""
-    newest_first = Window.partitionBy("item_id").orderBy(*map(F.desc, ("laufdatum_ts", *DELIVERY)))
-    is_superseded = F.lag("laufdatum_ts").over(newest_first).eqNullSafe(F.col("laufdatum_ts"))
-    runs = item_totals.withColumn("is_superseded", is_superseded).where(~F.col("is_superseded"))
-    paired = runs.select(
-        "item_id",
-        F.col("laufdatum_ts").alias("latest_ts"),
-        F.col("zp8").alias("latest_zp8"),
-        F.lead("laufdatum_ts").over(newest_first).alias("previous_ts"),
-        F.lead("zp8").over(newest_first).alias("previous_zp8"),
-        F.row_number().over(newest_first).alias("age"),
-    )
-    delta = F.col("latest_zp8") - F.col("previous_zp8")
-    return paired.where(F.col("age") == 1).drop("age").withColumn("delta", delta)

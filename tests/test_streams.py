@@ -4,19 +4,20 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from demandloom.jobs.foundation import load_feed
 from demandloom.jobs.mart import load_missing_runs
-from demandloom.model import CARRIER_SCHEMA, DELIVERY, FEED_SCHEMA, RUN_SCHEMA
+from demandloom.model import CARRIER_SCHEMA, DELIVERY, FEED_SCHEMA, RECORD_ID, RUN_SCHEMA
 from demandloom.operators.audit import partition_summary
-from demandloom.operators.feed import clean_feed
+from demandloom.operators.feed import add_up_week_sums, clean_feed, sum_by_week, with_week_sums
 from demandloom.plans import streams_sql
 from demandloom.sources import mart_table
 from demandloom.sources.mart_table import MartTable
 from demandloom.sources.snapshot import Snapshot
 from demandloom.sources.store import STORE_TABLES, StorePaths
 from demandloom.sources.tables import read_table
-from demandloom.streaming import batch_log, foundation, mart, monitors
+from demandloom.streaming import batch_log, foundation, mart, monitors, run_change
 from demandloom.streaming.runner import Schedule, stream_feed
 from tests.building import StoreRows, day, frame, land, record, run_time, write_file
 from tests.comparing import assert_matches_sql, tuples
@@ -175,15 +176,15 @@ def test_a_log_of_many_batches_keeps_few_files_and_every_key(spark, tmp_path, mo
 
 
 @pytest.mark.parametrize(
-    ("monitor", "finish", "statement"),
+    ("monitor", "statement"),
     [
-        (monitors.WEEKLY_DEMAND, lambda rows: rows, streams_sql.STREAM_WEEKLY_DEMAND),
-        (monitors.DELIVERY_DELAYS, lambda rows: rows, streams_sql.STREAM_DELIVERY_MONITOR),
-        (monitors.ITEM_TOTALS, monitors.newest_run_change, streams_sql.STREAM_RUN_CHANGE),
+        (monitors.WEEKLY_DEMAND, streams_sql.STREAM_WEEKLY_DEMAND),
+        (monitors.DELIVERY_DELAYS, streams_sql.STREAM_DELIVERY_MONITOR),
+        (run_change, streams_sql.STREAM_RUN_CHANGE),
     ],
     ids=["weekly demand", "delivery delays", "run change"],
 )
-def test_monitors_neither_lose_nor_double_a_record(spark, odd_snapshot, schedule, tmp_path, monitor, finish, statement):
+def test_monitors_neither_lose_nor_double_a_record(spark, odd_snapshot, schedule, tmp_path, monitor, statement):
     target = str(tmp_path / "monitor")
 
     def arrive(number, rows):
@@ -195,7 +196,36 @@ def test_monitors_neither_lose_nor_double_a_record(spark, odd_snapshot, schedule
     with stopped_at(batch_log, "replace_partitions", after=True):
         arrive(2, second)
     arrive(3, third)
-    assert_matches_sql(finish(monitor.read(spark, target)), odd_snapshot, statement)
+    assert_matches_sql(monitor.read(spark, target), odd_snapshot, statement)
+
+
+def test_a_record_summed_in_place_has_the_weeks_of_its_days_from_any_weekday(spark, odd_snapshot):
+    records = clean_feed(Snapshot(spark, odd_snapshot).read("demand_feed"))
+    records = records.withColumn("startdatum", F.explode_outer(F.sequence("startdatum", F.date_add("startdatum", 6))))
+    key, reduced = [RECORD_ID, "startdatum"], with_week_sums(records)
+    assert "mengen" not in reduced.columns
+    assert tuples(add_up_week_sums(reduced, key)) == tuples(sum_by_week(records, key))
+
+
+def test_the_run_change_keeps_two_runs_of_an_item_whatever_arrives(spark, schedule, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "BATCHES_PER_SUMMARY", 2)
+    landing, target = tmp_path / "landing", str(tmp_path / "change")
+
+    def totals_after(*records):
+        for arriving in records:
+            land(landing, arriving)
+        run_change.start(stream_feed(spark, str(landing)), target, schedule).awaitTermination()
+        return tuples(run_change.read(spark, target), "latest_zp8", "previous_zp8")
+
+    first = [record("A", run=0, delivered=20, zp8=10), record("A", run=7, delivered=20, zp8=20), record("B", zp8=1)]
+    assert totals_after(*first) == [(1, None), (20, 10)]
+    with stopped_at(batch_log, "replace_partitions", after=True):
+        totals_after(record("A", run=14, delivered=20, zp8=30), record("A", run=7, delivered=20, zp8=2))
+    overtaken, replaced = record("A", run=0, delivered=21, zp8=999), record("A", run=7, delivered=19, zp8=999)
+    assert totals_after(overtaken, replaced) == [(1, None), (30, 22)]
+    assert totals_after(record("A", rechnung="B2", zp8=999)) == [(1, None), (30, 22)]
+    assert totals_after(record("A", run=7, delivered=21, zp8=5)) == [(1, None), (30, 5)]
+    assert spark.read.parquet(target).agg(F.max(F.size("runs"))).first()[0] == 2
 
 
 def test_each_unknown_carrier_is_announced_once_with_the_fields_of_one_record(spark, odd_snapshot, schedule, tmp_path):
