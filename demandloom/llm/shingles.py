@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 
 from demandloom.llm.arrays import offsets_of, owners_of, ranges, run_starts, scramble
-from demandloom.llm.words import BETWEEN_SPACES, split_words
+from demandloom.llm.words import BETWEEN_SPACES, hash_words, split_words
 
 
 class Sets(NamedTuple):
@@ -25,8 +25,8 @@ class Sets(NamedTuple):
 
 def hashed_shingles(texts: pa.Array, width: int) -> Sets:
     """Shingles as 64-bit hashes, which mean the same in every batch."""
-    words = split_words(texts, BETWEEN_SPACES)
-    return _shingles(words.hashes(), words.offsets, width, lambda heads, tails: scramble(heads * np.uint64(3) + tails))
+    hashes, offsets = hash_words(texts, BETWEEN_SPACES)
+    return _shingles(hashes, offsets, width, lambda heads, tails: scramble(heads * np.uint64(3) + tails))
 
 
 def numbered_shingles(texts: pa.Array, width: int) -> Sets:

@@ -9,10 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from demandloom.llm.arrays import batches
+from demandloom.llm.arrays import batches, chop, scramble
 
 SPACES = " \t\n\v\f\r"
 
+# The increment of SplitMix64, whose small multiples lie far apart.
+_SALT_STEP = np.uint64(0x9E3779B97F4A7C15)
+
 
 def byte_classes(separators: str, symbols: str = "") -> bytes:
     """A table for ``split_words``: separators lie between words, and a run of symbols is a word of its own."""
@@ -40,6 +43,35 @@ class Words:
 
 def split_words(texts: pa.Array, classes: bytes, fold_case: bool = True) -> Words:
     """Split texts into maximal runs of bytes of one class. ``fold_case`` lowers A to Z. Null has no words."""
+    content, cuts, word_runs, offsets = _runs(texts, classes)
+    encoded = binary_array(content.lower() if fold_case else content, cuts).take(word_runs).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+
+
+def hash_words(texts: pa.Array, classes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of ``split_words``, and each text's offset among them.
+
+    Words are read eight bytes at a time, which takes half the time of building a vocabulary first.
+    """
+    content, cuts, word_runs, offsets = _runs(texts, classes)
+    eight_from = np.ndarray(len(content) + 1, "<u8", content.lower() + bytes(8), strides=(1,))
+
+    def hashed(starts: np.ndarray, sizes: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        own_bytes = eight_from[starts] << (64 - 8 * sizes).view(np.uint64)
+        return scramble(own_bytes + salts.view(np.uint64) * _SALT_STEP)
+
+    # A word's first piece is salted by the word's length, and each further one by its place.
+    starts = cuts[word_runs]
+    lengths = cuts[word_runs + 1] - starts
+    hashes = hashed(starts, np.minimum(lengths, 8), lengths)
+    long = np.flatnonzero(lengths > 8)
+    owners, places, sizes = chop(lengths[long] - 8, 8)
+    np.add.at(hashes, long[owners], hashed(starts[long[owners]] + 8 + places, sizes, -1 - places))
+    return hashes, offsets
+
+
+def _runs(texts: pa.Array, classes: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, the cuts between runs of a class, the runs that are words, and each text's first word."""
     data, bounds = flat_bytes(texts)
     content = data.tobytes()
     kinds = np.frombuffer(content.translate(classes), np.uint8)
@@ -48,8 +80,7 @@ def split_words(texts: pa.Array, classes: bytes, fold_case: bool = True) -> Word
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     word_runs = np.flatnonzero(kinds[cuts[:-1]] != 0)
-    encoded = binary_array(content.lower() if fold_case else content, cuts).take(word_runs).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts[word_runs], bounds))
+    return content, cuts, word_runs, np.searchsorted(cuts[word_runs], bounds)
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
