@@ -2,7 +2,8 @@
 
 A vector is represented by its nearest pivots in order, and is posted in the inverted file of each with that
 pivot's position. Vectors that point the same way see the pivots in a similar order, so a query reads the files of
-its own nearest pivots, ranks their entries by Spearman's footrule, and computes inner products only for the best.
+its own nearest pivots, ranks their entries by Spearman's footrule, and computes inner products in that order for as
+long as the scores show that more neighbours may follow.
 
 The index is sharded by id. No pivot and no group of equal vectors can make a shard larger than another, and
 recall does not fall as the table grows.
@@ -64,8 +65,9 @@ def search(
     """Find for each query (``vec_id``, ``embedding``) the ``k`` entries with the largest inner product.
 
     A query reads the files of its ``prefix`` nearest pivots. In each shard of up to about ``shard_size`` entries, the
-    ``rerank`` best by footrule are scored exactly; raise it for more recall. Queries are cleaned like entries, and
-    an entry with the query's own id is passed over.
+    ``rerank`` best by footrule are scored exactly. Further batches follow, up to the whole shard, while the footrule
+    fails to set the rest apart from the best, as in a dense group. Queries are cleaned like entries, and an entry
+    with the query's own id is passed over.
 
     Returns ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and ``score`` in double precision.
     A query gets fewer than ``k`` rows only if there are fewer entries.
@@ -123,14 +125,48 @@ def _search_shard(k: int, rerank: int, entries: pa.Table, queries: pa.Table) ->
         asked = _matrix(queries["embedding"], vectors.shape[1])
         for query_id, query, permutation in zip(queries["vec_id"].to_numpy(), asked, _matrix(queries["permutation"])):
             promise = norms * _projections(files.footrule(permutation), directions, centre, query)
-            candidates = _largest(promise, rerank + 1)
-            candidates = candidates[ids[candidates] != query_id]
-            scores = (vectors[candidates] * query).sum(axis=1)
+            candidates, scores = _reranked(np.flatnonzero(ids != query_id), promise, vectors, norms, query, k, rerank)
             best = _largest(scores, k)
             found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
 
 
+def _reranked(
+    waiting: np.ndarray,
+    promise: np.ndarray,
+    vectors: np.ndarray,
+    norms: np.ndarray,
+    query: np.ndarray,
+    k: int,
+    first: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Score ``waiting`` entries in order of ``promise``, and give the scored positions, ascending, with their scores.
+
+    After the ``first`` batch the number of scored entries doubles for as long as either sign of a missed one shows:
+
+    - The less promising half of them holds one of the ``k`` best, so the order says little here. This is so inside
+      a dense group that scores well.
+    - A waiting entry would be among the best if its projection were underrated as much as any so far. This is so
+      behind a dense group that scores badly but has filled the batches.
+    """
+    scored, scores, reach = np.empty(0, np.int64), np.empty(0), promise[waiting]
+    while len(waiting):
+        batch = _largest(reach, max(first, len(scored)))
+        # Promises that have overflowed give no order.
+        batch = batch if len(batch) else np.arange(len(waiting))
+        scored = np.append(scored, waiting[batch])
+        scores = np.append(scores, (vectors[waiting[batch]] * query).sum(axis=1))
+        waiting = np.delete(waiting, batch)
+        to_beat = scores[_largest(scores, k)].min(initial=np.inf)
+        found_late = (scores[promise[scored] <= np.median(promise[scored])] >= to_beat).any()
+        underrating = ((scores - promise[scored]) / norms[scored]).max()
+        reach = promise[waiting] + underrating * norms[waiting]
+        if not found_late and (reach < to_beat).all():
+            break
+    in_order = np.argsort(scored)
+    return scored[in_order], scores[in_order]
+
+
 def _projections(distances: np.ndarray, directions: np.ndarray, centre: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Footrule distances as estimates of the query's projection on each entry, so that lengths can be weighed in.
 

@@ -43,6 +43,19 @@ def test_recall_on_unclustered_vectors_of_equal_and_unequal_length(spark, spread
     assert [row.score for row in found] == pytest.approx([matrix[row.query_id] @ matrix[row.vec_id] for row in found])
 
 
+@pytest.mark.parametrize("spread", [0.02, 0])
+def test_recall_when_a_third_of_the_vectors_are_near_copies(spark, spread):
+    chance = np.random.default_rng(1)
+    matrix = chance.normal(size=(16_000, 64))
+    copies = matrix[0] + chance.normal(0, 0.01, matrix[::3].shape)
+    matrix[::3] = copies * chance.uniform(1 - spread, 1 + spread, (len(copies), 1))
+    rows = vectors(spark, enumerate(matrix))
+    found = search(build_index(rows), rows.where("vec_id % 100 = 0")).collect()
+    asked = range(0, len(matrix), 100)
+    assert recall(found, matrix, [n for n in asked if n % 3 == 0]) >= 0.98
+    assert recall(found, matrix, [n for n in asked if n % 3]) >= 0.98
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0, 0], [1, None], [float("nan"), 1], [float("-inf"), 1]]
     rows = [(0, [1, 0]), (0, [1, 0]), (5, [2, 1]), (4, [2, -1]), (3, [-1]), (6, [0, 1]), (6, [1, 1, 1]), (None, [9, 9])]
