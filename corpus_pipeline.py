@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.llm.contamination import drop_contaminated
 from demandloom.llm.jaccard import drop_near_duplicates
+from demandloom.llm.packing import pack_pieces
 from demandloom.llm.pii import redact_pii
 from demandloom.llm.quality import drop_low_quality
-from demandloom.llm.queries import MIN_QUALITY, packing_manifest, pii_model, quality_model, read_corpus
+from demandloom.llm.queries import MIN_QUALITY, SEQUENCE_LENGTH, pii_model, quality_model, read_corpus, training_pieces
 from demandloom.llm.runtime import checkpoint
 from demandloom.session import build_session
 
@@ -42,8 +43,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenize and pack the documents: a row per piece with its ``ids``, a sequence's pieces together and in order."""
+    packed = pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -64,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Turn a corpus into a plan of packed training sequences.")
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
     parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()

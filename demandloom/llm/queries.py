@@ -135,10 +135,15 @@ def pii_model(spark: SparkSession) -> PiiModel:
     return train_pii_model(labelled_sentences(spark))
 
 
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of token ids, each short enough for one training sequence."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return tokenize_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH, by_word=True)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into training sequences. Pieces are reduced to a checksum of their ids before they move."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = tokenize_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH, by_word=True)
+    pieces = training_pieces(docs, tokenizer_dir)
     digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(digested, SEQUENCE_LENGTH)
 

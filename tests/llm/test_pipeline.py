@@ -1,10 +1,15 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from demandloom.llm.packing import assemble_sequences
+from demandloom.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, tokenizer_file
+from demandloom.llm.tokenizing import TOKEN
 from tests.llm.test_quality import sample
 from tests.llm.texts import documents, in_any_order, table
 
@@ -68,5 +73,17 @@ def test_every_kept_document_is_packed_in_full(outputs):
     assert all(row.packed == row.doc_tokens for row in packed)
 
 
+def test_the_sequences_hold_the_tokens_of_the_redacted_texts(outputs):
+    packed, tokenizer = outputs["packing"], Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, TOKEN) for row in assemble_sequences(packed).collect()}
+    found = {}
+    for piece in packed.orderBy("start").collect():
+        found.setdefault(piece.doc_id, []).extend(sequences[piece.sequence_id][piece.offset :][: piece.length].tolist())
+    assert found == {
+        doc.doc_id: [*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, END_OF_DOCUMENT]
+        for doc in outputs["pii"].collect()
+    }
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
