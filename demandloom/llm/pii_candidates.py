@@ -116,9 +116,13 @@ _IMPERSONAL_AFTER = r"^\x20?(?:[%€$]|(?:usd|eur|km|kg|ms|bytes|units|people|vi
 
 
 def may_hold_pii(text: Column) -> Column:
-    """A cheap test that lets texts without digits, addresses or spelled-out ones bypass the generators."""
+    """A cheap test that every text with a candidate passes, so that the others can bypass the generators.
+
+    A candidate has a digit or an ``@``, spells out an address, or is a device address of letters alone.
+    """
     spelled_out = reduce(or_, [text.contains(mark) for mark in ("at]", "at)", "dot]", "dot)", " dot ")])
-    return F.coalesce(text.rlike("[0-9@]") | spelled_out, F.lit(False))
+    lettered = text.contains(":") & text.rlike("[A-Fa-f]:[A-Fa-f:]")
+    return F.coalesce(text.rlike("[0-9@]") | spelled_out | lettered, F.lit(False))
 
 
 def propose(texts: DataFrame) -> DataFrame:

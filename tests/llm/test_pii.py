@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandloom.llm import boosting
 from demandloom.llm.pii import PiiModel, find_pii, redact_pii, train_pii_model
-from demandloom.llm.pii_candidates import CERTAIN_KINDS
+from demandloom.llm.pii_candidates import CERTAIN_KINDS, KINDS, propose
 from demandloom.llm.pii_examples import labelled_sentences
 from tests.llm.texts import documents, in_any_order, table
 
@@ -70,6 +70,14 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert not re.search("Python|Pandas|InArrow", redacted._jdf.queryExecution().executedPlan().toString())
 
 
+def test_device_addresses_of_letters_alone_need_no_digit_elsewhere(spark, model):
+    addresses = ["de:ad:be:ef:ca:fe", "DE:AD:BE:EF:CA:FE", "feed::cafe", "a::"]
+    texts = [f"MAC address {address} was seen" for address in addresses]
+    proposed = propose(table(spark, enumerate(texts), key=pa.int64(), text=pa.string())).orderBy("key").collect()
+    assert [(KINDS[row.generator], row.value) for row in proposed] == [("device_address", a) for a in addresses]
+    assert redact_pii(documents(spark, [(1, texts[0])]), model).first().text == "MAC address [DEVICE_ADDRESS] was seen"
+
+
 def test_held_out_sentences_are_judged_well(spark):
     sentences = labelled_sentences(spark).withColumn("doc_id", F.xxhash64("text")).dropDuplicates(["doc_id"])
     unseen = sentences.where("doc_id % 4 = 0")
