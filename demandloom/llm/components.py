@@ -40,4 +40,4 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a root has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
-    return ends.groupBy("id").agg((F.bool_or("points") & (F.count("*") > 1)).alias("open")).where("open").count() == 0
+    return ends.groupBy("id").agg((F.bool_or("points") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()

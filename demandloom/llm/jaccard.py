@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from demandloom.llm.jaccard_cells import Verifier
 from demandloom.llm.jaccard_index import index_texts, screen_texts
 from demandloom.llm.pigeonhole import Scheme
-from demandloom.llm.runtime import all_columns, checkpoint_ids, fingerprint, ids_and_texts, row_key, with_group_total
+from demandloom.llm.runtime import (
+    all_columns,
+    checkpoint_ids,
+    fingerprint,
+    ids_and_texts,
+    merge_join,
+    row_key,
+    with_group_total,
+)
 
 
 class Sizing(NamedTuple):
@@ -71,7 +79,7 @@ def drop_near_duplicates(
     keys = firsts.select("first.*").select(row_key(F.col("digest")).alias("key"))
     rows = docs.where(_has_words()).select(row_key().alias("key"), F.struct(*all_columns(docs)).alias("row"))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    kept = rows.withColumn("repeat", repeat).where("repeat = 1").join(keys, "key", "left_semi")
+    kept = merge_join(rows.withColumn("repeat", repeat).where("repeat = 1"), keys, "key", "left_semi")
     return kept.select("row.*").union(docs.where(~_has_words()))
 
 
@@ -83,12 +91,13 @@ def _joined(docs: DataFrame, width: int, threshold: float, sizing: Sizing) -> tu
     scheme = Scheme(Fraction(threshold).limit_denominator(10_000))
     texts = screen_texts(docs, scheme, width, sizing.block_bytes)
     verifier = Verifier(index_texts(texts, scheme, width, sizing.block_bytes), scheme, width, sizing.cell_bytes)
-    return docs.select("doc_id", fingerprint("text").alias("digest")).join(texts.drop("text"), "digest"), verifier
+    digests = docs.select("doc_id", fingerprint("text").alias("digest"))
+    return merge_join(digests, texts.drop("text"), "digest"), verifier
 
 
 def _classed(docs: DataFrame, width: int, threshold: float, sizing: Sizing) -> DataFrame:
     members, verifier = _joined(docs, width, threshold, sizing)
-    return members.join(verifier.roots(), "node", "left").withColumn("class", F.coalesce("root", "node"))
+    return merge_join(members, verifier.roots(), "node", "left").withColumn("class", F.coalesce("root", "node"))
 
 
 def _has_words() -> Column:

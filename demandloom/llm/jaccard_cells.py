@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from demandloom.llm.arrays import offsets_of, ranges
 from demandloom.llm.components import connected_components
 from demandloom.llm.pigeonhole import Scheme
-from demandloom.llm.runtime import checkpoint_ids, hash_part, parts_for, tasks_for, with_group_total
+from demandloom.llm.runtime import checkpoint_ids, hash_part, merge_join, parts_for, tasks_for, with_group_total
 from demandloom.llm.shingles import numbered_shingles
 
 # A text loads a cell by its bytes plus this much, which bounds the number of tiny texts in a cell.
@@ -50,9 +50,9 @@ class Verifier:
         leaders = followers.selectExpr("hub AS node", "hub AS class", "copies", "cell").distinct()
         joining = _Step(_joining_links, "node long, root long")
         first_roots = connected_components(self._meet(leaders, followers, joining))
-        classed = self._hubs.join(first_roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
+        classed = merge_join(self._hubs, first_roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
         merged = connected_components(self._meet_other_classes(classed, joining)).toDF("class", "merged")
-        return classed.join(merged, "class", "left").selectExpr("node", "coalesce(merged, class) AS root")
+        return merge_join(classed, merged, "class", "left").selectExpr("node", "coalesce(merged, class) AS root")
 
     def link_counts(self, copies: DataFrame) -> DataFrame:
         """Per ``node`` with links, ``n_links``: the summed ``copies`` of the other nodes that it is similar to."""
@@ -72,15 +72,17 @@ class Verifier:
         return texts.select("node", "load", "class", "copies", cell.alias("cell"))
 
     def _open_visits(self, residents: DataFrame) -> DataFrame:
-        """Each text with the cells in which a list that it probes has a text of another class."""
-        placed = self._entries.select("node", "probes", "postings").join(residents, "node")
+        """Each text with the cells in which a list that it probes has a text of another class and one in reach."""
+        placed = merge_join(self._entries.select("node", "size", "reach", "probes", "postings"), residents, "node")
         only_class = F.when(F.min("class") == F.max("class"), F.min("class")).otherwise(_MIXED)
-        postings = placed.select(F.explode("postings").alias("key"), "cell", "class")
-        lists = postings.groupBy("key", "cell").agg(only_class.alias("holder"))
-        probes = placed.select(F.explode("probes").alias("key"), "node", "load", "class", "copies")
+        postings = placed.select(F.explode("postings").alias("key"), "cell", "class", "size")
+        lists = postings.groupBy("key", "cell").agg(only_class.alias("holder"), F.min("size").alias("smallest"))
+        holders = lists.groupBy("key", "holder").agg(F.min("smallest").alias("smallest"))
+        probes = placed.select(F.explode("probes").alias("key"), "node", "load", "class", "copies", "reach")
         # Meeting the holders before their cells passes over all cells of a text's own class in one step.
-        open_probes = probes.join(lists.select("key", "holder").distinct(), "key").where("holder != class")
-        return open_probes.join(lists, ["key", "holder"]).drop("key", "holder").distinct()
+        open_probes = merge_join(probes, holders, "key").where("holder != class AND smallest <= reach")
+        visits = merge_join(open_probes.drop("smallest"), lists, ["key", "holder"]).where("smallest <= reach")
+        return visits.select("node", "load", "class", "copies", "cell").distinct()
 
     def _meet(self, residents: DataFrame, visits: DataFrame, step: _Step) -> DataFrame:
         """Apply a step to every visited cell. A much-visited one is copied, and its visitors are shared out."""
@@ -91,7 +93,7 @@ class Verifier:
         tasks, scheme, width = tasks_for(visits.sparkSession, 2 * self._cells, 4), self._scheme, self._width
 
         def dealt(texts: DataFrame, keys: str) -> GroupedData:
-            whole = texts.join(self._entries.select("node", "text", F.col(keys).alias("keys")), "node")
+            whole = merge_join(texts, self._entries.select("node", "text", F.col(keys).alias("keys")), "node")
             # Both sides stem from the same tables, and Spark tells their columns apart only under new aliases.
             columns = [F.col(name).alias(name) for name in ("cell", "part", "class", "copies", "text", "keys")]
             return whole.select(columns).repartition(tasks, "cell", "part").groupBy("cell", "part")

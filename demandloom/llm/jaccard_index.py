@@ -22,7 +22,8 @@ _LANDMARKS = 3
 
 _TEXTS = "digest binary, node long, size long, text string"
 _ENTRIES = (
-    "node long, size long, text string, probes array<long>, postings array<long>, landmarks array<long>, standing long"
+    "node long, size long, text string, reach long, probes array<long>, postings array<long>,"
+    " landmarks array<long>, standing long"
 )
 
 
@@ -50,12 +51,16 @@ def index_texts(texts: DataFrame, scheme: Scheme, width: int, block_bytes: int)
     similar texts, the larger probes a list that the other is posted in. Lists that nobody else can reach are left
     out. Two more columns only guide the order of work: ``landmarks`` are a text's most widely shared subsets, and
     ``standing`` is highest for the text that has most in common with others, such as an original among its copies.
+
+    Shingles that no other text has limit the size of a partner. ``reach`` is the largest size that a text must probe
+    for, and a text whose partners would all be smaller is posted nowhere. So the variants of a template that differ
+    too much to link are not compared with each other, nor with its close copies.
     """
     texts = texts.where(F.col("text").isNotNull()).select("node", "size", "text")
     size, shingles = (total or 0 for total in texts.agg(F.sum(F.octet_length("text")), F.sum("size")).first())
     blocks = Blocks(texts, parts_for(4 * size, block_bytes), "node")
     census = Census(
-        parts_for(2 * shingles, KEYS_PER_BUCKET),
+        parts_for(3 * shingles, KEYS_PER_BUCKET),
         {"subsets": COUNT, "deletions": COUNT},
         matters=lambda total: (total["subsets"] > 0) & (total["subsets"] + total["deletions"] > 1),
     )
@@ -106,9 +111,11 @@ def _screen(census: Census, scheme: Scheme, width: int, block: pa.Table, answers
 
 
 def _report_entries(census: Census, scheme: Scheme, width: int, block: pa.Table) -> pa.Table:
-    partition = scheme.partition(hashed_shingles(block["text"], width))
-    keys = np.concatenate([partition.subsets, partition.deletions()])
-    is_subset = np.arange(len(keys)) < len(partition.subsets)
+    """Single shingles are counted along with the subsets."""
+    sets = hashed_shingles(block["text"], width)
+    partition = scheme.partition(sets)
+    keys = np.concatenate([sets.elements, partition.subsets, partition.deletions()])
+    is_subset = np.arange(len(keys)) < len(sets.elements) + len(partition.subsets)
     return census.report(block, keys, subsets=is_subset, deletions=~is_subset)
 
 
@@ -124,15 +131,19 @@ def _plan(census: Census, scheme: Scheme, width: int, block: pa.Table, answers:
     equal, larger = np.maximum(own["subsets"] - 1, 0), own["deletions"]
     allowances = scheme.allocate(partition, sets.sizes, equal, larger + np.bincount(segments, smaller, len(subsets)))
 
+    shared = np.diff(offsets_of(totals_of(sets.elements)["subsets"] > 1)[sets.offsets])
+    reach = np.minimum(scheme.largest_partner(sets.sizes, shared), sets.sizes)
+    may_link = scheme.reaches(reach, sets.sizes)
+
     # The list of the texts that have a signature as a subset is keyed by it; as a deletion, by its complement.
     probes = _key_lists(
-        block.num_rows,
+        may_link,
         (owners, subsets, (allowances > 0) & (equal > 0)),
         (owners, ~subsets, (allowances > 1) & (larger > 0)),
         (owners[segments], deletions, (allowances > 1)[segments] & (smaller > 0)),
     )
     postings = _key_lists(
-        block.num_rows, (owners, subsets, equal + larger > 0), (owners[segments], ~deletions, smaller > 0)
+        reach == sets.sizes, (owners, subsets, equal + larger > 0), (owners[segments], ~deletions, smaller > 0)
     )
 
     # A subset of under three elements is shared by chance too often to say much about where a text belongs.
@@ -144,17 +155,19 @@ def _plan(census: Census, scheme: Scheme, width: int, block: pa.Table, answers:
     return pa.table(
         {name: block[name] for name in ("node", "size", "text")}
         | {
+            "reach": reach,
             "probes": probes,
             "postings": postings,
-            "landmarks": _key_lists(block.num_rows, (owners, subsets, is_landmark & (fame > 0))),
+            "landmarks": _key_lists(may_link, (owners, subsets, is_landmark & (fame > 0))),
             "standing": (1000 * mean_fame).astype(np.int64) << 40 | tie_break,
         }
     )
 
 
-def _key_lists(count: int, *parts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.ListArray:
-    """One list of keys for each of ``count`` texts, from parts that give owners, keys and which of them to take."""
+def _key_lists(takes_part: np.ndarray, *parts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.ListArray:
+    """Each text's list of keys, empty unless it ``takes_part``, from parts that give owners, keys and which to take."""
+    parts = [(owners, keys, taken & takes_part[owners]) for owners, keys, taken in parts]
     owners = np.concatenate([owners[taken] for owners, _, taken in parts])
     keys = np.concatenate([keys[taken] for _, keys, taken in parts]).view(np.int64)
-    offsets = offsets_of(np.bincount(owners, minlength=count))
+    offsets = offsets_of(np.bincount(owners, minlength=len(takes_part)))
     return pa.ListArray.from_arrays(offsets, keys[np.argsort(owners, kind="stable")])

@@ -59,6 +59,10 @@ class Scheme:
         """In how many elements a set can differ from a similar one of any size."""
         return _times(sizes, (1 - self.threshold) / self.threshold)
 
+    def largest_partner(self, sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """How large a similar set can be, if no more than ``shared`` elements can be common to both."""
+        return _times(shared, (1 + self.threshold) / self.threshold) - sizes
+
     def partition(self, sets: Sets) -> Partition:
         """Place every non-empty set of hashes in its bands, and sum up its subsets there."""
         sizes = sets.sizes

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from demandloom.llm.arrays import offsets_of, scramble
 from demandloom.llm.components import connected_components
 from demandloom.llm.jaccard import Sizing, count_links, drop_near_duplicates, near_duplicate_classes
+from demandloom.llm.jaccard_cells import Verifier
 from demandloom.llm.pigeonhole import Scheme
 from demandloom.llm.shingles import Sets
 from tests.llm.texts import documents, in_any_order, prose, table
@@ -118,6 +119,24 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert in_any_order(kept.select("doc_id", "class").collect()) == in_any_order((n, "class") for n in expected)
 
 
+def test_variants_of_a_template_that_differ_too_much_visit_no_cell(spark, monkeypatch):
+    chance, rows, visits, open_visits = random.Random(1), [], [], Verifier._open_visits
+    for number, edits in enumerate([0] + [1] * 40 + [6] * 40):
+        places = chance.sample(range(5, 195, 5), edits)
+        rows.append((number, " ".join(f"own{number}x{n}" if n in places else f"word{n}" for n in range(200))))
+
+    def noting_visits(verifier, residents):
+        singles = residents.groupBy("class").count().where("count = 1").select("class")
+        found = open_visits(verifier, residents)
+        visits.extend(found.join(singles, "class", "left_semi").collect())
+        return found
+
+    monkeypatch.setattr(Verifier, "_open_visits", noting_visits)
+    found = near_duplicate_classes(documents(spark, rows), 5, 0.8, TINY).collect()
+    assert in_any_order(found) == in_any_order(by_brute_force(rows, 5, 80))
+    assert visits == []
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
