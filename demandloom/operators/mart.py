@@ -3,6 +3,7 @@
 ``demand`` stands for the demand rows of :mod:`demandloom.operators.rebuild`.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +18,13 @@ from demandloom.operators.rebuild import (
     carriers_with_days,
     dated_demand,
     week_label,
+    weekly_and_cumulative_blocks,
     weekly_and_cumulative_demand,
 )
 from demandloom.operators.relational import window_per
 from demandloom.operators.runs import comparison_runs, pending, run_sources
 from demandloom.operators.selection import narrow, only_counted_days, only_main_runs, only_runs
+from demandloom.operators.week_blocks import add_up_blocks, weeks_of_blocks
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
@@ -49,6 +52,9 @@ COMPARISONS = (LAST_RUN, B2, B3)
 
 _ITEM_WEEK = ("item_id", *WEEK)
 
+# The fewest and the most records whose weeks one task turns into mart rows.
+_RECORDS_PER_TASK = (100, 10_000)
+
 
 def item_totals(demand: DataFrame) -> DataFrame:
     """Sum main-run demand over all carriers of an item that share their planning attributes."""
@@ -89,32 +95,31 @@ def mart_sources(targets: DataFrame) -> DataFrame:
 def mart_rows(store: Store, targets: DataFrame) -> DataFrame:
     """Build the mart rows of ``targets``, which are rows of ``comparison_runs``.
 
-    Every run that any target needs is read and summed once. Its sums are then handed to the targets
-    that draw on it, and meet there in one window per item and week. By then carriers are summed up:
-    that window holds one row per attribute set and source, even for an item with a third of all
-    carriers.
+    Every run that any target needs is read and summed once, per item, attribute set and special class, so even an
+    item with a third of all carriers leaves few rows. These sums are handed to the targets that draw on them, and
+    meet there in one window per item and week. Weeks stay in blocks until the last shuffle is over, and that one
+    leaves the rows gathered by run, ready for writing.
     """
     sources = Lookup(mart_sources(targets))
-    per_source = (
-        weekly_and_cumulative_demand(only_runs(store, sources))
-        .groupBy(*RUN, *_ITEM_WEEK, *ATTRIBUTE_SET)
+    needed = only_runs(store, sources)
+    merged_class = F.when(has_regular_class(), "series").otherwise(F.col("fzgklasse"))
+    per_source = add_up_blocks(
+        weekly_and_cumulative_blocks(needed).withColumn("fzgklasse", merged_class),
+        [*RUN, "item_id", "is_cumulative", "fzgklasse", *ATTRIBUTE_SET],
+    )
+
+    per_target = (
+        weeks_of_blocks(_handed_to_targets(per_source, sources, needed.runs))
+        .groupBy("task", *model.MAIN_RUN, *_ITEM_WEEK, "is_own", *ATTRIBUTE_SET)
         .agg(
             *_totals(),
             *class_sums(),
-            *[F.sum(F.when(c.counts(), F.col(c.quantity))).alias(c.measure) for c in COMPARISONS],
+            *[F.sum(F.when(c.counts() & ~F.col("is_own"), F.col(c.quantity))).alias(c.measure) for c in COMPARISONS],
         )
+        .withColumns({name: F.when(F.col("is_own"), F.col(name)) for name in CLASS_MEASURES})
     )
 
-    per_target = per_source.join(sources.side, list(RUN)).selectExpr(
-        "werk",
-        "target_ts AS laufdatum_ts",
-        *_ITEM_WEEK,
-        "is_own",
-        *[f"IF(is_own, {name}, NULL) AS {name}" for name in (*ATTRIBUTE_SET, *TOTALS, *CLASS_MEASURES)],
-        *[f"IF(is_own, NULL, {name}) AS {name}" for name in model.COMPARED_MEASURES],
-    )
-
-    item_week = window_per(*_ITEM_WEEK, *model.MAIN_RUN)
+    item_week = window_per(*_ITEM_WEEK, *model.MAIN_RUN, "task")
     shared = {name: F.sum(name).over(item_week) for name in (*model.COMPARED_MEASURES, *CLASS_MEASURES)}
     return _spelled_out(per_target.withColumns(shared).where("is_own")).selectExpr(*model.MART_SCHEMA.names)
 
@@ -180,6 +185,29 @@ def attribute_conflicts(store: Store) -> DataFrame:
     return items.where(F.col("attribute_sets") > 1)
 
 
+def _handed_to_targets(blocks: DataFrame, sources: Lookup, headers: DataFrame) -> DataFrame:
+    """Each block once per target that draws on its run, under that target's time, and dealt out by ``task``.
+
+    The targets are lined up, each with a stretch as long as it draws on records, and the line is cut into equal
+    tasks. A task therefore has few runs to write, and a large run is shared out by item and block.
+    """
+    drawn = headers.groupBy(*RUN).count().join(sources.side, list(RUN))
+    sizes = Lookup(drawn.groupBy("werk", "target_ts").agg(F.sum("count").alias("records"))).rows
+    lined_up = Lookup(sizes.coalesce(1).withColumn("end", F.sum("records").over(Window.orderBy("werk", "target_ts"))))
+    records, cores = max(lined_up.values("end"), default=1), blocks.sparkSession.sparkContext.defaultParallelism
+    fewest, most = _RECORDS_PER_TASK
+    tasks = max(2, math.ceil(records / most), min(2 * cores, records // fewest))
+
+    place = f"end - 1 - IF(records < {fewest}, 0, pmod(xxhash64(item_id, block_start), records))"
+    for_target = {
+        "task": F.expr(f"int(({place}) * {tasks} DIV {records})"),
+        "laufdatum_ts": F.col("target_ts"),
+        **{name: F.when(F.col("is_own"), F.col(name)) for name in ATTRIBUTE_SET},
+    }
+    handed = blocks.join(sources.side, list(RUN)).join(lined_up.side, ["werk", "target_ts"])
+    return handed.withColumns(for_target).repartitionById(tasks, "task")
+
+
 def _spelled_out(rows: DataFrame) -> DataFrame:
     return rows.select("*", "attributes.*", week_label())
 
