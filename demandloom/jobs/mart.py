@@ -91,7 +91,7 @@ def build_runs(store: Store, table: MartTable, targets: DataFrame) -> DataFrame:
     """Build and write the main runs in ``targets``, which are rows of ``comparison_runs``."""
     chosen = Lookup(targets)
     if not chosen.is_empty:
-        table.replace_runs(chosen, mart_rows(store, chosen.rows))
+        table.replace_runs(chosen, mart_rows(store, chosen.rows), gathered=True)
     return chosen.rows.select(*MAIN_RUN)
 
 

@@ -48,17 +48,19 @@ class MartTable:
         """Plant and time of the finished runs, with rows or without, and an ``edition`` that each rebuild changes."""
         return self._listed(_LOADED, _EMPTY).drop("state")
 
-    def replace_runs(self, runs: Lookup, rows: DataFrame) -> None:
+    def replace_runs(self, runs: Lookup, rows: DataFrame, gathered: bool = False) -> None:
         """Make ``rows`` the whole content of the main ``runs``, leaving other runs untouched.
 
-        If ``runs`` are ``editions`` of the table that the rows derive from, this one records the same.
+        If ``runs`` are ``editions`` of the table that the rows derive from, this one records the same. Rows that are
+        ``gathered`` by run already are written without another shuffle.
         """
         load_id, run_list, is_new = uuid.uuid4().hex, self._run_list(), not exists(self.spark, self.path)
         edition = F.col("edition") if "edition" in runs.rows.columns else F.lit(load_id)
         begun = runs.rows.select(*MAIN_RUN, F.lit(_BEGUN).alias("state"), edition.alias("edition"))
         run_list.update(Lookup(begun), self._found_runs() if run_list.entries is None and not is_new else None)
 
-        replace_partitions(clustered(rows, MAIN_RUN).withColumn("load_id", F.lit(load_id)), self.path, MAIN_RUN)
+        by_run = rows if gathered else clustered(rows, MAIN_RUN)
+        replace_partitions(by_run.withColumn("load_id", F.lit(load_id)), self.path, MAIN_RUN)
         stored = self._stored_rows().where(is_one_of("laufdatum_ts", runs.values("laufdatum_ts")))
         ages = stored.groupBy(*MAIN_RUN).agg(F.bool_or(F.col("load_id").eqNullSafe(load_id)).alias("is_fresh"))
         state = F.when(F.col("is_fresh"), _LOADED).otherwise(_EMPTY)

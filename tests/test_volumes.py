@@ -53,3 +53,8 @@ def test_weeks_are_summed_by_item_while_they_are_still_in_blocks(writes):
     ((plan, _),) = writes("feed_to_workdays", "mart")
     assert "partial_sum(menge_zp8_3" in plan
     assert not re.search("Exchange.*week_start", plan)
+
+
+def test_mart_rows_are_written_by_the_task_that_makes_them(writes):
+    ((plan, _),) = writes("feed_to_mart", "mart")
+    assert plan.index("Generate") < plan.index("Exchange")
