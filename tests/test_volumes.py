@@ -58,3 +58,8 @@ def test_weeks_are_summed_by_item_while_they_are_still_in_blocks(writes):
 def test_mart_rows_are_written_by_the_task_that_makes_them(writes):
     ((plan, _),) = writes("feed_to_mart", "mart")
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_days_that_lie_by_partition_are_restored_without_a_shuffle(writes):
+    (copy, _), *_ = writes("foundation_backfill", "stored_quantities")
+    assert "Exchange" not in copy
