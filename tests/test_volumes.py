@@ -63,3 +63,9 @@ def test_mart_rows_are_written_by_the_task_that_makes_them(writes):
 def test_days_that_lie_by_partition_are_restored_without_a_shuffle(writes):
     (copy, _), *_ = writes("foundation_backfill", "stored_quantities")
     assert "Exchange" not in copy
+
+
+def test_days_are_restored_in_small_tasks(writes, untuned):
+    (_, settings), _ = writes("quantity_table_load", "stored_quantities")
+    assert settings.get("spark.sql.files.maxPartitionBytes") == "4m"
+    assert untuned.conf.get("spark.sql.files.maxPartitionBytes", None) is None
