@@ -28,11 +28,8 @@ def start_load(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        records = clean_feed(batch).persist()
-        try:
-            _load_batch(records, batch_id, landing, paths, schedule.checkpoint)
-        finally:
-            records.unpersist()
+        # Each step reads the batch's files again: a cached copy would be some fifteen times their size.
+        _load_batch(clean_feed(batch), batch_id, landing, paths, schedule.checkpoint)
 
     feed = with_origin(stream_feed(spark, landing, files_per_batch))
     return schedule.start(spark, feed.writeStream.foreachBatch(on_batch))

@@ -69,3 +69,8 @@ def test_days_are_restored_in_small_tasks(writes, untuned):
     (_, settings), _ = writes("quantity_table_load", "stored_quantities")
     assert settings.get("spark.sql.files.maxPartitionBytes") == "4m"
     assert untuned.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_streamed_load_keeps_no_copy_of_its_batch(writes):
+    _, (load, _) = writes("stream_foundation_load", "stored_quantities")
+    assert "InMemory" not in load
