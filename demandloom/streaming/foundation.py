@@ -32,7 +32,7 @@ def start_load(
         _load_batch(clean_feed(batch), batch_id, landing, paths, schedule.checkpoint)
 
     feed = with_origin(stream_feed(spark, landing, files_per_batch))
-    return schedule.start(spark, feed.writeStream.foreachBatch(on_batch))
+    return schedule.start(spark, feed.writeStream.foreachBatch(on_batch), keeps_state=False)
 
 
 def _load_batch(records: DataFrame, batch_id: int, landing: str, paths: StorePaths, checkpoint: str) -> None:

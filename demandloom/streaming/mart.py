@@ -45,7 +45,7 @@ def start_refresh(
         build_runs(store, MartTable(session, mart), targets)
 
     arriving = with_origin(stream_headers(spark, headers))
-    return schedule.start(spark, arriving.writeStream.foreachBatch(on_batch))
+    return schedule.start(spark, arriving.writeStream.foreachBatch(on_batch), keeps_state=False)
 
 
 def _affected_runs(runs: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -74,3 +74,9 @@ def test_days_are_restored_in_small_tasks(writes, untuned):
 def test_a_streamed_load_keeps_no_copy_of_its_batch(writes):
     _, (load, _) = writes("stream_foundation_load", "stored_quantities")
     assert "InMemory" not in load
+
+
+def test_a_streamed_mart_is_not_held_to_one_task_per_core(writes):
+    ((plan, settings),) = writes("stream_mart_refresh", "output")
+    assert settings.get("spark.sql.shuffle.partitions", "200") == "200"
+    assert "AdaptiveSparkPlan" in plan
