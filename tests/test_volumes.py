@@ -71,6 +71,11 @@ def test_days_are_restored_in_small_tasks(writes, untuned):
     assert untuned.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+def test_a_rebuild_of_stale_runs_shuffles_no_day_rows(writes):
+    (copy, _), (load, _) = writes("stale_mart_rebuild", "stored_quantities")
+    assert "Exchange" not in copy + load[: load.index("Generate")]
+
+
 def test_a_streamed_load_keeps_no_copy_of_its_batch(writes):
     _, (load, _) = writes("stream_foundation_load", "stored_quantities")
     assert "InMemory" not in load
