@@ -76,6 +76,11 @@ def test_a_rebuild_of_stale_runs_shuffles_no_day_rows(writes):
     assert "Exchange" not in copy + load[: load.index("Generate")]
 
 
+def test_a_load_restores_its_landing_folder_without_a_shuffle(writes):
+    ((copy, _),) = writes("foundation_load", "demand_feed")
+    assert "Exchange" not in copy
+
+
 def test_a_streamed_load_keeps_no_copy_of_its_batch(writes):
     _, (load, _) = writes("stream_foundation_load", "stored_quantities")
     assert "InMemory" not in load
