@@ -90,3 +90,9 @@ def test_a_streamed_mart_is_not_held_to_one_task_per_core(writes):
     ((plan, settings),) = writes("stream_mart_refresh", "output")
     assert settings.get("spark.sql.shuffle.partitions", "200") == "200"
     assert "AdaptiveSparkPlan" in plan
+
+
+def test_the_mart_is_built_in_small_tasks(writes):
+    ((_, settings),) = writes("weekly_mart_build", "mart")
+    assert settings.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+    assert settings.get("spark.sql.files.maxPartitionBytes") == "16m"
