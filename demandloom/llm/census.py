@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from demandloom.llm.arrays import owners_of, run_starts, scramble
-from demandloom.llm.runtime import apply_to_groups, hash_part, ship_package, tasks_for
+from demandloom.llm.runtime import apply_to_groups, hash_part, release_memory, ship_package, tasks_for
 from demandloom.llm.words import binary_array, flat_bytes
 
 KEYS_PER_BUCKET = 1_000_000
@@ -36,11 +36,12 @@ class Blocks:
 
     def each(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``step`` to every block."""
-        return apply_to_groups(self._groups, step, schema)
+        return apply_to_groups(self._groups, lambda block: _released(step(block)), schema)
 
     def each_with(self, others: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``step`` to every block and the rows of ``others`` that name it in their column ``block``."""
-        return self._groups.cogroup(self._grouped(others)).applyInArrow(lambda block, rows: step(block, rows), schema)
+        both = self._groups.cogroup(self._grouped(others))
+        return both.applyInArrow(lambda block, rows: _released(step(block, rows)), schema)
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
         return rows.repartition(self._tasks, "block").groupBy("block")
@@ -124,3 +125,9 @@ def _packed(buckets: np.ndarray, blocks: np.ndarray, keys: np.ndarray, figures:
         {"bucket": buckets[firsts].astype(np.int32), "block": blocks[firsts].astype(np.int32)}
         | {name: binary_array(values, offsets * values.itemsize).cast(pa.binary()) for name, values in arrays.items()}
     )
+
+
+def _released(result: pa.Table) -> pa.Table:
+    """A block's result, once the memory that it took to compute is handed back."""
+    release_memory()
+    return result

@@ -25,6 +25,7 @@ from demandloom.llm.runtime import (
     hash_part,
     ids_and_texts,
     parts_for,
+    release_memory,
     row_key,
     ship_package,
     text_bytes,
@@ -103,6 +104,7 @@ def _scanned(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_FINDING))
     def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
+        release_memory()
         automaton, pairs = shared.value.automaton, zip(texts, findings.to_pylist())
         return pa.array([_scan(automaton, text.as_py() or b"", earlier or []) for text, earlier in pairs], _FINDING)
 

@@ -77,12 +77,17 @@ class Verifier:
         only_class = F.when(F.min("class") == F.max("class"), F.min("class")).otherwise(_MIXED)
         postings = placed.select(F.explode("postings").alias("key"), "cell", "class", "size")
         lists = postings.groupBy("key", "cell").agg(only_class.alias("holder"), F.min("size").alias("smallest"))
-        holders = lists.groupBy("key", "holder").agg(F.min("smallest").alias("smallest"))
+        by_holder = lists.groupBy("key", "holder")
+        holders = by_holder.agg(F.min("smallest").alias("smallest"))
+        held_cells = by_holder.agg(F.sort_array(F.collect_list(F.struct("cell", "smallest"))).alias("held"))
         probes = placed.select(F.explode("probes").alias("key"), "node", "load", "class", "copies", "reach")
         # Meeting the holders before their cells passes over all cells of a text's own class in one step.
         open_probes = merge_join(probes, holders, "key").where("holder != class AND smallest <= reach")
-        visits = merge_join(open_probes.drop("smallest"), lists, ["key", "holder"]).where("smallest <= reach")
-        return visits.select("node", "load", "class", "copies", "cell").distinct()
+        # In a group of near copies most lists of a text lead to the same cells, so equal routes are merged unexpanded.
+        route = F.filter("held", lambda held: held["smallest"] <= F.col("reach"))["cell"]
+        visitor = ["node", "load", "class", "copies"]
+        routes = merge_join(open_probes, held_cells, ["key", "holder"]).select(*visitor, route.alias("route"))
+        return routes.distinct().select(*visitor, F.explode("route").alias("cell")).distinct()
 
     def _meet(self, residents: DataFrame, visits: DataFrame, step: _Step) -> DataFrame:
         """Apply a step to every visited cell. A much-visited one is copied, and its visitors are shared out."""

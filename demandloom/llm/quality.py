@@ -20,6 +20,7 @@ from demandloom.llm.runtime import (
     hash_part,
     ids_and_texts,
     parts_for,
+    release_memory,
     ship_package,
     step_settings,
     text_bytes,
@@ -74,6 +75,7 @@ class QualityModel:
             for rows in by_bytes(texts, _SLICE_BYTES):
                 features, values, offsets = _vectors(texts[rows], training)
                 margins[rows] = np.add.reduceat(weights.value[features] * values, offsets[:-1])
+            release_memory()
             return pa.array(_logistic(margins))
 
         return probability(text.cast("string"))

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from demandloom.llm.arrays import batches, chop, offsets_of
-from demandloom.llm.runtime import ids_and_texts, ship_package
+from demandloom.llm.runtime import ids_and_texts, release_memory, ship_package
 from demandloom.llm.words import BETWEEN_SPACES, binary_array, by_bytes, flat_bytes, split_words
 
 TOKEN = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _CALL_CHARACTERS = 64 << 10
 _WORDS_PER_LINE = 32
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 16 << 20
 _IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 _IS_STOP = bytes(byte in b".,:;!?" for byte in range(256))
 _PROBE = "It's  one,\ttwo.\n\n3 Ünd <b>four</b> e.g. five?! Six: www.example.com; "
@@ -52,6 +52,7 @@ def tokenize_pieces(
         encode = encoder.word_by_word if by_word else encoder.whole_texts
         for batch in inputs:
             for rows in by_bytes(batch["text"], _SLICE_BYTES):
+                release_memory()
                 ids, offsets = encode(batch["text"][rows])
                 doc_tokens = np.diff(offsets) + 1
                 owners, starts, lengths = chop(doc_tokens, capacity)
@@ -65,7 +66,7 @@ def tokenize_pieces(
                         "ids": pieces.cast(pa.binary()),
                     }
                 )
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return ids_and_texts(docs).mapInArrow(cut, _PIECES)
 

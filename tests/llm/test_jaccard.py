@@ -16,6 +16,7 @@ from demandloom.llm.components import connected_components
 from demandloom.llm.jaccard import Sizing, count_links, drop_near_duplicates, near_duplicate_classes
 from demandloom.llm.jaccard_cells import Verifier
 from demandloom.llm.pigeonhole import Scheme
+from demandloom.llm.runtime import merge_join
 from demandloom.llm.shingles import Sets
 from tests.llm.texts import documents, in_any_order, prose, table
 
@@ -137,6 +138,25 @@ def test_variants_of_a_template_that_differ_too_much_visit_no_cell(spark, monkey
     assert visits == []
 
 
+def test_lists_that_lead_to_the_same_cells_do_not_multiply_a_texts_probes(spark, monkeypatch):
+    texts, keys, cells, joined = 60, 20, 12, []
+    lists = [f"sequence(1L, {keys}L) AS {name}" for name in ("probes", "postings", "landmarks")]
+    sizes = [f"100 + id % {cells} AS {name}" for name in ("size", "reach")]
+    entries = spark.range(texts).selectExpr("id AS node", "'' AS text", "id AS standing", *sizes, *lists)
+    placed = ("id AS node", "1 AS load", "id DIV 30 AS class", "1 AS copies", f"id % {cells} + id DIV 30 * 100 AS cell")
+    verifier = Verifier(entries, Scheme(Fraction(4, 5)), 5, 1 << 20)
+
+    def noting_join(*arguments):
+        joined.append(merge_join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr("demandloom.llm.jaccard_cells.merge_join", noting_join)
+    visits = verifier._open_visits(spark.range(texts).selectExpr(*placed)).select("node", "cell").collect()
+    assert sorted(visits) == [(n, cell + 100 * (n < 30)) for n in range(texts) for cell in range(n % cells + 1)]
+    # A probe meets each of the two classes once, in however many cells they reside.
+    assert max(rows.count() for rows in joined) == 2 * texts * keys
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 

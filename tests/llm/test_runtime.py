@@ -1,4 +1,4 @@
-"""The helpers that spread hot keys, and recovery from a task that dies."""
+"""The helpers that spread hot keys, the size of a step's batches, and recovery from a task that dies."""
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,3 +27,15 @@ def test_a_checkpoint_survives_a_task_that_dies_while_writing(spark):
     rows = table(spark, [(n,) for n in range(50)], n=pa.int64())
     stored = checkpoint(rows.repartition(3, "n").mapInArrow(die_at_first_attempt, rows.schema), "test")
     assert sorted(stored.collect()) == sorted(rows.collect())
+
+
+def test_a_step_hands_long_texts_to_python_a_few_megabytes_at_a_time(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    texts = spark.range(3000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 10_000, "x").alias("text"))
+    sizes = checkpoint(texts.mapInArrow(measure, "rows long, bytes long"), "test").collect()
+    assert sum(size.rows for size in sizes) == 3000
+    assert max(size.bytes for size in sizes) < 5 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
