@@ -30,11 +30,28 @@ def snapshot(tmp_path):
     )
 
 
+@pytest.fixture
+def long_history(tmp_path_factory):
+    """A snapshot whose stored days lie run by run, with more runs in a file than a task keeps files open."""
+    rows = StoreRows()
+    for run in range(-39, 1):
+        for article in ("A1", "A2", "A3"):
+            rows.add(article, run, dict.fromkeys(range(217), 1))
+    return write_snapshot(
+        tmp_path_factory.mktemp("history"),
+        demand_feed=[record(run=0)],
+        stored_carriers=rows.carriers.values(),
+        stored_runs=rows.runs,
+        stored_quantities=rows.quantities,
+        mart_progress=rows.runs,
+    )
+
+
 @pytest.fixture
 def writes(untuned, snapshot, monkeypatch):
     """Run a query, and give the plan and the settings of each write to one table."""
 
-    def run(query, table):
+    def run(query, table, folder=snapshot):
         write, noted = DataFrameWriter.parquet, []
 
         def noting(writer, path):
@@ -43,7 +60,7 @@ def writes(untuned, snapshot, monkeypatch):
             write(writer, path)
 
         monkeypatch.setattr(DataFrameWriter, "parquet", noting)
-        assert QUERIES[query](untuned, snapshot).count() > 0
+        assert QUERIES[query](untuned, folder).count() > 0
         return noted
 
     return run
@@ -81,6 +98,11 @@ def test_a_load_restores_its_landing_folder_without_a_shuffle(writes):
     assert "Exchange" not in copy
 
 
+def test_a_rebuild_on_top_of_many_runs_does_not_shuffle_their_days(writes, long_history):
+    (copy, _), _ = writes("stale_mart_rebuild", "stored_quantities", long_history)
+    assert "Exchange" not in copy
+
+
 def test_a_streamed_load_keeps_no_copy_of_its_batch(writes):
     _, (load, _) = writes("stream_foundation_load", "stored_quantities")
     assert "InMemory" not in load
