@@ -98,6 +98,11 @@ def test_a_load_restores_its_landing_folder_without_a_shuffle(writes):
     assert "Exchange" not in copy
 
 
+def test_a_load_on_top_of_many_runs_does_not_shuffle_their_days(writes, long_history):
+    (copy, _), _ = writes("foundation_load", "stored_quantities", long_history)
+    assert "Exchange" not in copy
+
+
 def test_a_rebuild_on_top_of_many_runs_does_not_shuffle_their_days(writes, long_history):
     (copy, _), _ = writes("stale_mart_rebuild", "stored_quantities", long_history)
     assert "Exchange" not in copy
