@@ -13,7 +13,13 @@ from demandloom.session import concurrently
 from demandloom.sources.landing import Days, Landing, read_landing
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import StorePaths
-from demandloom.sources.tables import append_rows, clustered, read_or_empty, replace_partitions
+from demandloom.sources.tables import (
+    MAX_PARTITIONS_WITHOUT_SORT,
+    append_rows,
+    clustered,
+    read_or_empty,
+    replace_partitions,
+)
 
 Write = Callable[[DataFrame, str, Sequence[str]], None]
 
@@ -56,13 +62,19 @@ class Intake:
 
     The deliveries are lined up by partition, and each record gets a ``place`` in the stretch of its own. The
     place is drawn from ``file`` and ``row_no``, so even the copies of one record spread over the whole stretch.
+    ``partition_no`` counts the partitions along the line, from 0.
     """
 
     def __init__(self, records: DataFrame, deliveries: DataFrame) -> None:
         key = [name for name in deliveries.columns if name not in ("laufdatum_ts", "records")]
         self.deliveries = Lookup(deliveries).rows
-        lined_up = Lookup(self.deliveries.coalesce(1).withColumn("end", F.sum("records").over(Window.orderBy(key))))
+        positions = {
+            "end": F.sum("records").over(Window.orderBy(key)),
+            "partition_no": F.dense_rank().over(Window.orderBy(*PARTITION)) - 1,
+        }
+        lined_up = Lookup(self.deliveries.coalesce(1).withColumns(positions))
         self.count = max(lined_up.values("end"), default=0)
+        self.last_partition_no = max(lined_up.values("partition_no"), default=0)
         chosen = join_with_nulls(feed.with_partition_values(records), lined_up.side.drop("laufdatum_ts"), key)
         self.records = chosen.withColumn("place", F.expr("end - 1 - pmod(xxhash64(file, row_no), records)"))
 
@@ -82,10 +94,12 @@ def write_quantities(intake: Intake, path: str, write: Write = replace_partition
     """Write the records' days. Only this step reads the packed text, and the writing tasks unpack it.
 
     Tasks get equal numbers of records, not of bytes: idle or copied records compress to almost nothing,
-    yet each is 217 rows to write.
+    yet each is 217 rows to write. Further cuts keep a task's partitions few, since a row of tiny ones would
+    make it sort millions of days.
     """
     cores = intake.records.sparkSession.sparkContext.defaultParallelism
     fewest, most = _RECORDS_PER_TASK
     tasks = max(2, math.ceil(intake.count / most), min(2 * cores, intake.count // fewest))
-    task = F.expr(f"int(place * {tasks} DIV {max(1, intake.count)})")
-    write(feed.quantity_rows(intake.records.repartitionById(tasks, task)), path, PARTITION)
+    cuts = intake.last_partition_no // MAX_PARTITIONS_WITHOUT_SORT
+    task = F.expr(f"int(place * {tasks} DIV {max(1, intake.count)} + partition_no DIV {MAX_PARTITIONS_WITHOUT_SORT})")
+    write(feed.quantity_rows(intake.records.repartitionById(tasks + cuts, task)), path, PARTITION)

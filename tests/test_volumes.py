@@ -1,12 +1,16 @@
 """How much the jobs shuffle and how large their tasks get, in a session that nobody has tuned."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from demandloom.jobs.foundation import load_feed
+from demandloom.model import FEED_SCHEMA, HORIZON_DAYS, QUANTITY_SCHEMA
 from demandloom.plans.catalog import QUERIES
-from tests.building import StoreRows, record, write_snapshot
+from demandloom.sources.store import StorePaths
+from tests.building import StoreRows, land, record, write_file, write_snapshot
 from tests.comparing import plan_text
 
 
@@ -47,6 +51,22 @@ def long_history(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def many_files(tmp_path_factory):
+    """A snapshot whose stored days were exported in three batches, each plant by plant with four plants a file."""
+    folder = tmp_path_factory.mktemp("files")
+    write_file(folder / "demand_feed.parquet", FEED_SCHEMA, [record(run=7)])
+    # Spark fills a task with files of like size, so longer names keep the files of a batch together.
+    for batch, name_length in enumerate((1, 100, 200)):
+        for file in range(20):
+            rows = StoreRows()
+            for plant in range(4 * file, 4 * file + 4):
+                for article in "ABC":
+                    rows.add(article * name_length, 0, dict.fromkeys(range(217), 1), werk=f"{plant:02d}")
+            write_file(folder / f"stored_quantities.parquet/{batch}-{file}.parquet", QUANTITY_SCHEMA, rows.quantities)
+    return str(folder)
+
+
 @pytest.fixture
 def writes(untuned, snapshot, monkeypatch):
     """Run a query, and give the plan and the settings of each write to one table."""
@@ -108,6 +128,25 @@ def test_a_rebuild_on_top_of_many_runs_does_not_shuffle_their_days(writes, long_
     assert "Exchange" not in copy
 
 
+def test_a_session_with_large_scan_tasks_does_not_make_a_load_shuffle_the_stored_days(writes, untuned, many_files):
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    untuned.conf.set("spark.sql.files.minPartitionNum", "1")
+    before = untuned.conf.getAll
+    (copy, _), _ = writes("foundation_load", "stored_quantities", many_files)
+    assert "Exchange" not in copy
+    assert untuned.conf.getAll == before
+
+
+def test_no_task_of_a_load_gets_so_many_partitions_that_it_sorts_its_days(untuned, tmp_path):
+    strays = [record(rechnung=None, fsd_werk=f"{plant:02d}") for plant in range(70)]
+    paths = StorePaths.under(str(tmp_path / "store"))
+    load_feed(untuned, land(tmp_path / "landing", *strays, *[record()] * 100), paths)
+    days = paths.read(untuned).quantities
+    files_per_task = Counter(re.search(r"/part-(\d+)", file)[1] for file in days.inputFiles())
+    assert max(files_per_task.values()) < 32
+    assert days.count() == 170 * HORIZON_DAYS
+
+
 def test_a_streamed_load_keeps_no_copy_of_its_batch(writes):
     _, (load, _) = writes("stream_foundation_load", "stored_quantities")
     assert "InMemory" not in load
