@@ -1,12 +1,32 @@
-"""The helpers that spread hot keys, the size of a step's batches, and recovery from a task that dies."""
+"""The helpers that spread hot keys, the memory that a step takes and leaves, and recovery from a task that dies."""
+
+import mmap
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from demandloom.llm.runtime import checkpoint, with_group_total
+from demandloom.llm.runtime import checkpoint, step_settings, with_group_total
 from tests.llm.texts import table
 
+# Runs in a JVM of its own, with the collector that Spark has by default. The cluster's address is made up for the test.
+STEPS_AROUND_A_BURST = """
+import sys
+from demandloom.llm.runtime import step_settings
+from demandloom.session import build_session
+
+settings = {"spark.driver.memory": "1g", "spark.driver.extraJavaOptions": "-XX:+UseG1GC"}
+spark = build_session(settings=settings | {"spark.master": "local[1]", "spark.ui.enabled": "false"})
+for master in sys.argv[1:]:
+    spark.sparkContext.master = master
+    with step_settings(spark):
+        spark._jvm.java.util.ArrayList(150 << 20).trimToSize()
+    print(spark._jvm.java.lang.Runtime.getRuntime().totalMemory() >> 20)
+"""
+
 
 def test_a_hot_key_gets_its_total_without_meeting_in_one_task(spark):
     session = spark.newSession()
@@ -39,3 +59,26 @@ def test_a_step_hands_long_texts_to_python_a_few_megabytes_at_a_time(spark):
     assert sum(size.rows for size in sizes) == 3000
     assert max(size.bytes for size in sizes) < 5 << 20
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_a_step_hands_back_what_the_jvm_has_freed_outside_its_heap(spark):
+    def resident_bytes():
+        process = spark._jvm.java.lang.management.ManagementFactory.getRuntimeMXBean().getPid()
+        return int(Path(f"/proc/{process}/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    # Each compressor fills 64 kB outside the heap. Those that stay open keep the C library from shrinking its pool.
+    compressors = [spark._jvm.java.util.zip.Deflater() for _ in range(2001)]
+    with step_settings(spark):
+        for number, compressor in enumerate(compressors):
+            if number % 50:
+                compressor.end()
+        before = resident_bytes()
+    assert before - resident_bytes() > 64 << 20
+
+
+def test_a_heap_that_grew_in_a_step_shrinks_again_unless_tasks_share_it():
+    command = [sys.executable, "-c", STEPS_AROUND_A_BURST, "spark://cluster:7077", "spark://cluster:7077", "local[1]"]
+    output = subprocess.check_output(command, cwd=Path(__file__).parents[2], timeout=300)
+    first, second, shared_with_tasks = map(int, output.split())
+    assert max(first, second) < 300
+    assert shared_with_tasks >= 600
