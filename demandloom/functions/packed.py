stream_weekly_demand: cut records into weeks before summing

Symptom: stream_weekly_demand spent nearly all its CPU in the scan that turns each record's packed text into weekly sums.
Evidence: Each of a record's 868 fields was read from the binary column inside a lambda, where Spark copies all 6 kB per read. On 0.04 GB that stage took 166 JVM CPU s once warm, and the run was stopped with an executor at 4,132 MB.
Fix: Read the text once, cut it into weeks and add up each week's fields from that slice. A week of plain zeros is 0 without parsing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1216 -> 370 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 102 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6713 -> 1365 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 116 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1163 -> 338 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 96 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,10 +1,13 @@
 """The packed text of a feed record: 217 days of four fixed-width integers."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from demandloom.functions.parsing import INTEGER_PATTERN
-from demandloom.model import DAY_WIDTH, FIELD_WIDTH, PACKED_LENGTH
+from demandloom.model import DAY_WIDTH, FIELD_WIDTH, HORIZON_DAYS, PACKED_LENGTH
 
 
 def is_all_digits(packed: Column) -> Column:
@@ -27,10 +30,30 @@ def read_quantity(packed_bytes: Column, all_digits: Column, day: Column, stage:
     return F.when(all_digits | field.rlike(INTEGER_PATTERN), field.try_cast("int"))
 
 
-def sum_quantity(packed_bytes: Column, all_digits: Column, days: Column, stage: int) -> Column:
-    """The sum of one stage over an array of at most 214 days, which fits an integer; null if none is readable."""
-    values = F.transform(days, lambda day: read_quantity(packed_bytes, all_digits, day, stage))
-    return F.aggregate(values, F.lit(None).cast("int"), lambda so_far, value: F.coalesce(so_far + value, so_far, value))
+def cut_week(packed_bytes: Column, all_digits: Column, monday: Column) -> Column:
+    """The bytes of the days from ``monday`` to Sunday that lie in the horizon, whose first day is 0.
+
+    Where all is digits, idle days fill up a short week, so that still no field needs a check.
+    """
+    first, end = F.greatest(monday, F.lit(0)), F.least(monday + 7, F.lit(HORIZON_DAYS))
+    week = F.substring(packed_bytes, first * DAY_WIDTH + 1, (end - first) * DAY_WIDTH)
+    return F.when(all_digits, F.rpad(week, 7 * DAY_WIDTH, F.lit(b"0"))).otherwise(week)
+
+
+def sum_quantity(week: Column, all_digits: Column, stage: int) -> Column:
+    """The sum of one stage over the days of a :func:`cut_week`; null if none is readable."""
+
+    def values(are_digits: bool) -> list[Column]:
+        return [read_quantity(week, F.lit(are_digits), F.lit(day), stage) for day in range(7)]
+
+    def add_if_readable(so_far: Column, value: Column) -> Column:
+        return F.coalesce(so_far + value, so_far, value)
+
+    return (
+        F.when(week == F.lit(b"0" * 7 * DAY_WIDTH), 0)
+        .when(all_digits, reduce(operator.add, values(are_digits=True)))
+        .otherwise(F.aggregate(F.array(values(are_digits=False)), F.lit(None).cast("int"), add_if_readable))
+    )
 
 
 def is_idle_day(packed_bytes: Column, day: Column) -> Column:

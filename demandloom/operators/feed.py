@@ -9,7 +9,14 @@ from demandloom import model
 from demandloom.functions.dates import iso_week, week_start
 from demandloom.functions.keys import all_present, carrier_id, item_id, joined_id
 from demandloom.functions.measures import sums
-from demandloom.functions.packed import is_all_digits, is_idle_day, one_byte_per_character, read_quantity, sum_quantity
+from demandloom.functions.packed import (
+    cut_week,
+    is_all_digits,
+    is_idle_day,
+    one_byte_per_character,
+    read_quantity,
+    sum_quantity,
+)
 from demandloom.functions.parsing import read_date, read_integer, read_utc_time
 from demandloom.model import CARRIER_ID, DELIVERY, QUANTITIES, RECORD_ID, RUN
 from demandloom.operators.relational import first_per_key, keep_matching, smallest_per_key
@@ -115,20 +122,19 @@ def sum_by_week(records: DataFrame, key: Sequence[str]) -> DataFrame:
 def with_week_sums(records: DataFrame) -> DataFrame:
     """Replace each record's packed text by four arrays: its quantities per ISO week, from the first day's on.
 
-    This needs no aggregate, so a stream can shrink its records to a tenth before their first shuffle.
+    This needs no aggregate, so a stream can shrink its records to a tenth before their first shuffle. The text is
+    cut into weeks first, and no lambda names its column: Spark would copy all 6 kB of it for every read.
     """
-    days_before, last_day = F.weekday("startdatum"), model.HORIZON_DAYS - 1
-    mondays = F.sequence(-days_before, F.lit(last_day), F.lit(7))
+    all_digits, days_before = F.col("_all_digits"), F.weekday("startdatum")
+    once_per_week = F.array_repeat("mengen", F.ceil((days_before + model.HORIZON_DAYS) / 7).cast("int"))
+    weeks = F.transform(once_per_week, lambda packed, week: cut_week(packed, all_digits, 7 * week - days_before))
 
     def per_week(stage: int) -> Column:
-        def week_sum(monday: Column) -> Column:
-            days = F.sequence(F.greatest(monday, F.lit(0)), F.least(monday + 6, F.lit(last_day)))
-            return sum_quantity(F.col("mengen"), F.col("_all_digits"), days, stage)
-
-        return F.transform(mondays, week_sum)
+        return F.transform("_weeks", lambda week: sum_quantity(week, all_digits, stage))
 
     arrays = {name: per_week(stage) for stage, name in enumerate(QUANTITIES)}
-    return _with_packed_bytes(records).withColumns(arrays).drop("mengen", "_all_digits")
+    in_weeks = _with_packed_bytes(records).withColumn("_weeks", weeks)
+    return in_weeks.withColumns(arrays).drop("mengen", "_all_digits", "_weeks")
 
 
 def add_up_week_sums(records: DataFrame, key: Sequence[str]) -> DataFrame:

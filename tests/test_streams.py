@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from demandloom.jobs.foundation import load_feed
 from demandloom.jobs.mart import load_missing_runs
-from demandloom.model import CARRIER_SCHEMA, DELIVERY, FEED_SCHEMA, RECORD_ID, RUN_SCHEMA
+from demandloom.model import CARRIER_SCHEMA, DAY_WIDTH, DELIVERY, FEED_SCHEMA, HORIZON_DAYS, RECORD_ID, RUN_SCHEMA
 from demandloom.operators.audit import partition_summary
 from demandloom.operators.feed import add_up_week_sums, clean_feed, sum_by_week, with_week_sums
 from demandloom.plans import streams_sql
@@ -19,8 +19,8 @@ from demandloom.sources.store import STORE_TABLES, StorePaths
 from demandloom.sources.tables import read_table
 from demandloom.streaming import batch_log, foundation, mart, monitors, run_change
 from demandloom.streaming.runner import Schedule, stream_feed
-from tests.building import StoreRows, day, frame, land, record, run_time, write_file
-from tests.comparing import assert_matches_sql, tuples
+from tests.building import StoreRows, day, frame, land, pack, record, run_time, write_file
+from tests.comparing import assert_matches_sql, plan_text, tuples
 from tests.stopping import stopped_at
 
 
@@ -207,6 +207,33 @@ def test_a_record_summed_in_place_has_the_weeks_of_its_days_from_any_weekday(spa
     assert tuples(add_up_week_sums(reduced, key)) == tuples(sum_by_week(records, key))
 
 
+def test_the_packed_text_is_not_read_again_for_each_field_of_a_week(spark, odd_snapshot):
+    records = clean_feed(Snapshot(spark, odd_snapshot).read("demand_feed")).select("startdatum", "mengen")
+    lambdas = "".join(step.partition("lambdafunction")[2] for step in plan_text(with_week_sums(records)).splitlines())
+    assert "try_cast" in lambdas and "mengen#" not in lambdas
+
+
+def test_a_week_is_null_only_if_none_of_its_days_is_readable(spark):
+    # These texts are made up for the test, most of them broken on purpose. Their first week is a lone Sunday.
+    ones = pack(dict.fromkeys(range(HORIZON_DAYS), (1, 1, 1, 1)))
+    cases = [
+        (None, [None] * 32),
+        ("", [None] * 32),
+        (" " * len(ones), [None] * 32),
+        (pack({}), [0] * 32),
+        (ones, [1, *[7] * 30, 6]),
+        (ones + "9" * 500, [1, *[7] * 30, 6]),
+        (ones + "x", [1, *[7] * 30, 6]),
+        (ones[: 2 * DAY_WIDTH] + "05", [1, 6, *[None] * 30]),
+        ("0" * DAY_WIDTH, [0, *[None] * 31]),
+        ("ä" + ones[1:], [None, *[7] * 30, 6]),
+        ("    -12" + pack({})[7:], [-12, *[0] * 31]),
+    ]
+    rows = [(number, day(6), text) for number, (text, _) in enumerate(cases)]
+    reduced = with_week_sums(frame(spark, "number int, startdatum date, mengen string", rows))
+    assert tuples(reduced, "number", "menge_ra") == [(number, weeks) for number, (_, weeks) in enumerate(cases)]
+
+
 def test_the_run_change_keeps_two_runs_of_an_item_whatever_arrives(spark, schedule, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_log, "BATCHES_PER_SUMMARY", 2)
     landing, target = tmp_path / "landing", str(tmp_path / "change")
