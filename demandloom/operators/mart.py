@@ -15,6 +15,7 @@ from demandloom.model import CLASS_MEASURES, ITEM_ATTRIBUTES, QUANTITIES, RUN, R
 from demandloom.operators.rebuild import (
     ATTRIBUTE_SET,
     WEEK,
+    bucket_key,
     carriers_with_days,
     dated_demand,
     week_label,
@@ -25,6 +26,7 @@ from demandloom.operators.relational import window_per
 from demandloom.operators.runs import comparison_runs, pending, run_sources
 from demandloom.operators.selection import narrow, only_counted_days, only_main_runs, only_runs
 from demandloom.operators.week_blocks import add_up_blocks, weeks_of_blocks
+from demandloom.session import task_count
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import Store
 
@@ -54,6 +56,8 @@ _ITEM_WEEK = ("item_id", *WEEK)
 
 # The fewest and the most records whose weeks one task turns into mart rows.
 _RECORDS_PER_TASK = (100, 10_000)
+# The most records whose blocks one task joins to their headers and sums by item.
+_RECORDS_PER_BUCKET = 5_000
 
 
 def item_totals(demand: DataFrame) -> DataFrame:
@@ -95,21 +99,24 @@ def mart_sources(targets: DataFrame) -> DataFrame:
 def mart_rows(store: Store, targets: DataFrame) -> DataFrame:
     """Build the mart rows of ``targets``, which are rows of ``comparison_runs``.
 
-    Every run that any target needs is read and summed once, per item, attribute set and special class, so even an
-    item with a third of all carriers leaves few rows. These sums are handed to the targets that draw on them, and
+    Every run that any target needs is read and summed once, per item, attribute set and special class, which thins
+    even an item with a third of all carriers. A large build sums only within each bucket of records, in the task that
+    joins them to their headers, and so spares a shuffle. These sums are handed to the targets that draw on them, and
     meet there in one window per item and week. Weeks stay in blocks until the last shuffle is over, and that one
     leaves the rows gathered by run, ready for writing.
     """
     sources = Lookup(mart_sources(targets))
     needed = only_runs(store, sources)
+    lined_up = _lined_up_targets(sources, needed.runs)
+    buckets = _bucket_count(needed, lined_up)
     merged_class = F.when(has_regular_class(), "series").otherwise(F.col("fzgklasse"))
     per_source = add_up_blocks(
-        weekly_and_cumulative_blocks(needed).withColumn("fzgklasse", merged_class),
-        [*RUN, "item_id", "is_cumulative", "fzgklasse", *ATTRIBUTE_SET],
+        weekly_and_cumulative_blocks(needed, buckets).withColumn("fzgklasse", merged_class),
+        [*bucket_key(buckets), *RUN, "item_id", "is_cumulative", "fzgklasse", *ATTRIBUTE_SET],
     )
 
     per_target = (
-        weeks_of_blocks(_handed_to_targets(per_source, sources, needed.runs))
+        weeks_of_blocks(_handed_to_targets(per_source, sources, lined_up))
         .groupBy("task", *model.MAIN_RUN, *_ITEM_WEEK, "is_own", *ATTRIBUTE_SET)
         .agg(
             *_totals(),
@@ -185,15 +192,31 @@ def attribute_conflicts(store: Store) -> DataFrame:
     return items.where(F.col("attribute_sets") > 1)
 
 
-def _handed_to_targets(blocks: DataFrame, sources: Lookup, headers: DataFrame) -> DataFrame:
+def _lined_up_targets(sources: Lookup, headers: DataFrame) -> Lookup:
+    """The targets along a line, each with the ``end`` of a stretch as long as it draws on ``records``."""
+    drawn = headers.groupBy(*RUN).count().join(sources.side, list(RUN))
+    sizes = Lookup(drawn.groupBy("werk", "target_ts").agg(F.sum("count").alias("records"))).rows
+    return Lookup(sizes.coalesce(1).withColumn("end", F.sum("records").over(Window.orderBy("werk", "target_ts"))))
+
+
+def _bucket_count(store: Store, lined_up: Lookup) -> int | None:
+    """Enough buckets for the headers, and at least one per task that scans days, whose headers may be yet to come.
+
+    A build that cannot fill two buckets per core takes none, and shuffles its few sums instead: a task that
+    both joins and sums would reserve more memory than any other task of so small a build.
+    """
+    buckets = math.ceil(max(lined_up.values("end"), default=0) / _RECORDS_PER_BUCKET)
+    if buckets < 2 * store.runs.sparkSession.sparkContext.defaultParallelism:
+        return None
+    return max(buckets, task_count(store.quantities))
+
+
+def _handed_to_targets(blocks: DataFrame, sources: Lookup, lined_up: Lookup) -> DataFrame:
     """Each block once per target that draws on its run, under that target's time, and dealt out by ``task``.
 
-    The targets are lined up, each with a stretch as long as it draws on records, and the line is cut into equal
-    tasks. A task therefore has few runs to write, and a large run is shared out by item and block.
+    The line of targets is cut into equal tasks. A task therefore has few runs to write, and a large run is shared
+    out by item and block.
     """
-    drawn = headers.groupBy(*RUN).count().join(sources.side, list(RUN))
-    sizes = Lookup(drawn.groupBy("werk", "target_ts").agg(F.sum("count").alias("records"))).rows
-    lined_up = Lookup(sizes.coalesce(1).withColumn("end", F.sum("records").over(Window.orderBy("werk", "target_ts"))))
     records, cores = max(lined_up.values("end"), default=1), blocks.sparkSession.sparkContext.defaultParallelism
     fewest, most = _RECORDS_PER_TASK
     tasks = max(2, math.ceil(records / most), min(2 * cores, records // fewest))
@@ -204,8 +227,8 @@ def _handed_to_targets(blocks: DataFrame, sources: Lookup, headers: DataFrame) -
         "laufdatum_ts": F.col("target_ts"),
         **{name: F.when(F.col("is_own"), F.col(name)) for name in ATTRIBUTE_SET},
     }
-    handed = blocks.join(sources.side, list(RUN)).join(lined_up.side, ["werk", "target_ts"])
-    return handed.withColumns(for_target).repartitionById(tasks, "task")
+    routes = Lookup(sources.rows.join(lined_up.side, ["werk", "target_ts"]))
+    return blocks.join(routes.side, list(RUN)).withColumns(for_target).repartitionById(tasks, "task")
 
 
 def _spelled_out(rows: DataFrame) -> DataFrame:
