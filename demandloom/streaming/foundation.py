@@ -9,6 +9,7 @@ from demandloom.model import DELIVERY, PARTITION
 from demandloom.operators.feed import clean_feed
 from demandloom.sources.files import mark_once
 from demandloom.sources.landing import read_landing, with_origin
+from demandloom.sources.ledger import partition_name
 from demandloom.sources.lookup import Lookup
 from demandloom.sources.store import StorePaths
 from demandloom.sources.tables import append_rows, replace_partitions
@@ -47,11 +48,12 @@ def _load_batch(records: DataFrame, batch_id: int, landing: str, paths: StorePat
     arrivals, ledger = count_deliveries(records, "file"), paths.ledger(spark)
     log = BatchLog(f"{checkpoint}/arrivals", arrivals.schema, _ARRIVAL)
     log.write(arrivals, batch_id)
-    current = Lookup(ledger.without_outdated(_current_arrivals(log.read(spark), batch_id)))
+    latest = _current_arrivals(log.read(spark), batch_id).withColumn("partition_name", partition_name())
+    current = Lookup(ledger.without_outdated(latest))
     if current.is_empty:
         return
 
-    found = ledger.entries_or_scan()
+    found = ledger.entries_or_scan(replaced=current.values("partition_name"))
     if mark_once(spark, f"{checkpoint}/begun/{batch_id}"):
         for begins_delivery in current.values("begins_delivery"):
             chosen = current.rows.where((F.col("begins_delivery") == begins_delivery) & (F.col("batch_id") == batch_id))

@@ -1,6 +1,8 @@
 """The streaming jobs, fed in pieces, out of order, and stopped in the middle of a batch."""
 
+from pathlib import Path
 from random import Random
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -97,6 +99,25 @@ def test_the_streamed_load_ends_where_the_batch_load_does(spark, odd_snapshot, s
     assert_matches_sql(partition_summary(paths.read(spark)), odd_snapshot, streams_sql.STREAM_FOUNDATION_LOAD)
 
 
+def test_a_first_batch_does_not_read_the_partitions_that_it_replaces(spark, schedule, tmp_path):
+    StoreRows().add("A", -7, {0: 1}).add("A", 0, {0: 2}).add("A", 0, {0: 4}, werk="31").write(tmp_path / "export")
+    paths = StorePaths(*Snapshot(spark, str(tmp_path / "export")).restore(*STORE_TABLES))
+    store = paths.read(spark)
+    for table in (store.runs, store.quantities):
+        (file,) = [file for file in table.inputFiles() if "laufdatum=07092026020000/werk=07" in file]
+        Path(unquote(urlparse(file).path)).write_text("made up for the test: reading this file would fail")
+    foundation.start_load(spark, land(tmp_path / "landing", record(zp8=8)), paths, schedule).awaitTermination()
+    assert tuples(partition_summary(paths.read(spark)), "menge_zp8") == [(1,), (4,), (8,)]
+
+
+def test_a_stream_begins_the_same_ledger_as_a_batch_load(spark, odd_snapshot, schedule):
+    snapshot = Snapshot(spark, odd_snapshot)
+    (landing, streamed), batch = snapshot.restore_for_load(), StorePaths(*snapshot.restore(*STORE_TABLES))
+    foundation.start_load(spark, landing, streamed, schedule).awaitTermination()
+    load_feed(spark, landing, batch)
+    assert tuples(streamed.ledger(spark).entries()) == tuples(batch.ledger(spark).entries())
+
+
 def test_the_streamed_mart_ends_where_the_batch_mart_does(spark, odd_snapshot, schedule, tmp_path):
     paths, table = Snapshot(spark, odd_snapshot).store_paths(), MartTable(spark, str(tmp_path / "mart"))
 
